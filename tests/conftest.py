@@ -6,6 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_fleet import build_fleet
+from tests.helpers import land
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,7 +16,10 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "2g")
+        # Thousands of tiny stages: keep their compiled code, and do not hand them large pages.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
@@ -35,3 +41,13 @@ def sample_root() -> Path:
 @pytest.fixture(scope="session")
 def sample(sample_root) -> str:
     return str(sample_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables() -> dict[str, list[tuple]]:
+    return build_fleet(seed=1)
+
+
+@pytest.fixture(scope="session")
+def awkward(awkward_tables, tmp_path_factory) -> str:
+    return land(tmp_path_factory.mktemp("awkward"), **awkward_tables)

@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from thermofleet.sources.inputs import SCHEMAS
@@ -35,6 +36,16 @@ def frame(spark, schema: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
+def land(folder: Path, **tables: list[tuple]) -> str:
+    """Add one more file of rows to each named input table in a folder."""
+    for name, rows in tables.items():
+        table = folder / f"{name}.parquet"
+        table.mkdir(parents=True, exist_ok=True)
+        part = len(list(table.iterdir()))
+        pq.write_table(arrow_table(name, rows), table / f"part-{part}.parquet")
+    return str(folder)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or the given columns of them, as sorted tuples."""
     selected = result.select(*columns) if columns else result

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermofleet.operators import calibration, readings, stations
+from thermofleet.operators import calibration, hours, readings, stations
 from thermofleet.operators.calibration import ENTRY_SCHEMA
 from thermofleet.session import fresh_folder
 from thermofleet.settings import DEFAULTS, Settings
@@ -20,53 +21,67 @@ _ENTRIES = f"entries array<struct<{ENTRY_SCHEMA}>>"
 _FORECAST = f"{SCHEMAS['forecast_archive']}, bias double"
 _OBSERVATION = "station_id string, obs_ts timestamp_ntz, ref_temp double, humidity double"
 
-# The schema of each maintained table, and the key on which a change replaces earlier rows.
-TABLES: dict[str, tuple[str, list[str]]] = {
-    "reading_store": (
+
+class Layout(NamedTuple):
+    """How a maintained table is kept; see `Table`."""
+
+    schema: str
+    key: Sequence[str] = ()
+    sort_by: str | None = None
+    max_changes: int | None = None
+
+
+def _current_state(schema: str, key: str) -> Layout:
+    """A table of the fleet's size that nearly every cycle rewrites, and that is read all the time."""
+    return Layout(schema, key=[key], max_changes=12)
+
+
+TABLES = {
+    "reading_store": Layout(
         f"device_id string, ts timestamp_ntz, seq bigint, payload_id bigint, {_MEASURES}",
-        [],
+        sort_by="ts",
+    ),
+    "reading_hours": Layout(hours.SCHEMA),
+    "sensor_rejects": Layout(
+        "payload_id bigint, device_id string, pos int, raw_time string, fault string"
     ),
-    "sensor_rejects": (
-        "payload_id bigint, device_id string, pos int, raw_time string, fault string",
-        [],
+    "station_rejects": Layout("payload_id bigint, fault string"),
+    "observation_store": Layout(SCHEMAS["observations"]),
+    "station_directory": Layout(
+        "station_id string, name string, latitude string, longitude string", key=["station_id"]
     ),
-    "station_rejects": ("payload_id bigint, fault string", []),
-    "observation_store": (SCHEMAS["observations"], []),
-    "station_directory": (
-        "station_id string, name string, latitude string, longitude string",
-        ["station_id"],
+    "paired_sites": Layout(SCHEMAS["sites"]),
+    "error_history": Layout(SCHEMAS["bias_log"]),
+    "error_logs": Layout(f"device_id string, appended boolean, {_ENTRIES}"),
+    "published": _current_state(
+        f"{_FORECAST}, hour int, doy int, hour_sin double, hour_cos double, doy_sin double, "
+        "doy_cos double",
+        key="device_id",
     ),
-    "paired_sites": (SCHEMAS["sites"], []),
-    "error_history": (SCHEMAS["bias_log"], []),
-    "error_logs": (f"device_id string, appended boolean, {_ENTRIES}", []),
-    "published": (
-        f"{_FORECAST}, hour int, doy int, hour_sin double, hour_cos double, "
-        "doy_sin double, doy_cos double",
-        ["device_id"],
+    "archive": Layout(_FORECAST),
+    "live_readings": _current_state(
+        f"device_id string, seq bigint, ts timestamp_ntz, {_MEASURES}", key="device_id"
     ),
-    "archive": (_FORECAST, []),
-    "live_readings": (f"device_id string, seq bigint, ts timestamp_ntz, {_MEASURES}", ["device_id"]),
-    "live_bias": (
+    "live_bias": _current_state(
         "device_id string, n_accepted bigint, n_entries int, last_minute timestamp_ntz, "
         f"latest_error double, bias double, {_ENTRIES}",
-        ["device_id"],
+        key="device_id",
     ),
-    "live_observations": (
-        f"{_OBSERVATION}, payload_id bigint, n_observations bigint",
-        ["station_id"],
+    "live_observations": _current_state(
+        f"{_OBSERVATION}, payload_id bigint, n_observations bigint", key="station_id"
     ),
-    "live_hours": (
+    "live_hours": Layout(
         "device_id string, hour_start timestamp_ntz, n_temps bigint, temp double",
-        ["device_id", "hour_start"],
+        key=["device_id", "hour_start"],
     ),
-    "live_errors": (
+    "live_errors": Layout(
         "device_id string, obs_minute timestamp_ntz, reading_ts timestamp_ntz, local_temp double, "
         "ref_temp double, error double",
-        ["device_id", "obs_minute"],
+        key=["device_id", "obs_minute"],
     ),
-    "live_scores": (
+    "live_scores": Layout(
         "device_id string, target_date date, n_pairs bigint, mae double, worst_error double",
-        ["device_id", "target_date"],
+        key=["device_id", "target_date"],
     ),
 }
 
@@ -116,16 +131,14 @@ class Deployment:
         return table.read(before) if table.writes(before) else prepare(self.inputs[source])
 
     def sites(self) -> DataFrame:
-        """The configured sites, with the station that pairing chose for those that it has seen."""
-        configured, paired = self.inputs["sites"], self.table("paired_sites").read()
-        return configured.join(paired, "device_id", "left_anti").unionByName(
-            paired.join(configured, "device_id", "left_semi")
-        )
-
-    def history(self) -> DataFrame:
-        """All readings, possibly with repeats; cheaper than clean ones until a store exists."""
-        store = self.table("reading_store")
-        return store.read() if store.writes() else self.inputs["readings"]
+        """The configured sites, with the station that pairing chose unless they have moved since."""
+        configured, pairings = self.inputs["sites"], self.table("paired_sites")
+        if not pairings.writes():
+            return configured
+        place = ["device_id", "lat", "lon"]
+        return configured.join(
+            pairings.read().withColumnRenamed("station_id", "paired"), place, "left"
+        ).selectExpr(*place, "coalesce(paired, station_id) AS station_id")
 
     def installation_files(self, name: str) -> DataFrame:
         """Each installation's `reading_files` or `bias_files`: as last written, or as delivered."""

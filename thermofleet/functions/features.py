@@ -1,26 +1,25 @@
 """The model's view of time: the hour of the day and the day of the year, each on a circle."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from thermofleet.functions.expressions import ColumnOrName
+HOUR_FEATURES = ("hour_sin", "hour_cos")
+DAY_FEATURES = ("doy_sin", "doy_cos")
+FEATURES = HOUR_FEATURES + DAY_FEATURES
 
-FEATURES = ("hour_sin", "hour_cos", "doy_sin", "doy_cos")
 HOURS_PER_DAY = 24
 # Also in leap years, so that day 366 coincides with day 1.
 DAYS_PER_YEAR = 365
 
 
-def on_circle(position: Column, period: int) -> tuple[Column, Column]:
-    """The sine and cosine of a position within a period."""
-    angle = position * math.tau / period
-    return F.sin(angle), F.cos(angle)
+def angle(position: str, period: int) -> str:
+    """SQL for the angle at which a position lies on the circle of its period."""
+    return f"(2 * pi() * {position} / {period})"
 
 
-def time_features(ts: ColumnOrName) -> dict[str, Column]:
-    """`hour`, `doy` and the four features of a timestamp, ready for `withColumns`."""
-    hour, doy = F.hour(ts), F.dayofyear(ts)
-    values = (*on_circle(hour, HOURS_PER_DAY), *on_circle(doy, DAYS_PER_YEAR))
-    return {"hour": hour, "doy": doy, **dict(zip(FEATURES, values))}
+def time_features(ts: str) -> dict[str, Column]:
+    """`hour`, `doy` and the four features of a timestamp column, ready for `withColumns`."""
+    hour, doy = f"hour({ts})", f"dayofyear({ts})"
+    angles = (angle(hour, HOURS_PER_DAY), angle(doy, DAYS_PER_YEAR))
+    waves = [f"{wave}({value})" for value in angles for wave in ("sin", "cos")]
+    return dict(zip(("hour", "doy", *FEATURES), map(F.expr, (hour, doy, *waves))))

@@ -68,6 +68,11 @@ def add_hours(start: ColumnOrName, hours: ColumnOrName) -> Column:
     return as_column(start).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hours)
 
 
+def clock_hours_between(start: str, end: str) -> Column:
+    """How many clock hours the hour of one timestamp column lies after that of another."""
+    return F.expr(f"24 * datediff({end}, {start}) + hour({end}) - hour({start})")
+
+
 def format_time(ts: ColumnOrName, pattern: str) -> Column:
     """A timestamp as English text. The JSON writer is Spark's one formatter that needs no zone."""
     options = {"timestampNTZFormat": pattern, "locale": "en-US"}

@@ -3,11 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from thermofleet.deployment import Deployment
+from thermofleet.functions.times import moment
+from thermofleet.jobs.history import History
 from thermofleet.operators import calibration, comparison, observations
 from thermofleet.operators.ordering import number_after
-from thermofleet.session import materialize
+from thermofleet.session import lookup_side, materialize
 
 
 def calibrate(
@@ -35,7 +38,9 @@ def updated_logs(
         stored = deployment.current("observation_store")
         observed = observations.at_sites(sites, observations.latest(stored, as_of))
     logs = calibration.covering(deployment.current("error_logs"), sites)
-    offers = calibration.measure_errors(observed, deployment.history(), as_of)
+    usable = lookup_side(observed.where("usable").select("device_id", "obs_ts", "ref_temp"))
+    nearby = History(deployment).around(usable, F.least("obs_ts", moment(as_of)))
+    offers = calibration.measure_errors(usable, nearby, as_of)
     return calibration.log_once(logs, offers, deployment.settings)
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from thermofleet.deployment import Deployment
 from thermofleet.jobs.forecasting import current_forecasts
-from thermofleet.operators import calibration, dashboard, observations, readings
+from thermofleet.jobs.history import History
+from thermofleet.operators import calibration, dashboard, observations
 
 
 def status_board(deployment: Deployment) -> DataFrame:
@@ -12,7 +13,7 @@ def status_board(deployment: Deployment) -> DataFrame:
     official = observations.latest(deployment.current("observation_store"))
     return dashboard.status_board(
         observations.at_sites(deployment.sites(), official),
-        readings.latest(deployment.history()),
+        History(deployment).latest(),
         calibration.with_bias(deployment.current("error_logs"), deployment.settings),
         current_forecasts(deployment),
         deployment.settings,
@@ -21,4 +22,4 @@ def status_board(deployment: Deployment) -> DataFrame:
 
 def forecast_curve(deployment: Deployment) -> DataFrame:
     """Show each sensor's current forecast and its live reading as chart series."""
-    return dashboard.curve(current_forecasts(deployment), readings.latest(deployment.history()))
+    return dashboard.curve(current_forecasts(deployment), History(deployment).latest())

@@ -7,17 +7,35 @@ from pyspark.sql import DataFrame
 from thermofleet.deployment import Deployment
 from thermofleet.functions.features import time_features
 from thermofleet.jobs.calibration import calibrate
-from thermofleet.operators import archive, readings, training
-from thermofleet.operators.forecast import forecast_sensors
+from thermofleet.jobs.history import History
+from thermofleet.operators import archive, training
+from thermofleet.operators.forecast import correct, predict_sensors
+from thermofleet.session import materialize, together
 from thermofleet.sources import forecast_files
 from thermofleet.sources.device_files import text_files
 
 
 def forecast(deployment: Deployment, as_of: datetime) -> DataFrame:
     """Calibrate, then forecast every sensor with enough history, and publish the result."""
-    biases = calibrate(deployment, as_of)
-    days = training.sensor_days(readings.until(deployment.current("reading_store"), as_of))
-    return publish(deployment, forecast_sensors(days, biases, as_of, deployment.settings))
+    days = training.sensor_days(History(deployment).hours(as_of))
+    _, published = calibrate_and_publish(deployment, as_of, days)
+    return published
+
+
+def calibrate_and_publish(
+    deployment: Deployment,
+    as_of: datetime,
+    days: DataFrame,
+    observed: DataFrame | None = None,
+    label: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Calibrate while predicting from the training `days`; return the biases and the forecasts."""
+    biases, predicted = together(
+        deployment.spark,
+        lambda: calibrate(deployment, as_of, observed, label),
+        lambda: materialize(predict_sensors(days, as_of, deployment.settings)),
+    )
+    return biases, publish(deployment, correct(predicted, biases, deployment.settings), label)
 
 
 def publish(deployment: Deployment, forecasts: DataFrame, label: str | None = None) -> DataFrame:
@@ -50,7 +68,13 @@ def export_forecasts(deployment: Deployment) -> DataFrame:
     """Write each sensor's current forecast as a JSON document, and return the records read back."""
     files = text_files(deployment.spark, deployment.location("forecast_documents"))
     documents = forecast_files.render_json(current_forecasts(deployment))
-    return forecast_files.scan_json(files.write(documents, "device_id"))
+    return forecast_files.scan_json(files.write(documents))
+
+
+def export_snapshots(deployment: Deployment) -> DataFrame:
+    """Write each sensor's archived forecasts as CSV, and return them read back."""
+    snapshots = archive.distinct_rows(deployment.current("archive"))
+    return forecast_files.write_snapshots(snapshots, deployment.location("snapshot_exports"))
 
 
 def _with_features(forecasts: DataFrame) -> DataFrame:

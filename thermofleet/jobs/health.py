@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 
 from thermofleet.deployment import Deployment
 from thermofleet.jobs.calibration import updated_logs
-from thermofleet.operators import calibration, dashboard, readings, training
-from thermofleet.operators.forecast import forecast_sensors
-from thermofleet.session import fresh_folder, materialize
+from thermofleet.jobs.history import History
+from thermofleet.operators import calibration, dashboard, training
+from thermofleet.operators.forecast import correct, predict_sensors
+from thermofleet.session import fresh_folder, materialize, together
 from thermofleet.sources.inputs import Inputs
 
 logger = logging.getLogger(__name__)
@@ -34,14 +35,18 @@ def check_health(deployment: Deployment, as_of: datetime) -> DataFrame:
             return check(blank).limit(0)
 
     def readings_check(checked: Deployment) -> DataFrame:
-        return training.sensor_days(readings.until(checked.current("reading_store"), as_of))
+        return training.sensor_days(History(checked).hours(as_of))
 
     def bias_check(checked: Deployment) -> DataFrame:
         return calibration.with_bias(updated_logs(checked, as_of), settings)
 
     if "readings" not in deployment.inputs and not deployment.table("reading_store").writes():
         logger.error("There is no reading store")
-    days = attempt("readings", readings_check)
-    biases = attempt("bias", bias_check)
-    forecasts = attempt("forecast", lambda _: forecast_sensors(days, biases, as_of, settings))
+    days, biases = together(
+        deployment.spark,
+        lambda: attempt("readings", readings_check),
+        lambda: attempt("bias", bias_check),
+    )
+    predicted = predict_sensors(days, as_of, settings)
+    forecasts = attempt("forecast", lambda _: correct(predicted, biases, settings))
     return dashboard.health(deployment.sites(), training.coverage(days), biases, forecasts)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from thermofleet.deployment import Deployment
 from thermofleet.jobs.stations import look_up_stations
-from thermofleet.operators import calibration, csv_append, readings, training
-from thermofleet.operators.forecast import forecast_sensors
-from thermofleet.session import materialize
+from thermofleet.operators import calibration, csv_append, hours, readings, training
+from thermofleet.operators.forecast import correct, predict_sensors
+from thermofleet.session import materialize, together
 from thermofleet.sources import bias_files, csv_stores, forecast_files
 from thermofleet.sources.device_files import text_files
 
@@ -29,16 +29,22 @@ def forecast_installations(deployment: Deployment, as_of: datetime) -> DataFrame
     settings = deployment.settings
     lines = csv_stores.scan(deployment.installation_files("reading_files"))
     stored = materialize(readings.keep_last(readings.until(lines, as_of)))
-    entries = bias_files.scan(deployment.installation_files("bias_files"))
 
-    logs = calibration.recent_logs(entries.withColumnRenamed("pos", "entry_id"), settings)
-    logs = calibration.covering(logs, deployment.sites())
-    offers = calibration.measure_errors(look_up_stations(deployment), stored, as_of)
-    logs = materialize(calibration.log_once(logs, offers, settings))
-    _write_logs(deployment, logs.where("appended"))
+    def calibrate() -> DataFrame:
+        entries = bias_files.scan(deployment.installation_files("bias_files"))
+        logs = calibration.recent_logs(entries.withColumnRenamed("pos", "entry_id"), settings)
+        observed = look_up_stations(deployment).where("usable")
+        offers = calibration.measure_errors(observed, stored, as_of)
+        logs = calibration.log_once(calibration.covering(logs, deployment.sites()), offers, settings)
+        return materialize(logs)
+
+    def predict() -> DataFrame:
+        days = training.sensor_days(hours.summarise(stored))
+        return materialize(predict_sensors(days, as_of, settings))
 
-    biases = calibration.with_bias(logs, settings)
-    forecasts = forecast_sensors(training.sensor_days(stored), biases, as_of, settings)
+    logs, predicted = together(deployment.spark, calibrate, predict)
+    _write_logs(deployment, logs.where("appended"))
+    forecasts = correct(predicted, calibration.with_bias(logs, settings), settings)
     return forecast_files.write_csv(forecasts, deployment.location("forecast_files"))
 
 
@@ -49,4 +55,4 @@ def export_error_logs(deployment: Deployment) -> DataFrame:
 
 def _write_logs(deployment: Deployment, logs: DataFrame) -> DataFrame:
     files = text_files(deployment.spark, deployment.location("bias_files"))
-    return files.write(bias_files.render(logs), "device_id")
+    return files.write(bias_files.render(logs))

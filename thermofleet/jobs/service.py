@@ -11,39 +11,33 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from thermofleet.deployment import Deployment
-from thermofleet.jobs.calibration import calibrate
-from thermofleet.jobs.forecasting import publish
+from thermofleet.jobs.forecasting import calibrate_and_publish, publish
+from thermofleet.jobs.history import History
 from thermofleet.jobs.readings import load_in_turn, load_payloads
 from thermofleet.jobs.stations import load_reports, look_up_stations
-from thermofleet.operators import calibration, dashboard, readings, replay, training
-from thermofleet.operators.forecast import forecast_sensors
-from thermofleet.session import materialize
+from thermofleet.operators import dashboard, log_queue, replay, training
+from thermofleet.session import materialize, together
 
 
 def refresh(deployment: Deployment, as_of: datetime) -> DataFrame:
     """Ingest, then calibrate, forecast, publish and archive the sensors that got new readings."""
     label, archive = _open_cycle(deployment, "cycle"), deployment.adopt("archive")
-    changed = load_payloads(deployment, label).select("device_id").distinct()
-    store = deployment.table("reading_store")
-    if not store.has(label):
+    added, observed = _load_feeds(deployment, label)
+    if not deployment.table("reading_store").has(label):
         return archive.read_writes([])
-    observed = look_up_stations(deployment).join(changed, "device_id", "left_semi")
-    biases = calibrate(deployment, as_of, observed, label)
-    days = training.sensor_days(readings.until(store.read(), as_of))
-    days = days.join(changed, "device_id", "left_semi")
-    forecasts = forecast_sensors(days, biases, as_of, deployment.settings)
-    return archive.add(publish(deployment, forecasts, label), label)
+    changed = added.select("device_id").distinct()
+    days = _training_days(deployment, as_of, changed)
+    observed = observed.join(changed, "device_id", "left_semi")
+    _, published = calibrate_and_publish(deployment, as_of, days, observed, label)
+    return archive.add(published, label)
 
 
 def force_refresh(deployment: Deployment, as_of: datetime) -> DataFrame:
     """Ingest, then calibrate and forecast every site without archiving; return the fresh figures."""
-    added = load_payloads(deployment)
-    observed = look_up_stations(deployment)
-    biases = calibrate(deployment, as_of, observed)
-    days = training.sensor_days(readings.until(deployment.current("reading_store"), as_of))
-    days = materialize(days.join(deployment.sites(), "device_id", "left_semi"))
-    forecasts = publish(deployment, forecast_sensors(days, biases, as_of, deployment.settings))
-    return dashboard.refreshed_board(observed, added, training.coverage(days), biases, forecasts)
+    added, observed = _load_feeds(deployment)
+    days = materialize(_training_days(deployment, as_of, deployment.sites()))
+    biases, published = calibrate_and_publish(deployment, as_of, days, observed)
+    return dashboard.refreshed_board(observed, added, training.coverage(days), biases, published)
 
 
 def replay_payloads(deployment: Deployment) -> DataFrame:
@@ -54,24 +48,57 @@ def replay_payloads(deployment: Deployment) -> DataFrame:
 
 def run_cycles(deployment: Deployment, payloads: DataFrame, label: str) -> DataFrame:
     """Run one cycle per payload, as of the time it was fetched, and return all their forecasts."""
-    settings = deployment.settings
-    cycles = materialize(replay.cycles_of(load_in_turn(deployment, payloads, label), payloads))
-    changed = cycles.select("device_id").distinct()
-    stored = deployment.table("reading_store").read().join(changed, "device_id", "left_semi")
-
-    observed = materialize(replay.observed_by(cycles, deployment.sites(), load_reports(deployment)))
-    logs = deployment.current("error_logs", before=label)
-    offers = replay.log_offers(cycles, observed, stored)
-    decisions = materialize(calibration.log_in_turn(logs, offers, settings))
-    forecasts = materialize(replay.forecasts(cycles, decisions, stored, settings))
-
-    if not cycles.isEmpty():
-        deployment.table("error_logs").replace(calibration.logs_after(decisions, settings), label)
-        publish(deployment, replay.last_per_sensor(forecasts), label)
+    spark, settings, history = deployment.spark, deployment.settings, History(deployment)
+    added, reports = together(
+        spark,
+        lambda: load_in_turn(deployment, payloads, label),
+        lambda: materialize(load_reports(deployment)),
+    )
+    cycles = materialize(replay.cycles_of(added, payloads))
+    observed, _ = together(
+        spark,
+        lambda: materialize(replay.observed_by(cycles, deployment.sites(), reports)),
+        history.roll_up,
+    )
+
+    def log_errors() -> DataFrame:
+        probed = history.in_hours_of(observed, "probe_ts")
+        offers = replay.log_offers(cycles, observed, probed, history.edges())
+        logs = deployment.current("error_logs", before=label)
+        return log_queue.log_in_turn(logs, materialize(offers), settings)
+
+    def predict() -> DataFrame:
+        last_hours = history.in_hours_of(cycles, "cutoff")
+        return materialize(replay.predictions(cycles, history.hours(), last_hours, settings))
+
+    decisions, predicted = together(spark, log_errors, predict)
+    forecasts = materialize(replay.corrected(predicted, decisions, settings))
+    if deployment.table("reading_store").has(label):
+        logs = log_queue.logs_after(decisions, settings)
+        together(
+            spark,
+            lambda: deployment.table("error_logs").replace(logs, label),
+            lambda: publish(deployment, replay.last_per_sensor(forecasts), label),
+        )
         deployment.adopt("archive").add(forecasts, label)
     return forecasts
 
 
+def _load_feeds(deployment: Deployment, label: str | None = None) -> list[DataFrame]:
+    """The readings that the sensor payloads add to the store, and each site's observation."""
+    return together(
+        deployment.spark,
+        lambda: load_payloads(deployment, label),
+        lambda: materialize(look_up_stations(deployment)),
+    )
+
+
+def _training_days(deployment: Deployment, as_of: datetime, sensors: DataFrame) -> DataFrame:
+    history = History(deployment)
+    history.roll_up()
+    return training.sensor_days(history.hours(as_of)).join(sensors, "device_id", "left_semi")
+
+
 def _open_cycle(deployment: Deployment, kind: str) -> str:
     """The label of the last cycle of this kind if it did not finish, or else a new one."""
     writes = deployment.table("reading_store").writes()

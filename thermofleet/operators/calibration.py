@@ -4,11 +4,8 @@ A *log* is one row per sensor whose `entries` hold its latest errors, oldest fir
 sensor's temperature minus the station's, so a positive bias means that the sensor reads warm.
 """
 
-from collections import deque
-from collections.abc import Iterator
 from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +13,7 @@ from thermofleet.functions.expressions import last_items
 from thermofleet.functions.numbers import finite, hundredths
 from thermofleet.functions.smoothing import bias_of
 from thermofleet.functions.times import floor_minute
-from thermofleet.operators import observations, readings
+from thermofleet.operators import readings
 from thermofleet.operators.ordering import first_rows
 from thermofleet.settings import DEFAULTS, Settings
 
@@ -67,16 +64,15 @@ def with_bias(logs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def measure_errors(observed: DataFrame, history: DataFrame, as_of: datetime) -> DataFrame:
-    """Match each site's one observation to the nearest reading taken by `as_of`, however far.
+    """Match each site's one usable observation to the nearest reading taken by `as_of`.
 
     With one moment per sensor this is a plain minimum, so `history` may be raw or clean. A reading
     without a temperature gives no entry, and no other reading stands in for it.
     """
-    moments = observations.usable(observed).select("device_id", "obs_ts", "ref_temp")
     nearest_then_last_sent = "abs(ts - obs_ts), ts, ~seq"
     return (
         readings.until(history, as_of)
-        .join(moments, "device_id")
+        .join(observed.select("device_id", "obs_ts", "ref_temp"), "device_id")
         .groupBy("device_id")
         .agg(F.expr(f"min(struct({nearest_then_last_sent}, temp, obs_ts, ref_temp)) AS match"))
         .select(
@@ -100,57 +96,3 @@ def log_once(logs: DataFrame, offers: DataFrame, settings: Settings = DEFAULTS)
         .withColumn("appended", F.expr(is_new))
         .select("device_id", "appended", last_items(extended, settings.log_length).alias("entries"))
     )
-
-
-def log_in_turn(logs: DataFrame, offers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Offer many entries to each log in `entry_id` order, and record what each one did.
-
-    Whether a minute is still in the log depends on every earlier decision, which no window can
-    express. So narrow rows are sorted by Spark and streamed past one log's worth of state.
-
-    Returns:
-        The entries of `logs` (with `offered` false) followed by the offers, each with its `turn`,
-        whether it was `appended`, and the `errors` that the log held afterwards.
-    """
-    length = settings.log_length
-
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sensor, turn, minutes, errors = None, 0, deque(maxlen=length), deque(maxlen=length)
-        for batch in batches:
-            appended, held = [], []
-            columns = batch.select(["device_id", "offered", "obs_minute", "error"]).to_pydict()
-            for device_id, offered, minute, error in zip(*columns.values()):
-                if device_id != sensor:
-                    sensor = device_id
-                    minutes.clear()
-                    errors.clear()
-                appended.append(error is not None and not (offered and minute in minutes))
-                if appended[-1]:
-                    minutes.append(minute)
-                    errors.append(error)
-                held.append(list(errors))
-            yield (
-                batch.append_column("turn", pa.array(range(turn, turn + len(batch)), pa.int64()))
-                .append_column("appended", pa.array(appended, pa.bool_()))
-                .append_column("errors", pa.array(held, pa.list_(pa.float64())))
-            )
-            turn += len(batch)
-
-    held = logs.selectExpr("device_id", "posexplode(entries)").selectExpr(
-        "device_id", "FALSE AS offered", "bigint(pos) AS entry_id", "col.*"
-    )
-    return (
-        held.unionByName(offers.selectExpr("device_id", "TRUE AS offered", "entry_id", *ENTRY_FIELDS))
-        .repartition("device_id")
-        .sortWithinPartitions("device_id", "offered", "entry_id")
-        .mapInArrow(
-            decide,
-            f"device_id string, offered boolean, entry_id bigint, {ENTRY_SCHEMA}, "
-            "turn bigint, appended boolean, errors array<double>",
-        )
-    )
-
-
-def logs_after(decisions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The logs that the decisions of `log_in_turn` leave behind."""
-    return recent_logs(decisions.where("appended").withColumn("entry_id", F.col("turn")), settings)

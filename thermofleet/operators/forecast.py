@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermofleet.functions.numbers import hundredths
-from thermofleet.functions.times import add_hours, floor_hour, moment
+from thermofleet.functions.times import add_hours, clock_hours_between, floor_hour, moment
 from thermofleet.operators import neighbours, training
 from thermofleet.operators.training import SENSOR
 from thermofleet.session import task_count
@@ -28,77 +28,77 @@ def horizon_neighbours(
     days: DataFrame, as_of: datetime, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The neighbours of the full hours after `as_of`, for every sensor with enough history."""
-    fits = _by_fit(days.withColumn("issued_at", moment(as_of)), SENSOR)
-    return _search_horizon(fits, SENSOR, settings)
+    return _search_horizon(days.withColumn("issued_at", moment(as_of)), SENSOR, settings)
 
 
-def forecast_sensors(
-    days: DataFrame, biases: DataFrame, as_of: datetime, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """One forecast per sensor, issued at `as_of`. A sensor missing from `biases` has none."""
-    fits = days.join(biases.select("device_id", "bias"), "device_id", "left").withColumns(
-        {"bias": F.coalesce("bias", F.lit(0.0)), "issued_at": moment(as_of)}
-    )
-    return forecast_fits(fits, SENSOR, settings)
+def predict_sensors(days: DataFrame, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:
+    """The uncorrected forecast of each sensor, issued at `as_of`."""
+    return predict_fits(days.withColumn("issued_at", moment(as_of)), SENSOR, settings)
 
 
-def forecast_fits(days: DataFrame, fit: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
-    """One forecast per fit, from training days that also carry its `issued_at` and `bias`.
+def predict_fits(days: DataFrame, fit: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
+    """The uncorrected forecast of each fit, from training days that also carry its `issued_at`.
 
-    A fit with fewer training hours than neighbours gets no rows and does not affect the others.
+    Besides `knn_temp`, each row has what `correct` needs: the fit's `live_temp`, and `opening`, its
+    first prediction. A fit with fewer training hours than neighbours gets no rows.
     """
-    live_temp = F.max_by("latest_temp", "latest_ts").over(Window.partitionBy(*fit))
-    anchored = _by_fit(days, fit).withColumn("live_temp", live_temp)
-    predicted = (
-        _search_horizon(anchored, fit, settings, carry=["bias", "live_temp"])
+    return (
+        _search_horizon(days, fit, settings)
         .withColumn("knn_temp", neighbours.predict("neighbours"))
         .drop("neighbours")
+        .withColumn("opening", F.first("knn_temp").over(_by_target(fit)))
     )
-    return _correct(predicted, fit, "lead_hours", settings).drop("gap", "live_temp")
 
 
-def correct_again(
-    forecasts: DataFrame, biases: DataFrame, live: DataFrame, settings: Settings = DEFAULTS
+def correct(
+    predicted: DataFrame,
+    biases: DataFrame,
+    settings: Settings = DEFAULTS,
+    fit: Sequence[str] = SENSOR,
+    step: str = "lead_hours",
 ) -> DataFrame:
-    """Apply a newer bias and `live` reading to each sensor's one forecast, without refitting."""
-    step = F.row_number().over(Window.partitionBy(*SENSOR).orderBy("target_ts"))
-    predicted = (
-        forecasts.select("device_id", "target_ts", step.alias("step"), "knn_temp")
-        .join(biases.select("device_id", "bias"), "device_id", "left")
-        .join(live.selectExpr("device_id", "temp AS live_temp"), "device_id", "left")
+    """Add `bias`, `gap` and `corrected_temp`. A fit that is missing from `biases` has no bias.
+
+    The gap is how far the live reading is from the first unbiased prediction. It fades linearly
+    over the first steps, so that the curve leaves the live reading without a jump.
+    """
+    pull = f"(greatest(0, {settings.blend_hours} - {step}) / {settings.blend_hours})"
+    return (
+        predicted.join(biases.select(*fit, "bias"), list(fit), "left")
         .fillna(0.0, ["bias"])
+        .withColumn("gap", F.expr("coalesce(live_temp - (opening - bias), 0)"))
+        .withColumn("corrected_temp", hundredths(F.expr(f"knn_temp - bias + gap * {pull}")))
+        .drop("live_temp", "opening")
     )
-    return _correct(predicted, SENSOR, "step", settings).drop("live_temp")
 
 
-def _correct(
-    predicted: DataFrame, fit: Sequence[str], step: str, settings: Settings = DEFAULTS
+def correct_again(
+    forecasts: DataFrame, biases: DataFrame, live: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Add `gap` and `corrected_temp` to rows with `knn_temp`, `bias` and `live_temp`.
-
-    The gap is how far the live reading is from the first unbiased prediction. It fades linearly
-    over the first steps, so that the curve leaves the live reading without a jump.
-    """
-    unbiased = F.col("knn_temp") - F.col("bias")
-    opening = F.first(unbiased).over(Window.partitionBy(*fit).orderBy(step))
-    pull = F.greatest(F.lit(0), settings.blend_hours - F.col(step)) / settings.blend_hours
-    return predicted.withColumn(
-        "gap", F.coalesce(F.col("live_temp") - opening, F.lit(0.0))
-    ).withColumn("corrected_temp", hundredths(unbiased + F.col("gap") * pull))
+    """Apply a newer bias and `live` reading to each sensor's one forecast, without refitting."""
+    predicted = forecasts.select(
+        "device_id",
+        "target_ts",
+        F.row_number().over(_by_target(SENSOR)).alias("step"),
+        "knn_temp",
+        F.first("knn_temp").over(_by_target(SENSOR)).alias("opening"),
+    ).join(live.selectExpr("device_id", "temp AS live_temp"), "device_id", "left")
+    return correct(predicted, biases, settings, step="step")
 
 
-def _by_fit(days: DataFrame, fit: Sequence[str]) -> DataFrame:
-    """The one shuffle that scaling, search and blending all reuse."""
-    return days.repartition(task_count(days.sparkSession), *fit)
+def _by_target(fit: Sequence[str]):
+    return Window.partitionBy(*fit).orderBy("target_ts")
 
 
-def _search_horizon(
-    days: DataFrame, fit: Sequence[str], settings: Settings, carry: Sequence[str] = ()
-) -> DataFrame:
+def _search_horizon(days: DataFrame, fit: Sequence[str], settings: Settings) -> DataFrame:
+    # The one shuffle that scaling, search and blending all reuse.
+    days = days.repartition(task_count(days.sparkSession), *fit)
+    live_temp = F.max_by("latest_temp", "latest_ts").over(Window.partitionBy(*fit))
     # Targets are counted in hours from the midnight before the forecast is issued.
     first, last = "(hour(issued_at) + 1)", f"(hour(issued_at) + {settings.horizon_hours})"
     candidates = (
         training.with_scaling(days, fit)
+        .withColumn("live_temp", live_temp)
         .where(f"n_hours >= {settings.neighbours} AND day_hours > 0")
         .selectExpr("*", f"explode(sequence(int({first} / 24), int({last} / 24))) AS ahead")
         .selectExpr(
@@ -108,6 +108,6 @@ def _search_horizon(
                 AS target_hours""",
         )
     )
-    lead = "24 * datediff(target_ts, issued_at) + hour(target_ts) - hour(issued_at)"
-    found = neighbours.nearest_hours(candidates, fit, settings.neighbours, ["issued_at", *carry])
-    return found.withColumn("lead_hours", F.expr(lead))
+    return neighbours.nearest_hours(
+        candidates, fit, settings.neighbours, carry=["issued_at", "live_temp"]
+    ).withColumn("lead_hours", clock_hours_between("issued_at", "target_ts"))

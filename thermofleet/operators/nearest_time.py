@@ -11,17 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermofleet.functions.times import floor_hour, tumbling_hour
-
-_HOUR = ("device_id", "hour_start")
+from thermofleet.operators.hours import SENSOR_HOUR
 
 
 def with_adjacent(
-    moments: DataFrame, readings: DataFrame, time: str, within: timedelta | None = None
+    moments: DataFrame,
+    readings: DataFrame,
+    time: str,
+    within: timedelta | None = None,
+    edges: DataFrame | None = None,
 ) -> DataFrame:
     """Add `before` and `after`: the last reading up to each moment and the first one beyond it.
 
     Both are structs of `ts` and `temp`, and null if there is none, or none `within` that distance.
-    `readings` must be unique on sensor and time.
+    `readings` must be clean. Given the `edges` of all hours, they need only cover the probed ones.
     """
     probes = moments.select(
         "device_id",
@@ -30,10 +33,16 @@ def with_adjacent(
         F.struct(*(name for name in moments.columns if name != "device_id")).alias("probe"),
     )
     readings = readings.select("device_id", "ts", "temp")
-    placed = _with_lent_edges(readings, probes) if within is None else _in_reach(readings, within)
-    in_order = "OVER (PARTITION BY device_id, hour_start ORDER BY ts, reading IS NULL)"
+    if within is None:
+        lent = _lent_edges(readings if edges is None else edges, probes)
+        placed = readings.withColumn("hour_start", tumbling_hour("ts")).unionByName(lent)
+    else:
+        placed = readings.withColumn("hour_start", F.explode(hours_in_reach("ts", within)))
+    # Spark sorts by a prefix of the first key. A hash there settles most comparisons at once.
+    in_order = """OVER (PARTITION BY xxhash64(device_id, hour_start), device_id, hour_start
+                        ORDER BY ts, reading IS NULL)"""
     matched = (
-        placed.selectExpr(*_HOUR, "ts", "struct(ts, temp) AS reading")
+        placed.selectExpr(*SENSOR_HOUR, "ts", "struct(ts, temp) AS reading")
         .unionByName(probes, allowMissingColumns=True)
         .selectExpr(
             "device_id",
@@ -82,35 +91,26 @@ def hours_in_reach(time: str, within: timedelta) -> Column:
     return F.sequence(floor_hour(time - reach), time + reach, F.lit(timedelta(hours=1)))
 
 
-def _in_reach(readings: DataFrame, within: timedelta) -> DataFrame:
-    return readings.withColumn("hour_start", F.explode(hours_in_reach("ts", within)))
-
-
-def _with_lent_edges(readings: DataFrame, probes: DataFrame) -> DataFrame:
-    """Readings by hour, plus the closest one on either side of every probed hour, however far."""
-    placed = readings.withColumn("hour_start", tumbling_hour("ts"))
+def _lent_edges(readings: DataFrame, probes: DataFrame) -> DataFrame:
+    """For every probed hour, the closest reading before it and after it, however far away."""
     by_hour = "OVER (PARTITION BY device_id ORDER BY hour_start)"
-    lent = (
-        placed.unionByName(probes.select(*_HOUR), allowMissingColumns=True)
-        .groupBy(*_HOUR)
+    edge = "IF({0}(ts) IS NULL, NULL, struct({0}(ts) AS ts, {0}_by(temp, ts) AS temp))".format
+    return (
+        readings.withColumn("hour_start", tumbling_hour("ts"))
+        .unionByName(probes.select(*SENSOR_HOUR), allowMissingColumns=True)
+        .groupBy(*SENSOR_HOUR)
         .agg(
             F.expr("bool_or(ts IS NULL) AS probed"),
-            _edge(F.min, F.min_by).alias("opening"),
-            _edge(F.max, F.max_by).alias("closing"),
+            F.expr(f"{edge('min')} AS opening"),
+            F.expr(f"{edge('max')} AS closing"),
         )
         .selectExpr(
-            *_HOUR,
+            *SENSOR_HOUR,
             "probed",
             f"lag(closing) IGNORE NULLS {by_hour} AS before",
             f"lead(opening) IGNORE NULLS {by_hour} AS after",
         )
         .where("probed")
-        .selectExpr(*_HOUR, "inline(array(before, after))")
+        .selectExpr(*SENSOR_HOUR, "inline(array(before, after))")
         .where("ts IS NOT NULL")
     )
-    return placed.unionByName(lent)
-
-
-def _edge(extreme, value_at_extreme) -> Column:
-    reading = F.struct(extreme("ts").alias("ts"), value_at_extreme("temp", "ts").alias("temp"))
-    return F.when(extreme("ts").isNotNull(), reading)

@@ -1,12 +1,13 @@
 """Exact nearest-neighbour search over time features, without comparing all pairs of hours.
 
-The squared distance between two hours is a day-of-year term plus an hour-of-day term. Among the
-training hours at one hour of the day only the day term differs, so at most k of them can be
-neighbours. That narrows the search twice:
+The squared distance between two hours is a day-of-year term plus an hour-of-day term. That narrows
+the search twice:
 
-1. For a target day, only the days that are among the k nearest at some hour of the day are kept:
-   about k days, and no more than 24 k apart from ties, however long the history is.
-2. For a target hour, only the k hours of the day with the nearest best candidate are opened.
+1. Among the training hours at one hour of the day only the day term differs, so at most k of them
+   can be neighbours. A target day keeps the days that are among the k nearest at some hour: about
+   k days, and no more than 24 k apart from ties, however long the history is.
+2. A few likely candidates around a target hour bound the distance to its k-th neighbour, and only
+   the hours within that bound are ranked.
 
 Squared distances within `TOLERANCE` tie, and the newer hour wins. Ties are common, as the hours on
 either side of a target are equally far from it, so both steps keep whatever ties with their cut.
@@ -17,10 +18,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermofleet.functions.features import DAYS_PER_YEAR, HOURS_PER_DAY, on_circle
+from thermofleet.functions.features import DAYS_PER_YEAR, HOURS_PER_DAY, angle
 from thermofleet.functions.numbers import TOLERANCE
 from thermofleet.functions.times import add_hours
 
+_ALL_HOURS = f"sequence(0, {HOURS_PER_DAY - 1})"
+
 
 def nearest_hours(
     candidates: DataFrame, fit: Sequence[str], k: int, carry: Sequence[str] = ()
@@ -36,26 +39,38 @@ def nearest_hours(
 
     Returns:
         One row per fit and `target_ts`, whose `neighbours` are structs of `square` (the squared
-        distance), `hour_start` and `temp`, nearest first.
+        distance), `day`, `hour` and `temp`, nearest first.
     """
     search = list(dict.fromkeys([*fit, "target_day"]))
     constants = [*carry, "target_hours", "scale_hour_sin", "scale_hour_cos"]
-    target_sin, target_cos = _scaled_hour(F.col("target_hour"))
+    hour = angle("h", HOURS_PER_DAY)
     return (
-        _useful_days(candidates.withColumn("day_term", _day_term()), search, k)
+        _useful_days(candidates, search, k)
         .groupBy(*search)
         .agg(
-            F.collect_list(F.struct("day_term", "day", "temps")).alias("days"),
-            *(F.first(name).alias(name) for name in constants),
+            F.expr("sort_array(collect_list(struct(day_term, day, temps))) AS days"),
+            *(F.expr(f"first({name}) AS {name}") for name in constants),
+        )
+        .selectExpr(
+            "*",
+            f"transform({_ALL_HOURS}, h -> sin({hour}) / scale_hour_sin) AS sines",
+            f"transform({_ALL_HOURS}, h -> cos({hour}) / scale_hour_cos) AS cosines",
+            f"transform({_ALL_HOURS}, h -> filter(days, d -> d.temps[h] IS NOT NULL).day_term)"
+            " AS day_terms",
         )
-        .withColumn("clock", _by_hour_of_day("days"))
-        .withColumn("target_hour", F.explode("target_hours"))
-        .select("*", F.inline(F.array(F.struct(target_sin, target_cos))))
+        .selectExpr("*", "explode_outer(target_hours) AS target_hour")
+        .selectExpr(
+            "*",
+            """zip_with(sines, cosines, (s, c) ->
+                   pow(s - sines[target_hour], 2) + pow(c - cosines[target_hour], 2))
+               AS hour_terms""",
+        )
+        .selectExpr("*", f"{_kth_probe(k)} + {TOLERANCE} AS bound")
         .select(
             *fit,
             *carry,
             add_hours("target_day", "target_hour").alias("target_ts"),
-            F.explode(F.array(_nearest_on_clock(k))).alias("neighbours"),
+            F.expr(f"explode(array({_nearest_within_bound(k)})) AS neighbours"),
         )
     )
 
@@ -73,13 +88,13 @@ def predict(neighbours: str) -> Column:
 
 def list_neighbours(found: DataFrame) -> DataFrame:
     """One row per target and neighbour: the evidence behind each prediction."""
-    return found.selectExpr("device_id", "target_ts", "posexplode(neighbours)").selectExpr(
+    return found.selectExpr("device_id", "target_ts", "posexplode(neighbours)").select(
         "device_id",
         "target_ts",
-        "pos + 1 AS neighbour_rank",
-        "col.hour_start AS neighbour_hour",
-        "col.temp AS neighbour_temp",
-        "sqrt(col.square) AS distance",
+        (F.col("pos") + 1).alias("neighbour_rank"),
+        add_hours("col.day", "col.hour").alias("neighbour_hour"),
+        F.col("col.temp").alias("neighbour_temp"),
+        F.sqrt("col.square").alias("distance"),
     )
 
 
@@ -96,21 +111,11 @@ def regress(found: DataFrame) -> DataFrame:
     )
 
 
-def _day_term() -> Column:
-    target_sin, target_cos = on_circle(F.dayofyear("target_day"), DAYS_PER_YEAR)
-    day_sin, day_cos = on_circle(F.dayofyear("day"), DAYS_PER_YEAR)
-    along_sin = (target_sin - day_sin) / F.col("scale_doy_sin")
-    along_cos = (target_cos - day_cos) / F.col("scale_doy_cos")
-    return along_sin * along_sin + along_cos * along_cos
-
-
-def _scaled_hour(hour: Column) -> tuple[Column, Column]:
-    sin, cos = on_circle(hour, HOURS_PER_DAY)
-    return (sin / F.col("scale_hour_sin")).alias("x"), (cos / F.col("scale_hour_cos")).alias("y")
-
-
 def _useful_days(candidates: DataFrame, search: Sequence[str], k: int) -> DataFrame:
     """The days that rank within k at some hour of the day, and those that tie with one of them."""
+    target, day = (angle(f"dayofyear({name})", DAYS_PER_YEAR) for name in ("target_day", "day"))
+    day_term = f"""pow((sin({target}) - sin({day})) / scale_doy_sin, 2)
+                   + pow((cos({target}) - cos({day})) / scale_doy_cos, 2)"""
     so_far = f"""OVER (PARTITION BY {", ".join(search)} ORDER BY day_term, day DESC
                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
     ranks = ", ".join(
@@ -118,49 +123,36 @@ def _useful_days(candidates: DataFrame, search: Sequence[str], k: int) -> DataFr
         for hour in range(HOURS_PER_DAY)
     )
     return (
-        candidates.selectExpr("*", f"least({ranks}) AS best_rank")
+        candidates.selectExpr("*", f"{day_term} AS day_term")
+        .selectExpr("*", f"least({ranks}) AS best_rank")
         .selectExpr("*", f"max(IF(best_rank <= {k}, day_term, NULL)) {so_far} AS last_useful")
         .where(f"day_term <= last_useful + {TOLERANCE}")
     )
 
 
-def _by_hour_of_day(days: str) -> Column:
-    """Regroup days into a *clock*: per hour of the day, its position and its training hours."""
+def _kth_probe(k: int) -> str:
+    """SQL for the k-th least square among the nearest days at the hours around the target.
 
-    def position(hour: Column) -> Column:
-        present = F.filter(days, lambda day: day.temps[hour].isNotNull())
-        hours = F.transform(
-            present,
-            lambda day: F.struct(
-                day.day_term.alias("day_term"),
-                add_hours(day.day, hour).alias("hour_start"),
-                day.temps[hour].alias("temp"),
-            ),
-        )
-        return F.struct(*_scaled_hour(hour), hours.alias("hours"))
-
-    clock = F.transform(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)), position)
-    return F.transform(
-        F.filter(clock, lambda at: F.size(at.hours) > 0),
-        lambda at: at.withField("best", F.array_min(at.hours.day_term)),
-    )
-
-
-def _nearest_on_clock(k: int) -> Column:
-    """The k training hours in `clock` that are nearest to the hour of the day at `x` and `y`."""
-    hour_term = "((at.x - x) * (at.x - x) + (at.y - y) * (at.y - y))"
-    positions = f"""transform(clock, (at, i) ->
-        struct({hour_term} + at.best AS square, i, {hour_term} AS hour_term))"""
-    hours = f"""flatten(transform({_shortlist(positions, k)}, p ->
-        transform(clock[p.i].hours, h ->
-            struct(p.hour_term + h.day_term AS square, h.hour_start AS hour_start, h.temp AS temp))))"""
-    nearer_or_newer = f"""(a, b) -> IF(
-        IF(abs(a.square - b.square) <= {TOLERANCE}, a.hour_start > b.hour_start, a.square < b.square),
-        -1, 1)"""
-    return F.expr(f"slice(array_sort({_shortlist(hours, k)}, {nearer_or_newer}), 1, {k})")
-
-
-def _shortlist(options: str, k: int) -> str:
-    """SQL for the k options with the least `square`, and any that tie with the last of them."""
-    return f"""transform(array(sort_array({options})), ranked -> filter(ranked, (option, place) ->
-        place < {k} OR option.square <= ranked[{k - 1}].square + {TOLERANCE}))[0]"""
+    Any k candidates give a valid bound. These are chosen to make it tight for a regular history,
+    and it is infinite if too few of them exist.
+    """
+    width = min(max(1, k // 2), HOURS_PER_DAY // 2 - 1)
+    probes = []
+    for offset in range(-width, width + 1):
+        hour = f"pmod(target_hour + {offset}, {HOURS_PER_DAY})"
+        depth = k if abs(offset) <= 1 else k // (2 * abs(offset))
+        probes += [f"hour_terms[{hour}] + get(day_terms[{hour}], {rank})" for rank in range(depth)]
+    squares = ", ".join(f"coalesce({probe}, double('inf'))" for probe in probes)
+    return f"sort_array(array({squares}))[{k - 1}]"
+
+
+def _nearest_within_bound(k: int) -> str:
+    """SQL for the k best training hours among those whose square is within `bound`."""
+    hours = f"filter({_ALL_HOURS}, h -> hour_terms[h] + get(day_terms[h], 0) <= bound)"
+    days = "filter(days, d -> hour_terms[h] + d.day_term <= bound AND d.temps[h] IS NOT NULL)"
+    neighbour = """struct(hour_terms[h] + d.day_term AS square, d.day AS day, h AS hour,
+                          d.temps[h] AS temp)"""
+    within = f"sort_array(flatten(transform({hours}, h -> transform({days}, d -> {neighbour}))))"
+    newer = "a.day > b.day OR a.day = b.day AND a.hour > b.hour"
+    comes_first = f"IF(abs(a.square - b.square) <= {TOLERANCE}, {newer}, a.square < b.square)"
+    return f"slice(array_sort({within}, (a, b) -> IF({comes_first}, -1, 1)), 1, {k})"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermofleet.functions.numbers import finite
+from thermofleet.operators import hours
 from thermofleet.operators import readings as store
 from thermofleet.operators.ordering import slice_by_quantile, with_earlier_max
 from thermofleet.session import materialize
@@ -41,7 +42,7 @@ def gaps(readings: DataFrame) -> DataFrame:
     """The runs of hours without a temperature, and how many blank readings fell into each."""
     by_hour = Window.partitionBy("device_id").orderBy("hour_start")
     return (
-        store.by_hour(readings)
+        hours.summarise(readings)
         .withColumn("blanks", F.sum(F.expr("IF(n_temps = 0, n_readings, 0)")).over(by_hour))
         .where("n_temps > 0")
         .select(

@@ -1,4 +1,4 @@
-"""The sensor history: one reading per sensor and time, and its hourly summary."""
+"""The sensor history: from rows as they arrived to one reading per sensor and time."""
 
 from datetime import datetime
 
@@ -50,21 +50,13 @@ def summary(readings: DataFrame) -> DataFrame:
     )
 
 
-def by_hour(readings: DataFrame) -> DataFrame:
-    """Counts, means and the last reading of each sensor's clock hours, with a temperature or not."""
-    return readings.groupBy("device_id", tumbling_hour("ts").alias("hour_start")).agg(
-        F.count("*").alias("n_readings"),
-        F.count("temp").alias("n_temps"),
-        *(F.avg(name).alias(name) for name in MEASURES if name in readings.columns),
-        F.max("ts").alias("latest_ts"),
-        F.max_by("temp", "ts").alias("latest_temp"),
-    )
-
-
 def hourly_means(readings: DataFrame) -> DataFrame:
     """The mean of every measure in each hour that has a temperature. Gaps are not filled."""
-    hours = by_hour(readings).where("temp IS NOT NULL")
-    return hours.select("device_id", "hour_start", "n_readings", *MEASURES)
+    return (
+        readings.groupBy("device_id", tumbling_hour("ts").alias("hour_start"))
+        .agg(F.count("*").alias("n_readings"), *(F.avg(name).alias(name) for name in MEASURES))
+        .where("temp IS NOT NULL")
+    )
 
 
 def numbered(readings: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from thermofleet.operators import calibration, forecast, observations, training
 from thermofleet.operators.nearest_time import nearer, with_adjacent
 from thermofleet.settings import DEFAULTS, Settings
 
+_CYCLE = ("payload_id", "device_id")
+
 
 def cycles_of(added: DataFrame, payloads: DataFrame) -> DataFrame:
     """One row per payload that `added` readings: when it ran, and the latest time it could see."""
@@ -28,17 +30,23 @@ def cycles_of(added: DataFrame, payloads: DataFrame) -> DataFrame:
 
 
 def observed_by(cycles: DataFrame, sites: DataFrame, reports: DataFrame) -> DataFrame:
-    """The cycles that found a usable observation in the station feed, with that observation."""
+    """The cycles that found a usable observation in the station feed, with that observation.
+
+    `probe_ts` is where to look for its reading: at its time, unless that is beyond the cutoff.
+    """
     paired = cycles.join(sites.select("device_id", "station_id"), "device_id")
     observed = observations.usable(observations.reported_by(paired, reports, "issued_at"))
-    return observed.select("device_id", "payload_id", "cutoff", "obs_ts", "ref_temp")
+    return observed.selectExpr(
+        "device_id", "payload_id", "cutoff", "obs_ts", "ref_temp", "least(obs_ts, cutoff) AS probe_ts"
+    )
 
 
-def log_offers(cycles: DataFrame, observed: DataFrame, readings: DataFrame) -> DataFrame:
+def log_offers(
+    cycles: DataFrame, observed: DataFrame, readings: DataFrame, edges: DataFrame
+) -> DataFrame:
     """The entry that each cycle offers to its sensor's log; its error is null if there is none."""
-    moments = observed.withColumn("probe_ts", F.least("obs_ts", "cutoff"))
     entries = (
-        with_adjacent(moments, readings, "probe_ts")
+        with_adjacent(observed, readings, "probe_ts", edges=edges)
         .withColumn("local_temp", nearer("obs_ts", known_until="cutoff").temp)
         .withColumns({"obs_minute": floor_minute("obs_ts"), "error": calibration.sensor_error()})
         .select("payload_id", *calibration.ENTRY_FIELDS)
@@ -46,15 +54,20 @@ def log_offers(cycles: DataFrame, observed: DataFrame, readings: DataFrame) -> D
     return cycles.join(entries, "payload_id", "left").withColumnRenamed("payload_id", "entry_id")
 
 
-def forecasts(
-    cycles: DataFrame, decisions: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS
+def predictions(
+    cycles: DataFrame, hours: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
+    """The uncorrected forecast of every cycle."""
+    days = training.days_at_cutoffs(cycles, "payload_id", hours, readings)
+    return forecast.predict_fits(days, _CYCLE, settings)
+
+
+def corrected(predicted: DataFrame, decisions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The forecast of every cycle, given the log's `decisions` on their offers."""
-    biases = decisions.where("offered").select(
-        F.col("entry_id").alias("payload_id"), bias_of("errors", settings.alpha).alias("bias")
+    biases = decisions.where("offered").withColumns(
+        {"payload_id": F.col("entry_id"), "bias": bias_of("errors", settings.alpha)}
     )
-    days = training.days_at_cutoffs(cycles, readings, "payload_id").join(biases, "payload_id", "left")
-    return forecast.forecast_fits(days, ["device_id", "payload_id"], settings)
+    return forecast.correct(predicted, biases, settings, _CYCLE)
 
 
 def last_per_sensor(forecasts: DataFrame) -> DataFrame:

@@ -8,13 +8,19 @@ set of days follow from pooling theirs.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermofleet.functions.features import FEATURES, time_features
+from thermofleet.functions.features import (
+    DAY_FEATURES,
+    FEATURES,
+    HOUR_FEATURES,
+    HOURS_PER_DAY,
+    time_features,
+)
 from thermofleet.functions.times import add_hours, floor_hour, tumbling_hour
 from thermofleet.operators.fan_out import fan_out
-from thermofleet.operators.readings import by_hour
+from thermofleet.operators.hours import SENSOR_HOUR, count_and_latest
 
 # A feature that deviates less than this is constant and is left unscaled.
 CONSTANT_BELOW = 1e-12
@@ -22,29 +28,27 @@ CONSTANT_BELOW = 1e-12
 SENSOR = ("device_id",)
 
 
-def sensor_days(readings: DataFrame) -> DataFrame:
-    """The training days of one fit per sensor, over all the given clean readings."""
-    return _pack_days(by_hour(readings), SENSOR)
+def sensor_days(hours: DataFrame) -> DataFrame:
+    """The training days of one fit per sensor, from a summary of its hours."""
+    return _pack_days(hours, SENSOR)
 
 
-def days_at_cutoffs(fits: DataFrame, readings: DataFrame, fit_id: str) -> DataFrame:
+def days_at_cutoffs(
+    fits: DataFrame, fit_id: str, hours: DataFrame, readings: DataFrame
+) -> DataFrame:
     """The training days of several fits per sensor, each seeing the readings up to its `cutoff`.
 
-    The readings are summarised once for all fits. Only the day of a cutoff is packed per fit, and
-    only the hour of a cutoff goes back to single readings. The columns of `fits` are kept.
+    All fits share one summary of `hours`. Only the day of a cutoff is packed per fit, and `readings`
+    need to cover only the hours of the cutoffs. The columns of `fits` are kept.
     """
-    hours = by_hour(readings).drop("n_temps", "humidity", "pressure")
-    past_days = fan_out(_pack_days(hours, SENSOR), fits, "device_id", fit_id).where(
-        "day < to_date(cutoff)"
-    )
-    past_hours = (
+    past_days = fan_out(sensor_days(hours), fits, "device_id", fit_id).where("day < date(cutoff)")
+    last_hours = (
         hours.withColumn("day", F.to_date("hour_start"))
         .join(fits.withColumn("day", F.to_date("cutoff")), ["device_id", "day"])
         .where(F.col("hour_start") < floor_hour("cutoff"))
-        .drop("day")
+        .unionByName(_hour_so_far(fits, readings), allowMissingColumns=True)
     )
-    last_day = _pack_days(past_hours.unionByName(_hour_so_far(fits, readings)), fits.columns)
-    return past_days.unionByName(last_day)
+    return past_days.unionByName(_pack_days(last_hours, fits.columns))
 
 
 def with_scaling(days: DataFrame, fit: Sequence[str] = SENSOR) -> DataFrame:
@@ -102,7 +106,8 @@ def training_table(days: DataFrame) -> DataFrame:
     """Every training hour with its temperature and its features, raw and standardised."""
     hours = (
         with_scaling(days)
-        .select("*", F.explode("temps").alias("hour", "temp"))
+        .select("*", F.posexplode("temps").alias("hour", "temp"))
+        .where("temp IS NOT NULL")
         .withColumn("hour_start", add_hours("day", "hour"))
     )
     return select_features(hours, "hour_start", ["device_id", "hour_start", "temp"])
@@ -120,42 +125,37 @@ def select_features(scaled: DataFrame, time: str, keep: Sequence[str]) -> DataFr
 
 def coverage(days: DataFrame) -> DataFrame:
     """How much each sensor has to train on, and its latest reading."""
-    return days.groupBy(*SENSOR).agg(F.sum("day_hours").alias("training_hours"), *_totals())
-
-
-def _totals() -> list[Column]:
-    return [
-        F.sum("n_readings").alias("n_readings"),
-        F.max("latest_ts").alias("latest_ts"),
-        F.max_by("latest_temp", "latest_ts").alias("latest_temp"),
-    ]
+    training_hours = F.sum("day_hours").alias("training_hours")
+    return days.groupBy(*SENSOR).agg(training_hours, *count_and_latest())
 
 
 def _pack_days(hours: DataFrame, keys: Sequence[str]) -> DataFrame:
+    temps = ", ".join(f"max(IF(hour = {hour}, temp, NULL))" for hour in range(HOURS_PER_DAY))
     trains = "FILTER (WHERE temp IS NOT NULL)"
     return (
         hours.withColumns({"day": F.to_date("hour_start"), **time_features("hour_start")})
+        # Moving a day's few narrow rows costs less than moving a wide partial row for each.
         .repartition(*keys, "day")
         .groupBy(*keys, "day")
         .agg(
-            F.expr(f"map_from_entries(collect_list(struct(hour, temp)) {trains}) AS temps"),
+            F.expr(f"array({temps}) AS temps"),
             F.count("temp").alias("day_hours"),
             *(F.expr(f"avg({name}) {trains} AS day_mean_{name}") for name in FEATURES),
-            *(F.expr(f"var_pop({name}) {trains} AS day_variance_{name}") for name in FEATURES),
-            *_totals(),
+            *(F.expr(f"var_pop({name}) {trains} AS day_variance_{name}") for name in HOUR_FEATURES),
+            *(F.expr(f"0D AS day_variance_{name}") for name in DAY_FEATURES),
+            *count_and_latest(),
         )
     )
 
 
 def _hour_so_far(fits: DataFrame, readings: DataFrame) -> DataFrame:
     """The summary of the hour in which each fit's cutoff falls, up to that cutoff."""
-    hour = ["device_id", "hour_start"]
     cutoffs = fits.withColumns({"hour_start": floor_hour("cutoff"), "at": F.col("cutoff")})
     taken = readings.select(
         "device_id", tumbling_hour("ts").alias("hour_start"), F.col("ts").alias("at"), "ts", "temp"
-    ).join(cutoffs.select(*hour).distinct(), hour, "left_semi")
+    )
     so_far = (
-        Window.partitionBy(*hour)
+        Window.partitionBy(*SENSOR_HOUR)
         .orderBy("at", F.isnull("ts"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from thermofleet.functions.features import DAYS_PER_YEAR, FEATURES
 from thermofleet.functions.smoothing import bias_of
-from thermofleet.functions.times import moment
-from thermofleet.operators import forecast, neighbours, observations, training
+from thermofleet.functions.times import floor_hour, moment
+from thermofleet.operators import forecast, hours, neighbours, observations, training
 from thermofleet.operators.calibration import sensor_error
 from thermofleet.operators.nearest_time import nearer, with_adjacent
 from thermofleet.operators.ordering import first_rows, mark_best
@@ -30,22 +30,23 @@ def backtest(
 
     All origins share one match of observations to readings and one summary of the history.
     """
-    readings = materialize(readings.select("device_id", "ts", "temp"))
-    past = until(readings, max(origins))
-    origin = F.explode(F.array(*map(moment, origins))).alias("cutoff")
+    readings = readings.select("device_id", "ts", "temp")
+    summary = materialize(hours.summarise(readings))
     fit = ["device_id", "cutoff"]
     fits = (
-        past.select("device_id")
+        summary.select("device_id")
         .distinct()
-        .select("device_id", origin)
-        .join(_biases_at(sites, minutes, past, origins, settings), fit, "left")
-        .selectExpr(*fit, "cutoff AS issued_at", "coalesce(bias, 0) AS bias")
+        .withColumn("cutoff", F.explode(F.array(*map(moment, origins))))
+        .withColumn("issued_at", F.col("cutoff"))
     )
-    days = training.days_at_cutoffs(materialize(fits), past, "cutoff")
-    actuals = readings.where(F.col("ts") > moment(min(origins))).where("minute(ts) = 0")
+    last_hours = readings.where(floor_hour("ts").isin(*(floor_hour(moment(at)) for at in origins)))
+    days = training.days_at_cutoffs(fits, "cutoff", summary, last_hours)
+    biases = _biases_at(sites, minutes, readings, hours.edges(summary), origins, settings)
+    # A reading taken at exactly a full hour is the first of that hour.
+    actuals = summary.selectExpr("device_id", "first_ts AS target_ts", "first_temp AS temp")
     return (
-        forecast.forecast_fits(days, fit, settings)
-        .join(actuals.withColumnRenamed("ts", "target_ts"), ["device_id", "target_ts"])
+        forecast.correct(forecast.predict_fits(days, fit, settings), biases, settings, fit)
+        .join(actuals, ["device_id", "target_ts"])
         .where("temp IS NOT NULL")
         .groupBy("device_id", F.col("cutoff").alias("origin"), "bias")
         .agg(
@@ -64,7 +65,8 @@ def tune_neighbours(
 ) -> DataFrame:
     """Score numbers of neighbours on the horizon after `as_of`. One search serves all of them."""
     widest = Settings(neighbours=max(counts), horizon_hours=settings.horizon_hours)
-    found = forecast.horizon_neighbours(training.sensor_days(until(readings, as_of)), as_of, widest)
+    days = training.sensor_days(hours.summarise(until(readings, as_of)))
+    found = forecast.horizon_neighbours(days, as_of, widest)
     held_out = hourly_means(readings.where(F.col("ts") > moment(as_of))).selectExpr(
         "device_id", "hour_start AS target_ts", "temp"
     )
@@ -81,8 +83,8 @@ def tune_neighbours(
 def cross_validate(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict each day of every sensor from all its other days, and score the day."""
     k = settings.neighbours
-    days = materialize(training.sensor_days(readings).where("day_hours > 0"))
-    fold = ["device_id", "target_day"]
+    days = materialize(training.sensor_days(hours.summarise(readings)).where("day_hours > 0"))
+    fold = ["target_day", "device_id"]
     trainers = days.selectExpr(
         "device_id", f"dayofyear(day) % {DAYS_PER_YEAR} AS season", "day", "temps"
     )
@@ -122,7 +124,8 @@ def _folds(days: DataFrame, k: int) -> DataFrame:
         F.lit(half_year),
     )
     spans = (
-        days.select("device_id", "day", F.explode(F.map_keys("temps")).alias("hour"))
+        days.select("device_id", "day", F.posexplode("temps").alias("hour", "temp"))
+        .where("temp IS NOT NULL")
         .withColumn("span", span)
         .groupBy("device_id", "day")
         .agg(F.max("span").alias("span"))
@@ -138,7 +141,7 @@ def _folds(days: DataFrame, k: int) -> DataFrame:
         .select(
             "device_id",
             F.col("day").alias("target_day"),
-            F.map_keys("temps").alias("target_hours"),
+            F.expr("filter(sequence(0, 23), hour -> temps[hour] IS NOT NULL) AS target_hours"),
             F.col("temps").alias("actuals"),
             reach.cast("int").alias("reach"),
             *(f"scale_{name}" for name in FEATURES),
@@ -150,6 +153,7 @@ def _biases_at(
     sites: DataFrame,
     minutes: DataFrame,
     readings: DataFrame,
+    edges: DataFrame,
     origins: Sequence[datetime],
     settings: Settings,
 ) -> DataFrame:
@@ -157,7 +161,7 @@ def _biases_at(
     known = minutes.where(F.col("obs_ts") <= moment(max(origins)))
     moments = observations.for_sites(known, sites).select("device_id", "obs_ts", "ref_temp")
     errors = (
-        with_adjacent(moments, readings, "obs_ts")
+        with_adjacent(moments, until(readings, max(origins)), "obs_ts", edges=edges)
         .withColumn("cutoff", F.explode(F.array(*map(moment, origins))))
         .where("obs_ts <= cutoff")
         .withColumn("local_temp", nearer("obs_ts", known_until="cutoff").temp)

@@ -5,3 +5,22 @@ changed and every call stands alone. Queries that depend on the clock take it as
 
 Beside each module, a `*_sql` module states the same results in plain DuckDB SQL, by brute force.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+AREAS = ("service", "feeds", "history", "calibration", "model", "snapshots", "accuracy", "stations")
+
+
+def catalogue() -> dict[str, Callable[..., DataFrame]]:
+    """All ready-made queries by name."""
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

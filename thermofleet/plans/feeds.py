@@ -10,6 +10,7 @@ from thermofleet.jobs import readings as reading_jobs
 from thermofleet.jobs import stations as station_jobs
 from thermofleet.operators import ingest, observations, readings
 from thermofleet.plans.moments import HISTORY_END
+from thermofleet.session import lookup_side
 from thermofleet.sources import bias_files, csv_stores, sensor_feed, station_feed
 from thermofleet.sources.inputs import Inputs
 from thermofleet.streaming.service import follow_payloads
@@ -32,6 +33,13 @@ def ingest_range(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_E
     return ingest.fetch_plan(inputs["sites"], readings.marks(inputs["readings"]), as_of)
 
 
+def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the next load: the readings that it would add, in the store's columns."""
+    inputs = Inputs.in_folder(spark, data_dir)
+    marks = lookup_side(readings.marks(inputs["readings"]))
+    return ingest.accept_together(ingest.screen(inputs["sensor_payloads"], marks))
+
+
 def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed payloads into the store, and report per sensor what was added."""
     return reading_jobs.ingest_payloads(Deployment.fresh(spark, data_dir))
@@ -55,6 +63,11 @@ def station_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_feed.records(parsed).drop("fetched_at")
 
 
+def station_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each download calibration can use, and how fresh the best of it is."""
+    return station_feed.audit(Inputs.in_folder(spark, data_dir)["station_payloads"])
+
+
 def station_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's latest official temperature and humidity from the feed, in local time."""
     inputs = Inputs.in_folder(spark, data_dir)

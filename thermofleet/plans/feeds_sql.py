@@ -1,6 +1,6 @@
 """What the queries in `feeds` return, as DuckDB SQL."""
 
-from thermofleet.plans.shared_sql import HISTORY_END, number, statement
+from thermofleet.plans.shared_sql import DOCUMENT, HISTORY_END, number, objects, statement
 
 SENSOR_FEED_SCAN = statement("""
 SELECT payload_id, pos, device_id, raw_time, ts, ts IS NULL AS rejected, temp, humidity, pressure
@@ -32,6 +32,8 @@ SELECT device_id, mark, mark IS NULL AS bootstrap, strftime(first_day, '%d-%m-%Y
 FROM (SELECT *, {HISTORY_END}::DATE - if(mark IS NULL, 15, 1) AS first_day
       FROM sites LEFT JOIN marks USING (device_id))""")
 
+NEW_ROWS = statement("SELECT device_id, ts, payload_id, temp, humidity, pressure FROM added")
+
 INGEST_BATCH = statement("""
 SELECT device_id, (SELECT count(*) FROM added WHERE added.device_id = p.device_id) AS rows_added,
        device_id IN (SELECT device_id FROM added) AS new_data, count(ts) AS rows_stored,
@@ -47,6 +49,18 @@ STREAM_INGEST = statement("FROM added_in_turn")
 
 STATION_FEED_SCAN = statement("SELECT * EXCLUDE (fetched_at) FROM records")
 
+STATION_FEED_AUDIT = statement(rf"""
+SELECT payload_id,
+       CASE WHEN NOT regexp_matches(coalesce(body, ''), '\S') THEN 'failed'
+            WHEN entries IS NULL THEN 'malformed'
+            WHEN len(entries) = 0 THEN 'empty'
+            ELSE 'ok' END AS status,
+       coalesce(len(entries), 0) AS n_records, count(station_id) AS n_stations,
+       count(obs_ts) FILTER (ref_temp IS NOT NULL) AS n_usable,
+       max(obs_ts) FILTER (ref_temp IS NOT NULL) AS newest_ts
+FROM (SELECT *, {objects(DOCUMENT)} AS entries FROM station_payloads)
+LEFT JOIN reports USING (payload_id) GROUP BY ALL""")
+
 STATION_LOOKUP = statement("""
 SELECT device_id, station_id, payload_id, obs_ts, ref_temp, humidity,
        obs_ts IS NOT NULL AND ref_temp IS NOT NULL AS usable

@@ -26,6 +26,11 @@ def store_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.store_summary(inputs["readings"], inputs["sites"])
 
 
+def latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's newest reading, whole, even if it has no temperature."""
+    return readings.latest(Inputs.in_folder(spark, data_dir)["readings"])
+
+
 def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the readings into a table of each sensor's newest one."""
     return follow_latest_readings(Deployment.fresh(spark, data_dir))

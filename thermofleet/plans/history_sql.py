@@ -22,6 +22,8 @@ LEFT JOIN clean USING (device_id) GROUP BY device_id""")
 
 LATEST_READING = statement("SELECT device_id, seq, ts, temp, humidity, pressure FROM live")
 
+STREAM_LATEST_READING = LATEST_READING
+
 HOURLY_MEAN = statement("""
 SELECT device_id, date_trunc('hour', ts) AS hour_start, count(*) AS n_readings, avg(temp) AS temp,
        avg(humidity) AS humidity, avg(pressure) AS pressure

@@ -5,7 +5,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermofleet.operators import forecast, neighbours, observations, readings, training, validation
+from thermofleet.operators import (
+    forecast,
+    hours,
+    neighbours,
+    observations,
+    readings,
+    training,
+    validation,
+)
 from thermofleet.plans.moments import BACKTEST_ORIGINS, HISTORY_END, HOLD_OUT_START
 from thermofleet.sources.inputs import Inputs
 
@@ -66,4 +74,4 @@ def forecast_backtest(
 
 def _days(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     history = Inputs.in_folder(spark, data_dir)["readings"]
-    return training.sensor_days(readings.keep_last(readings.until(history, as_of)))
+    return training.sensor_days(hours.summarise(readings.keep_last(readings.until(history, as_of))))

@@ -40,6 +40,11 @@ def forecast_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.drop(*FEATURES)
 
 
+def archive_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each sensor's snapshots as CSV, to lay beside its readings, and read them back."""
+    return forecasting.export_snapshots(Deployment.fresh(spark, data_dir))
+
+
 def forecast_head(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """The first three hours of every current forecast, and whether they have passed."""
     return archive.head(archive.current(_archive(spark, data_dir)), as_of)

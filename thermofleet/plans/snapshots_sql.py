@@ -26,6 +26,8 @@ SELECT device_id, step - 1 AS pos, 'success' AS status,
        dayofyear(target_ts)::INT AS doy, knn_temp, corrected_temp
 FROM current_forecast""")
 
+ARCHIVE_CSV_EXPORT = statement("FROM archive")
+
 FORECAST_HEAD = statement(f"""
 SELECT device_id, step, issued_at, target_ts, corrected_temp, target_ts <= {HISTORY_END} AS expired
 FROM current_forecast WHERE step <= 3""")

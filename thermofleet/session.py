@@ -2,8 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The most rows, of an id and a few numbers each, that are ever sent to every executor.
+BROADCAST_ROWS = 1_000_000
 
 
 def tune(spark: SparkSession) -> None:
@@ -50,6 +57,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def lookup_side(rows: DataFrame) -> DataFrame:
+    """Materialize narrow rows for a join with a far larger table, which they spare a shuffle if few.
+
+    They are counted first. Beyond the limit the join shuffles, and adaptive execution splits the
+    partitions of hot keys.
+    """
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side, and return their results in order."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to ask for where work is heavy per byte and must not be coalesced by size."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

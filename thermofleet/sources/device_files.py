@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermofleet.functions.times import TO_THE_SECOND
@@ -26,7 +26,7 @@ class DeviceFiles:
             partition_by=["device"],
         )
 
-    def write(self, rows: DataFrame, order: str, split: bool = False) -> DataFrame:
+    def write(self, rows: DataFrame, *order: str, split: bool = False) -> DataFrame:
         """Write each sensor's rows to one file, in `order`, and return what was written, read back.
 
         With `split`, a sensor with many rows gets several files that follow one another by name.
@@ -34,10 +34,10 @@ class DeviceFiles:
         rows = rows.withColumn("device", F.url_encode("device_id"))
         tasks = task_count(rows.sparkSession)
         if split:
-            rows = rows.repartitionByRange(tasks, "device", order)
+            rows = rows.repartitionByRange(tasks, "device", *order)
         else:
             rows = rows.repartition(tasks, "device")
-        return _with_device_id(self.table.add(rows.sortWithinPartitions("device", order)))
+        return _with_device_id(self.table.add(rows.sortWithinPartitions("device", *order)))
 
     def read(self, device_id: str | None = None) -> DataFrame:
         """The current files of all sensors, or of one without opening those of the others."""
@@ -58,6 +58,18 @@ def text_files(spark: SparkSession, path: str) -> DeviceFiles:
     return DeviceFiles(spark, path, "text", "body string", {"wholetext": "true"})
 
 
+def gather(spark: SparkSession, pattern: str) -> DataFrame:
+    """Files copied from installations, as `device_id` and `body`; each folder is named by its id."""
+    files = spark.read.text(pattern, wholetext=True)
+    return files.select(owning_folder().alias("device_id"), F.col("value").alias("body"))
+
+
+def owning_folder() -> Column:
+    """The name of the folder that holds the file from which a row was read."""
+    name = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def _with_device_id(rows: DataFrame) -> DataFrame:
     # Spark reads the folder of an empty id back as null.
     device_id = F.coalesce(F.url_decode("device"), F.lit(""))

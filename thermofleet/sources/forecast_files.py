@@ -1,11 +1,11 @@
 """The forecast as consumers receive it: a CSV file or a JSON document per sensor."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermofleet.functions.features import time_features
-from thermofleet.functions.times import TO_THE_SECOND, format_time
-from thermofleet.sources.device_files import csv_files
+from thermofleet.functions.times import TO_THE_SECOND, clock_hours_between, format_time
+from thermofleet.sources.device_files import csv_files, owning_folder
 
 # The fields of a forecast record, in order: our column name, its published name and its type.
 RECORD = (
@@ -19,7 +19,11 @@ RECORD = (
     ("knn_temp", "Temp_KNN", "double"),
     ("corrected_temp", "Corrected_Temp", "double"),
 )
+# An archived record also says when its snapshot was taken.
+SNAPSHOT_FIELD = "Snapshot_Taken_At"
+
 _SCHEMA = ", ".join(f"{field} {kind}" for _, field, kind in RECORD)
+_SNAPSHOT_SCHEMA = f"{_SCHEMA}, {SNAPSHOT_FIELD} string"
 
 
 def write_csv(forecasts: DataFrame, path: str) -> DataFrame:
@@ -29,6 +33,19 @@ def write_csv(forecasts: DataFrame, path: str) -> DataFrame:
     return written.toDF("device_id", *(name for name, _, _ in RECORD))
 
 
+def write_snapshots(archive: DataFrame, path: str) -> DataFrame:
+    """Write each sensor's snapshots as CSV, oldest first, and read them back as archive rows."""
+    files = csv_files(archive.sparkSession, path, _SNAPSHOT_SCHEMA)
+    stamped = _records(archive, f"CAST(issued_at AS string) AS {SNAPSHOT_FIELD}")
+    return _as_archive(files.write(stamped, SNAPSHOT_FIELD, "DateTime", split=True))
+
+
+def gather_snapshots(spark: SparkSession, pattern: str) -> DataFrame:
+    """Snapshot files copied from installations, as archive rows; each folder is named by its id."""
+    records = spark.read.csv(pattern, _SNAPSHOT_SCHEMA, header=True)
+    return _as_archive(records.withColumn("device_id", owning_folder()))
+
+
 def render_json(forecasts: DataFrame) -> DataFrame:
     """The `body` of each sensor's document. Give it one forecast per sensor, without NaN."""
     record = F.struct(*(field for _, field, _ in RECORD))
@@ -67,7 +84,17 @@ def scan_json(documents: DataFrame) -> DataFrame:
     )
 
 
-def _records(forecasts: DataFrame) -> DataFrame:
+def _records(forecasts: DataFrame, *extra: str) -> DataFrame:
     return forecasts.withColumns(time_features("target_ts")).selectExpr(
-        "device_id", *(f"{name} AS {field}" for name, field, _ in RECORD)
+        "device_id", *(f"{name} AS {field}" for name, field, _ in RECORD), *extra
+    )
+
+
+def _as_archive(records: DataFrame) -> DataFrame:
+    return (
+        records.withColumnsRenamed({field: name for name, field, _ in RECORD})
+        .withColumn("issued_at", F.col(SNAPSHOT_FIELD).try_cast("timestamp_ntz"))
+        .withColumn("lead_hours", clock_hours_between("issued_at", "target_ts"))
+        .where("lead_hours IS NOT NULL")
+        .select("device_id", "issued_at", "target_ts", "lead_hours", "knn_temp", "corrected_temp")
     )

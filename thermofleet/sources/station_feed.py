@@ -68,3 +68,24 @@ def reports(listed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         parse_number("curr_temp").alias("ref_temp"),
         parse_number("rh").alias("humidity"),
     )
+
+
+def audit(payloads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """A status for every download, with its records, its stations and its usable observations."""
+    parsed = parse(payloads)
+    usable_ts = F.expr("IF(ref_temp IS NULL, NULL, obs_ts)")
+    counts = (
+        reports(listings(parsed), settings)
+        .groupBy("payload_id")
+        .agg(
+            F.count("*").alias("n_stations"),
+            F.count(usable_ts).alias("n_usable"),
+            F.max(usable_ts).alias("newest_ts"),
+        )
+    )
+    statuses = parsed.selectExpr(
+        "payload_id",
+        "coalesce(fault, IF(size(records) = 0, 'empty', 'ok')) AS status",
+        "coalesce(array_size(records), 0L) AS n_records",
+    )
+    return statuses.join(counts, "payload_id", "left").fillna(0, ["n_stations", "n_usable"])

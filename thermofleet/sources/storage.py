@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from thermofleet.session import materialize
 
@@ -32,15 +33,22 @@ class Write(NamedTuple):
 class Table:
     """A table made of its latest full write and the changes written after it.
 
-    Without a `key`, changes add rows. With one, the rows of a change replace all earlier rows that
-    share their key. A write with a `label` happens once, however often its job is retried. Written
-    rows are aligned to the schema: extra columns are dropped and absent ones are null.
+    A write with a `label` happens once, however often its job is retried. Written rows are aligned
+    to the schema: extra columns are dropped and absent ones are null.
+
+    Attributes:
+        key: If given, the rows of a change replace all earlier rows that share their key.
+            Otherwise changes add rows.
+        sort_by: A column to sort each file by, so that Parquet skips pages for filters on it.
+        max_changes: How many changes may pile up before they are folded into a full write.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str] = ()
+    sort_by: str | None = None
+    max_changes: int | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
@@ -56,11 +64,15 @@ class Table:
         """Whether the write with this label has finished."""
         return any(write.label == label for write in self.writes())
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they were until the write labelled `before`."""
+    def live_writes(self, before: str | None = None) -> list[Write]:
+        """Those of the writes that no full write has superseded."""
         writes = self.writes(before)
         start = max((i for i, write in enumerate(writes) if write.kind == "full"), default=0)
-        return self.read_writes(writes[start:])
+        return writes[start:]
+
+    def read(self, before: str | None = None) -> DataFrame:
+        """The current rows, or the rows as they were until the write labelled `before`."""
+        return self.read_writes(self.live_writes(before))
 
     def read_writes(self, writes: Sequence[Write]) -> DataFrame:
         """The rows that the given writes add up to."""
@@ -79,7 +91,10 @@ class Table:
 
     def add(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Write a change, and return its rows read back."""
-        return self._write(rows, "change", label)
+        written = self._write(rows, "change", label)
+        if self.max_changes and len(self.live_writes()) > self.max_changes:
+            self.compact()
+        return written
 
     def add_if_any(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Like `add`, but leaves the table untouched if there are no rows."""
@@ -106,9 +121,11 @@ class Table:
         attempts = _glob(self.spark, f"{self.path}/write=*")
         last = max((_parse_folder(path.split("/")[-1]).number for path in attempts), default=0)
         write = Write(last + 1, kind, label or "")
+        rows = rows.to(StructType.fromDDL(self.schema))
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(self.sort_by)
         (
-            rows.to(no_rows(self.spark, self.schema).schema)
-            .write.format(self.format)
+            rows.write.format(self.format)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .options(**self.options)
             .partitionBy(*self.partition_by)
@@ -134,7 +151,7 @@ def _glob(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 

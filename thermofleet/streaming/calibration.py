@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from thermofleet.deployment import Deployment
 from thermofleet.functions.times import floor_hour
-from thermofleet.operators import calibration, observations, readings
+from thermofleet.operators import calibration, log_queue, observations, readings
 from thermofleet.operators.comparison import CLOSE_IN_TIME
 from thermofleet.operators.nearest_time import hours_in_reach, with_nearest
-from thermofleet.session import materialize
 from thermofleet.streaming.runner import UNTIL_DONE, Pace, memory, recall, run
 
 # A reading reopens the hours next to it, whose observations look a little further still.
@@ -69,7 +68,7 @@ def follow_bias(deployment: Deployment, pace: Pace = UNTIL_DONE) -> DataFrame:
         offers = calibration.clean_entries(batch).where("error IS NOT NULL")
         senders = offers.select("device_id").distinct()
         logs = live.read(before=label).join(senders, "device_id", "left_semi")
-        decisions = materialize(calibration.log_in_turn(logs, offers, settings).drop("errors"))
+        decisions = log_queue.log_in_turn(logs, offers, settings)
         accepted = (
             decisions.where("offered AND appended")
             .selectExpr("device_id", "1L AS n_accepted")
@@ -77,7 +76,7 @@ def follow_bias(deployment: Deployment, pace: Pace = UNTIL_DONE) -> DataFrame:
             .groupBy("device_id")
             .agg(F.sum("n_accepted").alias("n_accepted"))
         )
-        biases = calibration.with_bias(calibration.logs_after(decisions, settings), settings)
+        biases = calibration.with_bias(log_queue.logs_after(decisions, settings), settings)
         live.add(biases.join(accepted, "device_id"), label)
 
     run(deployment, "bias", deployment.inputs.stream("bias_log", pace.max_bytes), handle, pace)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from thermofleet.deployment import Deployment
 from thermofleet.functions.numbers import finite
 from thermofleet.functions.times import tumbling_hour
-from thermofleet.operators import accuracy, readings
+from thermofleet.operators import accuracy, hours, readings
+from thermofleet.operators.hours import SENSOR_HOUR
 from thermofleet.operators.readings import MEASURES
 from thermofleet.sources.inputs import SCHEMAS
 from thermofleet.streaming.runner import UNTIL_DONE, Pace, memory, recall, run
@@ -34,16 +35,15 @@ def follow_hourly_means(deployment: Deployment, pace: Pace = UNTIL_DONE) -> Data
     """
     live = deployment.table("live_hours")
     seen = memory(deployment, "hourly_means", "readings", SCHEMAS["readings"])
-    hour = ["device_id", "hour_start"]
 
     def handle(batch: DataFrame, label: str) -> None:
         new = seen.add(batch, label).withColumn("hour_start", tumbling_hour("ts"))
         earlier = (
             recall(seen, label, "ts", new.select("ts"))
             .withColumn("hour_start", tumbling_hour("ts"))
-            .join(new.select(*hour).distinct(), hour, "left_semi")
+            .join(new.select(*SENSOR_HOUR).distinct(), SENSOR_HOUR, "left_semi")
         )
-        live.add(readings.by_hour(readings.keep_last(new.unionByName(earlier))), label)
+        live.add(hours.summarise(readings.keep_last(new.unionByName(earlier))), label)
 
     run(deployment, "hourly_means", deployment.inputs.stream("readings", pace.max_bytes), handle, pace)
     return live.read().where("temp IS NOT NULL")
