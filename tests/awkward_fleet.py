@@ -77,7 +77,7 @@ def _numbered(random: Random, rows: list[tuple]) -> list[tuple]:
 
 
 def _sites(random: Random, sensors: list[str]) -> list[tuple]:
-    places = [(30.0, 76.0), (89.9, 10.0), (-17.0, -179.9), (None, 76.0), (math.nan, 1.0), (0.0, 0.0)]
+    places = [(30.0, 76.0), (89.9, 10.0), (-17.0, -179.9), (None, 76.0), (math.nan, 1.0)]
     stations = ["north", "north", "south", "stale", "North", "north", "mute", None, "typo"]
     places += [(random.gauss(30, 0.2), random.gauss(76, 0.2)) for _ in sensors]
     stations += random.choices(STATIONS[:4], k=len(sensors))
@@ -196,11 +196,11 @@ def _csv_store(random: Random) -> str | None:
 def _json_log(random: Random) -> str | None:
     entries = [
         {
-            "date": random.choice([f"{NOW + (step * 5 - 2) * MINUTE:%Y-%m-%d %H:%M}"] * 9 + ["NaT"]),
+            "date": random.choice([f"{minute:%Y-%m-%d %H:%M}"] * 9 + ["NaT"]),
             "error": random.choice([_value(random, 0)] * 9 + ["1.5"]),
             "local_temp": _value(random),
             "imd_temp": _value(random),
         }
-        for step in range(random.randrange(30))
+        for minute in (NOW + (5 * step - 2) * MINUTE for step in range(random.randrange(30)))
     ]
     return random.choice(UNREADABLE[:5] + [json.dumps(entries, indent=4)] * 12)

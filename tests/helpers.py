@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -9,7 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from thermofleet import Deployment, Inputs
 from thermofleet.sources.inputs import SCHEMAS
+from thermofleet.sources.storage import Table
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -46,6 +49,28 @@ def land(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def deployment_of(spark, folder: Path, **tables: list[tuple]) -> Deployment:
+    """A deployment with the given rows in `<folder>/inputs` and its tables in `<folder>/state`."""
+    inputs = Inputs.in_folder(spark, land(folder / "inputs", **tables))
+    return Deployment(inputs, str(folder / "state"))
+
+
+class Stopped(Exception):
+    """Stands for the loss of the whole application."""
+
+
+def stop_before_writing(name: str):
+    """A context in which a job is lost just before it writes the named table."""
+    write = Table._write
+
+    def write_unless_stopped(table: Table, *arguments):
+        if table.path.endswith(f"/{name}"):
+            raise Stopped(name)
+        return write(table, *arguments)
+
+    return patch.object(Table, "_write", write_unless_stopped)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or the given columns of them, as sorted tuples."""
     selected = result.select(*columns) if columns else result

@@ -147,7 +147,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     if "pace" in parameters:
         _add_value(command, "every", str, "5 minutes")
         command.add_argument("--until-done", action="store_true", help="stop when input runs out")
-        command.add_argument("--max-bytes", help="most input per batch, such as 10g")
+        command.add_argument("--max-bytes", type=int, help="most input per batch")
     for field in fields(Settings):
         _add_value(command, field.name, field.type, field.default)
 

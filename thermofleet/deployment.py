@@ -32,7 +32,7 @@ class Layout(NamedTuple):
 
 
 def _current_state(schema: str, key: str) -> Layout:
-    """A table of the fleet's size that nearly every cycle rewrites, and that is read all the time."""
+    """A table of the fleet's size that most cycles rewrite and that is read all the time."""
     return Layout(schema, key=[key], max_changes=12)
 
 
@@ -117,7 +117,7 @@ class Deployment:
         return Table(self.spark, self.location(name), *TABLES[name])
 
     def adopt(self, name: str) -> Table:
-        """A table that continues an input, ready to be changed: filled from the input if it is new."""
+        """A table that continues an input, ready for changes: filled from it if it is new."""
         source, prepare = self._continued(name)
         table = self.table(name)
         if source in self.inputs and not table.writes():
@@ -131,7 +131,7 @@ class Deployment:
         return table.read(before) if table.writes(before) else prepare(self.inputs[source])
 
     def sites(self) -> DataFrame:
-        """The configured sites, with the station that pairing chose unless they have moved since."""
+        """The configured sites, with the station that pairing chose unless they moved since."""
         configured, pairings = self.inputs["sites"], self.table("paired_sites")
         if not pairings.writes():
             return configured

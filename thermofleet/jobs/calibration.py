@@ -45,7 +45,7 @@ def updated_logs(
 
 
 def backfill_errors(deployment: Deployment) -> DataFrame:
-    """Add an entry to the error history for every observed minute that it lacks, and return them."""
+    """Log every observed minute that the error history lacks, and return the new entries."""
     history = deployment.adopt("error_history")
     logged = history.read()
     matched = comparison.matches(

@@ -44,7 +44,7 @@ def publish(deployment: Deployment, forecasts: DataFrame, label: str | None = No
 
 
 def publish_newer(deployment: Deployment, snapshots: DataFrame) -> DataFrame:
-    """Publish each sensor's latest snapshot unless a newer or the same one is out; return the table."""
+    """Publish each sensor's latest snapshot if it is newer than what is out; return the table."""
     published = deployment.table("published")
     newer = archive.newer_than(archive.current(snapshots), published.read())
     published.add_if_any(_with_features(newer))
@@ -54,7 +54,9 @@ def publish_newer(deployment: Deployment, snapshots: DataFrame) -> DataFrame:
 def current_forecasts(deployment: Deployment) -> DataFrame:
     """Each sensor's published forecast; until anything is published, its latest archived one."""
     published = deployment.table("published")
-    return published.read() if published.writes() else archive.current(deployment.current("archive"))
+    if published.writes():
+        return published.read()
+    return archive.current(deployment.current("archive"))
 
 
 def take_snapshot(deployment: Deployment, as_of: datetime) -> DataFrame:

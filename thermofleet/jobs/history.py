@@ -9,7 +9,6 @@ from thermofleet.deployment import Deployment
 from thermofleet.functions.expressions import ColumnOrName
 from thermofleet.functions.times import floor_hour, moment, tumbling_hour
 from thermofleet.operators import hours, readings
-from thermofleet.operators.hours import SENSOR_HOUR
 from thermofleet.operators.pruning import on_dates_of
 from thermofleet.session import lookup_side
 from thermofleet.sources.storage import Write
@@ -55,12 +54,12 @@ class History:
 
     def in_hours_of(self, moments: DataFrame, time: ColumnOrName) -> DataFrame:
         """The stored readings that share their sensor and clock hour with one of the moments."""
-        probed = moments.select("device_id", floor_hour(time).alias("hour_start")).distinct()
-        probed = lookup_side(probed)
+        probed = moments.select("device_id", floor_hour(time).alias("hour_start"))
+        probed = lookup_side(probed.distinct())
         return (
             on_dates_of(self._store.read(), "ts", probed.select("hour_start"))
             .withColumn("hour_start", tumbling_hour("ts"))
-            .join(probed, SENSOR_HOUR, "left_semi")
+            .join(probed, hours.SENSOR_HOUR, "left_semi")
         )
 
     def edges(self) -> DataFrame:
@@ -68,7 +67,7 @@ class History:
         return hours.edges(self._parts())
 
     def around(self, moments: DataFrame, time: ColumnOrName) -> DataFrame:
-        """Readings, possibly repeated, among which are the closest on either side of each moment."""
+        """Readings, possibly repeated, that include the closest on either side of each moment."""
         if self._is_rolled_up():
             inside = self.in_hours_of(moments, time)
             return inside.unionByName(self.edges(), allowMissingColumns=True)

@@ -14,7 +14,7 @@ from thermofleet.sources.device_files import text_files
 
 
 def extend_csv_stores(deployment: Deployment) -> DataFrame:
-    """Append new payload items to the CSV stores that they belong to; return the appended values."""
+    """Append new payload items to their CSV stores, and return the appended values."""
     files = deployment.installation_files("reading_files")
     items = materialize(csv_append.items_beyond_mark(files, deployment.inputs["sensor_payloads"]))
     appended = materialize(csv_append.align(items))
@@ -35,8 +35,8 @@ def forecast_installations(deployment: Deployment, as_of: datetime) -> DataFrame
         logs = calibration.recent_logs(entries.withColumnRenamed("pos", "entry_id"), settings)
         observed = look_up_stations(deployment).where("usable")
         offers = calibration.measure_errors(observed, stored, as_of)
-        logs = calibration.log_once(calibration.covering(logs, deployment.sites()), offers, settings)
-        return materialize(logs)
+        logs = calibration.covering(logs, deployment.sites())
+        return materialize(calibration.log_once(logs, offers, settings))
 
     def predict() -> DataFrame:
         days = training.sensor_days(hours.summarise(stored))

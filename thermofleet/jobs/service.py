@@ -33,7 +33,7 @@ def refresh(deployment: Deployment, as_of: datetime) -> DataFrame:
 
 
 def force_refresh(deployment: Deployment, as_of: datetime) -> DataFrame:
-    """Ingest, then calibrate and forecast every site without archiving; return the fresh figures."""
+    """Ingest, then calibrate and forecast every site without archiving; return its figures."""
     added, observed = _load_feeds(deployment)
     days = materialize(_training_days(deployment, as_of, deployment.sites()))
     biases, published = calibrate_and_publish(deployment, as_of, days, observed)

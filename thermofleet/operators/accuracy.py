@@ -23,12 +23,10 @@ def at_target_times(readings: DataFrame, archive: DataFrame) -> DataFrame:
     Targets are full hours, which few readings are. Should the archive hold any other target,
     all readings stay.
     """
-    any_off_hour = archive.agg(F.bool_or(F.col("target_ts") != floor_hour("target_ts"))).scalar()
-    return (
-        readings.withColumn("hour_start", tumbling_hour("ts"))
-        .where((F.col("ts") == F.col("hour_start")) | any_off_hour)
-        .drop("hour_start")
-    )
+    if archive.where(F.col("target_ts") != floor_hour("target_ts")).count():
+        return readings
+    placed = readings.withColumn("hour_start", tumbling_hour("ts"))
+    return placed.where("ts = hour_start").drop("hour_start")
 
 
 def pairs(archive: DataFrame, readings: DataFrame) -> DataFrame:
@@ -111,7 +109,8 @@ def sampled_by_month(
     else:
         chance = F.create_map(*(F.lit(part) for item in chances.items() for part in item))
         drawn = archive.where(lot() < F.coalesce(chance[_month()], F.lit(1.0)))
-        trusted = ~F.col("month").isin(*chances) | (F.col("standard_error") <= F.col("mae") * precision)
+        precise = F.col("standard_error") <= F.col("mae") * precision
+        trusted = precise | ~F.col("month").isin(*chances)
         estimates = materialize(_estimate_months(drawn, readings).where(trusted))
         if unsettled := chances.keys() - {row.month for row in estimates.collect()}:
             rescored = _estimate_months(archive.where(_month().isin(*unsettled)), readings)
@@ -136,7 +135,7 @@ def skill(archive: DataFrame, scored: DataFrame, readings: DataFrame) -> DataFra
 
 
 def correction_gain(archive: DataFrame, sites: DataFrame, observations: DataFrame) -> DataFrame:
-    """Whether the corrected forecast comes closer to each site's station than the raw model does."""
+    """Whether the corrected forecast comes closer to each site's station than the raw model."""
     truth = (
         official.usable(observations)
         .groupBy("station_id", F.col("obs_ts").alias("target_ts"))
@@ -169,6 +168,7 @@ def _estimate_months(archive: DataFrame, readings: DataFrame) -> DataFrame:
     """The mean absolute error by month, and its standard error as a ratio over whole snapshots."""
     mae = "(sum(total) / sum(n))"
     scatter = f"sum(total * total) - 2 * {mae} * sum(total * n) + {mae} * {mae} * sum(n * n)"
+    standard_error = f"sqrt(greatest({scatter}, 0)) / sum(n)"
     return (
         pairs(archive, readings)
         .groupBy(_month(), *SNAPSHOT)
@@ -179,6 +179,6 @@ def _estimate_months(archive: DataFrame, readings: DataFrame) -> DataFrame:
             F.sum("n").alias("n_pairs"),
             F.expr(f"{mae} AS mae"),
             # Too few snapshots say nothing about their own scatter.
-            F.expr(f"IF(count(*) < 30, NULL, sqrt(greatest({scatter}, 0)) / sum(n)) AS standard_error"),
+            F.expr(f"IF(count(*) < 30, NULL, {standard_error}) AS standard_error"),
         )
     )

@@ -74,7 +74,7 @@ def catalogue(archive: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def audit(archive: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Whether each snapshot is complete and was kept once, and when the one before it was issued."""
+    """Whether each snapshot is complete and was kept once, and when the previous one was issued."""
     horizon = settings.horizon_hours
     start, target = floor_hour("issued_at"), F.col("target_ts")
     expected = (
@@ -95,7 +95,9 @@ def audit(archive: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         .withColumn("complete", F.expr(f"n_targets = {horizon} AND n_missing + n_blank = 0"))
         .withColumn("slice", F.to_date("issued_at"))
     )
-    return with_earlier_max(snapshots, "device_id", ["issued_at"], "issued_at", "previous_issued_at")
+    return with_earlier_max(
+        snapshots, "device_id", order=["issued_at"], value="issued_at", name="previous_issued_at"
+    )
 
 
 def as_known_at(archive: DataFrame, as_of: datetime) -> DataFrame:

@@ -19,7 +19,7 @@ CLOSE_IN_TIME = timedelta(minutes=5)
 
 
 def nearest_readings(sites: DataFrame, observations: DataFrame, readings: DataFrame) -> DataFrame:
-    """Every dated observation, repeats included, beside the nearest reading of each of its sites."""
+    """Every dated observation, repeats included, beside each of its sites' nearest reading."""
     dated = observations.where("obs_ts IS NOT NULL").select(
         "station_id", "obs_id", "obs_ts", finite("ref_temp").alias("ref_temp")
     )
@@ -142,7 +142,7 @@ def bias_over_days(
 
 
 def hourly_agreement(nearby: DataFrame, minutes: DataFrame, readings: DataFrame) -> DataFrame:
-    """How closely each sensor's hourly means follow those of each of its ranked `nearby` stations."""
+    """How closely each sensor's hourly means follow those of its ranked `nearby` stations."""
     pairs = nearby.select("device_id", "station_rank", "station_id")
     station_hours = minutes.groupBy("station_id", tumbling_hour("obs_ts").alias("hour_start")).agg(
         F.avg("ref_temp").alias("ref_temp")

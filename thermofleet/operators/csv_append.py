@@ -53,7 +53,7 @@ def align(items: DataFrame) -> DataFrame:
 
 
 def extended_stores(files: DataFrame, appended: DataFrame) -> DataFrame:
-    """The text of the stores that grow, a line to a row and unique on `ts`, which the header lacks."""
+    """The stores that grow, a line of text to a row and unique on `ts`, which a header lacks."""
     grown = appended.select("device_id", "header").distinct()
     old_lines = csv_stores.lines(files).join(grown, "device_id", "left_semi")
     kept = first_rows(old_lines, ["device_id", "ts"], [F.desc("seq")]).withColumn(

@@ -77,7 +77,7 @@ def refreshed_board(
 
 
 def curve(forecasts: DataFrame, live: DataFrame) -> DataFrame:
-    """The chart of each sensor that has both a forecast and a reading: the line and the live dot."""
+    """The chart of each sensor with both a forecast and a reading: a line and a live dot."""
     lines = forecasts.groupBy("device_id").agg(
         F.expr(
             f"""collect_list(struct('{FORECAST_SERIES}' AS series, target_ts AS ts,

@@ -47,7 +47,7 @@ def summarise(readings: DataFrame) -> DataFrame:
 
 
 def edges(parts: DataFrame) -> DataFrame:
-    """The first and the latest reading of each part: all that a moment outside it can be matched to."""
+    """Each part's first and latest reading: all that a moment outside it can be matched to."""
     return parts.selectExpr(
         "device_id", "stack(2, first_ts, first_temp, latest_ts, latest_temp) AS (ts, temp)"
     )

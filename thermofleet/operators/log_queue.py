@@ -65,7 +65,7 @@ def logs_after(decisions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
 
 def _decider(starts: dict[int, tuple[list, list]], length: int) -> Callable:
-    """The function for one slice. It is self-contained, so executors need not import the library."""
+    """The function for one slice: self-contained, so that executors need not have the library."""
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end_type = pa.struct({"first_sensor": pa.string(), "minutes": pa.list_(pa.timestamp("us"))})

@@ -76,7 +76,7 @@ def nearest_hours(
 
 
 def predict(neighbours: str) -> Column:
-    """The inverse-distance mean of an SQL array of neighbours; exact matches outweigh all others."""
+    """The inverse-distance mean of an SQL array of neighbours; exact matches overrule the rest."""
     weight = f"""IF({neighbours}[0].square <= {TOLERANCE},
                     IF(n.square <= {TOLERANCE}, 1, 0),
                     1 / sqrt(n.square))"""

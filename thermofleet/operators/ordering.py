@@ -16,6 +16,8 @@ from thermofleet.functions.expressions import ColumnOrName, last_items
 from thermofleet.functions.numbers import TOLERANCE
 from thermofleet.session import task_count
 
+SAMPLES_PER_SLICE = 32
+
 
 def first_rows(
     rows: DataFrame,
@@ -36,11 +38,13 @@ def first_rows(
 def slice_by_quantile(rows: DataFrame, order: str) -> DataFrame:
     """Add a `slice` that rises with a numeric order and holds a like share of rows each.
 
-    Arrival numbers have gaps of any size, so slices of a fixed width would not be balanced.
+    Arrival numbers have gaps of any size, so slices of a fixed width would not be balanced. The
+    cuts come from a sample of fixed size: one number drawn from each of a few hash classes.
     """
-    count = task_count(rows.sparkSession)
-    cuts = rows.approxQuantile(order, [i / count for i in range(1, count + 1)], 0.25 / count)
-    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
+    hash_class = F.pmod(F.hash(order), F.lit(SAMPLES_PER_SLICE * task_count(rows.sparkSession)))
+    drawn = rows.groupBy(hash_class).agg(F.min_by(order, F.xxhash64(order))).collect()
+    cuts = sorted({float(number) for _, number in drawn})[::SAMPLES_PER_SLICE]
+    splits = [-math.inf, *(cuts or [0.0]), math.inf]
     sliced = Bucketizer(splits=splits, inputCol=order, outputCol="slice").transform(rows)
     return sliced.withColumn("slice", F.col("slice").cast("int"))
 
@@ -51,17 +55,18 @@ def with_earlier_max(
     """Add the greatest `value` among the earlier rows of the same key, and drop `slice`."""
     earlier = (Window.unboundedPreceding, -1)
     across = Window.partitionBy(key).orderBy("slice").rowsBetween(*earlier)
-    within = Window.partitionBy(key, "slice").orderBy(*order).rowsBetween(*earlier)
-    carried = (
+    within = Window.partitionBy(key, "slice").orderBy(F.isnull("_carried"), *order)
+    carriers = (
         sliced.groupBy(key, "slice")
         .agg(F.max(value).alias("_peak"))
         .select(key, "slice", F.max("_peak").over(across).alias("_carried"))
+        .where("_carried IS NOT NULL")
     )
     return (
-        sliced.withColumn("_within", F.max(value).over(within))
-        .join(carried, [key, "slice"], "left")
-        .withColumn(name, F.greatest("_within", "_carried"))
-        .drop("slice", "_within", "_carried")
+        sliced.unionByName(carriers, allowMissingColumns=True)
+        .withColumn(name, F.max(F.coalesce("_carried", value)).over(within.rowsBetween(*earlier)))
+        .where("_carried IS NULL")
+        .drop("slice", "_carried")
     )
 
 
@@ -89,19 +94,20 @@ def with_previous(
 
 
 def with_position(sliced: DataFrame, key: str, order: str, name: str) -> DataFrame:
-    """Number the rows of each key from 0, and drop `slice`."""
+    """Number the rows of each key from 0, and drop `slice`. The result is sorted throughout."""
     across = Window.partitionBy(key).orderBy("slice")
-    within = Window.partitionBy(key, "slice").orderBy(order)
-    offsets = (
+    within = Window.partitionBy(key, "slice").orderBy(F.asc_nulls_first(order))
+    carriers = (
         sliced.groupBy(key, "slice")
         .count()
         .select(key, "slice", (F.sum("count").over(across) - F.col("count")).alias("_offset"))
     )
     return (
-        sliced.withColumn("_within", F.row_number().over(within))
-        .join(offsets, [key, "slice"], "left")
-        .withColumn(name, F.expr("_offset + _within - 1"))
-        .drop("slice", "_within", "_offset")
+        sliced.unionByName(carriers, allowMissingColumns=True)
+        .repartitionByRange(task_count(sliced.sparkSession), key, "slice")
+        .withColumn(name, F.max("_offset").over(within) + F.count(order).over(within) - 1)
+        .where("_offset IS NULL")
+        .drop("slice", "_offset")
     )
 
 

@@ -12,7 +12,7 @@ MAX_RANGES = 16
 def on_dates_of(
     rows: DataFrame, time: str, times: DataFrame, margin: timedelta = timedelta()
 ) -> DataFrame:
-    """At least those rows whose `time` is on a date within `margin` (under a day) of any of `times`.
+    """At least the rows whose `time` is on a date within `margin` (under a day) of any of `times`.
 
     Tables that grow with time have files that each cover a short period, and literal bounds let
     Parquet skip the others. What is collected is one value per calendar date.

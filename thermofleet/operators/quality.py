@@ -7,7 +7,7 @@ from thermofleet.functions.numbers import finite
 from thermofleet.operators import hours
 from thermofleet.operators import readings as store
 from thermofleet.operators.ordering import slice_by_quantile, with_earlier_max
-from thermofleet.session import materialize
+from thermofleet.session import lookup_side, materialize
 
 # Quantile sketches are off by at most one part in this many of the rank.
 QUANTILE_ACCURACY = 1000
@@ -16,7 +16,7 @@ SKETCH_BITS = 14
 
 
 def store_summary(readings: DataFrame, sites: DataFrame) -> DataFrame:
-    """The summary of every sensor that is configured or has sent anything. Takes the raw history."""
+    """The summary of every sensor that is configured or has sent anything. Takes raw rows."""
     senders = readings.select("device_id").distinct()
     return (
         sites.select("device_id", F.lit(True).alias("has_site"))
@@ -63,29 +63,34 @@ def arrival_classes(history: DataFrame) -> DataFrame:
     Only the first row sent for a time can be accepted or late; all others repeat or correct it.
     So the rows are folded to one per time before any ordering is needed.
     """
-    times = materialize(
-        history.groupBy("device_id", "ts", finite("temp").alias("temp"))
-        .agg(F.count_distinct("seq").alias("n_rows"), F.min("seq").alias("seq"))
-        .groupBy("device_id", "ts")
-        .agg(
-            F.min("seq").alias("seq"),
-            F.sum("n_rows").alias("n_rows"),
-            F.min_by("n_rows", "seq").alias("n_like_first"),
+    rows = history.select("device_id", "ts", "seq", finite("temp").alias("temp"))
+    firsts = materialize(
+        rows.groupBy("device_id", "ts").agg(
+            F.expr("min(seq) AS first_seq"),
+            F.expr("min_by(temp, seq) AS first_temp"),
+            F.expr("min(seq) < max(seq) AS sent_again"),
         )
     )
+    in_turn = slice_by_quantile(firsts, "first_seq")
+    first_rows = with_earlier_max(in_turn, "device_id", ["first_seq"], "ts", "mark").selectExpr(
+        "device_id",
+        "CASE WHEN ts < mark THEN 'late' WHEN ts IS NOT NULL THEN 'accepted' END AS class",
+        "IF(ts < mark, mark - ts, NULL) AS lateness",
+    )
+    later_rows = (
+        rows.join(lookup_side(firsts.where("sent_again")), ["device_id", "ts"])
+        .where("seq > first_seq")
+        .selectExpr("device_id", "seq", "IF(temp <=> first_temp, 'resent', 'corrected') AS class")
+        .unionByName(rows.where("ts IS NULL").selectExpr("device_id", "seq", "'undated' AS class"))
+        .distinct()
+    )
+    classes = ("undated", "accepted", "late", "resent", "corrected")
     return (
-        with_earlier_max(slice_by_quantile(times, "seq"), "device_id", ["seq"], "ts", "mark")
+        first_rows.unionByName(later_rows, allowMissingColumns=True)
         .groupBy("device_id")
         .agg(
-            F.expr("sum(IF(ts IS NULL, n_rows, 0)) AS n_undated"),
-            F.expr("count(ts) - count_if(ts < mark) AS n_accepted"),
-            F.expr("count_if(ts < mark) AS n_late"),
-            F.expr("sum(IF(ts IS NULL, 0, n_like_first - 1)) AS n_resent"),
-            F.expr("sum(IF(ts IS NULL, 0, n_rows - n_like_first)) AS n_corrected"),
-            F.expr(
-                """double(CAST(max(IF(ts < mark, mark - ts, NULL)) AS decimal(20, 6)))
-                   AS max_lateness_seconds"""
-            ),
+            *(F.expr(f"count_if(class = '{name}') AS n_{name}") for name in classes),
+            F.expr("double(CAST(max(lateness) AS decimal(20, 6))) AS max_lateness_seconds"),
         )
     )
 
@@ -110,7 +115,7 @@ def active_sensors(history: DataFrame, window_days: int = 15) -> DataFrame:
 
 
 def daily_quantiles(readings: DataFrame) -> DataFrame:
-    """Each sensor's daily extremes, and estimated quantiles that a single fault code cannot move."""
+    """Each sensor's daily extremes, and estimated quantiles that one fault code cannot move."""
     return (
         readings.where("temp IS NOT NULL")
         .groupBy("device_id", F.to_date("ts").alias("reading_date"))

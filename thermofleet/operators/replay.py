@@ -24,7 +24,10 @@ def cycles_of(added: DataFrame, payloads: DataFrame) -> DataFrame:
         .agg(F.max("ts").alias("mark"))
         .join(payloads, "payload_id")
         .selectExpr(
-            "device_id", "payload_id", "fetched_at AS issued_at", "least(mark, fetched_at) AS cutoff"
+            "device_id",
+            "payload_id",
+            "fetched_at AS issued_at",
+            "least(mark, fetched_at) AS cutoff",
         )
     )
 
@@ -37,7 +40,7 @@ def observed_by(cycles: DataFrame, sites: DataFrame, reports: DataFrame) -> Data
     paired = cycles.join(sites.select("device_id", "station_id"), "device_id")
     observed = observations.usable(observations.reported_by(paired, reports, "issued_at"))
     return observed.selectExpr(
-        "device_id", "payload_id", "cutoff", "obs_ts", "ref_temp", "least(obs_ts, cutoff) AS probe_ts"
+        *_CYCLE, "cutoff", "obs_ts", "ref_temp", "least(obs_ts, cutoff) AS probe_ts"
     )
 
 
@@ -62,7 +65,9 @@ def predictions(
     return forecast.predict_fits(days, _CYCLE, settings)
 
 
-def corrected(predicted: DataFrame, decisions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def corrected(
+    predicted: DataFrame, decisions: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The forecast of every cycle, given the log's `decisions` on their offers."""
     biases = decisions.where("offered").withColumns(
         {"payload_id": F.col("entry_id"), "bias": bias_of("errors", settings.alpha)}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from thermofleet.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 from thermofleet.operators.ordering import first_rows
-from thermofleet.session import materialize
+from thermofleet.session import materialize, task_count
 
 # Each level cuts every axis into 2^3 parts; the cubes of the last level are a centimetre wide.
 BITS_PER_LEVEL = 3
@@ -64,6 +64,7 @@ def _descend(
     site = [*_SEARCH, "site_lat", "site_lon", "x", "y", "z"]
     gaps = [f"greatest({axis}_min - {axis}, {axis} - {axis}_max, 0)" for axis in "xyz"]
     spans = [f"greatest({axis} - {axis}_min, {axis}_max - {axis})" for axis in "xyz"]
+    sites = sites.repartition(task_count(sites.sparkSession), "device_id")
     frontier = sites.withColumns(unit_vector("lat", "lon")).selectExpr(
         *_SEARCH,
         "lat AS site_lat",
@@ -96,7 +97,7 @@ def _descend(
 
 
 def _tree(stations: DataFrame) -> DataFrame:
-    """Cubes and stations, each with its `level`, its `parent` cube and the box around its contents."""
+    """Cubes and stations, each with its `level`, its `parent` cube and its bounding box."""
     station = F.struct(*(name for name in stations.columns if name != "scope"))
     placed = (
         stations.withColumns({"station": station, **unit_vector("lat", "lon")})

@@ -33,7 +33,15 @@ def validate(directory: DataFrame) -> DataFrame:
 def nearest(sites: DataFrame, directory: DataFrame, count: int = 5) -> DataFrame:
     """The `count` valid stations closest to each site that has coordinates, however far away."""
     return spatial.nearest(_located(sites), _valid(directory), count).select(
-        "device_id", "station_rank", "pos", "station_id", "name", "distance_km", "curr_temp", "lat", "lon"
+        "device_id",
+        "station_rank",
+        "pos",
+        "station_id",
+        "name",
+        "distance_km",
+        "curr_temp",
+        "lat",
+        "lon",
     )
 
 
@@ -85,7 +93,7 @@ def nearest_reporting(
     as_of: datetime,
     freshness: timedelta = timedelta(hours=1),
 ) -> DataFrame:
-    """Each site's closest station with a fresh temperature, to stand in while its own is offline."""
+    """Each site's closest station with a fresh temperature, as a stand-in for its own."""
     recent = official.usable(observations).where(F.col("obs_ts") >= moment(as_of - freshness))
     reporting = _valid(directory).join(official.latest(recent, as_of), "station_id")
     return (
@@ -109,7 +117,7 @@ def entries(directory: DataFrame) -> DataFrame:
 
 
 def reconcile(known: DataFrame, listings: DataFrame) -> DataFrame:
-    """Every station's entry after its latest listing in the feed, and the `action` that this takes."""
+    """Every station's entry after its latest listing in the feed, and the `action` it takes."""
     entry = F.struct(*ENTRY_FIELDS)
     listed = official.last_reported(listings).select("station_id", entry.alias("new"))
     return (

@@ -38,8 +38,8 @@ def days_at_cutoffs(
 ) -> DataFrame:
     """The training days of several fits per sensor, each seeing the readings up to its `cutoff`.
 
-    All fits share one summary of `hours`. Only the day of a cutoff is packed per fit, and `readings`
-    need to cover only the hours of the cutoffs. The columns of `fits` are kept.
+    All fits share one summary of `hours`. Only the day of a cutoff is packed per fit, and
+    `readings` need to cover only the hours of the cutoffs. The columns of `fits` are kept.
     """
     past_days = fan_out(sensor_days(hours), fits, "device_id", fit_id).where("day < date(cutoff)")
     last_hours = (
@@ -70,7 +70,8 @@ def with_leave_one_out_scaling(days: DataFrame) -> DataFrame:
         f"variance_{name}": F.expr(
             f"""coalesce(
                 early_share * early_variance_{name} + (1 - early_share) * late_variance_{name}
-                    + early_share * (1 - early_share) * pow(early_mean_{name} - late_mean_{name}, 2),
+                    + early_share * (1 - early_share)
+                      * pow(early_mean_{name} - late_mean_{name}, 2),
                 early_variance_{name},
                 late_variance_{name})"""
         )

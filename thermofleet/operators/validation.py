@@ -110,7 +110,7 @@ def cross_validate(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 
 def _folds(days: DataFrame, k: int) -> DataFrame:
-    """Each held-out day with its scales and its `reach`: no neighbour is more days of the year away.
+    """Each held-out day with its scales, and the `reach` in days within which its neighbours lie.
 
     If each of the day's hours recurs k times within some span of days, those recurrences bound the
     distance to its neighbours. Scaling stretches the year's circle by at most the ratio of its two

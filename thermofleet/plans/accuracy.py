@@ -47,7 +47,8 @@ def skill_vs_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the forecasts beat repeating the last reading known when they were issued."""
     inputs = Inputs.in_folder(spark, data_dir)
     scored = forecast_vs_actual(spark, data_dir)
-    return accuracy.skill(inputs["forecast_archive"], scored, readings.keep_last(inputs["readings"]))
+    clean = readings.keep_last(inputs["readings"])
+    return accuracy.skill(inputs["forecast_archive"], scored, clean)
 
 
 def correction_gain(spark: SparkSession, data_dir: str) -> DataFrame:

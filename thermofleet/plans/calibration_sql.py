@@ -75,7 +75,8 @@ FROM (FROM logged
 
 ROLLING_BIAS = statement(f"""
 SELECT entry_id, device_id, obs_minute, error, len(frame)::INT AS n_entries, {bias("frame")} AS bias
-FROM (SELECT *, list(error) OVER (PARTITION BY device_id ORDER BY entry_id ROWS 14 PRECEDING) AS frame
+FROM (SELECT *, list(error) OVER (PARTITION BY device_id ORDER BY entry_id
+                                  ROWS 14 PRECEDING) AS frame
       FROM logged)""")
 
 BIAS_CONTRIBUTIONS = statement(f"""
@@ -95,7 +96,8 @@ frames AS (
                                 ROWS BETWEEN 15 PRECEDING AND 1 PRECEDING) AS frame
     FROM logged QUALIFY len(frame) > 0),
 predictions AS (
-    SELECT *, list_reduce(frame, lambda level, e: level + (e - level) * alpha_percent / 100) AS guess
+    SELECT *,
+           list_reduce(frame, lambda level, e: level + (e - level) * alpha_percent / 100) AS guess
     FROM (SELECT *, unnest([5, 10, 20, 30, 50, 80]) AS alpha_percent FROM frames)),
 scores AS (
     SELECT device_id, alpha_percent, count(*) AS n_predictions, avg(abs(guess - error)) AS mae,
@@ -150,7 +152,8 @@ series AS (
 BIAS_DRIFT_DAILY = statement(
     """
 SELECT d.*, d.mean_error - eve.mean_error AS drift
-FROM daily d LEFT JOIN daily eve ON eve.device_id = d.device_id AND eve.obs_date = d.obs_date - 1""",
+FROM daily d
+LEFT JOIN daily eve ON eve.device_id = d.device_id AND eve.obs_date = d.obs_date - 1""",
     f"""
 daily AS (
     SELECT device_id, obs_ts::DATE AS obs_date, count(*) AS n_errors,

@@ -120,7 +120,8 @@ offered AS (
     FROM dated GROUP BY ALL),
 last_sent AS (
     FROM dated
-    QUALIFY row_number() OVER (PARTITION BY device_id, ts ORDER BY payload_id DESC, pos DESC) = 1)""",
+    QUALIFY row_number() OVER (
+        PARTITION BY device_id, ts ORDER BY payload_id DESC, pos DESC) = 1)""",
 )
 
 CSV_STORE_MERGE = statement("""

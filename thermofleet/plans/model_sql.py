@@ -53,7 +53,8 @@ squares AS (
     FROM targets t JOIN train x USING (fit) JOIN stats USING (fit)),
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY fit, target_ts ORDER BY tie, hour_start DESC) AS place
-    FROM (SELECT *, count(*) FILTER (apart) OVER (PARTITION BY fit, target_ts ORDER BY square) AS tie
+    FROM (SELECT *,
+                 count(*) FILTER (apart) OVER (PARTITION BY fit, target_ts ORDER BY square) AS tie
           FROM squares QUALIFY tie < 10))"""
 
 _PREDICTION = """coalesce(avg(temp) FILTER (square <= 1e-9),

@@ -16,7 +16,7 @@ _TEMPS = ("knn_temp", "bias", "corrected_temp")
 def calibrated_forecast(
     spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END
 ) -> DataFrame:
-    """The main job: each sensor's next 48 hours, without its bias, bridged to its latest reading."""
+    """The main job: each sensor's next 48 hours, unbiased and bridged to its latest reading."""
     published = forecasting.forecast(Deployment.fresh(spark, data_dir), as_of)
     return published.select("device_id", "target_ts", "lead_hours", *_TEMPS)
 

@@ -138,7 +138,8 @@ SELECT device_id, ts AS sensor_ts, temp AS sensor_temp, obs_ts AS official_ts,
        coalesce(printf('%.1f°C', ref_temp), 'N/A') AS official_text,
        ts IS NOT NULL AND step IS NOT NULL AS ready
 FROM sites LEFT JOIN live USING (device_id) LEFT JOIN official USING (station_id)
-LEFT JOIN logs USING (device_id) LEFT JOIN (FROM current_forecast WHERE step = 1) USING (device_id)""",
+LEFT JOIN logs USING (device_id)
+LEFT JOIN (FROM current_forecast WHERE step = 1) USING (device_id)""",
     f"""
 official AS (
     SELECT station_id, obs_ts, {finite("ref_temp")} AS ref_temp

@@ -35,7 +35,7 @@ def archive_snapshot(
 
 
 def forecast_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export each current forecast as the JSON document for consumers, and read the records back."""
+    """Export each current forecast as the JSON document for consumers, and read it back."""
     records = forecasting.export_forecasts(Deployment.fresh(spark, data_dir))
     return records.drop(*FEATURES)
 

@@ -35,7 +35,8 @@ FROM current_forecast WHERE step <= 3""")
 GAP_DECAY_BLEND = statement(
     f"""
 SELECT device_id, target_ts, step, knn_temp, bias,
-       coalesce(temp - first(knn_temp - bias) OVER (PARTITION BY device_id ORDER BY step), 0) AS gap,
+       coalesce(temp - first(knn_temp - bias) OVER (PARTITION BY device_id ORDER BY step), 0)
+           AS gap,
        {hundredths("knn_temp - bias + gap * (greatest(0, 4 - step) / 4)")} AS corrected_temp
 FROM (SELECT *, {bias("errors")} AS bias FROM current_forecast LEFT JOIN logs USING (device_id))
 LEFT JOIN anchors USING (device_id)""",
@@ -55,7 +56,8 @@ counts AS (
     SELECT device_id, issued_at, count(DISTINCT target_ts) AS n_targets,
            count(*) - n_targets AS n_repeats,
            48 - count(DISTINCT target_ts) FILTER (
-               epoch(target_ts - date_trunc('hour', issued_at)) / 3600 IN range(1, 49)) AS n_missing,
+               epoch(target_ts - date_trunc('hour', issued_at)) / 3600 IN range(1, 49)
+           ) AS n_missing,
            count(DISTINCT target_ts) FILTER (isfinite(corrected_temp) IS NOT TRUE) AS n_blank
     FROM forecast_archive GROUP BY device_id, issued_at)""",
 )

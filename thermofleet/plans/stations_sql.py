@@ -1,12 +1,12 @@
-"""What the queries in `stations` return, as DuckDB SQL that measures every site to every station."""
+"""What the queries in `stations` return, as DuckDB SQL that measures every distance."""
 
 from thermofleet.plans.shared_sql import HISTORY_END, number, statement
 
 _DISTANCES = rf"""
 checked AS (
     SELECT *, {number("latitude")} AS lat, {number("longitude")} AS lon,
-           CASE WHEN (regexp_matches(latitude, '\S') AND regexp_matches(longitude, '\S')) IS NOT TRUE
-                    THEN 'missing'
+           CASE WHEN (regexp_matches(latitude, '\S') AND regexp_matches(longitude, '\S'))
+                    IS NOT TRUE THEN 'missing'
                 WHEN lat IS NULL OR lon IS NULL THEN 'not_numeric'
                 WHEN lat = 0 OR lon = 0 THEN 'zero'
                 ELSE 'valid' END AS status

@@ -58,7 +58,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
-    """Materialize narrow rows for a join with a far larger table, which they spare a shuffle if few.
+    """Materialize narrow rows for a join with a far larger table; broadcast them if they are few.
 
     They are counted first. Beyond the limit the join shuffles, and adaptive execution splits the
     partitions of hot keys.

@@ -59,7 +59,7 @@ def text_files(spark: SparkSession, path: str) -> DeviceFiles:
 
 
 def gather(spark: SparkSession, pattern: str) -> DataFrame:
-    """Files copied from installations, as `device_id` and `body`; each folder is named by its id."""
+    """Files copied from installations, as `device_id` (their folder's name) and `body`."""
     files = spark.read.text(pattern, wholetext=True)
     return files.select(owning_folder().alias("device_id"), F.col("value").alias("body"))
 

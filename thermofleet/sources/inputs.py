@@ -72,7 +72,7 @@ class Inputs:
             return storage.no_rows(self.spark, SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.locations[name])
 
-    def stream(self, name: str, max_bytes: str | None = None) -> DataFrame:
+    def stream(self, name: str, max_bytes: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first, at most `max_bytes` to a batch."""
         parent, slash, leaf = self.locations[name].rstrip("/").rpartition("/")
         # The file source wants a folder or a pattern; a pattern also matches a one-file table.

@@ -24,7 +24,7 @@ FIELDS = {
 
 
 def parse(payloads: DataFrame) -> DataFrame:
-    """Replace each download's `body` by its `records`, or by the `fault` that makes it unreadable."""
+    """Replace each download's `body` by its `records`, or by the `fault` that spoils it."""
     shape = ", ".join(f"`{field}` string" for field in FIELDS.values())
     fault = F.when(is_blank("body"), "failed").when(F.isnull("records"), "malformed")
     return (

@@ -76,15 +76,18 @@ class Table:
 
     def read_writes(self, writes: Sequence[Write]) -> DataFrame:
         """The rows that the given writes add up to."""
-        if not writes:
+        folders = [f"{self.path}/{write.folder}" for write in writes]
+        if self.partition_by:
+            folders = [folder for folder in folders if _has_partitions(self.spark, folder)]
+        if not folders:
             return no_rows(self.spark, self.schema)
         rows = (
             self.spark.read.format(self.format)
             .schema(f"{self.schema}, write string")
             .options(basePath=self.path, **self.options)
-            .load([f"{self.path}/{write.folder}" for write in writes])
+            .load(folders)
         )
-        if self.key and len(writes) > 1:
+        if self.key and len(folders) > 1:
             recency = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("write")))
             rows = rows.withColumn("recency", recency).where("recency = 1")
         return rows.drop("write", "recency")
@@ -150,6 +153,15 @@ def _glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def _has_partitions(spark: SparkSession, folder: str) -> bool:
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        if entries.next().isDirectory():
+            return True
+    return False
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -10,7 +10,7 @@ from thermofleet.functions.times import floor_hour
 from thermofleet.operators import calibration, log_queue, observations, readings
 from thermofleet.operators.comparison import CLOSE_IN_TIME
 from thermofleet.operators.nearest_time import hours_in_reach, with_nearest
-from thermofleet.streaming.runner import UNTIL_DONE, Pace, memory, recall, run
+from thermofleet.streaming.runner import TEMPERATURES, UNTIL_DONE, Pace, memory, recall, run
 
 # A reading reopens the hours next to it, whose observations look a little further still.
 _REMATCH_REACH = timedelta(hours=1) + 2 * CLOSE_IN_TIME
@@ -23,9 +23,7 @@ def follow_errors(deployment: Deployment, pace: Pace = UNTIL_DONE) -> DataFrame:
     observations around its readings, and the new match replaces the old one.
     """
     live = deployment.table("live_errors")
-    seen_readings = memory(
-        deployment, "errors", "readings", "device_id string, ts timestamp_ntz, temp double"
-    )
+    seen_readings = memory(deployment, "errors", "readings", TEMPERATURES)
     seen_minutes = memory(
         deployment,
         "errors",
@@ -49,7 +47,8 @@ def follow_errors(deployment: Deployment, pace: Pace = UNTIL_DONE) -> DataFrame:
         moments = observations.for_sites(new_minutes, sites).unionByName(
             _reopened(old_minutes, sites, new_readings)
         )
-        matched = with_nearest(moments, new_readings.unionByName(old_readings), "obs_ts", CLOSE_IN_TIME)
+        known = new_readings.unionByName(old_readings)
+        matched = with_nearest(moments, known, "obs_ts", CLOSE_IN_TIME)
         matched = matched.where("reading_ts IS NOT NULL")
         live.add(matched.withColumn("error", calibration.sensor_error()), label)
 

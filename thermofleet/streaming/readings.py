@@ -10,11 +10,11 @@ from thermofleet.operators import accuracy, hours, readings
 from thermofleet.operators.hours import SENSOR_HOUR
 from thermofleet.operators.readings import MEASURES
 from thermofleet.sources.inputs import SCHEMAS
-from thermofleet.streaming.runner import UNTIL_DONE, Pace, memory, recall, run
+from thermofleet.streaming.runner import TEMPERATURES, UNTIL_DONE, Pace, memory, recall, run
 
 
 def follow_latest_readings(deployment: Deployment, pace: Pace = UNTIL_DONE) -> DataFrame:
-    """Keep each sensor's newest reading. The state is one row per sensor, in Spark's state store."""
+    """Keep each sensor's newest reading, with one row per sensor in Spark's state store."""
     live = deployment.table("live_readings")
     newest = (
         deployment.inputs.stream("readings", pace.max_bytes)
@@ -45,14 +45,15 @@ def follow_hourly_means(deployment: Deployment, pace: Pace = UNTIL_DONE) -> Data
         )
         live.add(hours.summarise(readings.keep_last(new.unionByName(earlier))), label)
 
-    run(deployment, "hourly_means", deployment.inputs.stream("readings", pace.max_bytes), handle, pace)
+    arrivals = deployment.inputs.stream("readings", pace.max_bytes)
+    run(deployment, "hourly_means", arrivals, handle, pace)
     return live.read().where("temp IS NOT NULL")
 
 
 def follow_scores(deployment: Deployment, pace: Pace = UNTIL_DONE) -> DataFrame:
-    """Keep each sensor's daily forecast error. A target is scored once, by the first reading for it."""
+    """Keep each sensor's daily forecast error. A target is scored once, by its first reading."""
     live = deployment.table("live_scores")
-    seen = memory(deployment, "scores", "actuals", "device_id string, ts timestamp_ntz, temp double")
+    seen = memory(deployment, "scores", "actuals", TEMPERATURES)
     day = ["device_id", "target_date"]
 
     def handle(batch: DataFrame, label: str) -> None:
@@ -80,5 +81,6 @@ def follow_scores(deployment: Deployment, pace: Pace = UNTIL_DONE) -> DataFrame:
         )
         live.add(totals, label)
 
-    run(deployment, "scores", deployment.inputs.stream("readings", pace.max_bytes), handle, pace)
+    arrivals = deployment.inputs.stream("readings", pace.max_bytes)
+    run(deployment, "scores", arrivals, handle, pace)
     return live.read()
