@@ -77,7 +77,8 @@ def _numbered(random: Random, rows: list[tuple]) -> list[tuple]:
 
 
 def _sites(random: Random, sensors: list[str]) -> list[tuple]:
-    places = [(30.0, 76.0), (89.9, 10.0), (-17.0, -179.9), (None, 76.0), (math.nan, 1.0)]
+    places = [(30.0, 76.0), (89.9, 10.0), (-17.0, -179.9)]
+    places += [(None, 76.0), (math.nan, 1.0), (0.0, 0.0)]
     stations = ["north", "north", "south", "stale", "North", "north", "mute", None, "typo"]
     places += [(random.gauss(30, 0.2), random.gauss(76, 0.2)) for _ in sensors]
     stations += random.choices(STATIONS[:4], k=len(sensors))

@@ -30,7 +30,7 @@ from thermofleet.streaming.readings import (
     follow_latest_readings,
     follow_scores,
 )
-from thermofleet.streaming.runner import Pace
+from thermofleet.streaming.runner import EVERY_FIVE_MINUTES, Pace
 from thermofleet.streaming.service import follow_payloads, serve
 from thermofleet.streaming.stations import follow_station_feed
 
@@ -145,7 +145,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     if "as_of" in parameters:
         command.add_argument("--as-of", type=datetime.fromisoformat, help="default: now")
     if "pace" in parameters:
-        _add_value(command, "every", str, "5 minutes")
+        _add_value(command, "every", str, EVERY_FIVE_MINUTES.every)
         command.add_argument("--until-done", action="store_true", help="stop when input runs out")
         command.add_argument("--max-bytes", type=int, help="most input per batch")
     for field in fields(Settings):

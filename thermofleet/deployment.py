@@ -46,6 +46,7 @@ TABLES = {
         "payload_id bigint, device_id string, pos int, raw_time string, fault string"
     ),
     "station_rejects": Layout("payload_id bigint, fault string"),
+    "station_reports": Layout(f"{_OBSERVATION}, payload_id bigint, fetched_at timestamp_ntz"),
     "observation_store": Layout(SCHEMAS["observations"]),
     "station_directory": Layout(
         "station_id string, name string, latitude string, longitude string", key=["station_id"]

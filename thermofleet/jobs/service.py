@@ -14,7 +14,7 @@ from thermofleet.deployment import Deployment
 from thermofleet.jobs.forecasting import calibrate_and_publish, publish
 from thermofleet.jobs.history import History
 from thermofleet.jobs.readings import load_in_turn, load_payloads
-from thermofleet.jobs.stations import load_reports, look_up_stations
+from thermofleet.jobs.stations import keep_reports, look_up_stations
 from thermofleet.operators import dashboard, log_queue, replay, training
 from thermofleet.session import materialize, together
 
@@ -52,7 +52,7 @@ def run_cycles(deployment: Deployment, payloads: DataFrame, label: str) -> DataF
     added, reports = together(
         spark,
         lambda: load_in_turn(deployment, payloads, label),
-        lambda: materialize(load_reports(deployment)),
+        lambda: keep_reports(deployment),
     )
     cycles = materialize(replay.cycles_of(added, payloads))
     observed, _ = together(
@@ -69,7 +69,8 @@ def run_cycles(deployment: Deployment, payloads: DataFrame, label: str) -> DataF
 
     def predict() -> DataFrame:
         last_hours = history.in_hours_of(cycles, "cutoff")
-        return materialize(replay.predictions(cycles, history.hours(), last_hours, settings))
+        hours = history.hours().join(cycles, "device_id", "left_semi")
+        return materialize(replay.predictions(cycles, hours, last_hours, settings))
 
     decisions, predicted = together(spark, log_errors, predict)
     forecasts = materialize(replay.corrected(predicted, decisions, settings))

@@ -1,6 +1,7 @@
 """Keep the observation history, the station directory and the pairing of sites up to date."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from thermofleet.deployment import Deployment
 from thermofleet.jobs.readings import set_aside
@@ -10,21 +11,20 @@ from thermofleet.session import materialize
 from thermofleet.sources import station_feed
 
 
-def load_listings(deployment: Deployment) -> DataFrame:
-    """The station records of the landed feed. Unreadable downloads are set aside on the way."""
-    parsed = materialize(station_feed.parse(deployment.inputs["station_payloads"]))
-    set_aside(deployment.table("station_rejects"), parsed.where("fault IS NOT NULL"))
-    return station_feed.listings(parsed)
-
-
-def load_reports(deployment: Deployment) -> DataFrame:
-    """What the landed feed says each station measured."""
-    return station_feed.reports(load_listings(deployment), deployment.settings)
+def keep_reports(deployment: Deployment) -> DataFrame:
+    """All reports of the feed so far, parsing only the downloads that came since the last call."""
+    table = deployment.table("station_reports")
+    downloads = deployment.inputs["station_payloads"]
+    if table.writes():
+        last = table.read_writes(table.writes()[-1:]).agg(F.max("payload_id")).first()[0]
+        downloads = downloads.where(F.col("payload_id") > last)
+    table.add_if_any(station_feed.reports(_listings(deployment, downloads), deployment.settings))
+    return table.read()
 
 
 def look_up_stations(deployment: Deployment) -> DataFrame:
     """Each site's official observation according to the latest download that lists its station."""
-    current = observations.last_reported(load_reports(deployment))
+    current = observations.last_reported(_all_reports(deployment))
     return observations.at_sites(deployment.sites(), current)
 
 
@@ -32,7 +32,7 @@ def merge_observations(deployment: Deployment) -> DataFrame:
     """Add the feed's new observations to the history, and return them."""
     store = deployment.adopt("observation_store")
     stored = store.read()
-    new = materialize(observations.unseen(load_reports(deployment), stored))
+    new = materialize(observations.unseen(_all_reports(deployment), stored))
     if not new.isEmpty():
         store.add(number_after(new, ["payload_id", "station_id"], stored, "obs_id"))
     return new
@@ -41,7 +41,8 @@ def merge_observations(deployment: Deployment) -> DataFrame:
 def update_directory(deployment: Deployment) -> DataFrame:
     """Upsert opened, moved and renamed stations from the feed, and say what became of each."""
     directory = deployment.adopt("station_directory")
-    outcome = materialize(stations.reconcile(directory.read(), load_listings(deployment)))
+    listings = _listings(deployment, deployment.inputs["station_payloads"])
+    outcome = materialize(stations.reconcile(directory.read(), listings))
     directory.add_if_any(outcome.where("action IN ('inserted', 'updated')"))
     return outcome
 
@@ -53,3 +54,15 @@ def pair_sites(deployment: Deployment) -> DataFrame:
     return pairs.select(
         "device_id", "old_station_id", "old_distance_km", "station_id", "distance_km", "changed"
     )
+
+
+def _listings(deployment: Deployment, downloads: DataFrame) -> DataFrame:
+    """The station records of the downloads. Unreadable downloads are set aside on the way."""
+    parsed = materialize(station_feed.parse(downloads))
+    set_aside(deployment.table("station_rejects"), parsed.where("fault IS NOT NULL"))
+    return station_feed.listings(parsed)
+
+
+def _all_reports(deployment: Deployment) -> DataFrame:
+    listings = _listings(deployment, deployment.inputs["station_payloads"])
+    return station_feed.reports(listings, deployment.settings)

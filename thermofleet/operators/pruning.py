@@ -12,25 +12,34 @@ MAX_RANGES = 16
 def on_dates_of(
     rows: DataFrame, time: str, times: DataFrame, margin: timedelta = timedelta()
 ) -> DataFrame:
-    """At least the rows whose `time` is on a date within `margin` (under a day) of any of `times`.
+    """At least the rows whose `time` is on a date within `margin` of one of the `times`.
 
     Tables that grow with time have files that each cover a short period, and literal bounds let
-    Parquet skip the others. What is collected is one value per calendar date.
+    Parquet skip the others. What is collected is one row per calendar date.
     """
     at = F.col(times.columns[0])
-    around = F.explode(F.array(at - margin, at, at + margin)).alias("at")
-    dated = times.where(at.isNotNull()).select(around).select(F.unix_date(F.to_date("at")))
-    days = sorted(row[0] for row in dated.distinct().collect())
+    spans = (
+        times.where(at.isNotNull())
+        .groupBy(F.to_date(at))
+        .agg(F.unix_date(F.to_date(F.min(at) - margin)), F.unix_date(F.to_date(F.max(at) + margin)))
+        .collect()
+    )
+    days = sorted({day for _, first, last in spans for day in range(first, last + 1)})
     if not days:
         return rows.limit(0)
-    gaps = sorted(zip(days, days[1:]), key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
-    gaps = sorted(gap for gap in gaps if gap[1] - gap[0] > 1)
-    firsts = [days[0], *(after for _, after in gaps)]
-    lasts = [*(before for before, _ in gaps), days[-1]]
     midnight = "CAST(date_from_unix_date({}) AS timestamp_ntz)".format
     return rows.where(
         " OR ".join(
             f"{time} >= {midnight(first)} AND {time} < {midnight(last + 1)}"
-            for first, last in zip(firsts, lasts)
+            for first, last in _ranges(days)
         )
     )
+
+
+def _ranges(days: list[int]) -> list[tuple[int, int]]:
+    """The first and last days of ranges that cover the sorted days, split at their longest gaps."""
+    gaps = [(before, after) for before, after in zip(days, days[1:]) if after - before > 1]
+    longest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1])
+    firsts = [days[0], *(after for _, after in longest)]
+    lasts = [*(before for before, _ in longest), days[-1]]
+    return list(zip(firsts, lasts))

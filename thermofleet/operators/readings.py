@@ -68,11 +68,12 @@ def numbered(readings: DataFrame) -> DataFrame:
 def _one_per_time(history: DataFrame, extreme: str) -> DataFrame:
     # Rows that share `seq` are copies, so picking column by column still picks one whole row, and
     # it keeps this a hash aggregation that folds repeats before the shuffle.
+    measures = [name for name in MEASURES if name in history.columns]
     return (
         history.where("ts IS NOT NULL")
         .groupBy("device_id", "ts")
         .agg(
             F.expr(f"{extreme}(seq) AS seq"),
-            *(finite(F.expr(f"{extreme}_by({name}, seq)")).alias(name) for name in MEASURES),
+            *(finite(F.expr(f"{extreme}_by({name}, seq)")).alias(name) for name in measures),
         )
     )

@@ -6,6 +6,7 @@ has marked it `_SUCCESS`, a job can read the table that it replaces, and nothing
 A table has one writer at a time.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from thermofleet.session import materialize
 
+_FOLDER = re.compile(r"write=(\d+)_(full|change)_([\w-]*)")
+
 
 class Write(NamedTuple):
     """One finished write: its turn, whether it is `full` or a `change`, and its label."""
@@ -55,8 +58,7 @@ class Table:
 
     def writes(self, before: str | None = None) -> list[Write]:
         """The finished writes, oldest first, stopping short of the one labelled `before`."""
-        markers = _glob(self.spark, f"{self.path}/write=*/_SUCCESS")
-        writes = sorted(_parse_folder(marker.split("/")[-2]) for marker in markers)
+        writes = _find_writes(self.spark, f"{self.path}/write=*/_SUCCESS")
         labels = [write.label for write in writes]
         return writes[: labels.index(before)] if before in labels else writes
 
@@ -121,9 +123,10 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
         if done := [write for write in self.writes() if write.label == label]:
             return self.read_writes(done)
-        attempts = _glob(self.spark, f"{self.path}/write=*")
-        last = max((_parse_folder(path.split("/")[-1]).number for path in attempts), default=0)
-        write = Write(last + 1, kind, label or "")
+        attempts = _find_writes(self.spark, f"{self.path}/write=*")
+        write = Write(attempts[-1].number + 1 if attempts else 1, kind, label or "")
+        if not _FOLDER.fullmatch(write.folder):
+            raise ValueError(f"A label consists of letters, digits and hyphens, unlike {label!r}")
         rows = rows.to(StructType.fromDDL(self.schema))
         if self.sort_by:
             rows = rows.sortWithinPartitions(self.sort_by)
@@ -148,9 +151,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
+def _find_writes(spark: SparkSession, pattern: str) -> list[Write]:
     file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    paths = _java(spark, "hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location))
+    # As one text, the listing costs one call into the JVM instead of two for every folder.
+    listing = _java(spark, "commons.lang3.ArrayUtils").toString(paths)
+    return sorted(Write(int(number), *rest) for number, *rest in set(_FOLDER.findall(listing)))
 
 
 def _has_partitions(spark: SparkSession, folder: str) -> bool:
@@ -163,10 +169,9 @@ def _has_partitions(spark: SparkSession, folder: str) -> bool:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    location = _java(spark, "hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def _parse_folder(name: str) -> Write:
-    number, kind, label = name.removeprefix("write=").split("_", 2)
-    return Write(int(number), kind, label)
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.{name}")

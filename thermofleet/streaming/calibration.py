@@ -10,7 +10,8 @@ from thermofleet.functions.times import floor_hour
 from thermofleet.operators import calibration, log_queue, observations, readings
 from thermofleet.operators.comparison import CLOSE_IN_TIME
 from thermofleet.operators.nearest_time import hours_in_reach, with_nearest
-from thermofleet.streaming.runner import TEMPERATURES, UNTIL_DONE, Pace, memory, recall, run
+from thermofleet.streaming.readings import TEMPERATURES, temperatures
+from thermofleet.streaming.runner import UNTIL_DONE, Pace, memory, recall, run
 
 # A reading reopens the hours next to it, whose observations look a little further still.
 _REMATCH_REACH = timedelta(hours=1) + 2 * CLOSE_IN_TIME
@@ -52,7 +53,7 @@ def follow_errors(deployment: Deployment, pace: Pace = UNTIL_DONE) -> DataFrame:
         matched = matched.where("reading_ts IS NOT NULL")
         live.add(matched.withColumn("error", calibration.sensor_error()), label)
 
-    both = deployment.inputs.stream("readings", pace.max_bytes).unionByName(
+    both = temperatures(deployment, pace).unionByName(
         deployment.inputs.stream("observations", pace.max_bytes), allowMissingColumns=True
     )
     run(deployment, "errors", both, handle, pace)

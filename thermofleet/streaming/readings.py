@@ -8,9 +8,17 @@ from thermofleet.functions.numbers import finite
 from thermofleet.functions.times import tumbling_hour
 from thermofleet.operators import accuracy, hours, readings
 from thermofleet.operators.hours import SENSOR_HOUR
+from thermofleet.operators.pruning import on_dates_of
 from thermofleet.operators.readings import MEASURES
-from thermofleet.sources.inputs import SCHEMAS
-from thermofleet.streaming.runner import TEMPERATURES, UNTIL_DONE, Pace, memory, recall, run
+from thermofleet.streaming.runner import UNTIL_DONE, Pace, memory, recall, run
+
+TEMPERATURES = "seq bigint, device_id string, ts timestamp_ntz, temp double"
+
+
+def temperatures(deployment: Deployment, pace: Pace) -> DataFrame:
+    """The stream of readings without their other measures; a batch handler cannot prune them."""
+    arrivals = deployment.inputs.stream("readings", pace.max_bytes)
+    return arrivals.select("seq", "device_id", "ts", "temp")
 
 
 def follow_latest_readings(deployment: Deployment, pace: Pace = UNTIL_DONE) -> DataFrame:
@@ -34,7 +42,7 @@ def follow_hourly_means(deployment: Deployment, pace: Pace = UNTIL_DONE) -> Data
     An hour that a correction leaves without a temperature is written as null, which removes it.
     """
     live = deployment.table("live_hours")
-    seen = memory(deployment, "hourly_means", "readings", SCHEMAS["readings"])
+    seen = memory(deployment, "hourly_means", "readings", TEMPERATURES)
 
     def handle(batch: DataFrame, label: str) -> None:
         new = seen.add(batch, label).withColumn("hour_start", tumbling_hour("ts"))
@@ -45,8 +53,7 @@ def follow_hourly_means(deployment: Deployment, pace: Pace = UNTIL_DONE) -> Data
         )
         live.add(hours.summarise(readings.keep_last(new.unionByName(earlier))), label)
 
-    arrivals = deployment.inputs.stream("readings", pace.max_bytes)
-    run(deployment, "hourly_means", arrivals, handle, pace)
+    run(deployment, "hourly_means", temperatures(deployment, pace), handle, pace)
     return live.read().where("temp IS NOT NULL")
 
 
@@ -57,7 +64,7 @@ def follow_scores(deployment: Deployment, pace: Pace = UNTIL_DONE) -> DataFrame:
     day = ["device_id", "target_date"]
 
     def handle(batch: DataFrame, label: str) -> None:
-        archive = deployment.current("archive")
+        archive = on_dates_of(deployment.current("archive"), "target_ts", batch.select("ts"))
         scored_before = recall(seen, label, "ts", batch.select("ts"))
         firsts = readings.keep_first(accuracy.at_target_times(batch, archive))
         actuals = seen.add(firsts.join(scored_before, ["device_id", "ts"], "left_anti"), label)
@@ -81,6 +88,5 @@ def follow_scores(deployment: Deployment, pace: Pace = UNTIL_DONE) -> DataFrame:
         )
         live.add(totals, label)
 
-    arrivals = deployment.inputs.stream("readings", pace.max_bytes)
-    run(deployment, "scores", arrivals, handle, pace)
+    run(deployment, "scores", temperatures(deployment, pace), handle, pace)
     return live.read()
