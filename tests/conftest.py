@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 from tests.awkward_fleet import build_fleet
 from tests.helpers import land
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,9 +19,11 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "2g")
-        # Thousands of tiny stages: keep their compiled code, and do not hand them large pages.
+        # Thousands of tiny stages: compile them quickly and once, and give them small pages.
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.buffer.pageSize", "1m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")

@@ -11,6 +11,7 @@ from tests.helpers import (
     assert_same,
     at,
     deployment_of,
+    frame,
     land,
     rows_of,
     run_sql,
@@ -147,7 +148,18 @@ def test_the_rollup_agrees_with_the_store_however_far_it_lags(deployment):
     ):
         step()
         expected = hours.summarise(until(deployment.table("reading_store").read(), FEEDS_END))
-        assert_same(history.hours(FEEDS_END).select(expected.columns), expected.toArrow())
+        assert_same(history.hourly(FEEDS_END).select(expected.columns), expected.toArrow())
+
+
+def test_the_rollup_does_not_grow_by_a_row_per_load(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("thermofleet.jobs.history.MAX_PIECES", 2)
+    deployment = deployment_of(spark, tmp_path, sites=[("a",)])
+    for turn, temp in enumerate([10.0, None, 40.0]):
+        reading = frame(spark, "readings", [(turn, "a", at(f"09:0{turn}"), temp)])
+        deployment.table("reading_store").add(reading)
+        History(deployment).roll_up()
+    rollup = deployment.table("reading_hours").read()
+    assert rows_of(rollup, "n_readings", "temp", "first_temp", "latest_temp") == [(3, 25, 10, 40)]
 
 
 def test_snapshots_publishing_and_the_directory_settle_after_one_run(deployment, tmp_path):

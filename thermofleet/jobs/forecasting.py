@@ -17,7 +17,7 @@ from thermofleet.sources.device_files import text_files
 
 def forecast(deployment: Deployment, as_of: datetime) -> DataFrame:
     """Calibrate, then forecast every sensor with enough history, and publish the result."""
-    days = training.sensor_days(History(deployment).hours(as_of))
+    days = training.sensor_days(History(deployment).hourly(as_of))
     _, published = calibrate_and_publish(deployment, as_of, days)
     return published
 

@@ -35,7 +35,7 @@ def check_health(deployment: Deployment, as_of: datetime) -> DataFrame:
             return check(blank).limit(0)
 
     def readings_check(checked: Deployment) -> DataFrame:
-        return training.sensor_days(History(checked).hours(as_of))
+        return training.sensor_days(History(checked).hourly(as_of))
 
     def bias_check(checked: Deployment) -> DataFrame:
         return calibration.with_bias(updated_logs(checked, as_of), settings)

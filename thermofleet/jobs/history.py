@@ -13,6 +13,9 @@ from thermofleet.operators.pruning import on_dates_of
 from thermofleet.session import lookup_side
 from thermofleet.sources.storage import Write
 
+# Each load adds a part to the hours that it touches. After this many, the parts are merged.
+MAX_PIECES = 96
+
 
 class History:
     """The reading store together with its *rollup*, a table of hourly summaries.
@@ -30,15 +33,19 @@ class History:
     def roll_up(self, lag: int = 0) -> None:
         """Summarise the store's new writes, if there are more than `lag` of them."""
         pending = self._pending()
-        if len(pending) > lag:
-            write = self._rollup.add if self._is_rolled_up() else self._rollup.replace
-            write(hours.summarise(self._store.read_writes(pending)), str(pending[-1].number))
+        if len(pending) <= lag:
+            return
+        label = str(pending[-1].number)
+        if self._is_rolled_up() and len(self._rollup.live_writes()) < MAX_PIECES:
+            self._rollup.add(hours.summarise(self._store.read_writes(pending)), label)
+        else:
+            self._rollup.replace(hours.merge(self._parts()), label)
 
     def per_sensor(self) -> DataFrame:
         """Each sensor's number of readings and its latest one."""
         return hours.per_sensor(self._parts())
 
-    def hours(self, as_of: datetime | None = None) -> DataFrame:
+    def hourly(self, as_of: datetime | None = None) -> DataFrame:
         """The hourly summary of all readings, or of those taken by `as_of`."""
         stored = self._deployment.current("reading_store")
         taken = readings.until(stored, as_of) if as_of else stored

@@ -69,7 +69,7 @@ def run_cycles(deployment: Deployment, payloads: DataFrame, label: str) -> DataF
 
     def predict() -> DataFrame:
         last_hours = history.in_hours_of(cycles, "cutoff")
-        hours = history.hours().join(cycles, "device_id", "left_semi")
+        hours = history.hourly().join(cycles, "device_id", "left_semi")
         return materialize(replay.predictions(cycles, hours, last_hours, settings))
 
     decisions, predicted = together(spark, log_errors, predict)
@@ -97,7 +97,7 @@ def _load_feeds(deployment: Deployment, label: str | None = None) -> list[DataFr
 def _training_days(deployment: Deployment, as_of: datetime, sensors: DataFrame) -> DataFrame:
     history = History(deployment)
     history.roll_up()
-    return training.sensor_days(history.hours(as_of)).join(sensors, "device_id", "left_semi")
+    return training.sensor_days(history.hourly(as_of)).join(sensors, "device_id", "left_semi")
 
 
 def _open_cycle(deployment: Deployment, kind: str) -> str:

@@ -111,6 +111,15 @@ def regress(found: DataFrame) -> DataFrame:
     )
 
 
+def best_rank(so_far: str) -> str:
+    """SQL for the best place that a day takes, at any of its hours, in a running window of days."""
+    ranks = (
+        f"IF(temps[{hour}] IS NULL, NULL, count(temps[{hour}]) {so_far})"
+        for hour in range(HOURS_PER_DAY)
+    )
+    return f"least({', '.join(ranks)})"
+
+
 def _useful_days(candidates: DataFrame, search: Sequence[str], k: int) -> DataFrame:
     """The days that rank within k at some hour of the day, and those that tie with one of them."""
     target, day = (angle(f"dayofyear({name})", DAYS_PER_YEAR) for name in ("target_day", "day"))
@@ -118,13 +127,9 @@ def _useful_days(candidates: DataFrame, search: Sequence[str], k: int) -> DataFr
                    + pow((cos({target}) - cos({day})) / scale_doy_cos, 2)"""
     so_far = f"""OVER (PARTITION BY {", ".join(search)} ORDER BY day_term, day DESC
                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
-    ranks = ", ".join(
-        f"IF(temps[{hour}] IS NULL, NULL, count(temps[{hour}]) {so_far})"
-        for hour in range(HOURS_PER_DAY)
-    )
     return (
         candidates.selectExpr("*", f"{day_term} AS day_term")
-        .selectExpr("*", f"least({ranks}) AS best_rank")
+        .selectExpr("*", f"{best_rank(so_far)} AS best_rank")
         .selectExpr("*", f"max(IF(best_rank <= {k}, day_term, NULL)) {so_far} AS last_useful")
         .where(f"day_term <= last_useful + {TOLERANCE}")
     )

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermofleet.functions.features import DAYS_PER_YEAR, FEATURES
@@ -15,9 +15,11 @@ from thermofleet.operators.calibration import sensor_error
 from thermofleet.operators.nearest_time import nearer, with_adjacent
 from thermofleet.operators.ordering import first_rows, mark_best
 from thermofleet.operators.readings import hourly_means, until
-from thermofleet.session import materialize, task_count
+from thermofleet.session import materialize, task_count, together
 from thermofleet.settings import DEFAULTS, Settings
 
+_ORIGIN = ("device_id", "cutoff")
+
 
 def backtest(
     sites: DataFrame,
@@ -32,20 +34,15 @@ def backtest(
     """
     readings = readings.select("device_id", "ts", "temp")
     summary = materialize(hours.summarise(readings))
-    fit = ["device_id", "cutoff"]
-    fits = (
-        summary.select("device_id")
-        .distinct()
-        .withColumn("cutoff", F.explode(F.array(*map(moment, origins))))
-        .withColumn("issued_at", F.col("cutoff"))
+    biases, predicted = together(
+        readings.sparkSession,
+        lambda: materialize(_biases_at(origins, sites, minutes, readings, summary, settings)),
+        lambda: materialize(_predictions_at(origins, readings, summary, settings)),
     )
-    last_hours = readings.where(floor_hour("ts").isin(*(floor_hour(moment(at)) for at in origins)))
-    days = training.days_at_cutoffs(fits, "cutoff", summary, last_hours)
-    biases = _biases_at(sites, minutes, readings, hours.edges(summary), origins, settings)
     # A reading taken at exactly a full hour is the first of that hour.
     actuals = summary.selectExpr("device_id", "first_ts AS target_ts", "first_temp AS temp")
     return (
-        forecast.correct(forecast.predict_fits(days, fit, settings), biases, settings, fit)
+        forecast.correct(predicted, biases, settings, _ORIGIN)
         .join(actuals, ["device_id", "target_ts"])
         .where("temp IS NOT NULL")
         .groupBy("device_id", F.col("cutoff").alias("origin"), "bias")
@@ -84,9 +81,13 @@ def cross_validate(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     """Predict each day of every sensor from all its other days, and score the day."""
     k = settings.neighbours
     days = materialize(training.sensor_days(hours.summarise(readings)).where("day_hours > 0"))
-    fold = ["target_day", "device_id"]
-    trainers = days.selectExpr(
-        "device_id", f"dayofyear(day) % {DAYS_PER_YEAR} AS season", "day", "temps"
+    fold = ("target_day", "device_id")
+    # Of hours with equal features only the newest k can be neighbours, besides the held-out one.
+    newest_first = "OVER (PARTITION BY device_id, season ORDER BY day DESC)"
+    trainers = (
+        days.selectExpr("device_id", f"dayofyear(day) % {DAYS_PER_YEAR} AS season", "day", "temps")
+        .selectExpr("*", f"{neighbours.best_rank(newest_first)} AS recency")
+        .where(f"recency <= {k + 1}")
     )
     candidates = (
         _folds(days, k)
@@ -149,20 +150,36 @@ def _folds(days: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _each(origins: Sequence[datetime]) -> Column:
+    return F.explode(F.array(*map(moment, origins)))
+
+
+def _predictions_at(
+    origins: Sequence[datetime], readings: DataFrame, summary: DataFrame, settings: Settings
+) -> DataFrame:
+    """The uncorrected forecast that each sensor would have got at each origin."""
+    fits = summary.select("device_id").distinct().withColumn("cutoff", _each(origins))
+    fits = materialize(fits.withColumn("issued_at", F.col("cutoff")))
+    open_hours = [moment(origin.replace(minute=0, second=0, microsecond=0)) for origin in origins]
+    last_readings = readings.where(floor_hour("ts").isin(open_hours))
+    days = training.days_at_cutoffs(fits, "cutoff", summary, last_readings)
+    return forecast.predict_fits(days, _ORIGIN, settings)
+
+
 def _biases_at(
+    origins: Sequence[datetime],
     sites: DataFrame,
     minutes: DataFrame,
     readings: DataFrame,
-    edges: DataFrame,
-    origins: Sequence[datetime],
+    summary: DataFrame,
     settings: Settings,
 ) -> DataFrame:
     """The bias that each site would have had at each origin, had it logged every observation."""
     known = minutes.where(F.col("obs_ts") <= moment(max(origins)))
     moments = observations.for_sites(known, sites).select("device_id", "obs_ts", "ref_temp")
     errors = (
-        with_adjacent(moments, until(readings, max(origins)), "obs_ts", edges=edges)
-        .withColumn("cutoff", F.explode(F.array(*map(moment, origins))))
+        with_adjacent(moments, until(readings, max(origins)), "obs_ts", edges=hours.edges(summary))
+        .withColumn("cutoff", _each(origins))
         .where("obs_ts <= cutoff")
         .withColumn("local_temp", nearer("obs_ts", known_until="cutoff").temp)
         .select("device_id", "cutoff", "obs_ts", sensor_error().alias("error"))
@@ -170,7 +187,7 @@ def _biases_at(
     )
     log = F.sort_array(F.collect_list(F.struct("obs_ts", "error")))
     return (
-        first_rows(errors, ["device_id", "cutoff"], [F.desc("obs_ts")], settings.log_length)
-        .groupBy("device_id", "cutoff")
+        first_rows(errors, _ORIGIN, [F.desc("obs_ts")], settings.log_length)
+        .groupBy(*_ORIGIN)
         .agg(bias_of(log.error, settings.alpha).alias("bias"))
     )
