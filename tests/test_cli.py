@@ -45,3 +45,9 @@ def test_a_stream_can_stop_when_its_input_is_used_up(run, tmp_path):
 def test_a_query_takes_its_keywords(run, sample):
     nearest = run("query", "nearest_stations", "--data", sample, "--count", 2)
     assert rows_of(nearest.select("station_rank").distinct()) == [(1,), (2,)]
+
+
+def test_a_mistake_in_the_options_is_reported_plainly(run, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        run("calibrate", "--data", tmp_path, "--state", tmp_path / "state", "--alpha", 2)
+    assert "alpha must lie in" in capsys.readouterr().err

@@ -125,7 +125,12 @@ def test_a_cycle_replaces_the_forecasts_of_changed_sensors_only(deployment, tmp_
     others = rows_of(deployment.table("published").read().where("device_id != 'A'"))
 
     body = '{"items": [{"TimeStamp": "2025-03-04 14:00:00", "CurrentTemperature": 33}]}'
-    land(tmp_path / "inputs", sensor_payloads=[(10**15, "A", at("14:01"), body)])
+    feed = '[{"ID": "mute", "DATE": "2025-03-04", "TIME": "08:30:00", "CURR_TEMP": "31.5"}]'
+    land(
+        tmp_path / "inputs",
+        sensor_payloads=[(10**15, "A", at("14:01"), body)],
+        station_payloads=[(10**15, at("14:01"), feed)],
+    )
     service.refresh(deployment, at("14:01"))
 
     published = deployment.table("published").read()
@@ -134,6 +139,7 @@ def test_a_cycle_replaces_the_forecasts_of_changed_sensors_only(deployment, tmp_
     card = display.status_board(deployment).where("device_id = 'A'").first()
     next_hour = published.where("device_id = 'A' AND lead_hours = 1").first()
     assert (card.sensor_temp, card.next_hour_temp) == (33.0, next_hour.corrected_temp)
+    assert (card.official_ts, card.official_temp, card.latest_error) == (at("14:00"), 31.5, 1.5)
 
 
 def test_the_rollup_agrees_with_the_store_however_far_it_lags(deployment):

@@ -73,14 +73,19 @@ _PARSERS = {datetime: datetime.fromisoformat, int: int, float: float}
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a command, and show its result or write it to `--output`."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or (
         SparkSession.builder.appName(f"thermofleet {options.command}")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
-    result = _run_query(spark, options) if options.command == "query" else _run_job(spark, options)
+    run = _run_query if options.command == "query" else _run_job
+    try:
+        result = run(spark, options)
+    except (FileNotFoundError, ValueError) as mistake:
+        parser.exit(2, f"{parser.prog}: {mistake}\n")
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -10,7 +10,10 @@ from thermofleet.operators import calibration, dashboard, observations
 
 def status_board(deployment: Deployment) -> DataFrame:
     """Show every site's live reading, official reading, bias and next-hour forecast."""
-    official = observations.latest(deployment.current("observation_store"))
+    # Service cycles see the feed before its observations are merged into the history.
+    reported = deployment.table("station_reports").read().withColumnRenamed("payload_id", "obs_id")
+    stored = deployment.current("observation_store")
+    official = observations.latest(stored.unionByName(reported.select(stored.columns)))
     return dashboard.status_board(
         observations.at_sites(deployment.sites(), official),
         History(deployment).latest(),

@@ -12,7 +12,10 @@ from thermofleet.sources import station_feed
 
 
 def keep_reports(deployment: Deployment) -> DataFrame:
-    """All reports of the feed so far, parsing only the downloads that came since the last call."""
+    """All reports of the feed so far, parsing only the downloads that came since the last call.
+
+    Downloads are expected to land in the order of their `payload_id`.
+    """
     table = deployment.table("station_reports")
     downloads = deployment.inputs["station_payloads"]
     if table.writes():
@@ -24,7 +27,7 @@ def keep_reports(deployment: Deployment) -> DataFrame:
 
 def look_up_stations(deployment: Deployment) -> DataFrame:
     """Each site's official observation according to the latest download that lists its station."""
-    current = observations.last_reported(_all_reports(deployment))
+    current = observations.last_reported(keep_reports(deployment))
     return observations.at_sites(deployment.sites(), current)
 
 
@@ -32,7 +35,9 @@ def merge_observations(deployment: Deployment) -> DataFrame:
     """Add the feed's new observations to the history, and return them."""
     store = deployment.adopt("observation_store")
     stored = store.read()
-    new = materialize(observations.unseen(_all_reports(deployment), stored))
+    listings = _listings(deployment, deployment.inputs["station_payloads"])
+    reports = station_feed.reports(listings, deployment.settings)
+    new = materialize(observations.unseen(reports, stored))
     if not new.isEmpty():
         store.add(number_after(new, ["payload_id", "station_id"], stored, "obs_id"))
     return new
@@ -61,8 +66,3 @@ def _listings(deployment: Deployment, downloads: DataFrame) -> DataFrame:
     parsed = materialize(station_feed.parse(downloads))
     set_aside(deployment.table("station_rejects"), parsed.where("fault IS NOT NULL"))
     return station_feed.listings(parsed)
-
-
-def _all_reports(deployment: Deployment) -> DataFrame:
-    listings = _listings(deployment, deployment.inputs["station_payloads"])
-    return station_feed.reports(listings, deployment.settings)

@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MEMBERS_PER_SALT = 256
+from thermofleet.session import task_count
+
+MEMBERS_PER_SALT = 32
 
 
 def fan_out(rows: DataFrame, members: DataFrame, key: str, member_id: str) -> DataFrame:
     """Give every member the rows of its key.
 
-    Adaptive execution splits a join by its input size, but here it is the output that is skewed.
-    So the members of a popular key are salted into groups, and its rows are sent to each group.
-    Other keys have one salt and are not replicated.
+    Adaptive execution sizes the tasks of a join by its input, but here it is the output that is
+    large and skewed. So the members of a popular key are salted into groups, its rows are sent to
+    each group, and the number of tasks is fixed. Other keys have one salt and are not replicated.
     """
     salts = members.groupBy(key).agg(F.ceil(F.count("*") / MEMBERS_PER_SALT).alias("salts"))
     salted = members.join(salts, key).withColumn("salt", F.pmod(F.xxhash64(member_id), "salts"))
     copies = rows.join(salts, key).withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
-    return copies.drop("salts").join(salted.drop("salts"), [key, "salt"]).drop("salt")
+    copies = copies.drop("salts").repartition(task_count(rows.sparkSession), key, "salt")
+    return copies.join(salted.drop("salts"), [key, "salt"]).drop("salt")

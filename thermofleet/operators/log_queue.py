@@ -24,7 +24,7 @@ _ORDER = ("device_id", "offered", "entry_id")
 _DECISIONS = (
     f"device_id string, offered boolean, entry_id bigint, {ENTRY_SCHEMA}, slice int, turn bigint, "
     "appended boolean, errors array<double>, "
-    "slice_end struct<first_sensor: string, minutes: array<timestamp_ntz>>"
+    "slice_end struct<first_sensor: string, minutes: array<bigint>>"
 )
 
 
@@ -68,7 +68,7 @@ def _decider(starts: dict[int, tuple[list, list]], length: int) -> Callable:
     """The function for one slice: self-contained, so that executors need not have the library."""
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end_type = pa.struct({"first_sensor": pa.string(), "minutes": pa.list_(pa.timestamp("us"))})
+        end_type = pa.struct({"first_sensor": pa.string(), "minutes": pa.list_(pa.int64())})
         batch = next(batches, None)
         if batch is None:
             return
@@ -77,13 +77,20 @@ def _decider(starts: dict[int, tuple[list, list]], length: int) -> Callable:
         minutes, errors = (deque(values, maxlen=length) for values in start)
         while batch is not None:
             appended, held, ends = [], [], [None] * len(batch)
-            columns = batch.select(["device_id", "offered", "obs_minute", "error"]).to_pydict()
-            for device_id, offered, minute, error in zip(*columns.values()):
+            columns = (
+                batch["device_id"],
+                batch["offered"],
+                batch["obs_minute"].cast(pa.int64()).fill_null(0),
+                batch["error"].is_valid(),
+                batch["error"],
+            )
+            rows = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns))
+            for device_id, offered, minute, has_error, error in rows:
                 if device_id != sensor:
                     sensor = device_id
                     minutes.clear()
                     errors.clear()
-                appended.append(error is not None and not (offered and minute in minutes))
+                appended.append(has_error and not (offered and minute in minutes))
                 if appended[-1]:
                     minutes.append(minute)
                     errors.append(error)

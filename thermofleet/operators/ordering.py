@@ -86,7 +86,8 @@ def with_previous(
         .select(key, "slice", reach_back.alias("_carried"))
     )
     return (
-        sliced.withColumn("_within", F.collect_list(value).over(within))
+        sliced.repartition(task_count(sliced.sparkSession), key, "slice")
+        .withColumn("_within", F.collect_list(value).over(within))
         .join(carried, [key, "slice"], "left")
         .withColumn(name, last_items(F.concat("_carried", "_within"), count))
         .drop("slice", "_within", "_carried")

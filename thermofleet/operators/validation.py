@@ -89,13 +89,16 @@ def cross_validate(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         .selectExpr("*", f"{neighbours.best_rank(newest_first)} AS recency")
         .where(f"recency <= {k + 1}")
     )
+    tasks = task_count(days.sparkSession)
     candidates = (
         _folds(days, k)
+        .repartition(tasks, *fold)
         .withColumn("offset", F.expr("explode(sequence(-reach, reach))"))
         .withColumn("season", F.expr(f"pmod(dayofyear(target_day) + offset, {DAYS_PER_YEAR})"))
         .join(trainers, ["device_id", "season"])
         .where("day != target_day")
-        .repartition(task_count(days.sparkSession), *fold)
+        # Spark drops this shuffle if the join has left the folds where they were.
+        .repartition(tasks, *fold)
     )
     error = neighbours.predict("neighbours") - F.expr("actuals[hour(target_ts)]")
     return (

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +42,11 @@ def shared_folder(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="thermofleet-")
-    if context.getCheckpointDir() is None:
+    folder = folder.rstrip("/")
+    current = context.getCheckpointDir()
+    if current is None or urlparse(folder).path not in current:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def fresh_folder(spark: SparkSession) -> str:

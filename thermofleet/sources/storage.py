@@ -115,8 +115,7 @@ class Table:
 
     def compact(self) -> list[str]:
         """Fold the changes into one full write, and name the folders that reads no longer open."""
-        writes = self.writes()
-        if writes and writes[-1].kind == "change":
+        if len(self.live_writes()) > 1:
             self.replace(self.read())
         return [f"{self.path}/{write.folder}" for write in self.writes()[:-1]]
 
