@@ -1,5 +1,6 @@
 """Operators that split a hot key give what the unsplit computation gives, and do split it."""
 
+from bisect import bisect
 from collections import deque
 from datetime import timedelta
 from random import Random
@@ -10,7 +11,14 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, at, frame, land, rows_of, run_sql
 from thermofleet import Settings
-from thermofleet.operators import calibration, comparison, fan_out, log_queue, ordering
+from thermofleet.operators import (
+    calibration,
+    comparison,
+    fan_out,
+    log_queue,
+    nearest_time,
+    ordering,
+)
 from thermofleet.plans import stations, stations_sql
 
 MINUTE = timedelta(minutes=1)
@@ -71,6 +79,24 @@ def test_a_popular_key_is_spread_over_tasks_and_loses_no_pair(spark, monkeypatch
     assert joined.where("key = 'city'").select(F.spark_partition_id()).distinct().count() > 4
 
 
+def test_nearest_readings_in_an_hour_too_full_for_the_window_buffer(spark):
+    random = Random(4)
+    second = timedelta(seconds=1)
+    taken = sorted({at("09:00") + random.uniform(0, 3600) * second for _ in range(5000)})
+    asked = sorted(at("08:50") + random.uniform(0, 4800) * second for _ in range(5000))
+    found = nearest_time.with_nearest(
+        frame(spark, "device_id string, asked timestamp_ntz", [("hot", ts) for ts in asked]),
+        frame(spark, "readings", [(1, "hot", ts) for ts in taken]),
+        "asked",
+    )
+
+    def nearest(ts):
+        place = bisect(taken, ts)
+        return min(taken[max(0, place - 1) : place + 1], key=lambda reading: abs(reading - ts))
+
+    assert rows_of(found, "asked", "reading_ts") == [(ts, nearest(ts)) for ts in asked]
+
+
 @pytest.mark.parametrize(
     "minutes",
     [

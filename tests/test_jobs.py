@@ -192,6 +192,19 @@ def test_pairing_is_what_later_jobs_read(deployment):
     assert stations.pair_sites(deployment).where("changed").isEmpty()
 
 
+def test_a_station_that_opens_nearby_is_paired_once_the_directory_knows_it(spark, tmp_path):
+    feed = '[{"ID": "near", "Latitude": 30.1, "Longitude": 76}]'
+    deployment = deployment_of(
+        spark,
+        tmp_path,
+        sites=[("a", 30.0, 76.0, "far")],
+        stations=[(1, "far", None, "31", "76")],
+        station_payloads=[(1, at("10:00"), feed)],
+    )
+    stations.update_directory(deployment)
+    assert rows_of(stations.pair_sites(deployment), "station_id", "changed") == [("near", True)]
+
+
 def test_installations_read_back_the_logs_written_for_them(deployment, tmp_path):
     first = installations.forecast_installations(deployment, FEEDS_END).toArrow()
     logs = set(tmp_path.glob("state/bias_files/**/part-*"))

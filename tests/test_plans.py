@@ -44,6 +44,7 @@ def plans(spark, monkeypatch) -> list[str]:
 def test_searches_use_equi_joins_and_no_row_by_row_python(spark, sample_root, plans, name):
     plans.append(plan_of(QUERIES[name](spark, str(sample_root / "sf0.001"))))
     assert not DOES_NOT_SCALE.findall("\n".join(plans))
+    assert not spark.sparkContext._jsc.getPersistentRDDs(), "a result lives only on executors"
 
 
 def test_the_model_reads_only_the_columns_and_times_it_needs(spark, sample):

@@ -161,6 +161,7 @@ def test_writing_a_sensors_file_replaces_only_that_one(spark, tmp_path):
     files.write(frame(spark, "bias_files", [("007", "new")]))
     assert rows_of(files.read()) == [("", "nameless\n"), ("007", "new\n"), ("7", "kept\n")]
     assert rows_of(files.read("007")) == [("007", "new\n")]
+    assert rows_of(files.read("")) == [("", "nameless\n")]
 
 
 def test_files_copied_from_installations_become_input_tables(spark, tmp_path):

@@ -115,7 +115,7 @@ class Deployment:
 
     def table(self, name: str) -> Table:
         """A maintained table as it is, written or not."""
-        return Table(self.spark, self.location(name), *TABLES[name])
+        return Table(self.spark, self.location(name), **TABLES[name]._asdict())
 
     def adopt(self, name: str) -> Table:
         """A table that continues an input, ready for changes: filled from it if it is new."""

@@ -54,7 +54,11 @@ def update_directory(deployment: Deployment) -> DataFrame:
 
 def pair_sites(deployment: Deployment) -> DataFrame:
     """Pair every site with its closest station for all later calibration, and list the changes."""
-    pairs = materialize(stations.pair(deployment.sites(), deployment.inputs["stations"]))
+    directory, updated = deployment.inputs["stations"], deployment.table("station_directory")
+    if updated.writes():
+        # The updated directory has no download order, so equal distances go by id.
+        directory = updated.read().withColumn("pos", F.col("station_id"))
+    pairs = materialize(stations.pair(deployment.sites(), directory))
     deployment.table("paired_sites").replace(pairs)
     return pairs.select(
         "device_id", "old_station_id", "old_distance_km", "station_id", "distance_km", "changed"

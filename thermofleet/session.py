@@ -20,8 +20,12 @@ def tune(spark: SparkSession) -> None:
     defaults = {
         # Split a hot sensor's join partition even when an aggregation by sensor follows.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Readings compress to a few bytes each, so a small file is already worth several tasks.
+        # Readings compress to a few bytes each, so a small file is already worth several tasks,
+        # and is far larger in memory than Spark assumes when it chooses to broadcast it.
         "spark.sql.files.openCostInBytes": 128 * 1024,
+        "spark.sql.sources.fileCompressionFactor": 10,
+        # Keys of sensor and time overflow the small first-level map, which then only costs time.
+        "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
         # Exports have a folder per sensor; do not spend a task on listing each one.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         "spark.sql.shuffle.partitions": cores if _is_local(spark) else max(200, 4 * cores),

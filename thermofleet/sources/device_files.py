@@ -41,10 +41,8 @@ class DeviceFiles:
 
     def read(self, device_id: str | None = None) -> DataFrame:
         """The current files of all sensors, or of one without opening those of the others."""
-        rows = self.table.read()
-        if device_id:
-            rows = rows.where(F.col("device") == F.url_encode(F.lit(device_id)))
-        return _with_device_id(rows)
+        rows = _with_device_id(self.table.read())
+        return rows if device_id is None else rows.where(F.col("device_id") == device_id)
 
 
 def csv_files(spark: SparkSession, path: str, schema: str) -> DeviceFiles:

@@ -41,7 +41,10 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Inputs:
-    """Input tables by name. A table without a location, or with nothing there yet, is empty."""
+    """Input tables by name. A table without a location, or with nothing there yet, is empty.
+
+    Opening inputs also gives the session the execution defaults that suit them; see `tune`.
+    """
 
     spark: SparkSession
     locations: Mapping[str, str]
