@@ -51,3 +51,9 @@ def test_a_mistake_in_the_options_is_reported_plainly(run, tmp_path, capsys):
     with pytest.raises(SystemExit, match="2"):
         run("calibrate", "--data", tmp_path, "--state", tmp_path / "state", "--alpha", 2)
     assert "alpha must lie in" in capsys.readouterr().err
+
+
+def test_installation_files_are_gathered_into_an_input_table(run, tmp_path):
+    (tmp_path / "roof").mkdir()
+    (tmp_path / "roof" / "log.json").write_text("[]")
+    assert rows_of(run("gather", "bias_files", tmp_path / "*" / "log.json")) == [("roof", "[]")]

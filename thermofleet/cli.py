@@ -23,6 +23,7 @@ from thermofleet.jobs import (
     stations,
 )
 from thermofleet.settings import Settings
+from thermofleet.sources import device_files, forecast_files
 from thermofleet.sources.inputs import Inputs
 from thermofleet.streaming.calibration import follow_bias, follow_errors
 from thermofleet.streaming.readings import (
@@ -68,6 +69,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "follow-scores": follow_scores,
 }
 
+# The input tables that can be made from the files of stand-alone installations.
+GATHERERS = {
+    "reading_files": device_files.gather,
+    "bias_files": device_files.gather,
+    "forecast_archive": forecast_files.gather_snapshots,
+}
+
 _PARSERS = {datetime: datetime.fromisoformat, int: int, float: float}
 
 
@@ -81,9 +89,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
-    run = _run_query if options.command == "query" else _run_job
     try:
-        result = run(spark, options)
+        result = options.run(spark, options)
     except (FileNotFoundError, ValueError) as mistake:
         parser.exit(2, f"{parser.prog}: {mistake}\n")
     if options.output:
@@ -109,6 +116,10 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return options.function(spark, options.data, **arguments)
 
 
+def _run_gather(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return GATHERERS[options.table](spark, options.pattern)
+
+
 def _now(spark: SparkSession, settings: Settings) -> datetime:
     local_time = F.convert_timezone(None, F.lit(settings.time_zone), F.localtimestamp())
     return spark.range(1).select(local_time).first()[0]
@@ -126,9 +137,15 @@ def _parser() -> argparse.ArgumentParser:
         command = _add_command(queries, name, function)
         parameters = inspect.signature(function).parameters.values()
         keywords = [parameter for parameter in parameters if parameter.annotation in _PARSERS]
-        command.set_defaults(keywords=keywords)
+        command.set_defaults(run=_run_query, keywords=keywords)
         for keyword in keywords:
             _add_value(command, keyword.name, _PARSERS[keyword.annotation], keyword.default)
+
+    gather = commands.add_parser("gather", help="Make an input table from installations' files.")
+    gather.set_defaults(run=_run_gather)
+    gather.add_argument("table", choices=GATHERERS)
+    gather.add_argument("pattern", help="the files, each in a folder named after its sensor")
+    gather.add_argument("--output", help="new folder for the table as Parquet")
     return parser
 
 
@@ -142,6 +159,7 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    command.set_defaults(run=_run_job)
     command.add_argument("--state", required=True, help="folder of the maintained tables")
     located = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "PATH")}
     command.add_argument("--input", help="an input table that lies elsewhere", **located)

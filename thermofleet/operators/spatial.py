@@ -64,7 +64,6 @@ def _descend(
     site = [*_SEARCH, "site_lat", "site_lon", "x", "y", "z"]
     gaps = [f"greatest({axis}_min - {axis}, {axis} - {axis}_max, 0)" for axis in "xyz"]
     spans = [f"greatest({axis} - {axis}_min, {axis}_max - {axis})" for axis in "xyz"]
-    sites = sites.repartition(task_count(sites.sparkSession), "device_id")
     frontier = sites.withColumns(unit_vector("lat", "lon")).selectExpr(
         *_SEARCH,
         "lat AS site_lat",
@@ -90,6 +89,9 @@ def _descend(
                 f"IF(child IS NULL, closest, {_length(spans)}) AS farthest",
             )
         )
+        if level == 1:
+            # Few bytes and much work: by size, the whole descent would be left to a task or two.
+            frontier = frontier.repartition(task_count(sites.sparkSession), "device_id")
         if level < depth:
             frontier = prune(frontier)
     distance = haversine_km("site_lat", "site_lon", "station.lat", "station.lon")

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 HISTORY_END = datetime(2025, 3, 4, 9, 22)
 FEEDS_END = datetime(2025, 3, 4, 12, 22)
 
-# Earlier moments that the explaining and reviewing queries look back to.
+# Earlier moments that some queries look back to.
 BIAS_EXPLAINED_AT = datetime(2025, 3, 4, 6, 0)
 ARCHIVE_OPENED_AT = datetime(2025, 3, 1, 12, 0)
 LAST_PUBLISHED_AT = datetime(2025, 3, 4, 0, 0)
