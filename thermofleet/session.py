@@ -26,6 +26,8 @@ def tune(spark: SparkSession) -> None:
         "spark.sql.sources.fileCompressionFactor": 10,
         # Keys of sensor and time overflow the small first-level map, which then only costs time.
         "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+        # The JVM never compiles a longer method, and the station search can generate one.
+        "spark.sql.codegen.hugeMethodLimit": 8000,
         # Exports have a folder per sensor; do not spend a task on listing each one.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         "spark.sql.shuffle.partitions": cores if _is_local(spark) else max(200, 4 * cores),
