@@ -48,7 +48,7 @@ class Vocabulary:
         return numbers.T
 
 
-def label_tokens(sample: DataFrame, min_precision: float = 0.75, min_gain: float = 0.5) -> DataFrame:
+def label_tokens(sample: DataFrame, min_precision: float = 0.6, min_gain: float = 0.5) -> DataFrame:
     """Add the `spans` of the offending tokens to a bounded sample of `text` and `label`.
 
     A cue is a feature of tokens that at least `min_precision` of the time occurs in toxic
