@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_fleet import build_fleet
 from tests.helpers import land
+from thermofleet import tune
 
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
 
@@ -33,12 +34,15 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
     )
+    tune(session)
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

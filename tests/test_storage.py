@@ -63,6 +63,14 @@ def test_a_missing_table_is_empty_but_a_missing_folder_is_an_error(spark, tmp_pa
         Inputs.in_folder(spark, str(tmp_path), reading="elsewhere")
 
 
+def test_only_tuning_changes_a_session(spark, tmp_path):
+    own, key = spark.newSession(), "spark.sql.files.openCostInBytes"
+    Inputs.in_folder(own, str(tmp_path))
+    assert own.conf.get(key, None) is None
+    session.tune(own)
+    assert own.conf.get(key, None) is not None
+
+
 def test_fresh_folders_lie_in_the_configured_shared_folder(spark):
     assert session.fresh_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -22,6 +22,7 @@ from thermofleet.jobs import (
     service,
     stations,
 )
+from thermofleet.session import tune
 from thermofleet.settings import Settings
 from thermofleet.sources import device_files, forecast_files
 from thermofleet.sources.inputs import Inputs
@@ -89,6 +90,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+    tune(spark)
     try:
         result = options.run(spark, options)
     except (FileNotFoundError, ValueError) as mistake:

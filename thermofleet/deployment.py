@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermofleet.operators import calibration, hours, readings, stations
 from thermofleet.operators.calibration import ENTRY_SCHEMA
-from thermofleet.session import fresh_folder
 from thermofleet.settings import DEFAULTS, Settings
 from thermofleet.sources.device_files import text_files
 from thermofleet.sources.inputs import SCHEMAS, Inputs
@@ -100,11 +99,6 @@ class Deployment:
     settings: Settings = DEFAULTS
     locations: Mapping[str, str] = field(default_factory=dict)
 
-    @classmethod
-    def fresh(cls, spark: SparkSession, data_dir: str, without: Sequence[str] = ()) -> Deployment:
-        """A deployment on the inputs in a folder, whose tables start anew in the shared folder."""
-        return cls(Inputs.in_folder(spark, data_dir).without(*without), fresh_folder(spark))
-
     @property
     def spark(self) -> SparkSession:
         return self.inputs.spark

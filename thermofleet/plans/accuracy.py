@@ -2,22 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermofleet.deployment import Deployment
 from thermofleet.operators import accuracy, readings
 from thermofleet.operators.comparison import CLOSE_IN_TIME
+from thermofleet.plans.opening import fresh_deployment, open_inputs
 from thermofleet.sources.inputs import Inputs
 from thermofleet.streaming.readings import follow_scores
 
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived prediction beside what the sensor read at exactly that time."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return accuracy.pairs(inputs["forecast_archive"], _actuals(inputs))
 
 
 def forecast_vs_nearest_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same with the nearest reading within five minutes, for sensors off the clock grid."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     clean = readings.keep_last(inputs["readings"])
     return accuracy.nearest_pairs(inputs["forecast_archive"], clean, CLOSE_IN_TIME)
 
@@ -29,7 +29,7 @@ def monthly_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's monthly error, estimated from a sample of snapshots where they are many."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return accuracy.sampled_by_month(inputs["forecast_archive"], _actuals(inputs))
 
 
@@ -45,7 +45,7 @@ def error_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_vs_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the forecasts beat repeating the last reading known when they were issued."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     scored = forecast_vs_actual(spark, data_dir)
     clean = readings.keep_last(inputs["readings"])
     return accuracy.skill(inputs["forecast_archive"], scored, clean)
@@ -53,7 +53,7 @@ def skill_vs_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correction_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the correction brings each site's forecasts closer to its official station."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return accuracy.correction_gain(
         inputs["forecast_archive"], inputs["sites"], inputs["observations"]
     )
@@ -61,7 +61,7 @@ def correction_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the archive as the readings stream in, keeping a running daily error per sensor."""
-    return follow_scores(Deployment.fresh(spark, data_dir))
+    return follow_scores(fresh_deployment(spark, data_dir))
 
 
 def _actuals(inputs: Inputs) -> DataFrame:

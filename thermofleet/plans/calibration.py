@@ -4,67 +4,66 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermofleet.deployment import Deployment
 from thermofleet.functions.times import TO_THE_MINUTE, format_time
 from thermofleet.jobs import calibration as calibration_jobs
 from thermofleet.jobs import installations
 from thermofleet.operators import bias_history, calibration, comparison, observations, readings
 from thermofleet.plans.moments import BIAS_EXPLAINED_AT, HISTORY_END
-from thermofleet.sources.inputs import Inputs
+from thermofleet.plans.opening import fresh_deployment, open_inputs
 from thermofleet.streaming.calibration import follow_bias, follow_errors
 
 
 def calibrate(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """One calibration cycle: log each site's latest error once, and return every sensor's bias."""
-    return calibration_jobs.calibrate(Deployment.fresh(spark, data_dir), as_of)
+    return calibration_jobs.calibrate(fresh_deployment(spark, data_dir), as_of)
 
 
 def ewma_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's bias from the stored log alone, as when the official feed is down."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     logs = calibration.covering(calibration.recent_logs(inputs["bias_log"]), inputs["sites"])
     return calibration.with_bias(logs).drop("entries")
 
 
 def stream_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the matched errors into each sensor's bounded log, and return the resulting biases."""
-    return follow_bias(Deployment.fresh(spark, data_dir))
+    return follow_bias(fresh_deployment(spark, data_dir))
 
 
 def bias_log_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each sensor's trimmed error log as its JSON file, and return the entries read back."""
-    entries = installations.export_error_logs(Deployment.fresh(spark, data_dir))
+    entries = installations.export_error_logs(fresh_deployment(spark, data_dir))
     date_text = format_time("obs_minute", TO_THE_MINUTE).alias("date_text")
     return entries.select("device_id", "pos", date_text, "error", "local_temp", "ref_temp")
 
 
 def rolling_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bias that was in force after every log entry."""
-    return bias_history.rolling_bias(Inputs.in_folder(spark, data_dir)["bias_log"])
+    return bias_history.rolling_bias(open_inputs(spark, data_dir)["bias_log"])
 
 
 def bias_contributions(
     spark: SparkSession, data_dir: str, as_of: datetime = BIAS_EXPLAINED_AT
 ) -> DataFrame:
     """Why a forecast was adjusted: the errors that made up the bias at a moment, with weights."""
-    return bias_history.contributions(Inputs.in_folder(spark, data_dir)["bias_log"], as_of)
+    return bias_history.contributions(open_inputs(spark, data_dir)["bias_log"], as_of)
 
 
 def bias_alpha_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's best smoothing factor, by how well its bias predicts its next error."""
-    return bias_history.tune_alpha(Inputs.in_folder(spark, data_dir)["bias_log"])
+    return bias_history.tune_alpha(open_inputs(spark, data_dir)["bias_log"])
 
 
 def nearest_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation beside the nearest reading of each sensor paired with its station."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     clean = readings.keep_last(inputs["readings"])
     return comparison.nearest_readings(inputs["sites"], inputs["observations"], clean)
 
 
 def stream_error_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream readings and observations together into the errors that calibration consumes."""
-    return follow_errors(Deployment.fresh(spark, data_dir))
+    return follow_errors(fresh_deployment(spark, data_dir))
 
 
 def same_minute_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +73,7 @@ def same_minute_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bias_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete the error history from all usable observations, and return the new entries."""
-    return calibration_jobs.backfill_errors(Deployment.fresh(spark, data_dir))
+    return calibration_jobs.backfill_errors(fresh_deployment(spark, data_dir))
 
 
 def bias_fifteen_days(
@@ -98,6 +97,6 @@ def linear_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def _sites_minutes_readings(
     spark: SparkSession, data_dir: str
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     minutes = observations.first_per_minute(inputs["observations"])
     return inputs["sites"], minutes, readings.keep_last(inputs["readings"])

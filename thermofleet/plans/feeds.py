@@ -4,73 +4,72 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermofleet.deployment import Deployment
 from thermofleet.jobs import installations
 from thermofleet.jobs import readings as reading_jobs
 from thermofleet.jobs import stations as station_jobs
 from thermofleet.operators import ingest, observations, readings
 from thermofleet.plans.moments import HISTORY_END
+from thermofleet.plans.opening import fresh_deployment, open_inputs
 from thermofleet.session import lookup_side
 from thermofleet.sources import bias_files, csv_stores, sensor_feed, station_feed
-from thermofleet.sources.inputs import Inputs
 from thermofleet.streaming.service import follow_payloads
 from thermofleet.streaming.stations import follow_station_feed
 
 
 def sensor_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of the sensor payloads as a typed row, marking those whose time is unreadable."""
-    return sensor_feed.scan(Inputs.in_folder(spark, data_dir)["sensor_payloads"])
+    return sensor_feed.scan(open_inputs(spark, data_dir)["sensor_payloads"])
 
 
 def sensor_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each fetch gave no data or bad data, so that silent feed failures become visible."""
-    return sensor_feed.audit(Inputs.in_folder(spark, data_dir)["sensor_payloads"])
+    return sensor_feed.audit(open_inputs(spark, data_dir)["sensor_payloads"])
 
 
 def ingest_range(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """The next fetch for every site, flagging outages that the usual range would leave unfilled."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return ingest.fetch_plan(inputs["sites"], readings.marks(inputs["readings"]), as_of)
 
 
 def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the next load: the readings that it would add, in the store's columns."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     marks = lookup_side(readings.marks(inputs["readings"]))
     return ingest.accept_together(ingest.screen(inputs["sensor_payloads"], marks))
 
 
 def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed payloads into the store, and report per sensor what was added."""
-    return reading_jobs.ingest_payloads(Deployment.fresh(spark, data_dir))
+    return reading_jobs.ingest_payloads(fresh_deployment(spark, data_dir))
 
 
 def ingest_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store that a first load builds from the payloads alone."""
-    deployment = Deployment.fresh(spark, data_dir, without=["readings"])
+    deployment = fresh_deployment(spark, data_dir, without=["readings"])
     return reading_jobs.load_payloads(deployment).drop("seq", "payload_id")
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that the store gains when the payloads are streamed in, one after the other."""
-    store = follow_payloads(Deployment.fresh(spark, data_dir))
+    store = follow_payloads(fresh_deployment(spark, data_dir))
     return store.where("payload_id IS NOT NULL").drop("seq")
 
 
 def station_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the station feed as text, with nothing cleaned."""
-    parsed = station_feed.parse(Inputs.in_folder(spark, data_dir)["station_payloads"])
+    parsed = station_feed.parse(open_inputs(spark, data_dir)["station_payloads"])
     return station_feed.records(parsed).drop("fetched_at")
 
 
 def station_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each download calibration can use, and how fresh the best of it is."""
-    return station_feed.audit(Inputs.in_folder(spark, data_dir)["station_payloads"])
+    return station_feed.audit(open_inputs(spark, data_dir)["station_payloads"])
 
 
 def station_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's latest official temperature and humidity from the feed, in local time."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     listings = station_feed.listings(station_feed.parse(inputs["station_payloads"]))
     current = observations.last_reported(station_feed.reports(listings))
     return observations.at_sites(inputs["sites"], current)
@@ -78,35 +77,35 @@ def station_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observations_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the feed's observations to the history, and return those that were new."""
-    return station_jobs.merge_observations(Deployment.fresh(spark, data_dir))
+    return station_jobs.merge_observations(fresh_deployment(spark, data_dir))
 
 
 def stream_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the station feed into a table of each station's newest usable observation."""
-    return follow_station_feed(Deployment.fresh(spark, data_dir))
+    return follow_station_feed(fresh_deployment(spark, data_dir))
 
 
 def station_directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the station directory up to date from the feed, and say what became of each station."""
-    return station_jobs.update_directory(Deployment.fresh(spark, data_dir))
+    return station_jobs.update_directory(fresh_deployment(spark, data_dir))
 
 
 def readings_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The installations' CSV stores, whatever their headers, as one typed table."""
-    return csv_stores.scan(Inputs.in_folder(spark, data_dir)["reading_files"]).drop("seq")
+    return csv_stores.scan(open_inputs(spark, data_dir)["reading_files"]).drop("seq")
 
 
 def csv_store_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend each installation's CSV store from the payloads, and return the appended values."""
-    return installations.extend_csv_stores(Deployment.fresh(spark, data_dir))
+    return installations.extend_csv_stores(fresh_deployment(spark, data_dir))
 
 
 def csv_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill holes in the central history from the CSV stores, and return the added readings."""
-    added = reading_jobs.merge_csv_stores(Deployment.fresh(spark, data_dir))
+    added = reading_jobs.merge_csv_stores(fresh_deployment(spark, data_dir))
     return added.drop("seq", "payload_id")
 
 
 def bias_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the installations' JSON error logs. A corrupt file is an empty log."""
-    return bias_files.scan(Inputs.in_folder(spark, data_dir)["bias_files"])
+    return bias_files.scan(open_inputs(spark, data_dir)["bias_files"])

@@ -2,38 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermofleet.deployment import Deployment
 from thermofleet.jobs import readings as reading_jobs
 from thermofleet.operators import quality, readings
-from thermofleet.sources.inputs import Inputs
+from thermofleet.plans.opening import fresh_deployment, open_inputs
 from thermofleet.streaming.readings import follow_hourly_means, follow_latest_readings
 
 
 def readings_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the raw history into the clean store, and return the store read back."""
-    store = reading_jobs.compact_store(Deployment.fresh(spark, data_dir))
+    store = reading_jobs.compact_store(fresh_deployment(spark, data_dir))
     return store.select("device_id", "ts", "row_no", "seq", *readings.MEASURES)
 
 
 def readings_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each sensor's clean history as CSV, and describe what the files hold."""
-    return reading_jobs.export_readings(Deployment.fresh(spark, data_dir))
+    return reading_jobs.export_readings(fresh_deployment(spark, data_dir))
 
 
 def store_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's history in one row: size, span, newest reading and whether it is configured."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return quality.store_summary(inputs["readings"], inputs["sites"])
 
 
 def latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's newest reading, whole, even if it has no temperature."""
-    return readings.latest(Inputs.in_folder(spark, data_dir)["readings"])
+    return readings.latest(open_inputs(spark, data_dir)["readings"])
 
 
 def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the readings into a table of each sensor's newest one."""
-    return follow_latest_readings(Deployment.fresh(spark, data_dir))
+    return follow_latest_readings(fresh_deployment(spark, data_dir))
 
 
 def hourly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +42,7 @@ def hourly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the readings, with late rows and corrections, into hourly mean temperatures."""
-    return follow_hourly_means(Deployment.fresh(spark, data_dir))
+    return follow_hourly_means(fresh_deployment(spark, data_dir))
 
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +52,12 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many late rows and corrections of each sensor an incremental load would discard."""
-    return quality.arrival_classes(Inputs.in_folder(spark, data_dir)["readings"])
+    return quality.arrival_classes(open_inputs(spark, data_dir)["readings"])
 
 
 def active_sensors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many sensors delivered temperatures on each day, and in the 15 days up to it."""
-    return quality.active_sensors(Inputs.in_folder(spark, data_dir)["readings"])
+    return quality.active_sensors(open_inputs(spark, data_dir)["readings"])
 
 
 def daily_temp_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +66,4 @@ def daily_temp_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readings.keep_last(Inputs.in_folder(spark, data_dir)["readings"])
+    return readings.keep_last(open_inputs(spark, data_dir)["readings"])

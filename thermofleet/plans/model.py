@@ -15,7 +15,7 @@ from thermofleet.operators import (
     validation,
 )
 from thermofleet.plans.moments import BACKTEST_ORIGINS, HISTORY_END, HOLD_OUT_START
-from thermofleet.sources.inputs import Inputs
+from thermofleet.plans.opening import open_inputs
 
 
 def training_features(
@@ -52,13 +52,13 @@ def knn_regress(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_EN
 
 def knn_k_tuning(spark: SparkSession, data_dir: str, as_of: datetime = HOLD_OUT_START) -> DataFrame:
     """Each sensor's best number of neighbours, on the two days after `as_of`."""
-    clean = readings.keep_last(Inputs.in_folder(spark, data_dir)["readings"])
+    clean = readings.keep_last(open_inputs(spark, data_dir)["readings"])
     return validation.tune_neighbours(clean, as_of)
 
 
 def knn_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's error on each day of each sensor when trained on all its other days."""
-    clean = readings.keep_last(Inputs.in_folder(spark, data_dir)["readings"])
+    clean = readings.keep_last(open_inputs(spark, data_dir)["readings"])
     return validation.cross_validate(clean)
 
 
@@ -66,12 +66,12 @@ def forecast_backtest(
     spark: SparkSession, data_dir: str, origins: Sequence[datetime] = BACKTEST_ORIGINS
 ) -> DataFrame:
     """The whole forecast, rerun from past mornings without look-ahead and scored."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     minutes = observations.first_per_minute(inputs["observations"])
     clean = readings.keep_last(inputs["readings"])
     return validation.backtest(inputs["sites"], minutes, clean, origins)
 
 
 def _days(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    history = Inputs.in_folder(spark, data_dir)["readings"]
+    history = open_inputs(spark, data_dir)["readings"]
     return training.sensor_days(hours.summarise(readings.keep_last(readings.until(history, as_of))))

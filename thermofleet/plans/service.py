@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from thermofleet.deployment import Deployment
 from thermofleet.jobs import display, forecasting, health, installations, service
 from thermofleet.plans.moments import FEEDS_END, HISTORY_END
+from thermofleet.plans.opening import fresh_deployment
 from thermofleet.streaming.service import serve
 
 _TEMPS = ("knn_temp", "bias", "corrected_temp")
@@ -17,7 +18,7 @@ def calibrated_forecast(
     spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END
 ) -> DataFrame:
     """The main job: each sensor's next 48 hours, unbiased and bridged to its latest reading."""
-    published = forecasting.forecast(Deployment.fresh(spark, data_dir), as_of)
+    published = forecasting.forecast(fresh_deployment(spark, data_dir), as_of)
     return published.select("device_id", "target_ts", "lead_hours", *_TEMPS)
 
 
@@ -25,7 +26,7 @@ def forecast_from_files(
     spark: SparkSession, data_dir: str, as_of: datetime = FEEDS_END
 ) -> DataFrame:
     """The same job for stand-alone installations: CSV store and JSON log in, forecast CSV out."""
-    written = installations.forecast_installations(Deployment.fresh(spark, data_dir), as_of)
+    written = installations.forecast_installations(fresh_deployment(spark, data_dir), as_of)
     return written.select("device_id", "target_ts", "hour", "doy", "knn_temp", "corrected_temp")
 
 
@@ -61,18 +62,18 @@ def stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def health_checks(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """Whether each site has readings, a computable bias and a forecast."""
-    return health.check_health(Deployment.fresh(spark, data_dir), as_of)
+    return health.check_health(fresh_deployment(spark, data_dir), as_of)
 
 
 def status_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site's live reading, official reading, bias and next-hour forecast, with fallbacks."""
-    return display.status_board(Deployment.fresh(spark, data_dir))
+    return display.status_board(fresh_deployment(spark, data_dir))
 
 
 def forecast_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart of each sensor: its current forecast and its live reading."""
-    return display.forecast_curve(Deployment.fresh(spark, data_dir))
+    return display.forecast_curve(fresh_deployment(spark, data_dir))
 
 
 def _new_service(spark: SparkSession, data_dir: str) -> Deployment:
-    return Deployment.fresh(spark, data_dir, without=["forecast_archive"])
+    return fresh_deployment(spark, data_dir, without=["forecast_archive"])

@@ -5,20 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermofleet.deployment import Deployment
 from thermofleet.functions.features import FEATURES
 from thermofleet.functions.times import moment
 from thermofleet.jobs import forecasting
 from thermofleet.operators import archive, calibration, forecast, readings
 from thermofleet.plans.moments import ARCHIVE_OPENED_AT, HISTORY_END, LAST_PUBLISHED_AT
-from thermofleet.sources.inputs import Inputs
+from thermofleet.plans.opening import fresh_deployment, open_inputs
 
 
 def forecast_publish(
     spark: SparkSession, data_dir: str, since: datetime = LAST_PUBLISHED_AT
 ) -> DataFrame:
     """Publish the forecasts issued before `since`, refresh them with later ones, and read back."""
-    deployment = Deployment.fresh(spark, data_dir)
+    deployment = fresh_deployment(spark, data_dir)
     snapshots = deployment.inputs["forecast_archive"]
     refreshed = F.col("issued_at") >= moment(since)
     forecasting.publish_newer(deployment, snapshots.where(~refreshed))
@@ -31,18 +30,18 @@ def archive_snapshot(
     spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END
 ) -> DataFrame:
     """Keep each sensor's current forecast in the archive under `as_of`, and list all snapshots."""
-    return forecasting.take_snapshot(Deployment.fresh(spark, data_dir), as_of)
+    return forecasting.take_snapshot(fresh_deployment(spark, data_dir), as_of)
 
 
 def forecast_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each current forecast as the JSON document for consumers, and read it back."""
-    records = forecasting.export_forecasts(Deployment.fresh(spark, data_dir))
+    records = forecasting.export_forecasts(fresh_deployment(spark, data_dir))
     return records.drop(*FEATURES)
 
 
 def archive_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each sensor's snapshots as CSV, to lay beside its readings, and read them back."""
-    return forecasting.export_snapshots(Deployment.fresh(spark, data_dir))
+    return forecasting.export_snapshots(fresh_deployment(spark, data_dir))
 
 
 def forecast_head(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
@@ -52,7 +51,7 @@ def forecast_head(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_
 
 def gap_decay_blend(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """Correct the current forecasts again with the logged bias and the latest reading."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return forecast.correct_again(
         archive.current(inputs["forecast_archive"]),
         calibration.with_bias(calibration.recent_logs(inputs["bias_log"])),
@@ -83,4 +82,4 @@ def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs.in_folder(spark, data_dir)["forecast_archive"]
+    return open_inputs(spark, data_dir)["forecast_archive"]

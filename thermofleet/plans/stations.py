@@ -4,42 +4,41 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermofleet.deployment import Deployment
 from thermofleet.jobs.stations import pair_sites
 from thermofleet.operators import comparison, observations, readings, stations
 from thermofleet.plans.moments import HISTORY_END
+from thermofleet.plans.opening import fresh_deployment, open_inputs
 from thermofleet.session import materialize
-from thermofleet.sources.inputs import Inputs
 
 
 def valid_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every directory row with its coordinates as numbers, or the reason why it has none."""
-    checked = stations.validate(Inputs.in_folder(spark, data_dir)["stations"])
+    checked = stations.validate(open_inputs(spark, data_dir)["stations"])
     return checked.select("pos", "station_id", "lat", "lon", "status")
 
 
 def nearest_stations(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The official stations closest to each site."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return stations.nearest(inputs["sites"], inputs["stations"], count)
 
 
 def station_distances(spark: SparkSession, data_dir: str, radius_km: float = 25.0) -> DataFrame:
     """All stations near enough to each site to calibrate it, with their distances."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return stations.nearby(inputs["sites"], inputs["stations"], radius_km)
 
 
 def station_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every site with its closest station, and show where that differs from its setup."""
-    return pair_sites(Deployment.fresh(spark, data_dir))
+    return pair_sites(fresh_deployment(spark, data_dir))
 
 
 def nearest_reporting_station(
     spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END
 ) -> DataFrame:
     """Each site's closest station that has reported within the last hour."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return stations.nearest_reporting(
         inputs["sites"], inputs["stations"], inputs["observations"], as_of
     )
@@ -47,7 +46,7 @@ def nearest_reporting_station(
 
 def station_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each of its five nearest stations tracks each sensor, hour by hour."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return comparison.hourly_agreement(
         materialize(nearest_stations(spark, data_dir)),
         observations.first_per_minute(inputs["observations"]),

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from thermofleet.session import tune
+from thermofleet.functions.times import moment
 from thermofleet.sources import storage
 
 SCHEMAS = {
@@ -43,16 +45,17 @@ SCHEMAS = {
 class Inputs:
     """Input tables by name. A table without a location, or with nothing there yet, is empty.
 
-    Opening inputs also gives the session the execution defaults that suit them; see `tune`.
+    Attributes:
+        limits: By time column, the last moment that is visible; see `until`.
     """
 
     spark: SparkSession
     locations: Mapping[str, str]
+    limits: Mapping[str, datetime] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if unknown := set(self.locations) - set(SCHEMAS):
             raise ValueError(f"Unknown input tables: {sorted(unknown)}")
-        tune(self.spark)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, **elsewhere: str) -> Inputs:
@@ -65,7 +68,11 @@ class Inputs:
     def without(self, *names: str) -> Inputs:
         """The same inputs, as if the named tables did not exist."""
         kept = {name: path for name, path in self.locations.items() if name not in names}
-        return Inputs(self.spark, kept)
+        return replace(self, locations=kept)
+
+    def until(self, **limits: datetime) -> Inputs:
+        """The inputs of a past moment: `until(fetched_at=t)` hides rows fetched later, or never."""
+        return replace(self, limits=limits)
 
     def __contains__(self, name: str) -> bool:
         return name in self.locations and storage.exists(self.spark, self.locations[name])
@@ -73,7 +80,7 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             return storage.no_rows(self.spark, SCHEMAS[name])
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.locations[name])
+        return self._visible(self.spark.read.schema(SCHEMAS[name]).parquet(self.locations[name]))
 
     def stream(self, name: str, max_bytes: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first, at most `max_bytes` to a batch."""
@@ -83,4 +90,10 @@ class Inputs:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if max_bytes:
             reader = reader.option("maxBytesPerTrigger", max_bytes)
-        return reader.parquet(pattern)
+        return self._visible(reader.parquet(pattern))
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        for time, limit in self.limits.items():
+            if time in rows.columns:
+                rows = rows.where(F.col(time) <= moment(limit))
+        return rows
