@@ -94,6 +94,16 @@ def test_few_snapshots_are_all_scored(spark, folder):
     assert found == [pytest.approx(month) for month in exact]
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_the_sampled_error_is_within_a_tenth_of_the_true_one(spark, sample_root, scale):
+    folder = str(sample_root / scale)
+    sql = f"""SELECT strftime(target_ts, '%Y-%m'), avg(abs(error))
+              FROM ({FORECAST_VS_ACTUAL}) GROUP BY 1 ORDER BY 1"""
+    exact = zip(*run_sql(sql, folder).to_pydict().values())
+    found = rows_of(accuracy_plans.sampled_accuracy(spark, folder), "month", "mae")
+    assert dict(found) == pytest.approx(dict(exact), rel=0.1)
+
+
 def test_many_snapshots_are_sampled_unless_the_sample_cannot_be_trusted(spark):
     # January is calm, February has rare wild errors, and in March only one sensor was measured.
     snapshots = spark.range(18_000).selectExpr(
@@ -107,8 +117,10 @@ def test_many_snapshots_are_sampled_unless_the_sample_cannot_be_trusted(spark):
     readings = snapshots.where("month(target_ts) < 3 OR device_id = '5'").selectExpr(
         "device_id", "target_ts AS ts", "0D AS temp"
     )
-    exact = accuracy.sampled_by_month(snapshots, readings).orderBy("month").collect()
-    sampled = accuracy.sampled_by_month(snapshots, readings, snapshots_per_month=20)
+    exact = accuracy.sampled_by_month(snapshots, readings, chance=1).orderBy("month").collect()
+    sampled = accuracy.sampled_by_month(snapshots, readings)
+    repeated = accuracy.sampled_by_month(snapshots.union(snapshots), readings)
+    assert rows_of(repeated) == [pytest.approx(month) for month in rows_of(sampled)]
     january, february, march = sampled.orderBy("month").collect()
     assert january.n_snapshots < exact[0].n_snapshots / 4
     assert january.mae == pytest.approx(exact[0].mae, rel=0.05)

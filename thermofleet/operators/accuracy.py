@@ -11,7 +11,7 @@ from thermofleet.operators import observations as official
 from thermofleet.operators.archive import SNAPSHOT, distinct_rows, lot
 from thermofleet.operators.nearest_time import with_adjacent, with_nearest
 from thermofleet.operators.quality import QUANTILE_ACCURACY
-from thermofleet.session import materialize
+from thermofleet.session import lookup_side, materialize
 from thermofleet.settings import DEFAULTS, Settings
 
 _PREDICTION = (*SNAPSHOT, "target_ts", "lead_hours", "corrected_temp")
@@ -20,13 +20,16 @@ _PREDICTION = (*SNAPSHOT, "target_ts", "lead_hours", "corrected_temp")
 def at_target_times(readings: DataFrame, archive: DataFrame) -> DataFrame:
     """Drop the readings that cannot meet a target, before anything is shuffled.
 
-    Targets are full hours, which few readings are. Should the archive hold any other target,
-    all readings stay.
+    Targets are full hours, which few readings are. Should the archive hold any other target, the
+    readings at just those times stay as well.
     """
-    if archive.where(F.col("target_ts") != floor_hour("target_ts")).count():
-        return readings
     placed = readings.withColumn("hour_start", tumbling_hour("ts"))
-    return placed.where("ts = hour_start").drop("hour_start")
+    kept = placed.where("ts = hour_start")
+    odd = archive.where(F.col("target_ts") != floor_hour("target_ts"))
+    if odd.count():
+        times = lookup_side(odd.selectExpr("device_id", "target_ts AS ts").distinct())
+        kept = kept.unionByName(placed.join(times, ["device_id", "ts"], "left_semi"))
+    return kept.drop("hour_start")
 
 
 def pairs(archive: DataFrame, readings: DataFrame) -> DataFrame:
@@ -92,29 +95,20 @@ def quantiles_by_lead(scored: DataFrame) -> DataFrame:
 def sampled_by_month(
     archive: DataFrame,
     readings: DataFrame,
-    snapshots_per_month: int = 20_000,
+    chance: float = 0.2,
     precision: float = 0.02,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Estimate the fleet's monthly error from about `snapshots_per_month` whole snapshots.
+    """Estimate the fleet's monthly error from whole snapshots, each drawn with the same `chance`.
 
     A month is scored in full instead if its sample has no pairs, or leaves a standard error above
-    `precision` times the estimate. Only one number per calendar month is ever collected.
+    `precision` times the estimate. Only the names of calendar months are ever collected.
     """
-    budget = snapshots_per_month * settings.horizon_hours
-    sizes = archive.groupBy(_month()).count().collect()
-    chances = {month: budget / size for month, size in sizes if size > budget}
-    if not chances:
-        estimates = _estimate_months(archive, readings)
-    else:
-        chance = F.create_map(*(F.lit(part) for item in chances.items() for part in item))
-        drawn = archive.where(lot() < F.coalesce(chance[_month()], F.lit(1.0)))
-        precise = F.col("standard_error") <= F.col("mae") * precision
-        trusted = precise | ~F.col("month").isin(*chances)
-        estimates = materialize(_estimate_months(drawn, readings).where(trusted))
-        if unsettled := chances.keys() - {row.month for row in estimates.collect()}:
-            rescored = _estimate_months(archive.where(_month().isin(*unsettled)), readings)
-            estimates = estimates.unionByName(rescored)
+    estimates = _estimate_months(archive.where(lot() < chance), readings)
+    estimates = materialize(estimates.where(F.col("standard_error") <= F.col("mae") * precision))
+    months = archive.select(_month()).distinct().join(estimates, "month", "left_anti").collect()
+    unsettled = archive.where(_month().isin([row.month for row in months]))
+    estimates = estimates.unionByName(_estimate_months(unsettled, readings))
     return estimates.drop("standard_error").withColumn("passed", F.col("mae") < settings.mae_target)
 
 

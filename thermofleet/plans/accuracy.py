@@ -27,10 +27,13 @@ def monthly_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.by_month(forecast_vs_actual(spark, data_dir))
 
 
-def sampled_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fleet's monthly error, estimated from a sample of snapshots where they are many."""
+def sampled_accuracy(
+    spark: SparkSession, data_dir: str, chance: float = 0.2, precision: float = 0.02
+) -> DataFrame:
+    """The fleet's monthly error, from a sample of snapshots wherever that is precise enough."""
     inputs = open_inputs(spark, data_dir)
-    return accuracy.sampled_by_month(inputs["forecast_archive"], _actuals(inputs))
+    archive = inputs["forecast_archive"]
+    return accuracy.sampled_by_month(archive, _actuals(inputs), chance, precision)
 
 
 def accuracy_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
