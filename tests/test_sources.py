@@ -53,6 +53,13 @@ def test_a_sensor_payload_counts_whole_or_not_at_all(spark):
     ]
 
 
+def test_a_body_cannot_pass_by_continuing_the_text_around_it(spark):
+    tails = ['],"x":[1', '],"x":[{}', '],"content":[{}', ']},"x":{"y":[', "]}}"]
+    bodies = [(n, "a", at("10:00"), f'{{"items": [{ITEM}]}}{tail}') for n, tail in enumerate(tails)]
+    audit = sensor_feed.audit(frame(spark, "sensor_payloads", bodies))
+    assert rows_of(audit, "status") == [("malformed",)] * len(tails)
+
+
 def test_station_records_keep_their_text_as_written(spark):
     body = r"""[{"ID": 7, "STATION": "Mile 12, \"é\" \\", "Latitude": 23.10,
                  "Longitude": -1E2, "Extra": [1, {"a": 2}], "CURR_TEMP": "None", "RH": 0}]"""
@@ -91,6 +98,14 @@ def test_csv_columns_are_found_by_name_and_quotes_are_honoured(spark):
     ]
 
 
+def test_a_quote_that_never_closes_ends_with_its_line(spark):
+    statuses = ['"cut', "ok", '"', '"', '"a, b"', '"cut again', "ok"]
+    lines = [f"2025-03-04 09:0{n}:00,{n},{status}" for n, status in enumerate(statuses)]
+    store = "\n".join(["TimeStamp,CurrentTemperature,Status", *lines])
+    found = csv_stores.scan(frame(spark, "reading_files", [("a", store)]))
+    assert rows_of(found, "ts", "temp") == [(at(f"09:0{n}"), n) for n in range(len(statuses))]
+
+
 def test_error_log_files_take_only_json_numbers(spark):
     log = """[{"date": "NaT", "error": 9},
               {"date": "2025-03-04 09:00", "error": NaN, "local_temp": "1.5", "imd_temp": 2}]"""

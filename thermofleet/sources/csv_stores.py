@@ -14,8 +14,12 @@ from thermofleet.session import spread
 from thermofleet.sources.device_files import csv_files
 from thermofleet.sources.sensor_feed import MEASURE_FIELDS, TIME_FIELD
 
-# A cell may be quoted, and then holds commas, line ends and doubled quotes.
-_CELL = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
+# A cell may be quoted, and then holds commas and doubled quotes. It also holds line ends if it is
+# properly closed before any line with a time. Otherwise it was cut off, and ends with its line.
+_QUOTED = r'[^"\r\n]++|""'
+_UNDATED_LINE = r'[\r\n](?![^"\r\n]*?\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d)'
+_CLOSED = rf'"(?:{_QUOTED}|{_UNDATED_LINE})*+"(?![^,\r\n])'
+_CELL = rf'(?:{_CLOSED}|"(?:{_QUOTED})*+"?)?+[^,\r\n]*+'
 _LINE = rf"(?=[^\r\n\uFEFF]){_CELL}(?:,{_CELL})*+"
 
 

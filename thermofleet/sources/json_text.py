@@ -1,5 +1,7 @@
 """All-or-nothing reading of JSON held in a column."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from thermofleet.functions.expressions import ColumnOrName, bind
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# A name that no body can know, so that none can close the envelope early and forge the rest of it.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def parse_document(body: ColumnOrName, shape: str, allow_nan: bool = False) -> Column:
@@ -15,9 +19,10 @@ def parse_document(body: ColumnOrName, shape: str, allow_nan: bool = False) -> C
     On its own, `from_json` ignores trailing text, takes an object for an array and returns what it
     could salvage from a damaged body. Inside an envelope, each of these shows as an error.
     """
+    opening, closing = f'{{"{_SEAL}":{{"content":[', f'],"{_SEAL}":[]}}}}'
     envelope = F.from_json(
-        F.concat(F.lit('{"content":['), body, F.lit('],"closed":true}')),
-        f"content array<{shape}>, closed boolean, damage string",
+        F.concat(F.lit(opening), body, F.lit(closing)),
+        f"{_SEAL} map<string, array<{shape}>>, damage string",
         {
             "columnNameOfCorruptRecord": "damage",
             "allowSingleQuotes": "false",
@@ -26,8 +31,10 @@ def parse_document(body: ColumnOrName, shape: str, allow_nan: bool = False) -> C
     )
 
     def content(parsed: Column) -> Column:
-        intact = parsed.closed & parsed.damage.isNull() & (F.array_size(parsed.content) == 1)
-        return F.when(intact, F.get(parsed.content, 0))
+        sealed = F.map_keys(parsed[_SEAL]) == F.lit(["content", _SEAL])
+        values = parsed[_SEAL]["content"]
+        intact = sealed & parsed.damage.isNull() & (F.array_size(values) == 1)
+        return F.when(intact, F.get(values, 0))
 
     return bind(envelope, content)
 
