@@ -18,6 +18,7 @@ from thermofleet.operators import (
     log_queue,
     nearest_time,
     ordering,
+    spatial,
 )
 from thermofleet.plans import stations, stations_sql
 
@@ -102,23 +103,48 @@ def test_nearest_readings_in_an_hour_too_full_for_the_window_buffer(spark):
     [
         pytest.param(Random(1).choices(range(20), k=400), id="random repeats"),
         pytest.param([0, 1, 2] * 130, id="the first slice decides for all others"),
+        pytest.param([n // 40 * (n % 2) for n in range(800)], id="one minute keeps coming back"),
     ],
 )
 def test_a_log_that_spans_slices_decides_as_a_single_pass_would(spark, minutes):
-    offers = [(n, "hot", at("09:00") + step * MINUTE, float(n)) for n, step in enumerate(minutes)]
-    log, expected = deque(maxlen=15), []
-    for entry_id, _, minute, error in offers:
-        appended = minute not in (held for held, _ in log)
-        log.extend([(minute, error)] * appended)
-        expected.append((entry_id, appended, [held for _, held in log]))
+    decisions, expected = log_offers(spark, minutes)
+    assert decisions.select(F.spark_partition_id()).distinct().count() > 4
+    assert rows_of(decisions, "entry_id", "appended", "errors") == expected
 
-    empty_logs = calibration.recent_logs(frame(spark, "bias_log", []))
-    decisions = log_queue.log_in_turn(empty_logs, frame(spark, "bias_log", offers))
 
-    assert decisions.select(F.spark_partition_id()).distinct().count() > 4
+@pytest.mark.parametrize(
+    "minutes",
+    [
+        pytest.param([*range(20), *[20] * 1260], id="stale station"),
+        pytest.param([*range(20), *[None] * 1260], id="offline station"),
+        pytest.param([n // 30 for n in range(1280)], id="slow station"),
+    ],
+)
+def test_a_log_over_many_slices_takes_two_passes(spark, monkeypatch, request, minutes):
+    passes, one_pass = [], log_queue._one_pass
+    monkeypatch.setattr(log_queue, "_one_pass", lambda *given: passes.append(1) or one_pass(*given))
+    request.addfinalizer(lambda: spark.conf.set("spark.sql.shuffle.partitions", "8"))
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    decisions, expected = log_offers(spark, minutes)
+    assert len(passes) == 2
     assert rows_of(decisions, "entry_id", "appended", "errors") == expected
 
 
+def log_offers(spark, minutes: list[int | None]):
+    """Offer the minutes to one sensor's log, beside that of another sensor, which takes no part."""
+    offers = [
+        (n, "hot") if step is None else (n, "hot", at("09:00") + step * MINUTE, float(n))
+        for n, step in enumerate(minutes)
+    ]
+    log, expected = deque(maxlen=15), []
+    for entry_id, minute in enumerate(minutes):
+        appended = minute is not None and minute not in (held for held, _ in log)
+        log.extend([(minute, float(entry_id))] * appended)
+        expected.append((entry_id, appended, [held for _, held in log]))
+    logs = calibration.recent_logs(frame(spark, "bias_log", [(1, "idle", at("09:00"), 1.0)]))
+    return log_queue.log_in_turn(logs, frame(spark, "bias_log", offers)), expected
+
+
 @pytest.mark.parametrize("alpha", [0.01, 0.2, 0.999, 1.0])
 def test_a_long_running_bias_equals_its_recurrence(spark, alpha):
     random, start = Random(2), at("2025-03-01 00:00")
@@ -148,7 +174,11 @@ def test_a_long_running_bias_equals_its_recurrence(spark, alpha):
     ],
     ids=["nearest", "within", "pairing"],
 )
-def test_station_search_with_a_crowded_block_and_an_empty_ocean(spark, tmp_path, query, sql):
+def test_station_search_with_a_crowded_block_and_an_empty_ocean(
+    spark, tmp_path, monkeypatch, query, sql
+):
+    # Some levels of the tree are then broadcast, and the others salted.
+    monkeypatch.setattr(spatial, "BROADCAST_NODES", 100)
     random = Random(3)
 
     def places(count):

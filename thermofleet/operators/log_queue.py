@@ -4,16 +4,18 @@ An entry is skipped while the log holds its minute, and whether it still does de
 earlier decision. No window expresses that, so Spark sorts the entries into even slices and a few
 lines of Python stream each slice past one log's worth of state.
 
-A sensor may span many slices, and they all run at once: first from an empty log, then from the log
-that the slice before ended with, until no slice would start differently. A log soon forgets how
-it began, so the second pass is almost always the last.
+A sensor may span many slices, and they all run at once, at first from an empty log. From one row
+per slice, the application then works out the log that each one really starts with. A slice with
+many minutes ends alike however it began. One with few, as from a stale or silent station, lists
+their first offers, which are replayed. Only the sensors that start differently run again, until
+every start is confirmed by the end of the slice before. That is almost always after two passes.
 """
 
 from collections import deque
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from thermofleet.operators.calibration import ENTRY_SCHEMA, recent_logs
@@ -21,22 +23,28 @@ from thermofleet.session import materialize
 from thermofleet.settings import DEFAULTS, Settings
 
 _ORDER = ("device_id", "offered", "entry_id")
+_LOG = "array<struct<minute: bigint, error: double>>"
 _DECISIONS = (
     f"device_id string, offered boolean, entry_id bigint, {ENTRY_SCHEMA}, slice int, turn bigint, "
-    "appended boolean, errors array<double>, "
-    "slice_end struct<first_sensor: string, minutes: array<bigint>>"
+    "appended boolean, errors array<double>, opens_slice boolean, "
+    f"slice_end struct<first_sensor: string, log: {_LOG}, first_offers: {_LOG}>"
 )
 
+Log = list[tuple[int, float]]
+
 
 def log_in_turn(logs: DataFrame, offers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Offer entries to the logs in `entry_id` order, and record what became of each.
 
     Returns:
-        The entries of `logs` (with `offered` false) followed by the offers, each with its `turn`,
-        whether it was `appended`, and the `errors` that its log held afterwards.
+        For the sensors with offers, the entries of `logs` (with `offered` false) followed by the
+        offers, each with its `turn`, whether it was `appended`, and the `errors` that its log held
+        afterwards.
     """
-    held = logs.selectExpr("device_id", "posexplode(entries)").selectExpr(
-        "device_id", "FALSE AS offered", "bigint(pos) AS entry_id", "col.*"
+    held = (
+        logs.join(offers.select("device_id").distinct(), "device_id", "left_semi")
+        .selectExpr("device_id", "posexplode(entries)")
+        .selectExpr("device_id", "FALSE AS offered", "bigint(pos) AS entry_id", "col.*")
     )
     queue = materialize(
         held.unionByName(offers.withColumn("offered", F.lit(True)).select(held.columns))
@@ -44,19 +52,15 @@ def log_in_turn(logs: DataFrame, offers: DataFrame, settings: Settings = DEFAULT
         .sortWithinPartitions(*_ORDER)
         .withColumns({"slice": F.spark_partition_id(), "turn": F.monotonically_increasing_id()})
     )
-    starts = {}
-    while True:
-        decide = _decider(starts, settings.log_length)
-        decisions = materialize(queue.mapInArrow(decide, _DECISIONS))
-        ends = sorted(decisions.where("slice_end IS NOT NULL").collect(), key=lambda end: end.slice)
-        inherited = {
-            this.slice: (previous.slice_end.minutes, previous.errors)
-            for previous, this in zip(ends, ends[1:])
-            if previous.device_id == this.slice_end.first_sensor
-        }
-        if inherited == starts:
-            return decisions.drop("slice", "slice_end")
-        starts = inherited
+    length, starts = settings.log_length, {}
+    decisions, ends = _one_pass(queue, starts, length)
+    while revised := _revised_starts(starts, ends, length):
+        starts |= revised
+        stale = F.expr(f"opens_slice AND slice IN ({', '.join(map(str, revised))})")
+        redone, new_ends = _one_pass(decisions.where(stale).select(queue.columns), revised, length)
+        decisions = decisions.where(~stale).unionByName(redone)
+        ends |= {at: end for at, end in new_ends.items() if end.device_id == ends[at].device_id}
+    return decisions.drop("slice", "opens_slice", "slice_end")
 
 
 def logs_after(decisions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -64,19 +68,44 @@ def logs_after(decisions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     return recent_logs(decisions.where("appended").withColumn("entry_id", F.col("turn")), settings)
 
 
-def _decider(starts: dict[int, tuple[list, list]], length: int) -> Callable:
+def _one_pass(
+    queue: DataFrame, starts: dict[int, Log], length: int
+) -> tuple[DataFrame, dict[int, Row]]:
+    decisions = materialize(queue.mapInArrow(_decider(starts, length), _DECISIONS))
+    ends = decisions.where("slice_end IS NOT NULL").select("slice", "device_id", "slice_end.*")
+    return decisions, {end.slice: end for end in ends.collect()}
+
+
+def _revised_starts(starts: dict[int, Log], ends: dict[int, Row], length: int) -> dict[int, Log]:
+    """Carry the logs from slice to slice, and name those that began with another one."""
+    revised, sensor, log = {}, None, []
+    for number, end in sorted(ends.items()):
+        log = log if end.first_sensor == sensor else []
+        if log != starts.get(number, []):
+            revised[number] = log
+        if number in revised and end.device_id == sensor and len(end.first_offers) <= length:
+            for minute, error in end.first_offers:
+                log = log if minute in dict(log) else [*log, (minute, error)][-length:]
+        else:
+            log = list(map(tuple, end.log))
+        sensor = end.device_id
+    return revised
+
+
+def _decider(starts: dict[int, Log], length: int) -> Callable:
     """The function for one slice: self-contained, so that executors need not have the library."""
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end_type = pa.struct({"first_sensor": pa.string(), "minutes": pa.list_(pa.int64())})
+        log_type = pa.list_(pa.struct({"minute": pa.int64(), "error": pa.float64()}))
+        end_type = pa.struct(dict(first_sensor=pa.string(), log=log_type, first_offers=log_type))
         batch = next(batches, None)
         if batch is None:
             return
         sensor = first_sensor = batch["device_id"][0].as_py()
-        start = starts.get(batch["slice"][0].as_py(), ([], []))
-        minutes, errors = (deque(values, maxlen=length) for values in start)
+        start, first_offers = starts.get(batch["slice"][0].as_py(), []), {}
+        minutes, errors = (deque((entry[part] for entry in start), length) for part in (0, 1))
         while batch is not None:
-            appended, held, ends = [], [], [None] * len(batch)
+            appended, held, opens, ends = [], [], [], [None] * len(batch)
             columns = (
                 batch["device_id"],
                 batch["offered"],
@@ -90,17 +119,21 @@ def _decider(starts: dict[int, tuple[list, list]], length: int) -> Callable:
                     sensor = device_id
                     minutes.clear()
                     errors.clear()
+                if has_error and len(first_offers) <= length:
+                    first_offers.setdefault(minute, error)
                 appended.append(has_error and not (offered and minute in minutes))
                 if appended[-1]:
                     minutes.append(minute)
                     errors.append(error)
                 held.append(list(errors))
+                opens.append(sensor == first_sensor)
             following = next(batches, None)
             if following is None:
-                ends[-1] = {"first_sensor": first_sensor, "minutes": list(minutes)}
+                ends[-1] = (first_sensor, list(zip(minutes, errors)), list(first_offers.items()))
             yield (
                 batch.append_column("appended", pa.array(appended, pa.bool_()))
                 .append_column("errors", pa.array(held, pa.list_(pa.float64())))
+                .append_column("opens_slice", pa.array(opens, pa.bool_()))
                 .append_column("slice_end", pa.array(ends, end_type))
             )
             batch = following

@@ -22,6 +22,8 @@ from thermofleet.session import materialize, task_count
 BITS_PER_LEVEL = 3
 LEVELS = 10
 CROWDED_ABOVE = 32
+BROADCAST_NODES = 200_000
+SALTS = 32
 # Allowance, on the unit sphere, for the floating-point error of a bound.
 SLACK = 1e-12
 
@@ -60,7 +62,8 @@ def _descend(
 ) -> DataFrame:
     """The stations that survive pruning for each site, with their columns and `distance_km`."""
     tree = materialize(_tree(stations))
-    depth = tree.agg(F.max("level")).first()[0] or 1
+    sizes = dict(tree.groupBy("level").count().collect()) or {1: 0}
+    depth = max(sizes)
     site = [*_SEARCH, "site_lat", "site_lon", "x", "y", "z"]
     gaps = [f"greatest({axis}_min - {axis}, {axis} - {axis}_max, 0)" for axis in "xyz"]
     spans = [f"greatest({axis} - {axis}_min, {axis}_max - {axis})" for axis in "xyz"]
@@ -77,7 +80,7 @@ def _descend(
         children = tree.where(f"level = {level}").selectExpr("parent AS cube", "struct(*) AS child")
         # A station that was reached on an earlier level has no cube, and rides along unchanged.
         frontier = (
-            frontier.join(children, "cube", "left")
+            _meet(frontier, children, sizes[level])
             .where("station IS NOT NULL OR child IS NOT NULL")
             .selectExpr("*", *(f"child.{edge}" for edge in _BOX))
             .selectExpr(
@@ -98,6 +101,18 @@ def _descend(
     return frontier.select(*_SEARCH, "station.*", distance.alias("distance_km"))
 
 
+def _meet(frontier: DataFrame, children: DataFrame, n_children: int) -> DataFrame:
+    """Join sites to the children of their cubes, although all sites may stand in the same cube.
+
+    A level of few rows is broadcast. A larger one is copied to each of several shares of the sites.
+    """
+    if n_children <= BROADCAST_NODES:
+        return frontier.join(F.broadcast(children), "cube", "left")
+    salted = frontier.withColumn("salt", F.pmod(F.hash("device_id"), F.lit(SALTS)))
+    copies = children.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, ["cube", "salt"], "left")
+
+
 def _tree(stations: DataFrame) -> DataFrame:
     """Cubes and stations, each with its `level`, its `parent` cube and its bounding box."""
     station = F.struct(*(name for name in stations.columns if name != "scope"))
