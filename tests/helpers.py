@@ -1,6 +1,10 @@
 """Build small tables, and compare results with SQL."""
 
-from datetime import datetime
+import hashlib
+import itertools
+import json
+import math
+from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
 
@@ -11,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from thermofleet import Deployment, Inputs
+from thermofleet.deployment import FILES
 from thermofleet.sources.inputs import SCHEMAS
 from thermofleet.sources.storage import Table
 
@@ -59,18 +64,41 @@ class Stopped(Exception):
     """Stands for the loss of the whole application."""
 
 
-def stop_before_writing(name: str):
-    """A context in which a job is lost just before it writes the named table."""
-    write = Table._write
+def stop_before_writing(name: str, times: float = math.inf):
+    """A context in which a job is lost, so many times, just before it writes the named table."""
+    write, attempts = Table._write, itertools.count()
 
     def write_unless_stopped(table: Table, *arguments):
-        if table.path.endswith(f"/{name}"):
+        if table.path.endswith(f"/{name}") and next(attempts) < times:
             raise Stopped(name)
         return write(table, *arguments)
 
     return patch.object(Table, "_write", write_unless_stopped)
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def payload(number: int, device_id: str, fetched_at: str, temps: dict[str, float]) -> tuple:
+    """A sensor payload with a temperature for each of some times."""
+    items = [{"TimeStamp": str(at(ts)), "CurrentTemperature": temp} for ts, temp in temps.items()]
+    return number, device_id, at(fetched_at), json.dumps({"items": items})
+
+
+def download(number: int, station_id: str, observed_at: str, temp: float) -> tuple:
+    """A download of the station feed, fetched at the local time of its one observation."""
+    date, time = str(at(observed_at) - timedelta(hours=5, minutes=30)).split()
+    record = {"ID": station_id, "DATE": date, "TIME": time, "CURR_TEMP": temp}
+    return number, at(observed_at), json.dumps([record])
+
+
+def file_of(folder: Path, kind: str, device_id: str) -> Path:
+    """Where a consumer finds a sensor's file, by the documented rule alone."""
+    name = hashlib.sha256(device_id.encode()).hexdigest()
+    return folder / "state" / kind / name[0] / f"{name}.{FILES[kind]}"
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or the given columns of them, as sorted tuples."""
     selected = result.select(*columns) if columns else result

@@ -87,9 +87,12 @@ def test_added_rows_are_numbered_after_the_old_ones(deployment, job, source, tab
 
 def test_compaction_sorts_the_files_and_can_be_repeated(deployment, tmp_path):
     first = readings.compact_store(deployment).toArrow()
-    parts = sorted(written_files(tmp_path))
-    on_disk = pa.concat_tables(pq.ParquetFile(part).read() for part in parts)
-    assert on_disk == on_disk.sort_by([("device_id", "ascending"), ("ts", "ascending")])
+    months = list(tmp_path.glob("state/reading_store/*/month=*"))
+    assert months
+    for month in months:
+        parts = sorted(month.glob("part-*"))
+        on_disk = pa.concat_tables(pq.ParquetFile(part).read() for part in parts)
+        assert on_disk == on_disk.sort_by([("device_id", "ascending"), ("ts", "ascending")])
     assert_same(readings.compact_store(deployment), first)
 
 
@@ -207,10 +210,10 @@ def test_a_station_that_opens_nearby_is_paired_once_the_directory_knows_it(spark
 
 def test_installations_read_back_the_logs_written_for_them(deployment, tmp_path):
     first = installations.forecast_installations(deployment, FEEDS_END).toArrow()
-    logs = set(tmp_path.glob("state/bias_files/**/part-*"))
+    logs = {path: path.stat().st_mtime_ns for path in tmp_path.glob("state/bias_files/?/*")}
     assert logs
     assert_same(installations.forecast_installations(deployment, FEEDS_END), first)
-    assert set(tmp_path.glob("state/bias_files/**/part-*")) == logs
+    assert {path: path.stat().st_mtime_ns for path in tmp_path.glob("state/bias_files/?/*")} == logs
 
 
 def test_health_reports_a_missing_store_and_still_finds_the_bias(deployment):

@@ -4,16 +4,13 @@ import re
 
 import pytest
 
+from tests.helpers import plan_of
 from thermofleet.plans import accuracy, catalogue, history, model, snapshots
 
 QUERIES = catalogue()
 DOES_NOT_SCALE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def plans(spark, monkeypatch) -> list[str]:
     """The plan of everything that is checkpointed or written while a test runs."""

@@ -1,11 +1,12 @@
 """Feeds and files. The damaged bodies are made up for the tests."""
 
 import csv
+import hashlib
 import json
 import math
 from pathlib import Path
 
-from tests.helpers import at, deployment_of, frame, rows_of
+from tests.helpers import at, deployment_of, file_of, frame, rows_of
 from thermofleet.jobs import forecasting, installations, readings
 from thermofleet.sources import (
     bias_files,
@@ -17,10 +18,12 @@ from thermofleet.sources import (
 )
 
 ITEM = '{"TimeStamp": "2025-03-04 09:25:00", "CurrentTemperature": 21.5}'
+ODD_IDS = ["007", "7", "", " ", "a", "A", "../up", "तापमान" * 4, "x" * 1000]
 
 
 def files_of(folder: Path, table: str, device: str) -> list[Path]:
-    return sorted(folder.glob(f"state/{table}/write=*/device={device}/part-*"))
+    name = hashlib.sha256(device.encode()).hexdigest()
+    return sorted(folder.glob(f"state/{table}/write=*/name={name}/part-*"))
 
 
 def test_a_sensor_payload_counts_whole_or_not_at_all(spark):
@@ -119,8 +122,7 @@ def test_a_forecast_document_is_strict_json_with_every_key(spark, tmp_path):
         ("a", at("09:22"), at("10:00"), 1, None, math.nan),
     ]
     forecasting.export_forecasts(deployment_of(spark, tmp_path, forecast_archive=archive))
-    (path,) = files_of(tmp_path, "forecast_documents", "a")
-    document = json.loads(path.read_text())
+    document = json.loads(file_of(tmp_path, "forecast_documents", "a").read_text())
     assert (document["status"], document["count"]) == ("success", 2)
     first, second = document["forecast"]
     assert list(first) == list(second) == [field for _, field, _ in forecast_files.RECORD]
@@ -157,8 +159,7 @@ def test_a_csv_store_grows_within_its_own_columns_and_only_once(spark, tmp_path)
     assert installations.extend_csv_stores(deployment).isEmpty()
 
     def cells(device):
-        (path,) = files_of(tmp_path, "reading_files", device)
-        return list(csv.reader(path.read_text().splitlines()))
+        return list(csv.reader(file_of(tmp_path, "reading_files", device).read_text().splitlines()))
 
     assert cells("a") == [
         ["Status", "TimeStamp", "Humidity"],
@@ -167,16 +168,33 @@ def test_a_csv_store_grows_within_its_own_columns_and_only_once(spark, tmp_path)
         ["x,y", "2025-03-04 09:20:00", ""],
     ]
     assert cells("b")[0] == ["TimeStamp", "Humidity", "Wind", "Status"]
-    assert not files_of(tmp_path, "reading_files", "c")
+    assert not file_of(tmp_path, "reading_files", "c").exists()
 
 
-def test_writing_a_sensors_file_replaces_only_that_one(spark, tmp_path):
-    files = device_files.text_files(spark, str(tmp_path))
-    files.write(frame(spark, "bias_files", [("007", "old"), ("7", "kept"), ("", "nameless")]))
-    files.write(frame(spark, "bias_files", [("007", "new")]))
-    assert rows_of(files.read()) == [("", "nameless\n"), ("007", "new\n"), ("7", "kept\n")]
-    assert rows_of(files.read("007")) == [("007", "new\n")]
-    assert rows_of(files.read("")) == [("", "nameless\n")]
+def test_writing_a_sensors_file_replaces_only_that_one_in_its_place(spark, tmp_path):
+    folder = tmp_path / "a space, 100% é"
+    files = device_files.DeviceFiles(spark, str(folder / "state" / "bias_files"), "json")
+    files.write(frame(spark, "bias_files", [(device, "old") for device in ODD_IDS]))
+    before = {device: file_of(folder, "bias_files", device).stat().st_ino for device in ODD_IDS}
+    files.write(frame(spark, "bias_files", [("007", "new"), ("7", "old")]))
+
+    expected = {device: "new\n" if device == "007" else "old\n" for device in ODD_IDS}
+    assert dict(rows_of(files.read())) == expected
+    for device, body in expected.items():
+        path = file_of(folder, "bias_files", device)
+        assert (path.read_text(), path.stat().st_ino == before[device]) == (body, device != "007")
+    assert len(list(folder.glob("state/bias_files/?/*"))) == len(ODD_IDS)
+
+
+def test_whole_exports_take_any_id(spark, tmp_path):
+    deployment = deployment_of(
+        spark,
+        tmp_path,
+        readings=[(n, device, at("09:00"), 1.0) for n, device in enumerate(ODD_IDS)],
+        forecast_archive=[(device, at("09:22"), at("10:00"), 1) for device in ODD_IDS],
+    )
+    for export in (readings.export_readings, forecasting.export_snapshots):
+        assert rows_of(export(deployment), "device_id") == sorted(zip(ODD_IDS))
 
 
 def test_files_copied_from_installations_become_input_tables(spark, tmp_path):

@@ -1,12 +1,14 @@
 """Maintained tables, input tables and the shared folder."""
 
+import re
 from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
 
-from tests.helpers import at, frame, rows_of
+from tests.helpers import at, frame, plan_of, rows_of
 from thermofleet import Inputs, session
+from thermofleet.functions.times import date_of, during
 from thermofleet.operators import pruning
 from thermofleet.sources.storage import Table
 
@@ -38,6 +40,8 @@ def test_an_unfinished_write_is_ignored_and_left_alone(spark, tmp_path):
     table = Table(spark, str(tmp_path), PAIR)
     table.add(frame(spark, PAIR, [("a", 1)]), "load")
     assert rows_of(table.read()) == [("a", 1)]
+    table.add(frame(spark, PAIR, [("b", 2)]))
+    assert rows_of(table.read()) == [("a", 1), ("b", 2)]
     assert leftover.exists()
 
 
@@ -55,6 +59,23 @@ def test_changes_that_pile_up_are_folded(spark, tmp_path):
     assert len(table.compact()) == 3
 
 
+def test_a_growing_table_is_pruned_by_month_and_never_rewrites_what_is_old(spark, tmp_path):
+    schema = "ts timestamp_ntz"
+    table = Table(spark, str(tmp_path), schema, dated_by="ts", max_changes=1)
+    table.replace(frame(spark, schema, [(at("2024-12-31 23:59"),), (None,)]))
+    for day in range(1, 5):
+        table.add(frame(spark, schema, [(at(f"2025-03-0{day} 12:00"),)]))
+    live = table.live_writes()
+    assert [(w.kind, table.read_writes([w]).count()) for w in live] == [
+        ("full", 2),
+        ("merged", 2),
+        ("merged", 2),
+    ]
+    recent = table.read(dates=date_of(at("2025-03-03 00:00")))
+    assert rows_of(recent) == [(at("2025-03-03 12:00"),)]
+    assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ >= 2025-03-01", plan_of(recent))
+
+
 def test_a_missing_table_is_empty_but_a_missing_folder_is_an_error(spark, tmp_path):
     assert Inputs.in_folder(spark, str(tmp_path))["readings"].isEmpty()
     with pytest.raises(FileNotFoundError):
@@ -93,5 +114,5 @@ def test_date_bounds_keep_every_wanted_date(spark, monkeypatch):
     days = frame(spark, "ts timestamp_ntz", [(at(f"2025-03-{n:02d} 23:59"),) for n in range(1, 31)])
     wanted = [(at("2025-03-02 12:00"),), (at("2025-03-04 12:00"),), (at("2025-03-20 00:01"),), ()]
     times = frame(spark, "at timestamp_ntz", wanted)
-    kept = pruning.on_dates_of(days, "ts", times, margin=timedelta(minutes=5))
+    kept = days.where(during("ts", pruning.dates_of(times, margin=timedelta(minutes=5))))
     assert [ts.day for (ts,) in rows_of(kept)] == [2, 3, 4, 19, 20]

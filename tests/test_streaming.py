@@ -3,10 +3,18 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import assert_same, deployment_of, land, run_sql, stop_before_writing
+from tests.helpers import (
+    assert_same,
+    deployment_of,
+    land,
+    payload,
+    rows_of,
+    run_sql,
+    stop_before_writing,
+)
 from thermofleet.plans import accuracy_sql, calibration_sql, feeds_sql, history_sql, service_sql
 from thermofleet.streaming import calibration, readings, service, stations
-from thermofleet.streaming.runner import Pace
+from thermofleet.streaming.runner import Pace, late_arrivals
 
 # The share of a table that has arrived after each delivery.
 STEADY = (0.4, 0.8, 1.0)
@@ -88,12 +96,41 @@ def test_service_archives_every_cycle_once(spark, tmp_path, awkward_tables, awkw
     assert_same(published.select(final.column_names), final)
     every = run_sql(service_sql.SERVICE_REPLAY, awkward).drop_columns("payload_id")
     assert_same(deployment.table("archive").read().select(every.column_names), every)
+    journal = deployment.table("journal").read()
+    assert_same(journal, run_sql(service_sql.STREAM_CYCLE_JOURNAL, awkward))
+
+
+def test_the_service_recovers_unaided_but_raises_what_outlasts_its_retries(spark, tmp_path, caplog):
+    payloads = [payload(1, "a", "10:00", {"09:00": 1.0})]
+    deployment = deployment_of(spark, tmp_path, sensor_payloads=payloads)
+    pace = Pace(retries=1, retry_seconds=0)
+    with stop_before_writing("reading_store", times=2), pytest.raises(StreamingQueryException):
+        service.serve(deployment, pace)
+    caplog.clear()
+    with stop_before_writing("journal", times=1):
+        service.serve(deployment, pace)
+    assert "The service stream failed; retry 1 of 1" in caplog.text
+    journal = deployment.table("journal").read()
+    assert rows_of(journal, "outcome", "rows_added", "bias") == [("short_history", 1, 0.0)]
 
 
-def test_a_backlog_is_taken_in_bounded_batches(spark, tmp_path, awkward_tables, awkward):
+def test_a_backlog_is_taken_in_bounded_batches_by_number(spark, tmp_path, awkward_tables, awkward):
     entries = awkward_tables["bias_log"]
-    deployment = deployment_of(spark, tmp_path, bias_log=entries[:200])
-    land(tmp_path / "inputs", bias_log=entries[200:])
-    biases = calibration.follow_bias(deployment, Pace(max_bytes=1))
+    deployment = deployment_of(spark, tmp_path, bias_log=entries[200:])
+    land(tmp_path / "inputs", bias_log=entries[:200])
+    biases = calibration.follow_bias(deployment, Pace(max_bytes=40 * len(entries)))
     assert len(deployment.table("live_bias").writes()) == 2
     assert_same(biases, run_sql(calibration_sql.STREAM_BIAS, awkward))
+
+
+def test_a_shuffled_backlog_loses_nothing_and_a_late_payload_is_reported(spark, tmp_path, caplog):
+    first, second, third = (payload(n, "a", "10:00", {f"09:0{n}": 1.0}) for n in (2, 4, 6))
+    deployment = deployment_of(spark, tmp_path, sensor_payloads=[third])
+    land(tmp_path / "inputs", sensor_payloads=[first, second])
+    assert service.follow_payloads(deployment, Pace(max_bytes=1)).count() == 3
+    assert not late_arrivals(deployment, "ingest").writes()
+
+    land(tmp_path / "inputs", sensor_payloads=[payload(5, "a", "10:00", {"09:05": 1.0})])
+    service.follow_payloads(deployment)
+    assert rows_of(late_arrivals(deployment, "ingest").read()) == [("payload_id", 5, 6)]
+    assert "The ingest stream got 1 rows after higher numbers" in caplog.text

@@ -19,6 +19,7 @@ from thermofleet.jobs import (
     installations,
     maintenance,
     readings,
+    review,
     service,
     stations,
 )
@@ -33,7 +34,7 @@ from thermofleet.streaming.readings import (
     follow_scores,
 )
 from thermofleet.streaming.runner import EVERY_FIVE_MINUTES, Pace
-from thermofleet.streaming.service import follow_payloads, serve
+from thermofleet.streaming.service import catch_up_and_forecast, follow_payloads, serve
 from thermofleet.streaming.stations import follow_station_feed
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -43,10 +44,16 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "refresh": service.refresh,
     "force-refresh": service.force_refresh,
     "replay": service.replay_payloads,
+    "forecast-live": forecasting.forecast_from_live_tables,
+    "catch-up": catch_up_and_forecast,
     "snapshot": forecasting.take_snapshot,
     "status": display.status_board,
+    "sites": display.site_states,
     "curve": display.forecast_curve,
     "health": health.check_health,
+    "review": review.review_accuracy,
+    "past-predictions": review.past_predictions,
+    "explain-bias": review.explain_bias,
     "merge-observations": stations.merge_observations,
     "update-directory": stations.update_directory,
     "pair-sites": stations.pair_sites,
@@ -58,6 +65,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "export-forecasts": forecasting.export_forecasts,
     "export-snapshots": forecasting.export_snapshots,
     "export-error-logs": installations.export_error_logs,
+    "export-current-files": installations.export_current_files,
     "compact-store": readings.compact_store,
     "compact-tables": maintenance.compact_tables,
     "serve": serve,
@@ -104,12 +112,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     settings = Settings(**{field.name: getattr(options, field.name) for field in fields(Settings)})
     inputs = Inputs.in_folder(spark, options.data, **dict(options.input))
+    inputs = inputs.until(**{time: datetime.fromisoformat(limit) for time, limit in options.until})
     deployment = Deployment(inputs, options.state, settings, dict(options.table))
     if "as_of" in options:
         return options.function(deployment, options.as_of or _now(spark, settings))
     if "every" in options:
         every = None if options.until_done else options.every
-        return options.function(deployment, Pace(every, options.max_bytes))
+        return options.function(deployment, Pace(every, options.max_bytes, options.retries))
     return options.function(deployment)
 
 
@@ -166,13 +175,16 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     located = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "PATH")}
     command.add_argument("--input", help="an input table that lies elsewhere", **located)
     command.add_argument("--table", help="a maintained table that lies elsewhere", **located)
+    limited = located | {"metavar": ("COLUMN", "TIME")}
+    command.add_argument("--until", help="hide input rows that are later in a column", **limited)
     parameters = inspect.signature(job).parameters
     if "as_of" in parameters:
         command.add_argument("--as-of", type=datetime.fromisoformat, help="default: now")
     if "pace" in parameters:
         _add_value(command, "every", str, EVERY_FIVE_MINUTES.every)
         command.add_argument("--until-done", action="store_true", help="stop when input runs out")
-        command.add_argument("--max-bytes", type=int, help="most input per batch")
+        command.add_argument("--max-bytes", type=int, help="most input to work on at once")
+        _add_value(command, "retries", int, EVERY_FIVE_MINUTES.retries)
     for field in fields(Settings):
         _add_value(command, field.name, field.type, field.default)
 

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermofleet.operators import calibration, hours, readings, stations
+from thermofleet.functions.features import time_features
+from thermofleet.functions.times import DateRanges, during
+from thermofleet.operators import archive, calibration, hours, readings, stations
 from thermofleet.operators.calibration import ENTRY_SCHEMA
 from thermofleet.settings import DEFAULTS, Settings
-from thermofleet.sources.device_files import text_files
+from thermofleet.sources.device_files import DeviceFiles
 from thermofleet.sources.inputs import SCHEMAS, Inputs
-from thermofleet.sources.storage import Table
+from thermofleet.sources.storage import Table, Write
+
+# Tables that keep growing merge their changes after a day's worth of five-minute cycles.
+CYCLES_PER_DAY = 288
 
 _MEASURES = "temp double, humidity double, pressure double"
 _ENTRIES = f"entries array<struct<{ENTRY_SCHEMA}>>"
+_BIAS = f"n_entries int, last_minute timestamp_ntz, latest_error double, bias double, {_ENTRIES}"
 _FORECAST = f"{SCHEMAS['forecast_archive']}, bias double"
 _OBSERVATION = "station_id string, obs_ts timestamp_ntz, ref_temp double, humidity double"
 
@@ -26,8 +33,8 @@ class Layout(NamedTuple):
 
     schema: str
     key: Sequence[str] = ()
-    sort_by: str | None = None
-    max_changes: int | None = None
+    dated_by: str | None = None
+    max_changes: int | None = CYCLES_PER_DAY
 
 
 def _current_state(schema: str, key: str) -> Layout:
@@ -36,55 +43,77 @@ def _current_state(schema: str, key: str) -> Layout:
 
 
 TABLES = {
+    # These three are compacted by `History`, which keeps them in step.
     "reading_store": Layout(
         f"device_id string, ts timestamp_ntz, seq bigint, payload_id bigint, {_MEASURES}",
-        sort_by="ts",
+        dated_by="ts",
+        max_changes=None,
     ),
-    "reading_hours": Layout(hours.SCHEMA),
+    "reading_hours": Layout(hours.SCHEMA, max_changes=None),
+    "reading_totals": Layout(hours.TOTALS_SCHEMA, max_changes=None),
+    # The payloads that batch jobs have taken.
+    "sensor_receipts": Layout("payload_id bigint"),
+    "station_receipts": Layout("payload_id bigint"),
+    "replay_receipts": Layout("payload_id bigint"),
     "sensor_rejects": Layout(
         "payload_id bigint, device_id string, pos int, raw_time string, fault string"
     ),
     "station_rejects": Layout("payload_id bigint, fault string"),
-    "station_reports": Layout(f"{_OBSERVATION}, payload_id bigint, fetched_at timestamp_ntz"),
-    "observation_store": Layout(SCHEMAS["observations"]),
+    "journal": Layout(
+        "payload_id bigint, device_id string, fetched_at timestamp_ntz, outcome string, "
+        "rows_added bigint, appended boolean, bias double, rows_archived bigint",
+        dated_by="fetched_at",
+    ),
+    "station_reports": Layout(
+        f"{_OBSERVATION}, payload_id bigint, fetched_at timestamp_ntz", dated_by="fetched_at"
+    ),
+    "observation_store": Layout(SCHEMAS["observations"], dated_by="obs_ts"),
     "station_directory": Layout(
         "station_id string, name string, latitude string, longitude string", key=["station_id"]
     ),
     "paired_sites": Layout(SCHEMAS["sites"]),
-    "error_history": Layout(SCHEMAS["bias_log"]),
-    "error_logs": Layout(f"device_id string, appended boolean, {_ENTRIES}"),
+    "error_history": Layout(SCHEMAS["bias_log"], dated_by="obs_minute"),
+    "error_logs": _current_state(f"device_id string, appended boolean, {_ENTRIES}", "device_id"),
     "published": _current_state(
         f"{_FORECAST}, hour int, doy int, hour_sin double, hour_cos double, doy_sin double, "
         "doy_cos double",
         key="device_id",
     ),
-    "archive": Layout(_FORECAST),
+    "archive": Layout(f"{_FORECAST}, payload_id bigint", dated_by="target_ts"),
     "live_readings": _current_state(
         f"device_id string, seq bigint, ts timestamp_ntz, {_MEASURES}", key="device_id"
     ),
-    "live_bias": _current_state(
-        "device_id string, n_accepted bigint, n_entries int, last_minute timestamp_ntz, "
-        f"latest_error double, bias double, {_ENTRIES}",
-        key="device_id",
-    ),
+    "live_bias": _current_state(f"device_id string, n_accepted bigint, {_BIAS}", key="device_id"),
+    "matched_bias": Layout(f"device_id string, {_BIAS}"),
     "live_observations": _current_state(
         f"{_OBSERVATION}, payload_id bigint, n_observations bigint", key="station_id"
     ),
     "live_hours": Layout(
         "device_id string, hour_start timestamp_ntz, n_temps bigint, temp double",
         key=["device_id", "hour_start"],
+        dated_by="hour_start",
     ),
     "live_errors": Layout(
         "device_id string, obs_minute timestamp_ntz, reading_ts timestamp_ntz, local_temp double, "
         "ref_temp double, error double",
         key=["device_id", "obs_minute"],
+        dated_by="obs_minute",
     ),
     "live_scores": Layout(
         "device_id string, target_date date, n_pairs bigint, mae double, worst_error double",
         key=["device_id", "target_date"],
+        dated_by="target_date",
     ),
 }
 
+# The files of which each sensor has one, and their formats.
+FILES = {
+    "forecast_files": "csv",
+    "forecast_documents": "json",
+    "bias_files": "json",
+    "reading_files": "csv",
+}
+
 
 @dataclass(frozen=True)
 class Deployment:
@@ -98,6 +127,7 @@ class Deployment:
     state_dir: str
     settings: Settings = DEFAULTS
     locations: Mapping[str, str] = field(default_factory=dict)
+    listings: dict[str, list[Write]] | None = field(default=None, repr=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -109,21 +139,31 @@ class Deployment:
 
     def table(self, name: str) -> Table:
         """A maintained table as it is, written or not."""
-        return Table(self.spark, self.location(name), **TABLES[name]._asdict())
+        layout = TABLES[name]._asdict()
+        return Table(self.spark, self.location(name), listings=self.listings, **layout)
+
+    def files(self, name: str) -> DeviceFiles:
+        """One of the kinds of file that each sensor has."""
+        return DeviceFiles(self.spark, self.location(name), FILES[name])
 
     def adopt(self, name: str) -> Table:
         """A table that continues an input, ready for changes: filled from it if it is new."""
         source, prepare = self._continued(name)
         table = self.table(name)
-        if source in self.inputs and not table.writes():
+        if not table.writes() and source in self.inputs:
             table.replace(prepare(self.inputs[source]), "adopted")
         return table
 
-    def current(self, name: str, before: str | None = None) -> DataFrame:
+    def current(
+        self, name: str, before: str | None = None, dates: DateRanges | None = None
+    ) -> DataFrame:
         """The rows of a table that continues an input, without writing anything."""
         source, prepare = self._continued(name)
         table = self.table(name)
-        return table.read(before) if table.writes(before) else prepare(self.inputs[source])
+        if table.writes(before):
+            return table.read(before, dates)
+        rows = prepare(self.inputs[source])
+        return rows if dates is None else rows.where(during(table.dated_by, dates))
 
     def sites(self) -> DataFrame:
         """The configured sites, with the station that pairing chose unless they moved since."""
@@ -137,7 +177,7 @@ class Deployment:
 
     def installation_files(self, name: str) -> DataFrame:
         """Each installation's `reading_files` or `bias_files`: as last written, or as delivered."""
-        written = text_files(self.spark, self.location(name)).read()
+        written = self.files(name).read()
         return self.inputs[name].join(written, "device_id", "left_anti").unionByName(written)
 
     def _continued(self, name: str) -> tuple[str, Callable[[DataFrame], DataFrame]]:
@@ -148,4 +188,20 @@ class Deployment:
             "error_history": ("bias_log", lambda rows: rows),
             "error_logs": ("bias_log", lambda rows: calibration.recent_logs(rows, self.settings)),
             "archive": ("forecast_archive", lambda rows: rows),
+            "published": (
+                "forecast_archive",
+                lambda rows: archive.current(rows).withColumns(time_features("target_ts")),
+            ),
         }[name]
+
+
+def job(function: Callable) -> Callable:
+    """Let a job on a deployment list each table once, and see only its own writes from then on."""
+
+    @functools.wraps(function)
+    def run(deployment: Deployment, *arguments, **keywords):
+        if deployment.listings is None:
+            deployment = replace(deployment, listings={})
+        return function(deployment, *arguments, **keywords)
+
+    return run

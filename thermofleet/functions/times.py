@@ -4,6 +4,7 @@ Everything here stays in `timestamp_ntz`. Spark's `date_trunc`, `date_format` an
 pass through the session's zone and would shift times that fall into its daylight-saving gap.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -19,6 +20,9 @@ TO_THE_SECOND = "yyyy-MM-dd HH:mm:ss"
 SNAPSHOT_LABEL = "yyyy-MM-dd_HH-mm-ss"
 CLOCK_AND_DAY = "HH:mm, dd MMM"
 
+# The first and last days of some periods, counted from the start of 1970.
+DateRanges = Sequence[tuple[int, int]]
+
 
 def moment(when: datetime) -> Column:
     """A wall-clock time as a literal."""
@@ -73,6 +77,27 @@ def clock_hours_between(start: str, end: str) -> Column:
     return F.expr(f"24 * datediff({end}, {start}) + hour({end}) - hour({start})")
 
 
+def date_of(when: datetime) -> DateRanges:
+    """The one date of a wall-clock time."""
+    day = (when - datetime(1970, 1, 1)).days
+    return [(day, day)]
+
+
+def during(time: str, dates: DateRanges, monthly: bool = False) -> Column:
+    """Whether a time is on one of the dates, as literal bounds that a scan can use.
+
+    With `monthly`, whether a month that is given by its first day has one of the dates.
+    """
+    day = "date_from_unix_date({})".format
+    periods = (
+        f"{time} BETWEEN trunc({day(first)}, 'month') AND {day(last)}"
+        if monthly
+        else f"{time} >= {day(first)}::timestamp_ntz AND {time} < {day(last + 1)}::timestamp_ntz"
+        for first, last in dates
+    )
+    return F.expr(" OR ".join(periods) or "FALSE")
+
+
 def format_time(ts: ColumnOrName, pattern: str) -> Column:
     """A timestamp as English text. The JSON writer is Spark's one formatter that needs no zone."""
     options = {"timestampNTZFormat": pattern, "locale": "en-US"}

@@ -1,59 +1,93 @@
-"""Update the sensors' error logs."""
+"""Update the sensors' error logs, and the history of all entries behind them."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermofleet.deployment import Deployment
+from thermofleet.deployment import Deployment, job
 from thermofleet.functions.times import moment
 from thermofleet.jobs.history import History
+from thermofleet.jobs.stations import keep_reports, known_observations
 from thermofleet.operators import calibration, comparison, observations
 from thermofleet.operators.ordering import number_after
-from thermofleet.session import lookup_side, materialize
+from thermofleet.session import lookup_side, materialize, together
 
 
+@job
 def calibrate(
     deployment: Deployment,
     as_of: datetime,
     observed: DataFrame | None = None,
     label: str | None = None,
+    sensors: DataFrame | None = None,
 ) -> DataFrame:
-    """Log each site's error against its latest observation once, and return every sensor's bias."""
-    logs = deployment.table("error_logs").replace(updated_logs(deployment, as_of, observed), label)
-    return calibration.with_bias(logs, deployment.settings).select(
+    """Log each site's error against its latest observation once, and return every sensor's bias.
+
+    With `sensors`, only these are read, written and returned.
+    """
+    if observed is None and deployment.table("station_reports").writes():
+        keep_reports(deployment)
+    table = deployment.table("error_logs") if sensors is None else deployment.adopt("error_logs")
+    logs, _ = together(
+        deployment.spark,
+        lambda: materialize(updated_logs(deployment, as_of, observed, sensors)),
+        lambda: deployment.adopt("error_history"),
+    )
+    entries = logs.where("appended").selectExpr("device_id", "inline(slice(entries, -1, 1))")
+    # Named after the logs that they extend, the entries are not recorded twice after a stop.
+    version = max((write.number for write in table.writes()), default=0)
+    record_entries(deployment, entries, ["device_id"], label or f"after-logs-{version}")
+    written = table.replace(logs, label) if sensors is None else table.add(logs, label)
+    return calibration.with_bias(written, deployment.settings).select(
         "device_id", "appended", "n_entries", "latest_error", "bias"
     )
 
 
 def updated_logs(
-    deployment: Deployment, as_of: datetime, observed: DataFrame | None = None
+    deployment: Deployment,
+    as_of: datetime,
+    observed: DataFrame | None = None,
+    sensors: DataFrame | None = None,
 ) -> DataFrame:
-    """The logs as a calibration would leave them.
+    """The logs, of all sensors or the given ones, as a calibration would leave them.
 
-    `observed` gives sites their observation. By default it is their station's latest stored one.
+    `observed` gives sites their observation, in place of their `known_observations`.
     """
-    sites = deployment.sites()
-    if observed is None:
-        stored = deployment.current("observation_store")
-        observed = observations.at_sites(sites, observations.latest(stored, as_of))
-    logs = calibration.covering(deployment.current("error_logs"), sites)
+    observed = known_observations(deployment, as_of) if observed is None else observed
+    logs, sites = deployment.current("error_logs"), deployment.sites()
+    if sensors is not None:
+        observed, logs, sites = (t.join(sensors, "device_id", "semi") for t in (observed, logs, sites))
     usable = lookup_side(observed.where("usable").select("device_id", "obs_ts", "ref_temp"))
-    nearby = History(deployment).around(usable, F.least("obs_ts", moment(as_of)))
+    nearby = History(deployment, sensors).around(usable, F.least("obs_ts", moment(as_of)))
     offers = calibration.measure_errors(usable, nearby, as_of)
-    return calibration.log_once(logs, offers, deployment.settings)
+    return calibration.log_once(calibration.covering(logs, sites), offers, deployment.settings)
 
 
-def backfill_errors(deployment: Deployment) -> DataFrame:
-    """Log every observed minute that the error history lacks, and return the new entries."""
+def record_entries(
+    deployment: Deployment, entries: DataFrame, order: list[str], label: str | None = None
+) -> None:
+    """Add materialized entries to the error history, numbered in the given order."""
     history = deployment.adopt("error_history")
-    logged = history.read()
+    if not entries.isEmpty():
+        history.add(number_after(entries, order, history.read(), "entry_id"), label)
+
+
+@job
+def backfill_errors(deployment: Deployment) -> DataFrame:
+    """Log every observed minute that the error history lacks, and return the new entries.
+
+    The log of a sensor that got entries becomes its latest minutes, so that they reach its bias.
+    """
+    logged = deployment.adopt("error_history").read()
     matched = comparison.matches(
         deployment.sites(),
         observations.first_per_minute(deployment.current("observation_store")),
         deployment.current("reading_store"),
     )
     new = materialize(comparison.unlogged(matched, logged))
-    if not new.isEmpty():
-        history.add(number_after(new, ["device_id", "obs_minute"], logged, "entry_id"))
+    extended = logged.join(new.select("device_id").distinct(), "device_id", "left_semi")
+    extended = extended.unionByName(new, allowMissingColumns=True)
+    deployment.adopt("error_logs").add_if_any(calibration.latest_logs(extended, deployment.settings))
+    record_entries(deployment, new, ["device_id", "obs_minute"])
     return new

@@ -1,28 +1,50 @@
 """What a dashboard shows of a deployment right now. These jobs only read."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from thermofleet.deployment import Deployment
-from thermofleet.jobs.forecasting import current_forecasts
+from thermofleet.deployment import Deployment, job
 from thermofleet.jobs.history import History
-from thermofleet.operators import calibration, dashboard, observations
+from thermofleet.jobs.stations import known_observations
+from thermofleet.operators import calibration, dashboard
+from thermofleet.operators.ordering import first_rows
 
 
+@job
 def status_board(deployment: Deployment) -> DataFrame:
     """Show every site's live reading, official reading, bias and next-hour forecast."""
-    # Service cycles see the feed before its observations are merged into the history.
-    reported = deployment.table("station_reports").read().withColumnRenamed("payload_id", "obs_id")
-    stored = deployment.current("observation_store")
-    official = observations.latest(stored.unionByName(reported.select(stored.columns)))
     return dashboard.status_board(
-        observations.at_sites(deployment.sites(), official),
-        History(deployment).latest(),
+        known_observations(deployment),
+        _live_readings(deployment),
         calibration.with_bias(deployment.current("error_logs"), deployment.settings),
-        current_forecasts(deployment),
+        deployment.current("published"),
         deployment.settings,
     )
 
 
+@job
+def site_states(deployment: Deployment) -> DataFrame:
+    """Show what the jobs so far have left of every site: readings, log, forecast and snapshots."""
+    return dashboard.site_states(
+        deployment.sites(),
+        deployment.table("reading_store").read().where("payload_id IS NOT NULL"),
+        _live_readings(deployment),
+        calibration.with_bias(deployment.current("error_logs"), deployment.settings),
+        deployment.current("published"),
+        deployment.current("archive"),
+    )
+
+
+@job
 def forecast_curve(deployment: Deployment) -> DataFrame:
     """Show each sensor's current forecast and its live reading as chart series."""
-    return dashboard.curve(current_forecasts(deployment), History(deployment).latest())
+    return dashboard.curve(deployment.current("published"), _live_readings(deployment))
+
+
+def _live_readings(deployment: Deployment) -> DataFrame:
+    """Each sensor's newest reading, from the store or from the live table if that is ahead."""
+    stored, live = History(deployment).latest(), deployment.table("live_readings")
+    if not live.writes():
+        return stored
+    both = stored.select("device_id", "ts", "temp").unionByName(live.read(), allowMissingColumns=True)
+    return first_rows(both, ["device_id"], [F.desc("ts"), F.desc("seq")])

@@ -3,18 +3,19 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from thermofleet.deployment import Deployment
+from thermofleet.deployment import Deployment, job
 from thermofleet.functions.features import time_features
 from thermofleet.jobs.calibration import calibrate
 from thermofleet.jobs.history import History
-from thermofleet.operators import archive, training
+from thermofleet.operators import archive, calibration, training
 from thermofleet.operators.forecast import correct, predict_sensors
 from thermofleet.session import materialize, together
 from thermofleet.sources import forecast_files
-from thermofleet.sources.device_files import text_files
 
 
+@job
 def forecast(deployment: Deployment, as_of: datetime) -> DataFrame:
     """Calibrate, then forecast every sensor with enough history, and publish the result."""
     days = training.sensor_days(History(deployment).hourly(as_of))
@@ -22,17 +23,43 @@ def forecast(deployment: Deployment, as_of: datetime) -> DataFrame:
     return published
 
 
+@job
+def forecast_from_live_tables(deployment: Deployment, as_of: datetime) -> DataFrame:
+    """Forecast and publish from what the streams keep, without reading the raw history.
+
+    The hourly means train the model, each sensor's latest matched errors become its log and give
+    its bias, and its latest reading anchors the blend.
+    """
+    settings = deployment.settings
+    errors = deployment.table("live_errors").read().where("error IS NOT NULL")
+    logs = calibration.with_bias(calibration.latest_logs(errors, settings), settings)
+    live = deployment.table("live_readings").read()
+    hours = (
+        deployment.table("live_hours")
+        .read()
+        .withColumn("n_readings", F.col("n_temps"))
+        .join(live.selectExpr("device_id", "ts AS latest_ts", "temp AS latest_temp"), "device_id")
+    )
+    biases, predicted = together(
+        deployment.spark,
+        lambda: deployment.table("matched_bias").replace(logs),
+        lambda: materialize(predict_sensors(training.sensor_days(hours), as_of, settings)),
+    )
+    return publish(deployment, correct(predicted, biases, settings))
+
+
 def calibrate_and_publish(
     deployment: Deployment,
     as_of: datetime,
     days: DataFrame,
     observed: DataFrame | None = None,
     label: str | None = None,
+    sensors: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Calibrate while predicting from the training `days`; return the biases and the forecasts."""
     biases, predicted = together(
         deployment.spark,
-        lambda: calibrate(deployment, as_of, observed, label),
+        lambda: calibrate(deployment, as_of, observed, label, sensors),
         lambda: materialize(predict_sensors(days, as_of, deployment.settings)),
     )
     return biases, publish(deployment, correct(predicted, biases, deployment.settings), label)
@@ -40,37 +67,29 @@ def calibrate_and_publish(
 
 def publish(deployment: Deployment, forecasts: DataFrame, label: str | None = None) -> DataFrame:
     """Replace the published forecasts of these sensors, whole, and keep those of the others."""
-    return deployment.table("published").add(_with_features(forecasts), label)
+    return deployment.adopt("published").add(_with_features(forecasts), label)
 
 
 def publish_newer(deployment: Deployment, snapshots: DataFrame) -> DataFrame:
     """Publish each sensor's latest snapshot if it is newer than what is out; return the table."""
-    published = deployment.table("published")
+    published = deployment.adopt("published")
     newer = archive.newer_than(archive.current(snapshots), published.read())
     published.add_if_any(_with_features(newer))
     return published.read()
 
 
-def current_forecasts(deployment: Deployment) -> DataFrame:
-    """Each sensor's published forecast; until anything is published, its latest archived one."""
-    published = deployment.table("published")
-    if published.writes():
-        return published.read()
-    return archive.current(deployment.current("archive"))
-
-
 def take_snapshot(deployment: Deployment, as_of: datetime) -> DataFrame:
     """Archive the current forecasts under the time `as_of`, once, and list all snapshots."""
     table = deployment.adopt("archive")
-    table.add_if_any(archive.stamp(current_forecasts(deployment), table.read(), as_of))
+    table.add_if_any(archive.stamp(deployment.current("published"), table.read(), as_of))
     return archive.catalogue(table.read(), as_of)
 
 
 def export_forecasts(deployment: Deployment) -> DataFrame:
     """Write each sensor's current forecast as a JSON document, and return the records read back."""
-    files = text_files(deployment.spark, deployment.location("forecast_documents"))
-    documents = forecast_files.render_json(current_forecasts(deployment))
-    return forecast_files.scan_json(files.write(documents))
+    files = deployment.files("forecast_documents")
+    files.write(forecast_files.render_json(deployment.current("published")))
+    return forecast_files.scan_json(files.read())
 
 
 def export_snapshots(deployment: Deployment) -> DataFrame:

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from thermofleet.deployment import Deployment
+from thermofleet.deployment import Deployment, job
 from thermofleet.jobs.calibration import updated_logs
 from thermofleet.jobs.history import History
 from thermofleet.operators import calibration, dashboard, training
@@ -19,6 +19,7 @@ from thermofleet.sources.inputs import Inputs
 logger = logging.getLogger(__name__)
 
 
+@job
 def check_health(deployment: Deployment, as_of: datetime) -> DataFrame:
     """Say for every site whether it has readings, a bias and a forecast.
 

@@ -1,62 +1,64 @@
 """Read a deployment's readings without going through all of them in every cycle."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermofleet.deployment import Deployment
+from thermofleet.deployment import CYCLES_PER_DAY, Deployment
 from thermofleet.functions.expressions import ColumnOrName
-from thermofleet.functions.times import floor_hour, moment, tumbling_hour
+from thermofleet.functions.times import date_of, floor_hour, moment, tumbling_hour
 from thermofleet.operators import hours, readings
-from thermofleet.operators.pruning import on_dates_of
+from thermofleet.operators.pruning import dates_of
 from thermofleet.session import lookup_side
-from thermofleet.sources.storage import Write
+from thermofleet.sources.storage import Table, Write
 
-# Each load adds a part to the hours that it touches. After this many, the parts are merged.
+# Each load adds a part to the summaries that it touches. After this many, the parts are merged.
 MAX_PIECES = 96
 
 
 class History:
-    """The reading store together with its *rollup*, a table of hourly summaries.
+    """The reading store together with its *rollups*: summaries by hour, and totals by sensor.
 
-    The rollup follows the store write by write, and each of its writes is labelled with the number
-    of the last store write that it covers. Whatever it has not covered yet is read from the store,
-    so answers are right however far it lags. Until a store exists, they come from the raw input.
+    Whatever a rollup has not covered yet is read from the store, so answers are right however far
+    it lags. Until a store exists, they come from the raw input.
     """
 
-    def __init__(self, deployment: Deployment) -> None:
-        self._deployment = deployment
+    def __init__(self, deployment: Deployment, sensors: DataFrame | None = None) -> None:
+        """With `sensors`, all answers are about these alone, picked before any aggregation."""
+        self._deployment, self._sensors = deployment, sensors
         self._store = deployment.table("reading_store")
-        self._rollup = deployment.table("reading_hours")
+        self._hours = _Rollup(deployment.table("reading_hours"), self._store, hours.merge)
+        self._totals = _Rollup(deployment.table("reading_totals"), self._store, hours.per_sensor)
 
     def roll_up(self, lag: int = 0) -> None:
         """Summarise the store's new writes, if there are more than `lag` of them."""
-        pending = self._pending()
-        if len(pending) <= lag:
-            return
-        label = str(pending[-1].number)
-        if self._is_rolled_up() and len(self._rollup.live_writes()) < MAX_PIECES:
-            self._rollup.add(hours.summarise(self._store.read_writes(pending)), label)
-        else:
-            self._rollup.replace(hours.merge(self._parts()), label)
+        if len(self._hours.pending()) > lag:
+            self._hours.extend(self._hourly_parts)
+        if len(self._totals.pending()) > lag:
+            self._totals.extend(self._total_parts)
+        if not self._totals.pending() and len(self._store.changes()) > CYCLES_PER_DAY:
+            self._store.compact()
 
     def per_sensor(self) -> DataFrame:
         """Each sensor's number of readings and its latest one."""
-        return hours.per_sensor(self._parts())
+        return hours.per_sensor(self._chosen(self._total_parts()))
 
     def hourly(self, as_of: datetime | None = None) -> DataFrame:
         """The hourly summary of all readings, or of those taken by `as_of`."""
-        stored = self._deployment.current("reading_store")
-        taken = readings.until(stored, as_of) if as_of else stored
-        if not self._is_rolled_up():
-            return hours.summarise(taken)
-        in_one_piece = len(self._rollup.live_writes()) == 1 and not self._pending()
-        summary = self._rollup.read() if in_one_piece else hours.merge(self._parts())
+        if not self._hours.is_begun():
+            stored = self._chosen(self._deployment.current("reading_store"))
+            return hours.summarise(readings.until(stored, as_of) if as_of else stored)
+        summary = self._chosen(self._hourly_parts())
+        if len(self._hours.table.live_writes()) > 1 or self._hours.pending():
+            summary = hours.merge(summary)
         if as_of is None:
             return summary
         open_hour = floor_hour(moment(as_of))
-        so_far = hours.summarise(taken.where(F.col("ts") >= open_hour))
+        today = readings.until(self._chosen(self._store.read(dates=date_of(as_of))), as_of)
+        so_far = hours.summarise(today.where(F.col("ts") >= open_hour))
         return summary.where(F.col("hour_start") < open_hour).unionByName(so_far)
 
     def in_hours_of(self, moments: DataFrame, time: ColumnOrName) -> DataFrame:
@@ -64,18 +66,18 @@ class History:
         probed = moments.select("device_id", floor_hour(time).alias("hour_start"))
         probed = lookup_side(probed.distinct())
         return (
-            on_dates_of(self._store.read(), "ts", probed.select("hour_start"))
+            self._store.read(dates=dates_of(probed.select("hour_start")))
             .withColumn("hour_start", tumbling_hour("ts"))
             .join(probed, hours.SENSOR_HOUR, "left_semi")
         )
 
     def edges(self) -> DataFrame:
         """Readings among which are the first and the latest of every sensor-hour."""
-        return hours.edges(self._parts())
+        return hours.edges(self._chosen(self._hourly_parts()))
 
     def around(self, moments: DataFrame, time: ColumnOrName) -> DataFrame:
         """Readings, possibly repeated, that include the closest on either side of each moment."""
-        if self._is_rolled_up():
+        if self._hours.is_begun():
             inside = self.in_hours_of(moments, time)
             return inside.unionByName(self.edges(), allowMissingColumns=True)
         return self._store.read() if self._store.writes() else self._deployment.inputs["readings"]
@@ -83,19 +85,49 @@ class History:
     def latest(self) -> DataFrame:
         """The `ts` and `temp` of each sensor's newest reading."""
         if not self._store.writes():
-            return readings.latest(self._deployment.inputs["readings"])
+            return readings.latest(self._chosen(self._deployment.inputs["readings"]))
         return self.per_sensor().selectExpr("device_id", "latest_ts AS ts", "latest_temp AS temp")
 
-    def _pending(self) -> list[Write]:
-        covered = max((int(w.label) for w in self._rollup.writes() if w.label), default=0)
-        return [write for write in self._store.live_writes() if write.number > covered]
+    def _chosen(self, rows: DataFrame) -> DataFrame:
+        return rows if self._sensors is None else rows.join(self._sensors, "device_id", "left_semi")
+
+    def _hourly_parts(self) -> DataFrame:
+        if self._hours.is_begun():
+            return self._hours.parts()
+        return hours.as_parts(self._deployment.current("reading_store"))
+
+    def _total_parts(self) -> DataFrame:
+        return self._totals.parts() if self._totals.is_begun() else self._hourly_parts()
+
+
+@dataclass(frozen=True)
+class _Rollup:
+    """A summary whose writes are labelled with the number of the last store write they cover."""
 
-    def _is_rolled_up(self) -> bool:
-        """Whether the rollup covers any of the store; it covers nothing of a rewritten store."""
-        return self._pending() != self._store.live_writes()
+    table: Table
+    store: Table
+    merge: Callable[[DataFrame], DataFrame]
+
+    def pending(self) -> list[Write]:
+        """The store's live writes with rows that are not covered. A merge brings none of its own."""
+        covered = max((int(w.label) for w in self.table.writes() if w.label), default=0)
+        return [w for w in self.store.live_writes() if w.number - (w.kind == "merged") > covered]
+
+    def is_begun(self) -> bool:
+        """Whether only changes are missing; nothing is covered of a store that was rewritten."""
+        pending = self.pending()
+        return pending != self.store.live_writes() and all(w.kind == "change" for w in pending)
+
+    def parts(self) -> DataFrame:
+        covered = self.table.read()
+        return covered.union(self._new_parts().select(covered.columns))
+
+    def extend(self, all_parts: Callable[[], DataFrame]) -> None:
+        label = str(self.pending()[-1].number)
+        if self.is_begun() and len(self.table.live_writes()) < MAX_PIECES:
+            self.table.add(self.merge(self._new_parts()), label)
+        else:
+            self.table.replace(self.merge(all_parts()), label)
 
-    def _parts(self) -> DataFrame:
-        if not self._is_rolled_up():
-            return hours.as_parts(self._deployment.current("reading_store"))
-        pending = self._store.read_writes(self._pending())
-        return self._rollup.read().unionByName(hours.as_parts(pending))
+    def _new_parts(self) -> DataFrame:
+        return hours.as_parts(self.store.read_writes(self.pending()))

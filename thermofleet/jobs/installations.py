@@ -2,15 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from thermofleet.deployment import Deployment
+from thermofleet.deployment import Deployment, job
 from thermofleet.jobs.stations import look_up_stations
 from thermofleet.operators import calibration, csv_append, hours, readings, training
 from thermofleet.operators.forecast import correct, predict_sensors
 from thermofleet.session import materialize, together
 from thermofleet.sources import bias_files, csv_stores, forecast_files
-from thermofleet.sources.device_files import text_files
 
 
 def extend_csv_stores(deployment: Deployment) -> DataFrame:
@@ -19,8 +19,9 @@ def extend_csv_stores(deployment: Deployment) -> DataFrame:
     items = materialize(csv_append.items_beyond_mark(files, deployment.inputs["sensor_payloads"]))
     appended = materialize(csv_append.align(items))
     if not appended.isEmpty():
-        stores = text_files(deployment.spark, deployment.location("reading_files"))
-        stores.write(csv_append.extended_stores(files, appended), "ts")
+        # The new bodies are settled first, so that a retried task reads no file that it replaced.
+        extended = materialize(csv_append.extended_stores(files, appended))
+        deployment.files("reading_files").write(extended)
     return csv_append.values(appended)
 
 
@@ -43,16 +44,36 @@ def forecast_installations(deployment: Deployment, as_of: datetime) -> DataFrame
         return materialize(predict_sensors(days, as_of, settings))
 
     logs, predicted = together(deployment.spark, calibrate, predict)
-    _write_logs(deployment, logs.where("appended"))
     forecasts = correct(predicted, calibration.with_bias(logs, settings), settings)
-    return forecast_files.write_csv(forecasts, deployment.location("forecast_files"))
+    _write_files(deployment, forecasts, logs.where("appended"))
+    return forecast_files.scan_csv(deployment.files("forecast_files"))
 
 
 def export_error_logs(deployment: Deployment) -> DataFrame:
     """Write each sensor's current error log as its JSON file, and return the entries read back."""
-    return bias_files.scan(_write_logs(deployment, deployment.current("error_logs")))
+    files = deployment.files("bias_files")
+    files.write(bias_files.render(deployment.current("error_logs")))
+    return bias_files.scan(files.read())
 
 
-def _write_logs(deployment: Deployment, logs: DataFrame) -> DataFrame:
-    files = text_files(deployment.spark, deployment.location("bias_files"))
-    return files.write(bias_files.render(logs))
+@job
+def export_current_files(deployment: Deployment) -> DataFrame:
+    """Bring each sensor's forecast CSV and JSON log up to date, and return their records."""
+    _write_files(deployment, deployment.current("published"), deployment.current("error_logs"))
+    position = F.row_number().over(Window.partitionBy("device_id").orderBy("target_ts")) - 1
+    forecasts = forecast_files.scan_csv(deployment.files("forecast_files")).select(
+        "device_id", F.lit("forecast"), position, "target_ts", "knn_temp", "corrected_temp"
+    )
+    logs = bias_files.scan(deployment.files("bias_files").read()).select(
+        "device_id", F.lit("log"), "pos", "obs_minute", "local_temp", "error"
+    )
+    columns = ("device_id", "file_kind", "pos", "record_ts", "raw_temp", "value")
+    return forecasts.union(logs).toDF(*columns)
+
+
+def _write_files(deployment: Deployment, forecasts: DataFrame, logs: DataFrame) -> None:
+    together(
+        deployment.spark,
+        lambda: deployment.files("forecast_files").write(forecast_files.render_csv(forecasts)),
+        lambda: deployment.files("bias_files").write(bias_files.render(logs)),
+    )

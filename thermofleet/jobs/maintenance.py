@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from thermofleet.deployment import TABLES, Deployment
+from thermofleet.deployment import TABLES, Deployment, job
+from thermofleet.jobs.history import History
 
 
+@job
 def compact_tables(deployment: Deployment) -> DataFrame:
     """Fold each table's changes into one write, and list the folders that may now be expired."""
+    History(deployment).roll_up()
     spent = [(name, folder) for name in TABLES for folder in deployment.table(name).compact()]
     return deployment.spark.createDataFrame(spent, "table string, superseded_folder string")

@@ -1,65 +1,83 @@
 """Whole service cycles, from the raw feeds to published and archived forecasts.
 
-The writes of one cycle share a label. The store is written first and the archive last, so a label
-that the store has and the archive lacks marks a cycle that was cut short. The next run takes that
-label up again and makes only the writes that are missing.
+The writes of one cycle share a label. A label that its first table has and its last table lacks
+marks a cycle that was cut short. The next run takes that label up again and makes only the writes
+that are missing.
 """
 
 import uuid
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from thermofleet.deployment import Deployment
+from thermofleet.deployment import Deployment, job
+from thermofleet.jobs import intake
+from thermofleet.jobs.calibration import record_entries
 from thermofleet.jobs.forecasting import calibrate_and_publish, publish
 from thermofleet.jobs.history import History
 from thermofleet.jobs.readings import load_in_turn, load_payloads
 from thermofleet.jobs.stations import keep_reports, look_up_stations
 from thermofleet.operators import dashboard, log_queue, replay, training
-from thermofleet.session import materialize, together
+from thermofleet.operators.pruning import dates_of
+from thermofleet.session import lookup_side, materialize, together
 
+# The tables that a cycle changes after the store. A new deployment fills them while it ingests.
+_CONTINUED = ("error_logs", "error_history", "published", "archive")
 
+
+@job
 def refresh(deployment: Deployment, as_of: datetime) -> DataFrame:
     """Ingest, then calibrate, forecast, publish and archive the sensors that got new readings."""
-    label, archive = _open_cycle(deployment, "cycle"), deployment.adopt("archive")
-    added, observed = _load_feeds(deployment, label)
+    archive = deployment.table("archive")
+    label = _open_cycle(deployment, "cycle", first="reading_store", last="archive")
+    added, observed = _load_feeds(deployment, label, _CONTINUED)
     if not deployment.table("reading_store").has(label):
         return archive.read_writes([])
-    changed = added.select("device_id").distinct()
-    days = _training_days(deployment, as_of, changed)
-    observed = observed.join(changed, "device_id", "left_semi")
-    _, published = calibrate_and_publish(deployment, as_of, days, observed, label)
+    changed, days = _training_days(deployment, as_of, added)
+    _, published = calibrate_and_publish(deployment, as_of, days, observed, label, changed)
     return archive.add(published, label)
 
 
+@job
 def force_refresh(deployment: Deployment, as_of: datetime) -> DataFrame:
     """Ingest, then calibrate and forecast every site without archiving; return its figures."""
     added, observed = _load_feeds(deployment)
-    days = materialize(_training_days(deployment, as_of, deployment.sites()))
+    days = materialize(_training_days(deployment, as_of, deployment.sites())[1])
     biases, published = calibrate_and_publish(deployment, as_of, days, observed)
     return dashboard.refreshed_board(observed, added, training.coverage(days), biases, published)
 
 
+@job
 def replay_payloads(deployment: Deployment) -> DataFrame:
-    """Run one cycle for every landed payload that is not in the store yet; return all forecasts."""
-    label = _open_cycle(deployment, "replay")
-    return run_cycles(deployment, deployment.inputs["sensor_payloads"], label)
+    """Run one cycle for every landed payload that the journal lacks; return all their forecasts."""
+    landed, receipts = deployment.inputs["sensor_payloads"], deployment.table("replay_receipts")
+    label = _open_cycle(deployment, "replay", first="replay_receipts", last="journal")
+    ids = receipts.add_if_any(intake.unseen_ids(landed, deployment.table("journal").read()), label)
+    if (payloads := intake.with_ids(landed, ids)) is None:
+        return deployment.table("archive").read_writes([])
+    return run_cycles(deployment, payloads, label)
 
 
+@job
 def run_cycles(deployment: Deployment, payloads: DataFrame, label: str) -> DataFrame:
-    """Run one cycle per payload, as of the time it was fetched, and return all their forecasts."""
-    spark, settings, history = deployment.spark, deployment.settings, History(deployment)
-    added, reports = together(
+    """Run and journal one cycle per payload, as of its fetch, and return all their forecasts."""
+    spark, settings = deployment.spark, deployment.settings
+    added, reports, fetches, *_ = together(
         spark,
         lambda: load_in_turn(deployment, payloads, label),
         lambda: keep_reports(deployment),
+        lambda: materialize(payloads.drop("body")),
+        *(partial(deployment.adopt, name) for name in _CONTINUED),
     )
-    cycles = materialize(replay.cycles_of(added, payloads))
-    observed, _ = together(
+    cycles = materialize(replay.cycles_of(added, fetches))
+    observed, sensors, _ = together(
         spark,
         lambda: materialize(replay.observed_by(cycles, deployment.sites(), reports)),
-        history.roll_up,
+        lambda: lookup_side(cycles.select("device_id").distinct()),
+        History(deployment).roll_up,
     )
+    history = History(deployment, sensors)
 
     def log_errors() -> DataFrame:
         probed = history.in_hours_of(observed, "probe_ts")
@@ -69,41 +87,56 @@ def run_cycles(deployment: Deployment, payloads: DataFrame, label: str) -> DataF
 
     def predict() -> DataFrame:
         last_hours = history.in_hours_of(cycles, "cutoff")
-        hours = history.hourly().join(cycles, "device_id", "left_semi")
-        return materialize(replay.predictions(cycles, hours, last_hours, settings))
+        return materialize(replay.predictions(cycles, history.hourly(), last_hours, settings))
 
     decisions, predicted = together(spark, log_errors, predict)
-    forecasts = materialize(replay.corrected(predicted, decisions, settings))
+    archive = deployment.table("archive")
     if deployment.table("reading_store").has(label):
-        logs = log_queue.logs_after(decisions, settings)
+        forecasts = materialize(replay.corrected(predicted, decisions, settings))
+        logs, entries = log_queue.logs_after(decisions, settings), decisions.where("offered AND appended")
         together(
             spark,
-            lambda: deployment.table("error_logs").replace(logs, label),
+            lambda: deployment.table("error_logs").add(logs, label),
+            lambda: record_entries(deployment, entries, ["turn"], label),
             lambda: publish(deployment, replay.last_per_sensor(forecasts), label),
+            lambda: archive.add(forecasts, label),
         )
-        deployment.adopt("archive").add(forecasts, label)
-    return forecasts
-
-
-def _load_feeds(deployment: Deployment, label: str | None = None) -> list[DataFrame]:
+    archived, journal = archive.read_labelled(label), deployment.table("journal")
+    if journal.writes(before=label):
+        noted = journal.read(before=label, dates=dates_of(fetches.select("fetched_at")))
+        fetches = fetches.join(noted, "payload_id", "left_anti")
+    rejects = deployment.table("sensor_rejects").read()
+    journal.add(replay.journal(fetches, rejects, added, decisions, archived, settings), label)
+    return archived
+
+
+def _load_feeds(
+    deployment: Deployment, label: str | None = None, adopting: tuple[str, ...] = ()
+) -> list[DataFrame]:
     """The readings that the sensor payloads add to the store, and each site's observation."""
     return together(
         deployment.spark,
         lambda: load_payloads(deployment, label),
         lambda: materialize(look_up_stations(deployment)),
-    )
+        *(partial(deployment.adopt, name) for name in adopting),
+    )[:2]
 
 
-def _training_days(deployment: Deployment, as_of: datetime, sensors: DataFrame) -> DataFrame:
-    history = History(deployment)
-    history.roll_up()
-    return training.sensor_days(history.hourly(as_of)).join(sensors, "device_id", "left_semi")
+def _training_days(
+    deployment: Deployment, as_of: datetime, rows: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The sensors that occur in `rows`, and their training days."""
+    sensors, _ = together(
+        deployment.spark,
+        lambda: lookup_side(rows.select("device_id").distinct()),
+        History(deployment).roll_up,
+    )
+    return sensors, training.sensor_days(History(deployment, sensors).hourly(as_of))
 
 
-def _open_cycle(deployment: Deployment, kind: str) -> str:
+def _open_cycle(deployment: Deployment, kind: str, first: str, last: str) -> str:
     """The label of the last cycle of this kind if it did not finish, or else a new one."""
-    writes = deployment.table("reading_store").writes()
-    begun = [write.label for write in writes if write.label.startswith(f"{kind}-")]
-    if begun and not deployment.table("archive").has(begun[-1]):
+    begun = [w.label for w in deployment.table(first).writes() if w.label.startswith(f"{kind}-")]
+    if begun and not deployment.table(last).has(begun[-1]):
         return begun[-1]
     return f"{kind}-{uuid.uuid4().hex}"

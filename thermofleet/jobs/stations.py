@@ -1,10 +1,13 @@
 """Keep the observation history, the station directory and the pairing of sites up to date."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermofleet.deployment import Deployment
-from thermofleet.jobs.readings import set_aside
+from thermofleet.functions.times import moment
+from thermofleet.jobs import intake
 from thermofleet.operators import observations, stations
 from thermofleet.operators.ordering import number_after
 from thermofleet.session import materialize
@@ -12,17 +15,32 @@ from thermofleet.sources import station_feed
 
 
 def keep_reports(deployment: Deployment) -> DataFrame:
-    """All reports of the feed so far, parsing only the downloads that came since the last call.
+    """All reports of the feed so far, parsing only the downloads that came since the last call."""
+    table, receipts = deployment.table("station_reports"), deployment.table("station_receipts")
+    landed = deployment.inputs["station_payloads"]
+    ids = intake.unseen_ids(landed, receipts.read())
+    if (downloads := intake.with_ids(landed, ids)) is not None:
+        # A stop before the receipts repeats these reports, which changes no station's latest one.
+        table.add(station_feed.reports(_listings(deployment, downloads), deployment.settings))
+        receipts.add(ids)
+    return table.read()
+
 
-    Downloads are expected to land in the order of their `payload_id`.
+def known_observations(deployment: Deployment, as_of: datetime | None = None) -> DataFrame:
+    """Each site's official observation, as all jobs on a deployment see it.
+
+    For a station that the kept reports list, that is its last one fetched by `as_of`. For any
+    other, it is the latest by then in the observation history or the live table.
     """
-    table = deployment.table("station_reports")
-    downloads = deployment.inputs["station_payloads"]
-    if table.writes():
-        last = table.read_writes(table.writes()[-1:]).agg(F.max("payload_id")).first()[0]
-        downloads = downloads.where(F.col("payload_id") > last)
-    table.add_if_any(station_feed.reports(_listings(deployment, downloads), deployment.settings))
-    return table.read()
+    stored = deployment.current("observation_store")
+    live = deployment.table("live_observations").read().withColumnRenamed("payload_id", "obs_id")
+    recorded = observations.latest(stored.unionByName(live.select(stored.columns)), as_of)
+    reports = deployment.table("station_reports").read()
+    if as_of:
+        reports = reports.where(F.col("fetched_at") <= moment(as_of))
+    reported = observations.last_reported(reports).select(recorded.columns)
+    current = recorded.join(reported, "station_id", "left_anti").unionByName(reported)
+    return observations.at_sites(deployment.sites(), current)
 
 
 def look_up_stations(deployment: Deployment) -> DataFrame:
@@ -68,5 +86,5 @@ def pair_sites(deployment: Deployment) -> DataFrame:
 def _listings(deployment: Deployment, downloads: DataFrame) -> DataFrame:
     """The station records of the downloads. Unreadable downloads are set aside on the way."""
     parsed = materialize(station_feed.parse(downloads))
-    set_aside(deployment.table("station_rejects"), parsed.where("fault IS NOT NULL"))
+    intake.set_aside(deployment.table("station_rejects"), parsed.where("fault IS NOT NULL"))
     return station_feed.listings(parsed)

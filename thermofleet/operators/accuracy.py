@@ -32,14 +32,14 @@ def at_target_times(readings: DataFrame, archive: DataFrame) -> DataFrame:
     return kept.drop("hour_start")
 
 
-def pairs(archive: DataFrame, readings: DataFrame) -> DataFrame:
+def pairs(archive: DataFrame, readings: DataFrame, *apart_by: str) -> DataFrame:
     """Every archived prediction beside the clean reading taken at exactly its target time."""
     actuals = readings.selectExpr("device_id", "ts AS target_ts", "temp AS actual_temp")
     return (
-        distinct_rows(archive)
+        distinct_rows(archive, *apart_by)
         .join(actuals, ["device_id", "target_ts"])
         .where("corrected_temp IS NOT NULL AND actual_temp IS NOT NULL")
-        .selectExpr(*_PREDICTION, "actual_temp", "corrected_temp - actual_temp AS error")
+        .selectExpr(*_PREDICTION, *apart_by, "actual_temp", "corrected_temp - actual_temp AS error")
     )
 
 
@@ -66,6 +66,23 @@ def by_month(scored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def review(archive: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each sensor's monthly error over all snapshots, and over those that its payloads set off."""
+    new_error = F.when(F.col("payload_id").isNotNull(), F.abs("error"))
+    return (
+        pairs(archive, readings, "payload_id")
+        .groupBy("device_id", _month())
+        .agg(
+            F.count("*").alias("n_pairs"),
+            F.count_distinct(F.struct("issued_at", "payload_id")).alias("n_snapshots"),
+            _mae().alias("mae"),
+            (_mae() < settings.mae_target).alias("passed"),
+            F.count(new_error).alias("n_new_pairs"),
+            F.avg(new_error).alias("mae_new"),
+        )
+    )
+
+
 def by_lead(scored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """How the fleet's error grows with the number of hours ahead."""
     return scored.groupBy("lead_hours").agg(

@@ -14,9 +14,12 @@ SNAPSHOT = ["device_id", "issued_at"]
 VALUES = ("lead_hours", "knn_temp", "corrected_temp")
 
 
-def distinct_rows(archive: DataFrame) -> DataFrame:
-    """Every archived row once, with null in place of non-finite temperatures."""
-    return archive.groupBy(*SNAPSHOT, "target_ts").agg(
+def distinct_rows(archive: DataFrame, *apart_by: str) -> DataFrame:
+    """Every archived row once, with null in place of non-finite temperatures.
+
+    Snapshots with the same time of issue are copies, unless a column in `apart_by` differs.
+    """
+    return archive.groupBy(*SNAPSHOT, "target_ts", *apart_by).agg(
         F.first("lead_hours").alias("lead_hours"),
         *(finite(F.first(name)).alias(name) for name in VALUES[1:]),
     )

@@ -43,6 +43,12 @@ def recent_logs(entries: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def latest_logs(entries: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Like `recent_logs`, but by the minute observed, however late an entry arrived."""
+    order = ["obs_minute", *({"entry_id"} & set(entries.columns))]
+    return recent_logs(entries.withColumn("entry_id", F.struct(*order)), settings)
+
+
 def covering(logs: DataFrame, sites: DataFrame) -> DataFrame:
     """The logs, and an empty one for every site that has none."""
     return logs.join(sites, "device_id", "full").selectExpr(

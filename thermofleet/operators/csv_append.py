@@ -53,7 +53,7 @@ def align(items: DataFrame) -> DataFrame:
 
 
 def extended_stores(files: DataFrame, appended: DataFrame) -> DataFrame:
-    """The stores that grow, a line of text to a row and unique on `ts`, which a header lacks."""
+    """The new `body` of each store that grows: its header, then its lines, unique on time."""
     grown = appended.select("device_id", "header").distinct()
     old_lines = csv_stores.lines(files).join(grown, "device_id", "left_semi")
     kept = first_rows(old_lines, ["device_id", "ts"], [F.desc("seq")]).withColumn(
@@ -63,7 +63,9 @@ def extended_stores(files: DataFrame, appended: DataFrame) -> DataFrame:
         grown.withColumn("cells", F.col("header"))
         .unionByName(kept, allowMissingColumns=True)
         .unionByName(appended, allowMissingColumns=True)
-        .select("device_id", "ts", csv_stores.format_line("cells").alias("body"))
+        .select("device_id", "ts", csv_stores.format_line("cells").alias("line"))
+        .groupBy("device_id")
+        .agg(F.expr(r"array_join(sort_array(collect_list(struct(ts, line))).line, '\n') AS body"))
     )
 
 

@@ -48,6 +48,38 @@ def status_board(
     )
 
 
+def site_states(
+    sites: DataFrame,
+    added: DataFrame,
+    live: DataFrame,
+    biases: DataFrame,
+    forecasts: DataFrame,
+    archive: DataFrame,
+) -> DataFrame:
+    """Every site's `added` and newest readings, its log, its forecast and its count of snapshots."""
+    issues = forecasts.groupBy("device_id").agg(
+        F.max("issued_at").alias("issued_at"),
+        F.min_by("corrected_temp", "target_ts").alias("next_hour_temp"),
+    )
+    counts = added.groupBy("device_id").agg(F.count("*").alias("rows_added"))
+    snapshots = archive.groupBy("device_id").agg(F.count_distinct("issued_at").alias("n_snapshots"))
+    for figures in (counts, live, biases, issues, snapshots):
+        sites = sites.join(figures, "device_id", "left")
+    return sites.fillna(0, ["rows_added", "latest_error", "bias", "n_snapshots"]).selectExpr(
+        "device_id",
+        "rows_added",
+        "ts AS sensor_ts",
+        "temp AS sensor_temp",
+        "last_minute",
+        "latest_error",
+        "bias",
+        "issued_at",
+        "next_hour_temp",
+        "n_snapshots",
+        "ts IS NOT NULL AND issued_at IS NOT NULL AS ready",
+    )
+
+
 def refreshed_board(
     observed: DataFrame,
     added: DataFrame,

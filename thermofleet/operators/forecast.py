@@ -6,11 +6,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermofleet.functions.features import DAY_FEATURES, FEATURES
 from thermofleet.functions.numbers import hundredths
 from thermofleet.functions.times import add_hours, clock_hours_between, floor_hour, moment
 from thermofleet.operators import neighbours, training
+from thermofleet.operators.fan_out import fan_out
 from thermofleet.operators.training import SENSOR
-from thermofleet.session import task_count
+from thermofleet.session import materialize, task_count
 from thermofleet.settings import DEFAULTS, Settings
 
 
@@ -28,26 +30,64 @@ def horizon_neighbours(
     days: DataFrame, as_of: datetime, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The neighbours of the full hours after `as_of`, for every sensor with enough history."""
-    return _search_horizon(days.withColumn("issued_at", moment(as_of)), SENSOR, settings)
+    fits = _by_target_day(days.withColumn("issued_at", moment(as_of)), SENSOR, settings)
+    return _search(fits.where("day_hours > 0"), SENSOR, settings)
 
 
 def predict_sensors(days: DataFrame, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:
-    """The uncorrected forecast of each sensor, issued at `as_of`."""
-    return predict_fits(days.withColumn("issued_at", moment(as_of)), SENSOR, settings)
+    """The uncorrected forecast of each sensor, issued at `as_of`.
+
+    Besides `knn_temp`, each row has what `correct` needs: the `live_temp`, and `opening`, the first
+    prediction. A sensor with fewer training hours than neighbours gets no rows.
+    """
+    return _predict(horizon_neighbours(days, as_of, settings), SENSOR)
 
 
-def predict_fits(days: DataFrame, fit: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
-    """The uncorrected forecast of each fit, from training days that also carry its `issued_at`.
+def predict_fits(
+    fits: DataFrame,
+    fit: Sequence[str],
+    hours: DataFrame,
+    readings: DataFrame,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Like `predict_sensors` for many `fits` per sensor, each with its `cutoff` and `issued_at`.
 
-    Besides `knn_temp`, each row has what `correct` needs: the fit's `live_temp`, and `opening`, its
-    first prediction. A fit with fewer training hours than neighbours gets no rows.
+    `fit` names the columns that identify one. `readings` need only cover the hours of the cutoffs.
     """
-    return (
-        _search_horizon(days, fit, settings)
-        .withColumn("knn_temp", neighbours.predict("neighbours"))
-        .drop("neighbours")
-        .withColumn("opening", F.first("knn_temp").over(_by_target(fit)))
+    candidates = candidate_days(fits, fit, hours, readings, settings)
+    candidates = candidates.repartition(task_count(fits.sparkSession), *fit)
+    return _predict(_search(candidates, fit, settings), fit)
+
+
+def candidate_days(
+    fits: DataFrame,
+    fit: Sequence[str],
+    hours: DataFrame,
+    readings: DataFrame,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """For each fit and target day, the few training days that can hold its neighbours.
+
+    A fit takes its scaling from running moments. The fits of one sensor and day then share one
+    shortlist of earlier days, which holds for all scales between the least and the most of theirs.
+    """
+    days = materialize(training.sensor_days(hours))
+    scaled = _by_target_day(training.at_cutoffs(fits, days, hours, readings), fit, settings)
+    scaled = materialize(scaled.withColumn("last_day", F.to_date("cutoff")))
+    pooled = scaled.where("temps IS NULL AND day_hours > 0").drop("day", "temps")
+    search = ["device_id", "last_day", "target_day"]
+    bounds = (
+        F.expr(f"{end}(scale_{name}) AS {end}_{name}") for end in ("min", "max") for name in DAY_FEATURES
     )
+    earlier = fan_out(
+        days.where("day_hours > 0").select("device_id", "day", "temps"),
+        pooled.groupBy(*search).agg(*bounds),
+        "device_id",
+        "last_day",
+    ).where("day < last_day")
+    shortlists = neighbours.useful_days(earlier, search, settings.neighbours, "min", "max")
+    past = pooled.join(shortlists.select(*search, "day", "temps"), search)
+    return past.unionByName(scaled.where("temps IS NOT NULL AND day_hours > 0"))
 
 
 def correct(
@@ -90,24 +130,38 @@ def _by_target(fit: Sequence[str]):
     return Window.partitionBy(*fit).orderBy("target_ts")
 
 
-def _search_horizon(days: DataFrame, fit: Sequence[str], settings: Settings) -> DataFrame:
-    # The one shuffle that scaling, search and blending all reuse.
+def _by_target_day(days: DataFrame, fit: Sequence[str], settings: Settings) -> DataFrame:
+    """The training days of the fits with enough history, scaled, once for each day to predict."""
+    # The one shuffle that scaling, search and blending can all reuse.
     days = days.repartition(task_count(days.sparkSession), *fit)
     live_temp = F.max_by("latest_temp", "latest_ts").over(Window.partitionBy(*fit))
     # Targets are counted in hours from the midnight before the forecast is issued.
     first, last = "(hour(issued_at) + 1)", f"(hour(issued_at) + {settings.horizon_hours})"
-    candidates = (
+    return (
         training.with_scaling(days, fit)
         .withColumn("live_temp", live_temp)
-        .where(f"n_hours >= {settings.neighbours} AND day_hours > 0")
+        .where(f"n_hours >= {settings.neighbours}")
         .selectExpr("*", f"explode(sequence(int({first} / 24), int({last} / 24))) AS ahead")
         .selectExpr(
-            "*",
+            *(name for name in days.columns if not name.endswith(FEATURES)),
+            *(f"scale_{name}" for name in FEATURES),
+            "live_temp",
             "date_add(to_date(issued_at), ahead) AS target_day",
             f"""sequence(greatest({first} - 24 * ahead, 0), least({last} - 24 * ahead, 23))
                 AS target_hours""",
         )
     )
+
+
+def _search(candidates: DataFrame, fit: Sequence[str], settings: Settings) -> DataFrame:
     return neighbours.nearest_hours(
         candidates, fit, settings.neighbours, carry=["issued_at", "live_temp"]
     ).withColumn("lead_hours", clock_hours_between("issued_at", "target_ts"))
+
+
+def _predict(found: DataFrame, fit: Sequence[str]) -> DataFrame:
+    return (
+        found.withColumn("knn_temp", neighbours.predict("neighbours"))
+        .drop("neighbours")
+        .withColumn("opening", F.first("knn_temp").over(_by_target(fit)))
+    )

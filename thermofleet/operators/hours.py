@@ -14,6 +14,7 @@ SCHEMA = (
     "device_id string, hour_start timestamp_ntz, n_readings bigint, n_temps bigint, temp double, "
     "first_ts timestamp_ntz, first_temp double, latest_ts timestamp_ntz, latest_temp double"
 )
+TOTALS_SCHEMA = "device_id string, n_readings bigint, latest_ts timestamp_ntz, latest_temp double"
 
 
 def as_parts(readings: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def nearest_hours(
     constants = [*carry, "target_hours", "scale_hour_sin", "scale_hour_cos"]
     hour = angle("h", HOURS_PER_DAY)
     return (
-        _useful_days(candidates, search, k)
+        useful_days(candidates, search, k)
         .groupBy(*search)
         .agg(
             F.expr("sort_array(collect_list(struct(day_term, day, temps))) AS days"),
@@ -120,21 +120,31 @@ def best_rank(so_far: str) -> str:
     return f"least({', '.join(ranks)})"
 
 
-def _useful_days(candidates: DataFrame, search: Sequence[str], k: int) -> DataFrame:
-    """The days that rank within k at some hour of the day, and those that tie with one of them."""
-    target, day = (angle(f"dayofyear({name})", DAYS_PER_YEAR) for name in ("target_day", "day"))
-    day_term = f"""pow((sin({target}) - sin({day})) / scale_doy_sin, 2)
-                   + pow((cos({target}) - cos({day})) / scale_doy_cos, 2)"""
+def useful_days(
+    candidates: DataFrame, search: Sequence[str], k: int, least: str = "scale", most: str = "scale"
+) -> DataFrame:
+    """The days that rank within k at some hour of the day, and those that tie with one of them.
+
+    If the scales are only known to lie between the columns that begin with `least` and `most`,
+    these are all days that could do so.
+    """
     so_far = f"""OVER (PARTITION BY {", ".join(search)} ORDER BY day_term, day DESC
                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+    nearest = "day_term" if least == most else _day_term(most)
     return (
-        candidates.selectExpr("*", f"{day_term} AS day_term")
+        candidates.selectExpr("*", f"{_day_term(least)} AS day_term")
         .selectExpr("*", f"{best_rank(so_far)} AS best_rank")
         .selectExpr("*", f"max(IF(best_rank <= {k}, day_term, NULL)) {so_far} AS last_useful")
-        .where(f"day_term <= last_useful + {TOLERANCE}")
+        .where(f"{nearest} <= last_useful + {TOLERANCE}")
     )
 
 
+def _day_term(scale: str) -> str:
+    target, day = (angle(f"dayofyear({name})", DAYS_PER_YEAR) for name in ("target_day", "day"))
+    return f"""pow((sin({target}) - sin({day})) / {scale}_doy_sin, 2)
+               + pow((cos({target}) - cos({day})) / {scale}_doy_cos, 2)"""
+
+
 def _kth_probe(k: int) -> str:
     """SQL for the k-th least square among the nearest days at the hours around the target.
 

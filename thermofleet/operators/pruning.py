@@ -5,17 +5,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermofleet.functions.times import DateRanges
+
 # More ranges than this are joined across their shortest gaps, which only lets more rows through.
 MAX_RANGES = 16
 
 
-def on_dates_of(
-    rows: DataFrame, time: str, times: DataFrame, margin: timedelta = timedelta()
-) -> DataFrame:
-    """At least the rows whose `time` is on a date within `margin` of one of the `times`.
+def dates_of(times: DataFrame, margin: timedelta = timedelta()) -> DateRanges:
+    """A few ranges that hold at least the dates within `margin` of the one column of `times`.
 
     Tables that grow with time have files that each cover a short period, and literal bounds let
-    Parquet skip the others. What is collected is one row per calendar date.
+    a scan skip the others. What is collected is one row per calendar date.
     """
     at = F.col(times.columns[0])
     spans = (
@@ -25,15 +25,7 @@ def on_dates_of(
         .collect()
     )
     days = sorted({day for _, first, last in spans for day in range(first, last + 1)})
-    if not days:
-        return rows.limit(0)
-    midnight = "CAST(date_from_unix_date({}) AS timestamp_ntz)".format
-    return rows.where(
-        " OR ".join(
-            f"{time} >= {midnight(first)} AND {time} < {midnight(last + 1)}"
-            for first, last in _ranges(days)
-        )
-    )
+    return _ranges(days) if days else []
 
 
 def _ranges(days: list[int]) -> list[tuple[int, int]]:

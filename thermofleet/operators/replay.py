@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from thermofleet.functions.smoothing import bias_of
 from thermofleet.functions.times import floor_minute
-from thermofleet.operators import calibration, forecast, observations, training
+from thermofleet.operators import calibration, forecast, observations
 from thermofleet.operators.nearest_time import nearer, with_adjacent
 from thermofleet.settings import DEFAULTS, Settings
 
@@ -61,8 +61,7 @@ def predictions(
     cycles: DataFrame, hours: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The uncorrected forecast of every cycle."""
-    days = training.days_at_cutoffs(cycles, "payload_id", hours, readings)
-    return forecast.predict_fits(days, _CYCLE, settings)
+    return forecast.predict_fits(cycles, _CYCLE, hours, readings, settings)
 
 
 def corrected(
@@ -79,3 +78,32 @@ def last_per_sensor(forecasts: DataFrame) -> DataFrame:
     """The forecast of each sensor's final cycle."""
     final = forecasts.groupBy("device_id").agg(F.max("payload_id").alias("payload_id"))
     return forecasts.join(final, "payload_id", "left_semi")
+
+
+def journal(
+    fetches: DataFrame,
+    rejects: DataFrame,
+    added: DataFrame,
+    decisions: DataFrame,
+    archived: DataFrame,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """What became of every fetch: its outcome, and what it stored, logged and archived."""
+    calibrated = decisions.where("offered").select(
+        F.col("entry_id").alias("payload_id"),
+        "appended",
+        bias_of("errors", settings.alpha).alias("bias"),
+    )
+    for figures in (
+        rejects.where("pos IS NULL").select("payload_id", "fault"),
+        added.groupBy("payload_id").agg(F.count("*").alias("rows_added")),
+        archived.groupBy("payload_id").agg(F.count("*").alias("rows_archived")),
+        calibrated,
+    ):
+        fetches = fetches.join(figures, "payload_id", "left")
+    outcome = """CASE WHEN rows_archived > 0 THEN 'published'
+                      WHEN rows_added > 0 THEN 'short_history'
+                      WHEN fault IS NOT NULL THEN 'fetch_failed'
+                      ELSE 'nothing_new' END"""
+    nothing = {"rows_added": 0, "appended": False, "rows_archived": 0}
+    return fetches.withColumn("outcome", F.expr(outcome)).fillna(nothing)

@@ -19,7 +19,6 @@ from thermofleet.functions.features import (
     time_features,
 )
 from thermofleet.functions.times import add_hours, floor_hour, tumbling_hour
-from thermofleet.operators.fan_out import fan_out
 from thermofleet.operators.hours import SENSOR_HOUR, count_and_latest
 
 # A feature that deviates less than this is constant and is left unscaled.
@@ -33,22 +32,31 @@ def sensor_days(hours: DataFrame) -> DataFrame:
     return _pack_days(hours, SENSOR)
 
 
-def days_at_cutoffs(
-    fits: DataFrame, fit_id: str, hours: DataFrame, readings: DataFrame
-) -> DataFrame:
-    """The training days of several fits per sensor, each seeing the readings up to its `cutoff`.
+def at_cutoffs(fits: DataFrame, days: DataFrame, hours: DataFrame, readings: DataFrame) -> DataFrame:
+    """What each of several fits per sensor trains on, if it sees the readings up to its `cutoff`.
 
-    All fits share one summary of `hours`. Only the day of a cutoff is packed per fit, and
-    `readings` need to cover only the hours of the cutoffs. The columns of `fits` are kept.
+    That is two rows at most, with the columns of `fits`: the day of the cutoff so far, and one
+    without `temps` that pools all `days` before it. `readings` need only cover the cutoffs' hours.
     """
-    past_days = fan_out(sensor_days(hours), fits, "device_id", fit_id).where("day < date(cutoff)")
+    dated = fits.withColumn("day", F.to_date("cutoff"))
     last_hours = (
         hours.withColumn("day", F.to_date("hour_start"))
-        .join(fits.withColumn("day", F.to_date("cutoff")), ["device_id", "day"])
+        .join(dated, ["device_id", "day"])
         .where(F.col("hour_start") < floor_hour("cutoff"))
         .unionByName(_hour_so_far(fits, readings), allowMissingColumns=True)
     )
-    return past_days.unionByName(_pack_days(last_hours, fits.columns))
+    calendar = days.join(dated.select("device_id", "day").distinct(), ["device_id", "day"], "full")
+    before = "ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = _pool(calendar, SENSOR, before, prefix="").selectExpr(
+        "device_id",
+        "day",
+        "n_hours AS day_hours",
+        *(f"{stat}_{name} AS day_{stat}_{name}" for stat in ("mean", "variance") for name in FEATURES),
+        f"max(latest_ts) OVER (PARTITION BY device_id {before}) AS latest_ts",
+        f"max_by(latest_temp, latest_ts) OVER (PARTITION BY device_id {before}) AS latest_temp",
+    )
+    past = dated.join(earlier, ["device_id", "day"]).withColumn("day", F.date_sub("day", 1))
+    return _pack_days(last_hours, fits.columns).unionByName(past, allowMissingColumns=True)
 
 
 def with_scaling(days: DataFrame, fit: Sequence[str] = SENSOR) -> DataFrame:

@@ -165,8 +165,7 @@ def _predictions_at(
     fits = materialize(fits.withColumn("issued_at", F.col("cutoff")))
     open_hours = [moment(origin.replace(minute=0, second=0, microsecond=0)) for origin in origins]
     last_readings = readings.where(floor_hour("ts").isin(open_hours))
-    days = training.days_at_cutoffs(fits, "cutoff", summary, last_readings)
-    return forecast.predict_fits(days, _ORIGIN, settings)
+    return forecast.predict_fits(fits, _ORIGIN, summary, last_readings, settings)
 
 
 def _biases_at(

@@ -24,7 +24,7 @@ def calibrated(observed: str, readings: str, logs: str = "logs") -> str:
                    WHERE obs_ts IS NOT NULL)"""
     return f"""
 offers AS (
-    SELECT device_id, date_trunc('minute', obs_ts) AS obs_minute,
+    SELECT device_id, date_trunc('minute', obs_ts) AS obs_minute, temp,
            {hundredths("temp - ref_temp")} AS error
     FROM ({nearest_reading(moments, readings)})),
 extended AS (

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thermofleet.operators import (
     forecast,
     hours,
+    long_history,
     neighbours,
     observations,
     readings,
@@ -36,15 +37,16 @@ def future_timeline(spark: SparkSession, data_dir: str, as_of: datetime = HISTOR
 
 
 def knn_join(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
-    """The five past hours most like each target hour.
-
-    The search opens only a few days of a history of any length, so long histories need no
-    approximate variant.
-    """
+    """The five past hours most like each target hour."""
     found = forecast.horizon_neighbours(_days(spark, data_dir, as_of), as_of)
     return neighbours.list_neighbours(found)
 
 
+def knn_join_approx(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
+    """The same for long histories, cleaning and averaging only the hours that are picked."""
+    return long_history.list_neighbours(open_inputs(spark, data_dir)["readings"], as_of)
+
+
 def knn_regress(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """The uncalibrated 48-hour prediction, with the range of the neighbours' temperatures."""
     return neighbours.regress(forecast.horizon_neighbours(_days(spark, data_dir, as_of), as_of))

@@ -108,6 +108,9 @@ FROM ranked WHERE place <= 5 AND n_hours >= 5""",
     *_MODEL,
 )
 
+# The search for long histories saves work without giving up any neighbour.
+KNN_JOIN_APPROX = KNN_JOIN
+
 KNN_REGRESS = statement(
     """
 SELECT fit AS device_id, target_ts, lead_hours, knn_temp, n_exact, low_temp, high_temp

@@ -14,3 +14,7 @@ LAST_PUBLISHED_AT = datetime(2025, 3, 4, 0, 0)
 # The latest moment whose whole horizon has been measured, and the week of mornings up to it.
 HOLD_OUT_START = HISTORY_END - timedelta(days=2)
 BACKTEST_ORIGINS = tuple(HOLD_OUT_START - timedelta(days=back) for back in range(6, -1, -1))
+
+# A refresh while the feeds are still landing, and a calibration soon after the last one.
+FEEDS_MIDWAY = datetime(2025, 3, 4, 10, 52)
+RECALIBRATED_AT = datetime(2025, 3, 4, 12, 27)

@@ -1,15 +1,26 @@
 """The forecast service from end to end, and what it shows to people."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermofleet.deployment import Deployment
-from thermofleet.jobs import display, forecasting, health, installations, service
-from thermofleet.plans.moments import FEEDS_END, HISTORY_END
+from thermofleet.jobs import (
+    calibration,
+    display,
+    forecasting,
+    health,
+    installations,
+    review,
+    service,
+    stations,
+)
+from thermofleet.plans.moments import FEEDS_END, FEEDS_MIDWAY, HISTORY_END, RECALIBRATED_AT
 from thermofleet.plans.opening import fresh_deployment
-from thermofleet.streaming.service import serve
+from thermofleet.streaming.runner import Pace
+from thermofleet.streaming.service import catch_up_and_forecast, serve
 
 _TEMPS = ("knn_temp", "bias", "corrected_temp")
 
@@ -18,7 +29,7 @@ def calibrated_forecast(
     spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END
 ) -> DataFrame:
     """The main job: each sensor's next 48 hours, unbiased and bridged to its latest reading."""
-    published = forecasting.forecast(fresh_deployment(spark, data_dir), as_of)
+    published = forecasting.forecast(_new_service(spark, data_dir), as_of)
     return published.select("device_id", "target_ts", "lead_hours", *_TEMPS)
 
 
@@ -60,6 +71,59 @@ def stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_cycle_journal(spark: SparkSession, data_dir: str, retries: int = 3) -> DataFrame:
+    """Run the continuous service, retrying failed cycles, and return what each payload led to."""
+    deployment = _new_service(spark, data_dir)
+    serve(deployment, Pace(retries=retries))
+    return deployment.table("journal").read()
+
+
+def stream_live_tables_forecast(
+    spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END
+) -> DataFrame:
+    """Stream the history up to `as_of` into the live tables, and forecast from those alone."""
+    deployment = _until(_new_service(spark, data_dir), ts=as_of, obs_ts=as_of)
+    published = catch_up_and_forecast(deployment, as_of)
+    sizes = deployment.table("matched_bias").read().select("device_id", "n_entries")
+    return (
+        published.join(sizes, "device_id", "left")
+        .fillna(0, ["n_entries"])
+        .select("device_id", "target_ts", "lead_hours", _TEMPS[0], "n_entries", *_TEMPS[1:])
+    )
+
+
+def service_accuracy_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the service, then score the archive that it kept against the readings it stored."""
+    deployment = fresh_deployment(spark, data_dir)
+    service.replay_payloads(deployment)
+    return review.review_accuracy(deployment)
+
+
+def deployment_session(
+    spark: SparkSession,
+    data_dir: str,
+    first: datetime = FEEDS_MIDWAY,
+    second: datetime = FEEDS_END,
+    last: datetime = RECALIBRATED_AT,
+) -> DataFrame:
+    """Every site's state after two refreshes and a recalibration of one and the same deployment."""
+    deployment = fresh_deployment(spark, data_dir)
+    service.refresh(_until(deployment, fetched_at=first), first)
+    service.refresh(deployment, second)
+    calibration.calibrate(deployment, last, stations.look_up_stations(deployment))
+    return display.site_states(deployment)
+
+
+def current_files_refresh(
+    spark: SparkSession, data_dir: str, as_of: datetime = FEEDS_END
+) -> DataFrame:
+    """Each sensor's forecast file and log file, as a consumer finds them after a refresh."""
+    deployment = fresh_deployment(spark, data_dir)
+    installations.export_current_files(deployment)
+    service.refresh(deployment, as_of)
+    return installations.export_current_files(deployment)
+
+
 def health_checks(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """Whether each site has readings, a computable bias and a forecast."""
     return health.check_health(fresh_deployment(spark, data_dir), as_of)
@@ -77,3 +141,7 @@ def forecast_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_service(spark: SparkSession, data_dir: str) -> Deployment:
     return fresh_deployment(spark, data_dir, without=["forecast_archive"])
+
+
+def _until(deployment: Deployment, **limits: datetime) -> Deployment:
+    return replace(deployment, inputs=deployment.inputs.until(**limits))

@@ -1,5 +1,6 @@
 """What the queries in `service` return, as DuckDB SQL."""
 
+from thermofleet.plans import moments
 from thermofleet.plans.calibration_sql import KNOWN_READINGS, LATEST_OBSERVATIONS, calibrated
 from thermofleet.plans.model_sql import FORECAST, one_fit_each
 from thermofleet.plans.shared_sql import (
@@ -31,35 +32,40 @@ _FROM_FEEDS = (
 _CYCLE_OBSERVATIONS = """(
     FROM (SELECT fit, obs_ts, ref_temp
           FROM cycles JOIN sites USING (device_id) JOIN reports USING (station_id)
-          WHERE fetched_at <= as_of
+          WHERE fetched_at <= landed
           QUALIFY payload_id = max(payload_id) OVER (PARTITION BY fit))
     WHERE obs_ts IS NOT NULL)"""
 
-_CYCLE_BY_CYCLE = f"""
-cycles AS (
-    SELECT payload_id AS fit, device_id, fetched_at AS as_of,
-           row_number() OVER (PARTITION BY device_id ORDER BY payload_id) AS turn
-    FROM sensor_payloads SEMI JOIN added_in_turn USING (payload_id)),
-known AS (
-    SELECT fit, device_id, as_of, ts, temp FROM cycles JOIN clean USING (device_id)
-    WHERE ts <= as_of
-    UNION ALL
-    SELECT fit, device_id, as_of, ts, temp FROM cycles JOIN added_in_turn USING (device_id)
-    WHERE ts <= as_of AND payload_id <= fit),
+_LOGS_IN_TURN = f"""
 offers AS MATERIALIZED (
     SELECT device_id, fit, turn, date_trunc('minute', obs_ts) AS obs_minute,
            {hundredths("temp - ref_temp")} AS error
     FROM cycles LEFT JOIN ({nearest_reading(_CYCLE_OBSERVATIONS, "known", key="fit")}) USING (fit)),
 states AS (
-    SELECT device_id, NULL::BIGINT AS fit, turn, coalesce(held, []) AS held, errors
+    SELECT device_id, NULL::BIGINT AS fit, turn, coalesce(held, []) AS held, errors,
+           false AS appended
     FROM cycles LEFT JOIN logs USING (device_id) WHERE turn = 1
     UNION ALL
     SELECT device_id, offers.fit, turn + 1,
            if(error IS NULL OR obs_minute IN held, held, list_append(held, obs_minute)[-15:]),
-           if(error IS NULL OR obs_minute IN held, errors, list_append(errors, error)[-15:])
+           if(error IS NULL OR obs_minute IN held, errors, list_append(errors, error)[-15:]),
+           NOT (error IS NULL OR obs_minute IN held)
     FROM states JOIN offers USING (device_id, turn)),
 biases AS (SELECT fit, {bias("errors")} AS bias FROM states)"""
 
+_CYCLE_BY_CYCLE = f"""
+cycles AS (
+    SELECT payload_id AS fit, device_id, fetched_at AS as_of, fetched_at AS landed,
+           row_number() OVER (PARTITION BY device_id ORDER BY payload_id) AS turn
+    FROM sensor_payloads SEMI JOIN added_in_turn USING (payload_id)),
+known AS (
+    SELECT fit, device_id, as_of, ts, temp FROM cycles JOIN clean USING (device_id)
+    WHERE ts <= as_of
+    UNION ALL
+    SELECT fit, device_id, as_of, ts, temp FROM cycles JOIN added_in_turn USING (device_id)
+    WHERE ts <= as_of AND payload_id <= fit),
+{_LOGS_IN_TURN}"""
+
 CALIBRATED_FORECAST = statement(
     "SELECT device_id, target_ts, lead_hours, knn_temp, bias, corrected_temp FROM forecast",
     *_FROM_HISTORY,
@@ -116,6 +122,132 @@ FROM forecast QUALIFY fit = max(fit) OVER (PARTITION BY device_id)""",
     FORECAST,
 )
 
+STREAM_CYCLE_JOURNAL = statement(
+    """
+SELECT payload_id, p.device_id, fetched_at,
+       CASE WHEN n_archived > 0 THEN 'published'
+            WHEN n_added > 0 THEN 'short_history'
+            WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'fetch_failed'
+            WHEN entries IS NULL AND json_type(document, '$.items') != 'NULL' THEN 'fetch_failed'
+            ELSE 'nothing_new' END AS outcome,
+       coalesce(n_added, 0) AS rows_added, coalesce(appended, false) AS appended, bias,
+       coalesce(n_archived, 0) AS rows_archived
+FROM (SELECT *, payload_id AS fit FROM sensor_lists) p
+LEFT JOIN (SELECT payload_id, count(*) AS n_added FROM added_in_turn GROUP BY ALL) USING (payload_id)
+LEFT JOIN (SELECT fit, count(*) AS n_archived FROM forecast GROUP BY ALL) USING (fit)
+LEFT JOIN states USING (fit) LEFT JOIN biases USING (fit)""",
+    _CYCLE_BY_CYCLE,
+    FORECAST,
+)
+
+STREAM_LIVE_TABLES_FORECAST = statement(
+    """
+SELECT device_id, target_ts, lead_hours, knn_temp, coalesce(len(errors), 0)::INT AS n_entries, bias,
+       corrected_temp
+FROM forecast LEFT JOIN matched_logs USING (device_id)""",
+    f"""
+site_minutes AS (
+    SELECT device_id, obs_ts, ref_temp FROM sites JOIN observations USING (station_id)
+    WHERE obs_ts <= {HISTORY_END} AND isfinite(ref_temp)
+    QUALIFY obs_id = min(obs_id) OVER (PARTITION BY device_id, date_trunc('minute', obs_ts))),
+first_known AS (FROM first_sent WHERE ts <= {HISTORY_END}),
+matched_logs AS (
+    SELECT device_id, list({hundredths("temp - ref_temp")} ORDER BY obs_ts)[-15:] AS errors
+    FROM ({nearest_reading("site_minutes", "first_known")})
+    WHERE temp IS NOT NULL AND abs(epoch_us(reading_ts) - epoch_us(obs_ts)) <= 300e6 GROUP BY ALL),
+biases AS (SELECT device_id AS fit, {bias("errors")} AS bias FROM matched_logs)""",
+    one_fit_each("clean", HISTORY_END),
+    FORECAST,
+)
+
+SERVICE_ACCURACY_REVIEW = statement(
+    """
+SELECT device_id, strftime(ts, '%Y-%m') AS month, count(*) AS n_pairs,
+       count(DISTINCT (issued_at, fit)) AS n_snapshots, avg(abs(corrected_temp - temp)) AS mae,
+       mae < 1.5 AS passed, count(fit) AS n_new_pairs,
+       avg(abs(corrected_temp - temp)) FILTER (fit IS NOT NULL) AS mae_new
+FROM (SELECT device_id, issued_at, target_ts AS ts, corrected_temp, NULL AS fit FROM archive
+      UNION ALL SELECT device_id, as_of, target_ts, corrected_temp, fit FROM forecast)
+JOIN (FROM clean UNION ALL BY NAME FROM added_in_turn) USING (device_id, ts)
+WHERE corrected_temp - temp IS NOT NULL GROUP BY 1, 2""",
+    _CYCLE_BY_CYCLE,
+    FORECAST,
+)
+
+CURRENT_FILES_REFRESH = statement(
+    """
+SELECT device_id, file_kind,
+       (row_number() OVER (PARTITION BY device_id, file_kind ORDER BY turn, record_ts) - 1)::INT AS pos,
+       record_ts, raw_temp, value
+FROM file_records
+WHERE file_kind = 'forecast' OR age <= 15""",
+    *_FROM_FEEDS,
+    """
+renewed AS (FROM forecast SEMI JOIN added USING (device_id)),
+file_records AS (
+    SELECT *, row_number() OVER (PARTITION BY device_id, file_kind ORDER BY turn DESC) AS age
+    FROM (SELECT device_id, 'forecast' AS file_kind, 0::HUGEINT AS turn, target_ts AS record_ts,
+                 knn_temp AS raw_temp, corrected_temp AS value
+          FROM newest_snapshots ANTI JOIN renewed USING (device_id)
+          UNION ALL SELECT device_id, 'forecast', 0, target_ts, knn_temp, corrected_temp FROM renewed
+          UNION ALL SELECT device_id, 'log', entry_id, obs_minute, local_temp, error FROM logged
+          UNION ALL SELECT device_id, 'log', 1::HUGEINT << 64, obs_minute, temp, error
+          FROM offers JOIN calibrated USING (device_id) SEMI JOIN added USING (device_id)
+          WHERE appended))""",
+)
+
+# Each of the three jobs is a fit of its own, on the readings and reports that it saw.
+_THREE_JOBS = f"""
+jobs (turn, as_of, landed) AS (
+    VALUES (1, TIMESTAMP '{moments.FEEDS_MIDWAY}', TIMESTAMP '{moments.FEEDS_MIDWAY}'),
+           (2, {FEEDS_END}, TIMESTAMP 'infinity'),
+           (3, TIMESTAMP '{moments.RECALIBRATED_AT}', TIMESTAMP 'infinity')),
+first_load AS (
+    SELECT device_id, ts, temp, 1 AS load FROM items LEFT JOIN marks USING (device_id)
+    WHERE days_back BETWEEN 0 AND if(mark IS NULL, 15, 1) AND (mark IS NULL OR ts > mark)
+      AND fetched_at <= '{moments.FEEDS_MIDWAY}'
+    QUALIFY row_number() OVER (PARTITION BY device_id, ts ORDER BY payload_id DESC, pos DESC) = 1),
+first_store AS (SELECT device_id, ts, temp, 0 AS load FROM clean UNION ALL FROM first_load),
+store AS (
+    FROM first_store
+    UNION ALL
+    SELECT device_id, ts, temp, 2
+    FROM items LEFT JOIN (SELECT device_id, max(ts) AS mark FROM first_store GROUP BY ALL)
+        USING (device_id)
+    WHERE days_back BETWEEN 0 AND if(mark IS NULL, 15, 1) AND (mark IS NULL OR ts > mark)
+    QUALIFY row_number() OVER (PARTITION BY device_id, ts ORDER BY payload_id DESC, pos DESC) = 1),
+cycles AS (
+    SELECT turn || device_id AS fit, device_id, as_of, landed, turn AS job,
+           row_number() OVER (PARTITION BY device_id ORDER BY turn) AS turn
+    FROM (SELECT device_id, load AS turn FROM store UNION SELECT device_id, 3 FROM sites)
+    JOIN jobs USING (turn)),
+known AS (
+    SELECT fit, device_id, as_of, ts, temp FROM cycles JOIN store USING (device_id)
+    WHERE ts <= as_of AND load <= job),
+{_LOGS_IN_TURN}"""
+
+DEPLOYMENT_SESSION = statement(
+    """
+SELECT device_id, coalesce(n_added, 0) AS rows_added, sensor_ts, sensor_temp,
+       held[-1] AS last_minute, coalesce(errors[-1], 0) AS latest_error, bias, issued_at,
+       next_hour_temp, coalesce(n_issues, 0) AS n_snapshots,
+       sensor_ts IS NOT NULL AND issued_at IS NOT NULL AS ready
+FROM (FROM states WHERE fit = 3 || device_id) JOIN biases USING (fit)
+LEFT JOIN (SELECT device_id, count(*) FILTER (load > 0) AS n_added, max(ts) AS sensor_ts,
+                  last(temp ORDER BY ts) AS sensor_temp
+           FROM store GROUP BY ALL) USING (device_id)
+LEFT JOIN (SELECT device_id, count(DISTINCT issued_at) AS n_issues,
+                  last(issued_at ORDER BY job, issued_at) AS issued_at,
+                  last(corrected_temp ORDER BY job, issued_at, target_ts DESC) AS next_hour_temp
+           FROM (SELECT device_id, issued_at, target_ts, corrected_temp, 0 AS job FROM archive
+                 UNION ALL
+                 SELECT device_id, as_of, target_ts, corrected_temp, job
+                 FROM forecast JOIN cycles USING (fit, device_id, as_of) WHERE job < 3)
+           GROUP BY device_id) USING (device_id)""",
+    _THREE_JOBS,
+    FORECAST,
+)
+
 HEALTH_CHECKS = statement(
     """
 SELECT device_id, coalesce(n_readings, 0) AS n_readings, fit IS NOT NULL AS has_readings, latest_ts,

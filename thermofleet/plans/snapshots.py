@@ -17,8 +17,8 @@ def forecast_publish(
     spark: SparkSession, data_dir: str, since: datetime = LAST_PUBLISHED_AT
 ) -> DataFrame:
     """Publish the forecasts issued before `since`, refresh them with later ones, and read back."""
-    deployment = fresh_deployment(spark, data_dir)
-    snapshots = deployment.inputs["forecast_archive"]
+    deployment = fresh_deployment(spark, data_dir, without=["forecast_archive"])
+    snapshots = _archive(spark, data_dir)
     refreshed = F.col("issued_at") >= moment(since)
     forecasting.publish_newer(deployment, snapshots.where(~refreshed))
     return forecasting.publish_newer(deployment, snapshots.where(refreshed)).select(

@@ -11,7 +11,7 @@ from thermofleet.functions.expressions import ColumnOrName, once
 from thermofleet.functions.numbers import parse_number
 from thermofleet.functions.times import parse_time
 from thermofleet.session import spread
-from thermofleet.sources.device_files import csv_files
+from thermofleet.sources.device_files import export_csv
 from thermofleet.sources.sensor_feed import MEASURE_FIELDS, TIME_FIELD
 
 # A cell may be quoted, and then holds commas and doubled quotes. It also holds line ends if it is
@@ -61,14 +61,14 @@ def format_line(cells: ColumnOrName) -> Column:
 def export(readings: DataFrame, path: str) -> DataFrame:
     """Write each sensor's clean readings as headed CSV in time order, and read them back."""
     numbers = ", ".join(f"{field} double" for field in MEASURE_FIELDS.values())
-    files = csv_files(readings.sparkSession, path, f"{TIME_FIELD} string, {numbers}")
     # Cast to text, a time shows a fraction of a second only if it has one, and still sorts by time.
     rows = readings.selectExpr(
         "device_id",
         f"CAST(ts AS string) AS {TIME_FIELD}",
         *(f"{name} AS {field}" for name, field in MEASURE_FIELDS.items()),
     )
-    written = files.write(rows, TIME_FIELD, split=True).toDF("device_id", "ts", *MEASURE_FIELDS)
+    written = export_csv(rows, path, f"{TIME_FIELD} string, {numbers}", TIME_FIELD)
+    written = written.toDF("device_id", "ts", *MEASURE_FIELDS)
     return written.withColumn("ts", F.col("ts").cast("timestamp_ntz"))
 
 

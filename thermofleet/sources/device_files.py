@@ -1,59 +1,82 @@
-"""Text files that are handed out per sensor, in a folder named after it."""
+"""Text files that are handed out per sensor.
 
-from collections.abc import Mapping
+An id may have any length and any characters, so a sensor's *file name* is the SHA-256 of its id in
+UTF-8, as lower-case hex. A Parquet table `index` beside the files maps the names back to the ids.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from thermofleet.functions.times import TO_THE_SECOND
 from thermofleet.session import task_count
+from thermofleet.sources import storage
 from thermofleet.sources.storage import Table
 
+# Headed CSV in which null is an empty cell.
+CSV_OPTIONS = {"header": "true", "timestampNTZFormat": TO_THE_SECOND}
+
 
 class DeviceFiles:
-    """Files under `device=<id>` folders. Writing a sensor's files replaces its earlier ones."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, format: str, schema: str, options: Mapping[str, str]
-    ) -> None:
-        self.table = Table(
-            spark,
-            path,
-            f"{schema}, device string",
-            key=["device"],
-            format=format,
-            options=options,
-            partition_by=["device"],
-        )
+    """One current file per sensor, always at `<path>/<first digit of name>/<name>.<extension>`."""
 
-    def write(self, rows: DataFrame, *order: str, split: bool = False) -> DataFrame:
-        """Write each sensor's rows to one file, in `order`, and return what was written, read back.
+    def __init__(self, spark: SparkSession, path: str, extension: str) -> None:
+        self.spark, self.path, self.extension = spark, path, extension
+        schema = "device_id string, name string, digest string"
+        self.index = Table(spark, f"{path}/index", schema, key=["device_id"], max_changes=12)
 
-        With `split`, a sensor with many rows gets several files that follow one another by name.
+    def write(self, files: DataFrame) -> None:
+        """Make each sensor's `body` its file. A file that would not change is left untouched.
+
+        Executors put each file in place whole, so a reader sees either the old one or the new one.
         """
-        rows = rows.withColumn("device", F.url_encode("device_id"))
-        tasks = task_count(rows.sparkSession)
-        if split:
-            rows = rows.repartitionByRange(tasks, "device", *order)
-        else:
-            rows = rows.repartition(tasks, "device")
-        return _with_device_id(self.table.add(rows.sortWithinPartitions("device", *order)))
+        files = files.select(
+            "device_id", "body", file_name().alias("name"), F.sha2("body", 256).alias("digest")
+        )
+        changed = files.join(self.index.read(), ["device_id", "digest"], "left_anti")
+        put = _putter(storage.as_uri(self.spark, self.path), self.extension)
+        spread = changed.repartition(task_count(self.spark), "name")
+        self.index.add_if_any(spread.mapInArrow(put, self.index.schema))
 
-    def read(self, device_id: str | None = None) -> DataFrame:
-        """The current files of all sensors, or of one without opening those of the others."""
-        rows = _with_device_id(self.table.read())
-        return rows if device_id is None else rows.where(F.col("device_id") == device_id)
+    def read(self) -> DataFrame:
+        """The `body` of every sensor's file."""
+        return self._read(self.spark.read.format("text").option("wholetext", True), "body string")
 
+    def read_csv(self, schema: str) -> DataFrame:
+        """The records of every sensor's file."""
+        return self._read(self.spark.read.format("csv").options(**CSV_OPTIONS), schema)
 
-def csv_files(spark: SparkSession, path: str, schema: str) -> DeviceFiles:
-    """Headed CSV files in which null is an empty cell."""
-    options = {"header": "true", "timestampNTZFormat": TO_THE_SECOND}
-    return DeviceFiles(spark, path, "csv", schema, options)
+    def _read(self, reader: DataFrameReader, schema: str) -> DataFrame:
+        if not self.index.writes():
+            return storage.no_rows(self.spark, f"device_id string, {schema}")
+        rows = reader.schema(schema).load(f"{self.path}/[0-9a-f]")
+        named = rows.withColumn("name", F.substring_index("_metadata.file_name", ".", 1))
+        return named.join(self.index.read(), "name").select("device_id", *rows.columns)
 
 
-def text_files(spark: SparkSession, path: str) -> DeviceFiles:
-    """Files that are written line by line from a column `body`, and read back whole into it."""
-    return DeviceFiles(spark, path, "text", "body string", {"wholetext": "true"})
+def file_name() -> Column:
+    """The file name of the row's sensor."""
+    return F.sha2("device_id", 256)
+
+
+def export_csv(rows: DataFrame, path: str, schema: str, *order: str) -> DataFrame:
+    """Write whole histories as a new numbered export, in `order`, and return it read back.
+
+    A sensor has a folder `name=<file name>`. If it has many rows, its files follow one another.
+    """
+    spark = rows.sparkSession
+    files = Table(
+        spark, path, f"{schema}, name string", format="csv", options=CSV_OPTIONS, partition_by=["name"]
+    )
+    sensors = rows.select("device_id").distinct().withColumn("name", file_name())
+    index = Table(spark, f"{path}/index", "device_id string, name string").replace(sensors)
+    ranged = rows.repartitionByRange(task_count(spark), "device_id", *order)
+    written = files.replace(ranged.withColumn("name", file_name()).sortWithinPartitions("name", *order))
+    return index.join(written, "name").drop("name")
 
 
 def gather(spark: SparkSession, pattern: str) -> DataFrame:
@@ -68,7 +91,20 @@ def owning_folder() -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def _with_device_id(rows: DataFrame) -> DataFrame:
-    # Spark reads the folder of an empty id back as null.
-    device_id = F.coalesce(F.url_decode("device"), F.lit(""))
-    return rows.select(device_id.alias("device_id"), "*").drop("device")
+def _putter(uri: str, extension: str) -> Callable:
+    """The function that writes files, as Spark's own writers cannot choose a file's name."""
+
+    def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        for batch in batches:
+            for name, body in zip(batch["name"].to_pylist(), batch["body"]):
+                folder = f"{root}/{name[0]}"
+                draft = f"{folder}/.{uuid.uuid4().hex}"
+                store.create_dir(folder)
+                with store.open_output_stream(draft) as stream:
+                    stream.write(body.as_buffer())
+                    stream.write(b"\n")
+                store.move(draft, f"{folder}/{name}.{extension}")
+            yield batch.select(["device_id", "name", "digest"])
+
+    return put

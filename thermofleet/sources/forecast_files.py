@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from thermofleet.functions.features import time_features
 from thermofleet.functions.times import TO_THE_SECOND, clock_hours_between, format_time
-from thermofleet.sources.device_files import csv_files, owning_folder
+from thermofleet.sources.device_files import CSV_OPTIONS, DeviceFiles, export_csv, owning_folder
 
 # The fields of a forecast record, in order: our column name, its published name and its type.
 RECORD = (
@@ -26,18 +26,24 @@ _SCHEMA = ", ".join(f"{field} {kind}" for _, field, kind in RECORD)
 _SNAPSHOT_SCHEMA = f"{_SCHEMA}, {SNAPSHOT_FIELD} string"
 
 
-def write_csv(forecasts: DataFrame, path: str) -> DataFrame:
-    """Replace the CSV file of every sensor that has a forecast, and read the files back."""
-    files = csv_files(forecasts.sparkSession, path, _SCHEMA)
-    written = files.write(_records(forecasts), "DateTime")
-    return written.toDF("device_id", *(name for name, _, _ in RECORD))
+def render_csv(forecasts: DataFrame) -> DataFrame:
+    """The `body` of each sensor's CSV file. Give it one forecast per sensor, without NaN."""
+    fields = [field for _, field, _ in RECORD]
+    line = F.to_csv(F.struct(*fields), CSV_OPTIONS).alias("line")
+    lines = F.sort_array(F.collect_list(F.struct("DateTime", line))).line
+    body = F.concat_ws("\n", F.lit(",".join(fields)), lines)
+    return _records(forecasts).groupBy("device_id").agg(body.alias("body"))
+
+
+def scan_csv(files: DeviceFiles) -> DataFrame:
+    """One row per record of each sensor's CSV file."""
+    return files.read_csv(_SCHEMA).toDF("device_id", *(name for name, _, _ in RECORD))
 
 
 def write_snapshots(archive: DataFrame, path: str) -> DataFrame:
     """Write each sensor's snapshots as CSV, oldest first, and read them back as archive rows."""
-    files = csv_files(archive.sparkSession, path, _SNAPSHOT_SCHEMA)
     stamped = _records(archive, f"CAST(issued_at AS string) AS {SNAPSHOT_FIELD}")
-    return _as_archive(files.write(stamped, SNAPSHOT_FIELD, "DateTime", split=True))
+    return _as_archive(export_csv(stamped, path, _SNAPSHOT_SCHEMA, SNAPSHOT_FIELD, "DateTime"))
 
 
 def gather_snapshots(spark: SparkSession, pattern: str) -> DataFrame:

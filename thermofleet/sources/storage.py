@@ -7,29 +7,36 @@ A table has one writer at a time.
 """
 
 import re
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from thermofleet.functions.times import DateRanges, during
 from thermofleet.session import materialize
 
-_FOLDER = re.compile(r"write=(\d+)_(full|change)_([\w-]*)")
+_FOLDER = re.compile(r"write=(\d+)_(full|merged|change)_([\w-]*)(?:\.(\d+))?")
 
 
 class Write(NamedTuple):
-    """One finished write: its turn, whether it is `full` or a `change`, and its label."""
+    """One write: its turn, its kind, its label, and how many attempts at it broke off before.
+
+    A `full` write supersedes all earlier ones, and a `merged` one the changes before it.
+    """
 
     number: int
     kind: str
     label: str
+    attempt: int = 0
 
     @property
     def folder(self) -> str:
-        return f"write={self.number:09d}_{self.kind}_{self.label}"
+        retry = f".{self.attempt}" if self.attempt else ""
+        return f"write={self.number:09d}_{self.kind}_{self.label}{retry}"
 
 
 @dataclass(frozen=True)
@@ -42,23 +49,29 @@ class Table:
     Attributes:
         key: If given, the rows of a change replace all earlier rows that share their key.
             Otherwise changes add rows.
-        sort_by: A column to sort each file by, so that Parquet skips pages for filters on it.
-        max_changes: How many changes may pile up before they are folded into a full write.
+        dated_by: The time column of a table that keeps growing. Its files are partitioned by
+            month and sorted by time, and compaction merges its changes but rewrites nothing older.
+        max_changes: How many changes may pile up before they are compacted.
+        listings: If given, where the listing of the table's folder is kept for the rest of a job.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str] = ()
-    sort_by: str | None = None
+    dated_by: str | None = None
     max_changes: int | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
+    listings: dict[str, list[Write]] | None = None
 
     def writes(self, before: str | None = None) -> list[Write]:
         """The finished writes, oldest first, stopping short of the one labelled `before`."""
-        writes = _find_writes(self.spark, f"{self.path}/write=*/_SUCCESS")
+        listings = {} if self.listings is None else self.listings
+        if self.path not in listings:
+            listings.setdefault(self.path, _finished_writes(self.spark, self.path))
+        writes = listings[self.path]
         labels = [write.label for write in writes]
         return writes[: labels.index(before)] if before in labels else writes
 
@@ -67,37 +80,41 @@ class Table:
         return any(write.label == label for write in self.writes())
 
     def live_writes(self, before: str | None = None) -> list[Write]:
-        """Those of the writes that no full write has superseded."""
+        """Those of the writes that no later one has superseded."""
         writes = self.writes(before)
-        start = max((i for i, write in enumerate(writes) if write.kind == "full"), default=0)
-        return writes[start:]
+        full = max((write.number for write in writes if write.kind == "full"), default=0)
+        merged = max((write.number for write in writes if write.kind != "change"), default=0)
+        return [w for w in writes if w.number >= (merged if w.kind == "change" else full)]
 
-    def read(self, before: str | None = None) -> DataFrame:
+    def read(self, before: str | None = None, dates: DateRanges | None = None) -> DataFrame:
         """The current rows, or the rows as they were until the write labelled `before`."""
-        return self.read_writes(self.live_writes(before))
-
-    def read_writes(self, writes: Sequence[Write]) -> DataFrame:
-        """The rows that the given writes add up to."""
-        folders = [f"{self.path}/{write.folder}" for write in writes]
-        if self.partition_by:
-            folders = [folder for folder in folders if _has_partitions(self.spark, folder)]
-        if not folders:
+        return self.read_writes(self.live_writes(before), dates)
+
+    def read_labelled(self, label: str | None) -> DataFrame:
+        """The rows of the write with this label; none if it has not finished."""
+        return self.read_writes([write for write in self.writes() if write.label == label])
+
+    def read_writes(self, writes: Sequence[Write], dates: DateRanges | None = None) -> DataFrame:
+        """The rows that the given writes add up to, on all dates or on the given ones."""
+        if not writes:
             return no_rows(self.spark, self.schema)
         rows = (
             self.spark.read.format(self.format)
-            .schema(f"{self.schema}, write string")
+            .schema(f"{self.schema}, write string" + ", month date" * bool(self.dated_by))
             .options(basePath=self.path, **self.options)
-            .load(folders)
+            .load([f"{self.path}/{write.folder}" for write in writes])
         )
-        if self.key and len(folders) > 1:
+        if dates is not None:
+            rows = rows.where(during(self.dated_by, dates) & during("month", dates, monthly=True))
+        if self.key and len(writes) > 1:
             recency = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("write")))
             rows = rows.withColumn("recency", recency).where("recency = 1")
-        return rows.drop("write", "recency")
+        return rows.drop("write", "month", "recency")
 
     def add(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Write a change, and return its rows read back."""
-        written = self._write(rows, "change", label)
-        if self.max_changes and len(self.live_writes()) > self.max_changes:
+        written = self._write(rows, "change", label, ())
+        if self.max_changes and len(self.changes()) > self.max_changes:
             self.compact()
         return written
 
@@ -109,33 +126,48 @@ class Table:
                 return self.read_writes([])
         return self.add(rows, label)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Write the whole table anew, and return it read back."""
-        return self._write(rows, "full", label)
+    def replace(
+        self, rows: DataFrame, label: str | None = None, order: Sequence[str] = ()
+    ) -> DataFrame:
+        """Write the whole table anew, each file in `order` if one is given; return it read back."""
+        return self._write(rows, "full", label, order)
 
-    def compact(self) -> list[str]:
-        """Fold the changes into one full write, and name the folders that reads no longer open."""
-        if len(self.live_writes()) > 1:
-            self.replace(self.read())
-        return [f"{self.path}/{write.folder}" for write in self.writes()[:-1]]
+    def changes(self) -> list[Write]:
+        """The changes since the last compaction."""
+        return [write for write in self.live_writes() if write.kind == "change"]
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
-        if done := [write for write in self.writes() if write.label == label]:
+    def compact(self) -> list[str]:
+        """Fold the changes into one write, and name the folders that reads no longer open."""
+        parts = self.changes() if self.dated_by else self.live_writes()
+        if len(parts) > 1:
+            self._write(self.read_writes(parts), "merged" if self.dated_by else "full", None, ())
+        spent = sorted(set(self.writes()) - set(self.live_writes()))
+        return [f"{self.path}/{write.folder}" for write in spent]
+
+    def _write(
+        self, rows: DataFrame, kind: str, label: str | None, order: Sequence[str]
+    ) -> DataFrame:
+        earlier = self.writes()
+        if done := [write for write in earlier if write.label == label]:
             return self.read_writes(done)
-        attempts = _find_writes(self.spark, f"{self.path}/write=*")
-        write = Write(attempts[-1].number + 1 if attempts else 1, kind, label or "")
-        if not _FOLDER.fullmatch(write.folder):
+        write = Write(earlier[-1].number + 1 if earlier else 1, kind, label or "")
+        if not re.fullmatch(r"[\w-]*", write.label):
             raise ValueError(f"A label consists of letters, digits and hyphens, unlike {label!r}")
-        rows = rows.to(StructType.fromDDL(self.schema))
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(self.sort_by)
+        while exists(self.spark, f"{self.path}/{write.folder}"):
+            write = write._replace(attempt=write.attempt + 1)
+        rows, partitions = rows.to(StructType.fromDDL(self.schema)), self.partition_by
+        if self.dated_by:
+            rows, partitions = rows.withColumn("month", _month_of(self.dated_by)), ["month"]
+            rows = rows.sortWithinPartitions("month", *(order or [self.dated_by]))
         (
             rows.write.format(self.format)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .options(**self.options)
-            .partitionBy(*self.partition_by)
+            .partitionBy(*partitions)
             .save(f"{self.path}/{write.folder}")
         )
+        if self.listings is not None:
+            self.listings[self.path] = [*earlier, write]
         return self.read_writes([write])
 
 
@@ -150,21 +182,36 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def _find_writes(spark: SparkSession, pattern: str) -> list[Write]:
-    file_system, location = _locate(spark, pattern)
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The location in full, with the file system on which Spark would look for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def _month_of(time: str) -> Column:
+    return F.trunc(F.to_date(time), "month")
+
+
+def _finished_writes(spark: SparkSession, path: str) -> list[Write]:
+    """List a table's folder, once.
+
+    A number is only passed once a write has finished under it. So only the highest number, and any
+    that was tried more than once, needs a look for its mark of success.
+    """
+    file_system, location = _locate(spark, f"{path}/write=*")
     paths = _java(spark, "hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location))
     # As one text, the listing costs one call into the JVM instead of two for every folder.
     listing = _java(spark, "commons.lang3.ArrayUtils").toString(paths)
-    return sorted(Write(int(number), *rest) for number, *rest in set(_FOLDER.findall(listing)))
-
-
-def _has_partitions(spark: SparkSession, folder: str) -> bool:
-    file_system, location = _locate(spark, folder)
-    entries = file_system.listStatusIterator(location)
-    while entries.hasNext():
-        if entries.next().isDirectory():
-            return True
-    return False
+    begun = sorted(
+        Write(int(number), kind, label, int(attempt or 0))
+        for number, kind, label, attempt in set(_FOLDER.findall(listing))
+    )
+    tries = Counter(write.number for write in begun + begun[-1:])
+    return [
+        write
+        for write in begun
+        if tries[write.number] == 1 or exists(spark, f"{path}/{write.folder}/_SUCCESS")
+    ]
 
 
 def _locate(spark: SparkSession, path: str):

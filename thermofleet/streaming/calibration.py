@@ -24,18 +24,19 @@ def follow_errors(deployment: Deployment, pace: Pace = UNTIL_DONE) -> DataFrame:
     observations around its readings, and the new match replaces the old one.
     """
     live = deployment.table("live_errors")
-    seen_readings = memory(deployment, "errors", "readings", TEMPERATURES)
+    seen_readings = memory(deployment, "errors", "readings", TEMPERATURES, dated_by="ts")
     seen_minutes = memory(
         deployment,
         "errors",
         "observations",
         "station_id string, obs_minute timestamp_ntz, obs_ts timestamp_ntz, ref_temp double",
+        dated_by="obs_ts",
     )
 
     def handle(batch: DataFrame, label: str) -> None:
         times = batch.select(F.coalesce("ts", "obs_ts").alias("at"))
-        old_readings = recall(seen_readings, label, "ts", times, _REMATCH_REACH)
-        old_minutes = recall(seen_minutes, label, "obs_ts", times, CLOSE_IN_TIME)
+        old_readings = recall(seen_readings, label, times, _REMATCH_REACH)
+        old_minutes = recall(seen_minutes, label, times, CLOSE_IN_TIME)
 
         firsts = readings.keep_first(batch).join(old_readings, ["device_id", "ts"], "left_anti")
         new_readings = seen_readings.add(firsts, label)
@@ -53,10 +54,10 @@ def follow_errors(deployment: Deployment, pace: Pace = UNTIL_DONE) -> DataFrame:
         matched = matched.where("reading_ts IS NOT NULL")
         live.add(matched.withColumn("error", calibration.sensor_error()), label)
 
-    both = temperatures(deployment, pace).unionByName(
-        deployment.inputs.stream("observations", pace.max_bytes), allowMissingColumns=True
+    both = temperatures(deployment).unionByName(
+        deployment.inputs.stream("observations"), allowMissingColumns=True
     )
-    run(deployment, "errors", both, handle, pace)
+    run(deployment, "errors", both, handle, pace, ["seq", "obs_id"])
     return live.read().where("local_temp IS NOT NULL")
 
 
@@ -79,7 +80,7 @@ def follow_bias(deployment: Deployment, pace: Pace = UNTIL_DONE) -> DataFrame:
         biases = calibration.with_bias(log_queue.logs_after(decisions, settings), settings)
         live.add(biases.join(accepted, "device_id"), label)
 
-    run(deployment, "bias", deployment.inputs.stream("bias_log", pace.max_bytes), handle, pace)
+    run(deployment, "bias", deployment.inputs.stream("bias_log"), handle, pace, ["entry_id"])
     return live.read().drop("entries")
 
 

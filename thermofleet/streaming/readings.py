@@ -8,16 +8,16 @@ from thermofleet.functions.numbers import finite
 from thermofleet.functions.times import tumbling_hour
 from thermofleet.operators import accuracy, hours, readings
 from thermofleet.operators.hours import SENSOR_HOUR
-from thermofleet.operators.pruning import on_dates_of
+from thermofleet.operators.pruning import dates_of
 from thermofleet.operators.readings import MEASURES
 from thermofleet.streaming.runner import UNTIL_DONE, Pace, memory, recall, run
 
 TEMPERATURES = "seq bigint, device_id string, ts timestamp_ntz, temp double"
 
 
-def temperatures(deployment: Deployment, pace: Pace) -> DataFrame:
+def temperatures(deployment: Deployment, max_bytes: int | None = None) -> DataFrame:
     """The stream of readings without their other measures; a batch handler cannot prune them."""
-    arrivals = deployment.inputs.stream("readings", pace.max_bytes)
+    arrivals = deployment.inputs.stream("readings", max_bytes)
     return arrivals.select("seq", "device_id", "ts", "temp")
 
 
@@ -42,30 +42,30 @@ def follow_hourly_means(deployment: Deployment, pace: Pace = UNTIL_DONE) -> Data
     An hour that a correction leaves without a temperature is written as null, which removes it.
     """
     live = deployment.table("live_hours")
-    seen = memory(deployment, "hourly_means", "readings", TEMPERATURES)
+    seen = memory(deployment, "hourly_means", "readings", TEMPERATURES, dated_by="ts")
 
     def handle(batch: DataFrame, label: str) -> None:
         new = seen.add(batch, label).withColumn("hour_start", tumbling_hour("ts"))
         earlier = (
-            recall(seen, label, "ts", new.select("ts"))
+            recall(seen, label, new.select("ts"))
             .withColumn("hour_start", tumbling_hour("ts"))
             .join(new.select(*SENSOR_HOUR).distinct(), SENSOR_HOUR, "left_semi")
         )
         live.add(hours.summarise(readings.keep_last(new.unionByName(earlier))), label)
 
-    run(deployment, "hourly_means", temperatures(deployment, pace), handle, pace)
+    run(deployment, "hourly_means", temperatures(deployment, pace.max_bytes), handle, pace)
     return live.read().where("temp IS NOT NULL")
 
 
 def follow_scores(deployment: Deployment, pace: Pace = UNTIL_DONE) -> DataFrame:
     """Keep each sensor's daily forecast error. A target is scored once, by its first reading."""
     live = deployment.table("live_scores")
-    seen = memory(deployment, "scores", "actuals", TEMPERATURES)
+    seen = memory(deployment, "scores", "actuals", TEMPERATURES, dated_by="ts")
     day = ["device_id", "target_date"]
 
     def handle(batch: DataFrame, label: str) -> None:
-        archive = on_dates_of(deployment.current("archive"), "target_ts", batch.select("ts"))
-        scored_before = recall(seen, label, "ts", batch.select("ts"))
+        dates = dates_of(batch.select("ts"))
+        archive, scored_before = deployment.current("archive", dates=dates), seen.read(label, dates)
         firsts = readings.keep_first(accuracy.at_target_times(batch, archive))
         actuals = seen.add(firsts.join(scored_before, ["device_id", "ts"], "left_anti"), label)
         scores = accuracy.pairs(archive, actuals).selectExpr(
@@ -88,5 +88,5 @@ def follow_scores(deployment: Deployment, pace: Pace = UNTIL_DONE) -> DataFrame:
         )
         live.add(totals, label)
 
-    run(deployment, "scores", temperatures(deployment, pace), handle, pace)
+    run(deployment, "scores", temperatures(deployment), handle, pace, ["seq"])
     return live.read()

@@ -14,12 +14,12 @@ _VALUES = ("ref_temp", "humidity", "payload_id")
 def follow_station_feed(deployment: Deployment, pace: Pace = UNTIL_DONE) -> DataFrame:
     """Keep each station's newest usable observation, and how many distinct ones it has sent."""
     live = deployment.table("live_observations")
-    seen = memory(deployment, "station_feed", "observations", live.schema)
+    seen = memory(deployment, "station_feed", "observations", live.schema, dated_by="obs_ts")
 
     def handle(batch: DataFrame, label: str) -> None:
         listings = station_feed.listings(station_feed.parse(batch))
         reports = station_feed.reports(listings, deployment.settings)
-        new = observations.unseen(reports, recall(seen, label, "obs_ts", reports.select("obs_ts")))
+        new = observations.unseen(reports, recall(seen, label, reports.select("obs_ts")))
         new = seen.add(new.withColumn("n_observations", F.lit(1)), label)
         standing = live.read(before=label).join(new, "station_id", "left_semi")
         current = (
@@ -33,6 +33,6 @@ def follow_station_feed(deployment: Deployment, pace: Pace = UNTIL_DONE) -> Data
         )
         live.add(current, label)
 
-    downloads = deployment.inputs.stream("station_payloads", pace.max_bytes)
-    run(deployment, "station_feed", downloads, handle, pace)
+    downloads = deployment.inputs.stream("station_payloads")
+    run(deployment, "station_feed", downloads, handle, pace, ["payload_id"])
     return live.read()
