@@ -54,17 +54,19 @@ def test_given_spans_teach_the_field_a_word_that_is_toxic_only_in_company(spark)
     rows += [(f"{prose(draw, 20)} face {prose(draw, 5)}", []) for _ in range(80)] + [(None, None)]
     labelled = table(spark, rows, "text string, spans array<struct<start: int, stop: int>>")
     unseen = table(spark, [(1, "lo face mi grobnik face ka")])
-    assert by_id(toxicity.score(unseen, toxicity.fit_spans(labelled)), "spans") == {1: ([(11, 23)],)}
+    tagged = toxicity.score(unseen, toxicity.fit_spans(labelled))
+    assert by_id(tagged, "spans") == {1: ([(11, 23)],)}
 
 
 def test_languages_with_several_styles_are_told_apart_and_others_rejected(spark):
     draw = random.Random(3)
-    styles = [("aa", "ka lo mi tun"), ("aa", "да но ми тул"), ("bb", "zu chy bel og"), (None, "qw xx vv")]
-    styles = [(lang, vocabulary(syllables)) for lang, syllables in styles]
+    styles = {"ka lo mi tun": "aa", "да но ми тул": "aa", "zu chy bel og": "bb", "qw xx vv": None}
+    styles = [(lang, vocabulary(syllables)) for syllables, lang in styles.items()]
     rows = [(n, prose(draw, 40, styles[n % 4][1]), styles[n % 4][0]) for n in range(240)]
     model = language_id.fit(table(spark, rows, "doc_id bigint, text string, lang string"))
     texts = [prose(draw, 80, words).upper() for _, words in styles] + [None, "12 — 34 ½ 🙂"]
-    found = by_id(language_id.identify(table(spark, [*enumerate(texts)]), model), "language", "nearest_language")
+    identified = language_id.identify(table(spark, list(enumerate(texts))), model)
+    found = by_id(identified, "language", "nearest_language")
     assert [found[n][0] for n in range(6)] == ["aa", "aa", "bb", "und", "und", "und"]
     assert [found[n][1] == "und" for n in range(6)] == [False] * 4 + [True] * 2
 

@@ -25,10 +25,8 @@ def brute_force(rows: list[tuple], window: int) -> dict:
 
 
 def outcome(result) -> dict:
-    return {
-        doc_id: (n_words, n_removed, (text or "").encode().split())
-        for doc_id, (n_words, n_removed, text) in by_id(result, "n_words", "n_removed", "text").items()
-    }
+    found = by_id(result, "n_words", "n_removed", "text")
+    return {n: (*counts, (text or "").encode().split()) for n, (*counts, text) in found.items()}
 
 
 @given(st.lists(st.text("abc", max_size=12), max_size=5), st.text("abcd"), st.integers(0, 5))
@@ -57,11 +55,12 @@ def test_matching_statistics_count_only_earlier_owners(references, text, before)
 )
 def test_removal_is_exact_wherever_the_reference_is_held(spark, small_batches, window, options):
     rows = repetitive_corpus(seed=window + len(options))
-    assert outcome(remove_copies(table(spark, rows), window, **options)) == brute_force(rows, window)
+    result = remove_copies(table(spark, rows), window, **options)
+    assert outcome(result) == brute_force(rows, window)
 
 
 def test_spans_are_character_offsets_and_repeats_within_a_document_stay(spark):
-    rows = [(1, "é b c | é b c"), (2, "漢 é\n\nb  c x b c"), (2, "漢 é\n\nb  c x b c"), (None, "é b c")]
+    rows = [(1, "é b c | é b c"), *[(2, "漢 é\n\nb  c x b c")] * 2, (None, "é b c")]
     result = remove_copies(table(spark, rows), min_words=3).orderBy("doc_id")
     assert [tuple(row) for row in result.select("doc_id", "text", "spans").collect()] == [
         (None, "", [(0, 5)]),

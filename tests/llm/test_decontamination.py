@@ -20,7 +20,8 @@ def test_windows_match_through_case_and_punctuation_and_map_back(spark):
         3: "through the",
         4: "velm; bathe velm, the velms, river flows through GRÖßENAU",
     }
-    result = find_contamination(table(spark, [*texts.items()]), benchmark, ("question", "answer"), 4)
+    documents = table(spark, list(texts.items()))
+    result = find_contamination(documents, benchmark, ("question", "answer"), window=4)
     found = by_id(result, "n_words", "n_hit", "items", "spans")
     assert found.pop(1)[:3] == (11, 6, ["10", "9"])
     assert found == {2: (3, 0, [], []), 3: (2, 0, [], []), 4: (9, 0, [], [])}
@@ -47,9 +48,10 @@ def test_a_benchmark_too_large_for_one_automaton_gives_the_same(spark):
         (number, " ".join([prose(draw, 20), *(text for _, text in draw.sample(items, number % 4))]))
         for number in range(20)
     ]
+    documents, benchmark = table(spark, rows), table(spark, items, ITEMS)
     whole, parts = (
         by_id(
-            find_contamination(table(spark, rows), table(spark, items, ITEMS), automaton_bytes=size),
+            find_contamination(documents, benchmark, automaton_bytes=size),
             *("n_words", "n_hit", "items", "spans", "contaminated"),
         )
         for size in (10**6, 800)

@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -30,7 +31,8 @@ def brute_force(rows: list[tuple], size: int, percent: int) -> dict:
 def test_groups_and_link_counts_are_exact_at_any_tile_size(spark, size, percent, tile_sets):
     rows = repetitive_corpus(seed=tile_sets)
     result = similar_groups(table(spark, rows), size, percent, tile_sets)
-    assert by_id(result, "n_shingles", "component_id", "n_links") == brute_force(rows, size, percent)
+    found = by_id(result, "n_shingles", "component_id", "n_links")
+    assert found == brute_force(rows, size, percent)
 
 
 def test_a_chain_of_links_just_at_the_threshold_is_one_group(spark):
@@ -56,12 +58,12 @@ def test_traversal_prunes_unrelated_sets_above_the_leaves(monkeypatch):
     # 128 pairs of equal sets, with no token shared between pairs.
     tokens = (np.arange(256)[:, None] // 2 * 10 + np.arange(10)).ravel()
     bitmap = signature_tree.bitmaps(256, arrays.owners_of(np.full(256, 10)), tokens)
-    tree, compared, count = signature_tree.build(bitmap, np.full(256, 10), 4), [], signature_tree.common_bits
-    monkeypatch.setattr(
-        signature_tree, "common_bits", lambda *given: compared.append(len(given[2])) or count(*given)
-    )
-    assert sorted(zip(*signature_tree.join(tree, tree, 80))) == [(n, n + 1) for n in range(0, 256, 2)]
-    assert sum(compared) < 1000
+    tree = signature_tree.build(bitmap, np.full(256, 10), height=4)
+    compare = Mock(wraps=signature_tree.common_bits)
+    monkeypatch.setattr(signature_tree, "common_bits", compare)
+    pairs = zip(*signature_tree.join(tree, tree, 80))
+    assert sorted(pairs) == [(n, n + 1) for n in range(0, 256, 2)]
+    assert sum(len(call.args[-1]) for call in compare.call_args_list) < 1000
 
 
 def test_components_of_a_random_graph(spark):

@@ -49,7 +49,8 @@ def test_each_bit_costs_what_it_adds_to_the_weighted_probability(spark, depth):
         for text in texts
     ]
     model = language_model.fit(table(spark, list(enumerate(training))), depth)
-    found = by_id(language_model.score(table(spark, [*enumerate(texts)]), model), "log10_probability")
+    scored = language_model.score(table(spark, list(enumerate(texts))), model)
+    found = by_id(scored, "log10_probability")
     assert [found[number][0] for number in range(len(texts))] == pytest.approx(expected, abs=1e-9)
 
 

@@ -1,9 +1,11 @@
 """Targets worked out by hand, and the copies that reach them."""
 
+import re
 from collections import Counter
 
 import pytest
 
+from tests.helpers import plan_of
 from tests.llm.corpora import table
 from thermofleet.llm import mixing, queries
 
@@ -20,7 +22,7 @@ def test_the_excess_of_full_sources_is_shared_again_until_none_is_above(spark):
     # Of 6,000 words, "B" would get a quarter and is full at once; "b" only after the first reshare.
     documents = corpus(spark, {"a": 2000, "B": 100, "b": 900, None: 1000})
     targets = mixing.source_targets(documents, (3, 1, 2), budget=1.5, max_rate=2)
-    assert {row["source"]: (row["weight"], row["target"], row["rate"]) for row in targets.collect()} == {
+    assert {row.source: (row.weight, row.target, row.rate) for row in targets.collect()} == {
         "B": (3, 200, 2),
         "a": (1, 2000, 1),
         "b": (2, 1800, 2),
@@ -40,7 +42,8 @@ def test_copies_are_the_floor_or_one_more_and_come_near_the_target(spark):
         ("thick", 2),
         ("thick", 3),
     }
-    assert Counter(row["source"] for row in rows) == pytest.approx({"thin": 2400, "thick": 2400}, 0.05)
+    taken = Counter(row["source"] for row in rows)
+    assert taken == pytest.approx({"thin": 2400, "thick": 2400}, rel=0.05)
     assert len({(row["doc_id"], row["copy"]) for row in rows}) == len(rows)
     assert sorted(mixing.mix(documents.repartition(5), targets).collect()) == sorted(rows)
     assert sorted(mixing.mix(documents, targets, seed=1).collect()) != sorted(rows)
@@ -52,5 +55,5 @@ def test_a_budget_beyond_all_ceilings_fills_them(spark):
 
 
 def test_the_mix_runs_no_python(spark, sample):
-    plan = queries.source_mix(spark, sample)._jdf.queryExecution().executedPlan().toString()
-    assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    plan = plan_of(queries.source_mix(spark, sample))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)

@@ -23,7 +23,8 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, " + ", ".join(
     f"`{name}` string" for name in CLASHING
 )
 ROWS = [(n, text, ["aa", None][n % 2], ["web", None][n % 2]) for n, text in enumerate(ODD_TEXTS)]
-ROWS += [*ROWS[5:8], (6, "the same id", "aa", "web"), (None,) * 4, (None, "no id " * 90_000, "bb", "")]
+ROWS += [*ROWS[5:8], (6, "the same id", "aa", "web")]
+ROWS += [(None, None, None, None), (None, "no id " * 90_000, "bb", "")]
 ROWS = [(*row, *["mine"] * len(CLASHING)) for row in ROWS]
 
 

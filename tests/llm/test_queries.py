@@ -45,7 +45,8 @@ def test_report_matches_sql(spark, sample, query, sql):
 )
 def test_held_out_accuracy(spark, sample, query, answer, source, truth, folds, fold, accuracy):
     found = by_id(query(spark, sample), "held_out", "score", answer)
-    assert all(held == (fold_of(n, folds) == fold) and 0 <= s <= 1 for n, (held, s, _) in found.items())
+    for doc_id, (held_out, score, _) in found.items():
+        assert held_out == (fold_of(doc_id, folds) == fold) and 0 <= score <= 1
     known = pq.read_table(f"{sample}/{source}.parquet").to_pylist()
     right = [found[row["doc_id"]][2] == row[truth] for row in known if found[row["doc_id"]][0]]
     assert sum(right) >= accuracy * len(right) > 0

@@ -1,6 +1,7 @@
 """Hilbert orderings, and the recall of the search against brute force."""
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -20,7 +21,8 @@ def recall(rows: list, points: np.ndarray, query_ids: range) -> float:
         distances = np.linalg.norm(points - points[query], axis=1)
         distances[query] = math.inf
         _, ranks, ids, found = zip(*sorted(row for row in rows if row[0] == query))
-        assert ranks == tuple(range(1, 11)) and list(zip(found, ids)) == sorted(set(zip(found, ids)))
+        assert ranks == tuple(range(1, 11))
+        assert list(zip(found, ids)) == sorted(set(zip(found, ids)))
         assert found == pytest.approx(distances[list(ids)], abs=1e-12)
         hits += len(set(ids) & set(np.argsort(distances, kind="stable")[:10]))
     return hits / (10 * len(query_ids))
@@ -41,13 +43,14 @@ def test_clustered_vectors_need_narrow_windows_even_beside_a_mass_of_copies(
     points = random.normal(size=(100, 24))[random.integers(100, size=4500)]
     points += 0.05 * random.normal(size=points.shape)
     points[::3] = points[0]
-    reaches, measure = [], vector_search._reach
-    monkeypatch.setattr(vector_search, "_reach", lambda *a: reaches.append(measure(*a)) or reaches[0])
+    windows = Mock(wraps=vector_search._search_windows)
+    monkeypatch.setattr(vector_search, "_search_windows", windows)
     vectors = table(spark, list(enumerate(points.tolist())), VECTORS)
     search = vector_search.Search(trial_queries=40)
     rows = vector_search.nearest(vectors, vectors.where("vec_id % 50 = 0"), search).collect()
     assert recall(rows, points, range(0, 4500, 50)) >= 0.9
-    assert reaches[0] < 50
+    *_, reach, _ = windows.call_args.args
+    assert reach < 50
 
 
 def test_recall_on_the_sample(spark, sample_root):

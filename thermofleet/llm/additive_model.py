@@ -26,7 +26,7 @@ class Term:
         return cls(features, own, np.zeros([len(each) + 1 for each in own]))
 
     def cells(self, rows: np.ndarray) -> np.ndarray:
-        bins = [np.searchsorted(e, rows[:, feature]) for feature, e in zip(self.features, self.edges)]
+        bins = list(map(np.searchsorted, self.edges, rows.T[list(self.features)]))
         return np.ravel_multi_index(bins, self.table.shape)
 
 
@@ -72,7 +72,8 @@ class AdditiveModel:
 def _edges(values: np.ndarray, bins: int) -> np.ndarray:
     """Quantile cuts, each moved to the middle of the widest gap between the values around it."""
     values = np.sort(values)
-    gaps, marks = np.diff(values), np.unique(np.linspace(0, max(len(values) - 1, 0), bins, dtype=int))
+    gaps = np.diff(values)
+    marks = np.unique(np.linspace(0, len(gaps), bins, dtype=int))
     widest = np.array([start + gaps[start:stop].argmax() for start, stop in pairwise(marks)], int)
     return (values[widest] + gaps[widest] / 2)[gaps[widest] > 0]
 
@@ -97,10 +98,13 @@ def _boost(
             log_odds += step.ravel()[own]
 
 
-def _histogram(term: Term, cells: np.ndarray, labels: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
+def _histogram(
+    term: Term, cells: np.ndarray, labels: np.ndarray, log_odds: np.ndarray
+) -> np.ndarray:
     """The slope and the curvature of the log-likelihood in each cell of a term."""
     chance = 1 / (1 + np.exp(-log_odds))
-    sums = [np.bincount(cells, each, term.table.size) for each in (labels - chance, chance - chance**2)]
+    slope, curvature = labels - chance, chance * (1 - chance)
+    sums = [np.bincount(cells, each, term.table.size) for each in (slope, curvature)]
     return np.reshape(sums, (2, *term.table.shape))
 
 

@@ -96,7 +96,9 @@ def settle(rows: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def with_position(rows: DataFrame, *order: Column | str, counted: Column | bool = True) -> DataFrame:
+def with_position(
+    rows: DataFrame, *order: Column | str, counted: Column | bool = True
+) -> DataFrame:
     """Add as `position` how many of the `counted` rows come before a row in the given order.
 
     Ranges of the order are numbered in parallel; only their totals meet in one task.
@@ -114,6 +116,13 @@ def with_position(rows: DataFrame, *order: Column | str, counted: Column | bool
     return settle(numbered.drop("part", "step", "shift"))
 
 
+def sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """The `limit` rows with the smallest hashes of a key. Only about twice as many are sorted."""
+    draw = chance(0, F.col(key))
+    likely = rows.where(draw * rows.count() < 2 * limit + 100)
+    return likely.orderBy(draw, key).limit(limit)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
     """`text` and `label` of at most `limit` documents that are labelled 0 or 1, chosen by hash.
 
@@ -122,8 +131,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit:
     known = labels.where(column(label).cast("int").isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.max(column(label).cast("int")).alias("label"))
     present = known.join(documents.select("doc_id"), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id")).limit(limit)
+    chosen = sample(settle(present), "doc_id", limit)
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    sample = texts.join(lookup_side(chosen), "doc_id")
-    sample = sample.repartition(task_count(documents.sparkSession), "doc_id")
-    return sample.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    texts = texts.join(lookup_side(chosen), "doc_id")
+    texts = texts.repartition(task_count(documents.sparkSession), "doc_id")
+    return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))

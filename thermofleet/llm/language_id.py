@@ -52,7 +52,7 @@ def fit(
     sample_per_language: int = 1000,
     coverage: float = 0.99,
 ) -> LanguageCentroids:
-    """Learn from the `text` and `lang` of documents. Rows without a language or a letter are left out.
+    """Learn from the `text` and `lang` of those documents that have a language and a letter.
 
     A text is the hashed runs of one to three lower-case letters and word ends in it. Their document
     frequencies are counted over all rows, repeated ones too. At most `sample_per_language` texts of
@@ -175,4 +175,5 @@ def _cluster(column: pa.ChunkedArray, idf: np.ndarray, k: int, coverage: float)
     lengths, own = np.linalg.norm(sums, axis=1)[before], cosines[np.arange(len(sizes)), before]
     fair = (lengths * own - 1) / np.sqrt(np.maximum(lengths**2 - 2 * lengths * own + 1, 1e-3))
     kept = np.unique(before)
-    return centroids[kept], [np.quantile(1 - fair[before == each], coverage) + 1e-3 for each in kept]
+    radii = [np.quantile(1 - fair[before == each], coverage) + 1e-3 for each in kept]
+    return centroids[kept], radii

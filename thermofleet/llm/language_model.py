@@ -96,7 +96,8 @@ def score(documents: DataFrame, model: LanguageModel, smoothing: float = 0.1) ->
         code, counts = (read_answers(answers.filter(m), np.float64) for m in (~of_words, of_words))
         n_bytes, log_probability = _sum_over_grams(chunk["text"], depth, code)
         n_words, hashes = _word_hashes(chunk["text"])
-        counts, bounds = counts[np.unique(hashes, return_inverse=True)[1]], arrays.bounds_of(n_words)
+        counts = counts[np.unique(hashes, return_inverse=True)[1]]
+        bounds = arrays.bounds_of(n_words)
         unigram = arrays.sum_parts(np.log10((counts + smoothing) / total), bounds, np.float64)
         return (
             chunk["text"],

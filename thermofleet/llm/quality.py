@@ -40,6 +40,7 @@ def score(documents: DataFrame, model: AdditiveModel) -> DataFrame:
 
     def add_up(column: pa.Array) -> tuple:
         entries = model.contributions(text_statistics.measure(column))
-        return 1 / (1 + np.exp(-model.intercept - entries.sum(axis=1))), names[entries.argmin(axis=1)]
+        log_odds = model.intercept + entries.sum(axis=1)
+        return 1 / (1 + np.exp(-log_odds)), names[entries.argmin(axis=1)]
 
     return frames.annotate(documents, add_up, "score double, weakest_term string")

@@ -34,7 +34,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
-def toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+def toxicity_model(
+    spark: SparkSession, documents: DataFrame, data_dir: str
+) -> toxicity.ToxicityModel:
     """The toxicity model of some documents, from the labels that are not held out."""
     return toxicity.fit(documents, read_table(spark, data_dir, "labels").where(~_held_out(4, 2)))
 

@@ -5,7 +5,8 @@ _NOT_SPACE = r"'[^\x20\x09-\x0D]+'"
 _ALPHANUMERIC = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 
 BENCHMARK_CONTAMINATION = f"""
-WITH texts AS (SELECT doc_id, regexp_extract_all({_LOWER}, {_ALPHANUMERIC}) AS words FROM documents),
+WITH
+texts AS (SELECT doc_id, regexp_extract_all({_LOWER}, {_ALPHANUMERIC}) AS words FROM documents),
 items AS (
     SELECT item_id, regexp_extract_all({_LOWER}, {_ALPHANUMERIC}) AS words,
            least(len(words), 13) AS size

@@ -55,7 +55,7 @@ def build(bitmap: np.ndarray, sizes: np.ndarray, height: int) -> list[Level]:
 
 
 def join(left: list[Level], right: list[Level], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of sets whose Jaccard similarity is `percent` or more; each once if `left is right`.
+    """The pairs of sets with a Jaccard similarity of `percent` or more, in two trees or within one.
 
     Both trees, which have one root and the same height, are descended together. A pair of nodes
     is dropped when even the largest overlap that it allows would be too small for its smallest

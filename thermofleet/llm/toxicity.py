@@ -50,7 +50,8 @@ def fit_spans(
     """
     labelled = frames.settle(labelled.select("text", "spans"))
     vocabulary = _toxic_features(labelled, max_features)
-    chain = Chain.fit(*_training_tokens(labelled, vocabulary, max_excerpts), len(vocabulary), penalty)
+    excerpts = _training_tokens(labelled, vocabulary, max_excerpts)
+    chain = Chain.fit(*excerpts, len(vocabulary), penalty)
     labelled = labelled.withColumn("label", F.coalesce(F.size("spans") > 0, F.lit(False)))
     evidence = _tag(labelled, vocabulary, chain).select(F.col("label").cast("double"), *_evidence())
     # Rounding leaves a bounded number of distinct rows.
@@ -92,7 +93,7 @@ def _tag(documents: DataFrame, vocabulary: Vocabulary, chain: Chain) -> DataFram
 
 
 def _evidence() -> list[Column]:
-    """What the marginals say of a document: one sure token, a second one, and how dense they are."""
+    """What the marginals say of a document: one sure token, further ones, and their density."""
     return [
         F.lit(1.0).alias("constant"),
         F.col("peak"),
@@ -123,9 +124,8 @@ def _inside(words: Words, spans: pa.Array) -> np.ndarray:
     characters = np.flatnonzero(texts.codes >> 6 != 0b10)
     owners = arrays.owners_of(np.diff(spans.offsets.to_numpy()))
     first, last = (np.searchsorted(characters, texts.bounds[owners + n] - n) for n in (0, 1))
-    start, stop = (
-        characters[np.minimum(first + flat.field(edge).to_numpy(), last)] for edge in ("start", "stop")
-    )
+    offsets = np.stack([flat.field("start"), flat.field("stop")])
+    start, stop = characters[np.minimum(first + offsets, last)]
     touched = np.searchsorted(words.stop, start, "right"), np.searchsorted(words.start, stop)
     return arrays.covered(len(words), *touched)
 

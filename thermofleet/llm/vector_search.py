@@ -19,7 +19,7 @@ from thermofleet.session import task_count
 
 _FOUND = "query_id bigint, vec_id bigint, distance double"
 _DISTANCES_AT_ONCE = 1 << 19
-_BLOCK_ROWS = range(64, 8193)
+_MIN_BLOCK, _MAX_BLOCK = 64, 8192
 
 
 @dataclass(frozen=True)
@@ -61,16 +61,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, search: Search = Search()) -
     if length is None:
         return _best(vectors.sparkSession.createDataFrame([], _FOUND), search.k)
     vectors, queries = (_distinct(rows, length) for rows in (vectors, queries))
-    sample = _matrix(_sample(vectors, search.sample_rows))
+    sample = _matrix(frames.sample(vectors, "vec_id", search.sample_rows).toArrow())
     curves = Curves.fit(sample, search.curves, search.dimensions, search.seed)
 
-    positions = _positions(vectors, queries, curves)
-    trial = _sample(queries, search.trial_queries)
-    reach = _reach(positions, exact_nearest(vectors, trial, search.k), search)
-    return _best(_search_windows(vectors, queries, positions, reach, search.k), search.k)
+    both = vectors.withColumn("is_vector", F.lit(True)).union(queries.select("*", F.lit(False)))
+    positions = _positions(both, curves)
+    trial = frames.sample(queries, "vec_id", search.trial_queries).toArrow()
+    reach = _reach(positions, _brute_force(vectors, trial, search.k), search)
+    return _best(_search_windows(both, positions, vectors.count(), reach, search.k), search.k)
 
 
-def exact_nearest(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
+def _brute_force(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
     """Brute force for a few queries: each block of usable vectors is compared with all of them."""
     shared, make = vectors.sparkSession.sparkContext.broadcast(queries), frames.table_maker(_FOUND)
 
@@ -93,15 +94,11 @@ def _distinct(rows: DataFrame, length: int) -> DataFrame:
     return frames.settle(rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
 
 
-def _sample(rows: DataFrame, limit: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64("vec_id")).limit(limit).toArrow()
-
-
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return arrays.from_lists(rows["embedding"])[1].astype(np.float64).reshape(len(rows), -1)
 
 
-def _positions(vectors: DataFrame, queries: DataFrame, curves: Curves) -> DataFrame:
+def _positions(both: DataFrame, curves: Curves) -> DataFrame:
     """For vectors and queries alike, on each `curve`: how many vectors come before, as `position`.
 
     A query stands before the vectors with its key, and these go by id. So equal vectors spread over
@@ -116,7 +113,6 @@ def _positions(vectors: DataFrame, queries: DataFrame, curves: Curves) -> DataFr
             lists = arrays.to_lists(keys.shape[1] * np.arange(len(keys) + 1), keys.ravel())
             yield from make(batch["vec_id"], batch["is_vector"], lists).to_batches()
 
-    both = vectors.withColumn("is_vector", F.lit(True)).union(queries.select("*", F.lit(False)))
     keyed = frames.settle(both.mapInArrow(add_keys, schema))
     keyed = keyed.select("vec_id", "is_vector", F.posexplode("keys").alias("curve", "key"))
     order = ("curve", "key", "is_vector", "vec_id")
@@ -139,17 +135,16 @@ def _reach(positions: DataFrame, truth: DataFrame, search: Search) -> int:
 
 
 def _search_windows(
-    vectors: DataFrame, queries: DataFrame, positions: DataFrame, reach: int, k: int
+    both: DataFrame, positions: DataFrame, count: int, reach: int, k: int
 ) -> DataFrame:
-    """The `k` nearest in each block of a curve that lies within `reach` of a query."""
-    size = min(max(reach // 2, _BLOCK_ROWS[0]), _BLOCK_ROWS[-1])
-    count = vectors.count()
+    """The `k` nearest in each block within `reach` of a query, on curves of `count` vectors."""
+    size = min(max(reach // 2, _MIN_BLOCK), _MAX_BLOCK)
     on_curve = F.col("position") - F.col("curve").cast("long") * count
-    first, last = F.greatest(on_curve - reach, F.lit(0)), F.least(on_curve + reach, F.lit(count - 1))
+    first = F.greatest(on_curve - reach, F.lit(0))
+    last = F.least(on_curve + reach, F.lit(count - 1))
     blocks = F.when(F.col("is_vector"), F.array(F.floor(on_curve / size))).otherwise(
         F.sequence(F.floor(first / size), F.floor(last / size))
     )
-    both = vectors.withColumn("is_vector", F.lit(True)).union(queries.select("*", F.lit(False)))
     rows = both.join(positions, ["vec_id", "is_vector"]).withColumn("block", F.explode(blocks))
     # A block's vectors come first, and then any number of queries stream past them.
     rows = rows.repartition(task_count(rows.sparkSession), "curve", "block")
