@@ -107,10 +107,10 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
-    """Run DuckDB SQL over the input tables in a folder."""
+    """Run DuckDB SQL over the tables in a folder, where a missing input table is empty."""
     with duckdb.connect() as database:
-        for name, path in ((name, Path(folder) / f"{name}.parquet") for name in SCHEMAS):
-            if path.exists():
+        for name in {*SCHEMAS, *(path.stem for path in Path(folder).glob("*.parquet"))}:
+            if (path := Path(folder) / f"{name}.parquet").exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
             else:

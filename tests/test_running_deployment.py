@@ -7,7 +7,15 @@ from collections import Counter
 import pytest
 
 from tests.helpers import at, deployment_of, download, file_of, land, payload, rows_of
-from thermofleet.jobs import calibration, display, forecasting, installations, review, service, stations
+from thermofleet.jobs import (
+    calibration,
+    display,
+    forecasting,
+    installations,
+    review,
+    service,
+    stations,
+)
 from thermofleet.operators import hours
 from thermofleet.sources import sensor_feed, station_feed, storage
 from thermofleet.streaming.readings import follow_latest_readings
@@ -49,7 +57,8 @@ def test_jobs_after_a_refresh_log_no_stale_minute_and_lose_no_forecast(deploymen
     assert rows_of(documents, "device_id", "record_count") == [(BUSY, 48), (QUIET, 1)]
 
     forecasting.forecast(deployment, at("10:07"))
-    assert rows_of(display.site_states(deployment), "last_minute", "bias") == [(at("10:00"), 1.0)] * 2
+    states = display.site_states(deployment)
+    assert rows_of(states, "last_minute", "bias") == [(at("10:00"), 1.0)] * 2
     behind = review.explain_bias(deployment, at("10:07"))
     assert rows_of(behind, "obs_minute", "error", "weight") == [(at("10:00"), 1.0, 1.0)] * 2
     earlier = review.past_predictions(deployment, at("10:02")).where("lead_hours = 1")

@@ -57,7 +57,9 @@ def updated_logs(
     observed = known_observations(deployment, as_of) if observed is None else observed
     logs, sites = deployment.current("error_logs"), deployment.sites()
     if sensors is not None:
-        observed, logs, sites = (t.join(sensors, "device_id", "semi") for t in (observed, logs, sites))
+        observed, logs, sites = (
+            rows.join(sensors, "device_id", "left_semi") for rows in (observed, logs, sites)
+        )
     usable = lookup_side(observed.where("usable").select("device_id", "obs_ts", "ref_temp"))
     nearby = History(deployment, sensors).around(usable, F.least("obs_ts", moment(as_of)))
     offers = calibration.measure_errors(usable, nearby, as_of)
@@ -88,6 +90,7 @@ def backfill_errors(deployment: Deployment) -> DataFrame:
     new = materialize(comparison.unlogged(matched, logged))
     extended = logged.join(new.select("device_id").distinct(), "device_id", "left_semi")
     extended = extended.unionByName(new, allowMissingColumns=True)
-    deployment.adopt("error_logs").add_if_any(calibration.latest_logs(extended, deployment.settings))
+    logs = calibration.latest_logs(extended, deployment.settings)
+    deployment.adopt("error_logs").add_if_any(logs)
     record_entries(deployment, new, ["device_id", "obs_minute"])
     return new

@@ -46,5 +46,5 @@ def _live_readings(deployment: Deployment) -> DataFrame:
     stored, live = History(deployment).latest(), deployment.table("live_readings")
     if not live.writes():
         return stored
-    both = stored.select("device_id", "ts", "temp").unionByName(live.read(), allowMissingColumns=True)
+    both = stored.unionByName(live.read(), allowMissingColumns=True)
     return first_rows(both, ["device_id"], [F.desc("ts"), F.desc("seq")])

@@ -109,7 +109,7 @@ class _Rollup:
     merge: Callable[[DataFrame], DataFrame]
 
     def pending(self) -> list[Write]:
-        """The store's live writes with rows that are not covered. A merge brings none of its own."""
+        """The store's live writes with rows that are not covered; a merge adds none."""
         covered = max((int(w.label) for w in self.table.writes() if w.label), default=0)
         return [w for w in self.store.live_writes() if w.number - (w.kind == "merged") > covered]
 

@@ -93,7 +93,8 @@ def run_cycles(deployment: Deployment, payloads: DataFrame, label: str) -> DataF
     archive = deployment.table("archive")
     if deployment.table("reading_store").has(label):
         forecasts = materialize(replay.corrected(predicted, decisions, settings))
-        logs, entries = log_queue.logs_after(decisions, settings), decisions.where("offered AND appended")
+        logs = log_queue.logs_after(decisions, settings)
+        entries = decisions.where("offered AND appended")
         together(
             spark,
             lambda: deployment.table("error_logs").add(logs, label),

@@ -56,7 +56,7 @@ def site_states(
     forecasts: DataFrame,
     archive: DataFrame,
 ) -> DataFrame:
-    """Every site's `added` and newest readings, its log, its forecast and its count of snapshots."""
+    """Every site's `added` and newest readings, its log, its forecast and its snapshots."""
     issues = forecasts.groupBy("device_id").agg(
         F.max("issued_at").alias("issued_at"),
         F.min_by("corrected_temp", "target_ts").alias("next_hour_temp"),

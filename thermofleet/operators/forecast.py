@@ -77,7 +77,9 @@ def candidate_days(
     pooled = scaled.where("temps IS NULL AND day_hours > 0").drop("day", "temps")
     search = ["device_id", "last_day", "target_day"]
     bounds = (
-        F.expr(f"{end}(scale_{name}) AS {end}_{name}") for end in ("min", "max") for name in DAY_FEATURES
+        F.expr(f"{end}(scale_{name}) AS {end}_{name}")
+        for end in ("min", "max")
+        for name in DAY_FEATURES
     )
     earlier = fan_out(
         days.where("day_hours > 0").select("device_id", "day", "temps"),

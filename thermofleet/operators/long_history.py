@@ -2,7 +2,7 @@
 
 Which hours are neighbours depends on which hours have a temperature, but not on what it is. So the
 search runs on a calendar of the raw rows, which shuffles one row per hour instead of one per
-reading. Only the hours that it picks are then cleaned and averaged, from a scan of just their dates.
+reading. Only the hours that it picks are then cleaned and averaged, from a scan of their dates.
 """
 
 from datetime import datetime
@@ -19,12 +19,13 @@ from thermofleet.session import lookup_side, materialize
 from thermofleet.settings import DEFAULTS, Settings
 
 
-def list_neighbours(history: DataFrame, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:
+def list_neighbours(
+    history: DataFrame, as_of: datetime, settings: Settings = DEFAULTS
+) -> DataFrame:
     """From raw readings, one row per target hour and neighbour, as `neighbours.list_neighbours`."""
     history = readings.until(history, as_of).withColumn("hour_start", tumbling_hour("ts"))
-    calendar = _training_hours(history).selectExpr(
-        *SENSOR_HOUR, "0D AS temp", "1L AS n_readings", "hour_start AS latest_ts", "0D AS latest_temp"
-    )
+    unknown = dict.fromkeys(("temp", "n_readings", "latest_ts", "latest_temp"), F.lit(0.0))
+    calendar = _training_hours(history).withColumns(unknown)
     found = forecast.horizon_neighbours(training.sensor_days(calendar), as_of, settings)
     found = materialize(neighbours.list_neighbours(found))
     picked = found.selectExpr("device_id", "neighbour_hour AS hour_start").distinct()

@@ -32,7 +32,9 @@ def sensor_days(hours: DataFrame) -> DataFrame:
     return _pack_days(hours, SENSOR)
 
 
-def at_cutoffs(fits: DataFrame, days: DataFrame, hours: DataFrame, readings: DataFrame) -> DataFrame:
+def at_cutoffs(
+    fits: DataFrame, days: DataFrame, hours: DataFrame, readings: DataFrame
+) -> DataFrame:
     """What each of several fits per sensor trains on, if it sees the readings up to its `cutoff`.
 
     That is two rows at most, with the columns of `fits`: the day of the cutoff so far, and one
@@ -51,7 +53,8 @@ def at_cutoffs(fits: DataFrame, days: DataFrame, hours: DataFrame, readings: Dat
         "device_id",
         "day",
         "n_hours AS day_hours",
-        *(f"{stat}_{name} AS day_{stat}_{name}" for stat in ("mean", "variance") for name in FEATURES),
+        *(f"mean_{name} AS day_mean_{name}" for name in FEATURES),
+        *(f"variance_{name} AS day_variance_{name}" for name in FEATURES),
         f"max(latest_ts) OVER (PARTITION BY device_id {before}) AS latest_ts",
         f"max_by(latest_temp, latest_ts) OVER (PARTITION BY device_id {before}) AS latest_temp",
     )

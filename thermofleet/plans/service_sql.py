@@ -133,7 +133,8 @@ SELECT payload_id, p.device_id, fetched_at,
        coalesce(n_added, 0) AS rows_added, coalesce(appended, false) AS appended, bias,
        coalesce(n_archived, 0) AS rows_archived
 FROM (SELECT *, payload_id AS fit FROM sensor_lists) p
-LEFT JOIN (SELECT payload_id, count(*) AS n_added FROM added_in_turn GROUP BY ALL) USING (payload_id)
+LEFT JOIN (SELECT payload_id, count(*) AS n_added FROM added_in_turn GROUP BY ALL)
+    USING (payload_id)
 LEFT JOIN (SELECT fit, count(*) AS n_archived FROM forecast GROUP BY ALL) USING (fit)
 LEFT JOIN states USING (fit) LEFT JOIN biases USING (fit)""",
     _CYCLE_BY_CYCLE,
@@ -177,7 +178,8 @@ WHERE corrected_temp - temp IS NOT NULL GROUP BY 1, 2""",
 CURRENT_FILES_REFRESH = statement(
     """
 SELECT device_id, file_kind,
-       (row_number() OVER (PARTITION BY device_id, file_kind ORDER BY turn, record_ts) - 1)::INT AS pos,
+       (row_number() OVER (PARTITION BY device_id, file_kind ORDER BY turn, record_ts) - 1)::INT
+           AS pos,
        record_ts, raw_temp, value
 FROM file_records
 WHERE file_kind = 'forecast' OR age <= 15""",
@@ -189,7 +191,8 @@ file_records AS (
     FROM (SELECT device_id, 'forecast' AS file_kind, 0::HUGEINT AS turn, target_ts AS record_ts,
                  knn_temp AS raw_temp, corrected_temp AS value
           FROM newest_snapshots ANTI JOIN renewed USING (device_id)
-          UNION ALL SELECT device_id, 'forecast', 0, target_ts, knn_temp, corrected_temp FROM renewed
+          UNION ALL SELECT device_id, 'forecast', 0, target_ts, knn_temp, corrected_temp
+          FROM renewed
           UNION ALL SELECT device_id, 'log', entry_id, obs_minute, local_temp, error FROM logged
           UNION ALL SELECT device_id, 'log', 1::HUGEINT << 64, obs_minute, temp, error
           FROM offers JOIN calibrated USING (device_id) SEMI JOIN added USING (device_id)

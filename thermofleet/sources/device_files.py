@@ -69,13 +69,13 @@ def export_csv(rows: DataFrame, path: str, schema: str, *order: str) -> DataFram
     A sensor has a folder `name=<file name>`. If it has many rows, its files follow one another.
     """
     spark = rows.sparkSession
-    files = Table(
-        spark, path, f"{schema}, name string", format="csv", options=CSV_OPTIONS, partition_by=["name"]
-    )
+    layout = {"format": "csv", "options": CSV_OPTIONS, "partition_by": ["name"]}
+    files = Table(spark, path, f"{schema}, name string", **layout)
     sensors = rows.select("device_id").distinct().withColumn("name", file_name())
     index = Table(spark, f"{path}/index", "device_id string, name string").replace(sensors)
     ranged = rows.repartitionByRange(task_count(spark), "device_id", *order)
-    written = files.replace(ranged.withColumn("name", file_name()).sortWithinPartitions("name", *order))
+    named = ranged.withColumn("name", file_name())
+    written = files.replace(named.sortWithinPartitions("name", *order))
     return index.join(written, "name").drop("name")
 
 
