@@ -59,6 +59,13 @@ def test_changes_that_pile_up_are_folded(spark, tmp_path):
     assert len(table.compact()) == 3
 
 
+def test_the_write_that_shows_a_finished_job_is_never_offered_for_expiry(spark, tmp_path):
+    table = Table(spark, str(tmp_path), PAIR)
+    for label in ("cycle-1", "replay-1", "cycle-2"):
+        table.add(frame(spark, PAIR, [("a", 1)]), label)
+    assert table.compact() == [f"{tmp_path}/write=000000001_change_cycle-1"]
+
+
 def test_a_growing_table_is_pruned_by_month_and_never_rewrites_what_is_old(spark, tmp_path):
     schema = "ts timestamp_ntz"
     table = Table(spark, str(tmp_path), schema, dated_by="ts", max_changes=1)

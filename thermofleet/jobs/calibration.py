@@ -72,7 +72,8 @@ def record_entries(
     """Add materialized entries to the error history, numbered in the given order."""
     history = deployment.adopt("error_history")
     if not entries.isEmpty():
-        history.add(number_after(entries, order, history.read(), "entry_id"), label)
+        newest = history.read_writes(history.writes()[-1:])
+        history.add(number_after(entries, order, newest, "entry_id"), label)
 
 
 @job

@@ -52,7 +52,7 @@ class History:
             stored = self._chosen(self._deployment.current("reading_store"))
             return hours.summarise(readings.until(stored, as_of) if as_of else stored)
         summary = self._chosen(self._hourly_parts())
-        if len(self._hours.table.live_writes()) > 1 or self._hours.pending():
+        if not self._hours.is_in_one_piece():
             summary = hours.merge(summary)
         if as_of is None:
             return summary
@@ -118,6 +118,11 @@ class _Rollup:
         pending = self.pending()
         return pending != self.store.live_writes() and all(w.kind == "change" for w in pending)
 
+    def is_in_one_piece(self) -> bool:
+        """Whether no two parts are left to merge. Compacting the table only lays them together."""
+        first, *others = self.table.live_writes()
+        return bool(first.label) and not others and not self.pending()
+
     def parts(self) -> DataFrame:
         covered = self.table.read()
         return covered.union(self._new_parts().select(covered.columns))

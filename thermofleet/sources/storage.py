@@ -137,11 +137,16 @@ class Table:
         return [write for write in self.live_writes() if write.kind == "change"]
 
     def compact(self) -> list[str]:
-        """Fold the changes into one write, and name the folders that reads no longer open."""
+        """Fold the changes into one write, and name the folders that may then be expired.
+
+        The last write of each kind of label is not among them: it shows that its job finished.
+        """
         parts = self.changes() if self.dated_by else self.live_writes()
         if len(parts) > 1:
             self._write(self.read_writes(parts), "merged" if self.dated_by else "full", None, ())
-        spent = sorted(set(self.writes()) - set(self.live_writes()))
+        writes = self.writes()
+        lasts = {re.match("[a-z]*", write.label)[0]: write for write in writes if write.label}
+        spent = sorted(set(writes) - {*self.live_writes(), *lasts.values()})
         return [f"{self.path}/{write.folder}" for write in spent]
 
     def _write(
