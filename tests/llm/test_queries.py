@@ -4,14 +4,13 @@ import math
 import zlib
 from collections import Counter
 
-import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_same
+from tests.helpers import assert_same, run_sql
 from tests.llm.corpora import by_id
 from thermofleet.llm import queries, queries_sql
+from thermofleet.llm.__main__ import main
 
 
 def fold_of(doc_id: int, folds: int) -> int:
@@ -28,10 +27,7 @@ def fold_of(doc_id: int, folds: int) -> int:
     ids=["contamination", "groups", "copies"],
 )
 def test_report_matches_sql(spark, sample, query, sql):
-    with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
-            database.execute(f"CREATE VIEW {name} AS FROM '{sample}/{name}.parquet'")
-        assert_same(query(spark, sample), pa.table(database.sql(sql)))
+    assert_same(query(spark, sample), run_sql(sql, sample))
 
 
 @pytest.mark.parametrize(
@@ -63,3 +59,12 @@ def test_the_unigram_baseline_counts_all_training_tokens(spark, sample, sample_d
         score = sum(math.log10((counts[token] + 0.1) / total) for token in own)
         known = sum(token in counts for token in own)
         assert found[n] == (len(own), known, counts.total(), pytest.approx(score, abs=1e-8))
+
+
+def test_the_command_line_writes_a_report(spark, sample, sample_documents, tmp_path):
+    main(["source_mix", "--data", sample, "--output", str(tmp_path / "mix")])
+    rows = pq.read_table(tmp_path / "mix").to_pylist()
+    sizes = {doc_id: len((text or "").encode().split()) for doc_id, text in sample_documents}
+    assert {row["doc_id"]: row["size"] for row in rows} == sizes
+    assert all(row["taken"] <= 2 * row["size"] for row in rows)
+    assert sum(row["taken"] for row in rows) == pytest.approx(1.5 * sum(sizes.values()), rel=0.03)
