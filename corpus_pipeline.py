@@ -4,6 +4,8 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the ta
 `labels` and `benchmark`, and works on everything that the stage before it kept.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,3 +55,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the input tables")
+    parser.add_argument("--output", required=True, help="new folder for the mix as Parquet")
+    options = parser.parse_args()
+    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    run(spark, options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
