@@ -18,7 +18,7 @@ from thermofleet.jobs import (
 )
 from thermofleet.operators import hours
 from thermofleet.sources import sensor_feed, station_feed, storage
-from thermofleet.streaming.readings import follow_latest_readings
+from thermofleet.streaming.service import catch_up_and_forecast
 
 # One sensor gets a new reading. The other, whose id is awkward for a file, stays silent.
 BUSY, QUIET = "busy", "तापमान " * 150
@@ -114,8 +114,10 @@ def test_backfilled_errors_reach_the_bias(deployment):
     assert rows_of(display.status_board(deployment), "latest_error", "bias") == [(2.0, 4.4)] * 2
 
 
-def test_the_board_shows_a_live_reading_that_is_ahead_of_the_store(deployment, tmp_path):
+def test_the_board_shows_live_tables_that_are_ahead_of_the_cycles(deployment, tmp_path):
     deployment.adopt("reading_store")
     land(tmp_path / "inputs", readings=[(99, BUSY, at("09:30"), 23.0)])
-    follow_latest_readings(deployment)
-    assert rows_of(display.status_board(deployment), "sensor_temp") == [(20.0,), (23.0,)]
+    catch_up_and_forecast(deployment, at("09:31"))
+    board = display.status_board(deployment)
+    assert rows_of(board, "sensor_temp", "bias") == [(20.0, 4.4), (23.0, 4.4)]
+    assert board.where("sensor_temp = 20").first().next_hour_temp == 18.9

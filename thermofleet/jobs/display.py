@@ -9,6 +9,8 @@ from thermofleet.jobs.stations import known_observations
 from thermofleet.operators import calibration, dashboard
 from thermofleet.operators.ordering import first_rows
 
+_STREAMED_LOGS = ("live_bias", "matched_bias")
+
 
 @job
 def status_board(deployment: Deployment) -> DataFrame:
@@ -16,7 +18,7 @@ def status_board(deployment: Deployment) -> DataFrame:
     return dashboard.status_board(
         known_observations(deployment),
         _live_readings(deployment),
-        calibration.with_bias(deployment.current("error_logs"), deployment.settings),
+        _biases(deployment),
         deployment.current("published"),
         deployment.settings,
     )
@@ -29,7 +31,7 @@ def site_states(deployment: Deployment) -> DataFrame:
         deployment.sites(),
         deployment.table("reading_store").read().where("payload_id IS NOT NULL"),
         _live_readings(deployment),
-        calibration.with_bias(deployment.current("error_logs"), deployment.settings),
+        _biases(deployment),
         deployment.current("published"),
         deployment.current("archive"),
     )
@@ -48,3 +50,15 @@ def _live_readings(deployment: Deployment) -> DataFrame:
         return stored
     both = stored.unionByName(live.read(), allowMissingColumns=True)
     return first_rows(both, ["device_id"], [F.desc("ts"), F.desc("seq")])
+
+
+def _biases(deployment: Deployment) -> DataFrame:
+    """Each sensor's bias, from the cycles' log or from a stream's if that reaches further."""
+    logs = deployment.current("error_logs").select("device_id", "entries", F.lit(0).alias("origin"))
+    streamed = [table for table in map(deployment.table, _STREAMED_LOGS) if table.writes()]
+    for origin, table in enumerate(streamed, 1):
+        logs = logs.union(table.read().select("device_id", "entries", F.lit(origin)))
+    biases = calibration.with_bias(logs, deployment.settings)
+    if not streamed:
+        return biases
+    return first_rows(biases, ["device_id"], [F.desc("last_minute"), "origin"])

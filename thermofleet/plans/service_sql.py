@@ -42,7 +42,7 @@ offers AS MATERIALIZED (
            {hundredths("temp - ref_temp")} AS error
     FROM cycles LEFT JOIN ({nearest_reading(_CYCLE_OBSERVATIONS, "known", key="fit")}) USING (fit)),
 states AS (
-    SELECT device_id, NULL::BIGINT AS fit, turn, coalesce(held, []) AS held, errors,
+    SELECT device_id, nullif(fit, fit) AS fit, turn, coalesce(held, []) AS held, errors,
            false AS appended
     FROM cycles LEFT JOIN logs USING (device_id) WHERE turn = 1
     UNION ALL

@@ -1,5 +1,7 @@
 """What the library needs from a Spark session: shared storage and a few execution defaults."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -40,7 +42,8 @@ def tune(spark: SparkSession) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that `spark.checkpoint.dir` names.
 
-    Only a single-machine session may go without one; it gets a temporary folder.
+    Only a single-machine session may go without one. It gets a new temporary folder, which is
+    removed when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -48,6 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="thermofleet-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     folder = folder.rstrip("/")
     current = context.getCheckpointDir()
     if current is None or urlparse(folder).path not in current:
