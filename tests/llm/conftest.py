@@ -1,9 +1,11 @@
-"""The sample's documents, and batches small enough to cut through every group."""
+"""The sample's documents, and batches and chunks small enough to cut through every group."""
 
 import pyarrow.parquet as pq
 import pytest
 
-_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+from thermofleet.llm.chunks import CHUNK_SETTING
+
+_SMALL = {"spark.sql.execution.arrow.maxRecordsPerBatch": "37", CHUNK_SETTING: "4000"}
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +16,8 @@ def sample_documents(sample) -> list[tuple[int, str | None]]:
 
 @pytest.fixture
 def small_batches(spark):
-    spark.conf.set(_BATCH_ROWS, "37")
+    for setting, value in _SMALL.items():
+        spark.conf.set(setting, value)
     yield
-    spark.conf.unset(_BATCH_ROWS)
+    for setting in _SMALL:
+        spark.conf.unset(setting)

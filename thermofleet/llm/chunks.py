@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 from thermofleet.llm import arrays, frames, texts
 from thermofleet.session import task_count
 
+# The session setting for the size of a chunk, and its default. A worker needs about 25 times that.
+CHUNK_SETTING = "spark.thermofleet.chunkBytes"
 CHUNK_BYTES = 8 * 1024 * 1024
 CHUNKS_PER_TASK = 16
 
@@ -38,11 +40,12 @@ Counter = Callable[[pa.ChunkedArray], tuple[np.ndarray, np.ndarray]]
 class Chunks:
     """Documents as `chunk`, `place`, `text` and `row`, a struct of their other columns.
 
-    There are `count` chunks and as many buckets.
+    There are `count` chunks of at most about `size` bytes, and as many buckets.
     """
 
     rows: DataFrame
     count: int
+    size: int
 
     @classmethod
     def of(cls, documents: DataFrame) -> Chunks:
@@ -54,9 +57,10 @@ class Chunks:
             F.struct(*others).alias("row"),
         )
         row_size = F.coalesce(F.octet_length("text"), F.lit(0)) + texts.ROW_BYTES
-        size = rows.agg(F.sum(row_size)).first()[0] or 0
-        count = max(math.ceil(size / CHUNK_BYTES), task_count(documents.sparkSession))
-        return cls(rows.withColumn("chunk", _chunk_of_place(count)), count)
+        total = rows.agg(F.sum(row_size)).first()[0] or 0
+        size = int(documents.sparkSession.conf.get(CHUNK_SETTING, str(CHUNK_BYTES)))
+        count = max(math.ceil(total / size), task_count(documents.sparkSession))
+        return cls(rows.withColumn("chunk", _chunk_of_place(count)), count, size)
 
     @property
     def tasks(self) -> int:
@@ -101,11 +105,11 @@ class Chunks:
 
     def count_keys(self, counter: Counter) -> DataFrame:
         """Like `totals`, for when no answers are wanted: the texts are counted where they lie."""
-        pack = _packer(counter, self.count, np.uint64)
+        pack, size = _packer(counter, self.count, np.uint64), self.size
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in texts.slices(batch["text"], CHUNK_BYTES):
+                for part in texts.slices(batch["text"], size):
                     yield from pack(0, batch["text"][part]).to_batches()
 
         return self.totals(self.rows.select("text").mapInArrow(tally, _TALLY))
