@@ -35,6 +35,29 @@ def test_groups_and_link_counts_are_exact_at_any_tile_size(spark, size, percent,
     assert found == brute_force(rows, size, percent)
 
 
+@pytest.mark.parametrize("tile_sets", [1, 3])
+def test_skipping_connected_copies_finds_the_same_groups(spark, tile_sets):
+    rows = repetitive_corpus(seed=tile_sets)
+    result = similar_groups(table(spark, rows), tile_sets=tile_sets, count_links=False)
+    expected = {doc_id: figures[:2] for doc_id, figures in brute_force(rows, 5, 80).items()}
+    assert by_id(result, "n_shingles", "component_id") == expected
+
+
+def test_pages_from_one_template_link_by_the_rule_although_they_are_one_node(spark):
+    # Forty shared shingles, and three, six or nine of its own: only the first pages link to each
+    # other, the second only to their bare template, and the third have none to link to.
+    templates = {own: " ".join(f"t{own}w{n}" for n in range(44)) for own in (3, 6, 9)}
+    texts = [templates[6]] + [
+        " ".join([template, *(f"p{page}o{own}n{n}" for n in range(own))])
+        for own, template in templates.items()
+        for page in range(30)
+    ]
+    rows = list(enumerate(reversed(texts)))
+    found = by_id(similar_groups(table(spark, rows)), "n_shingles", "component_id", "n_links")
+    assert found == brute_force(rows, 5, 80)
+    assert {links for _, _, links in found.values()} == {0, 1, 29, 30}
+
+
 def test_a_chain_of_links_just_at_the_threshold_is_one_group(spark):
     # Nine shingles each: neighbours share 8 of 10, and the last one shares 7 of 11.
     words = [f"w{number}" for number in range(60)]

@@ -44,8 +44,10 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of its neighbourhood."""
+    # Settled first: Spark splits a hub's share of a join only if no aggregation is in its stage.
     above = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return edges.join(above, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
+    moved = edges.join(settle(above), "root", "left")
+    return moved.selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

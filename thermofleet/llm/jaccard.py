@@ -2,7 +2,8 @@
 
 1. Every document learns how often each of its shingles occurs in the corpus. Shingles that occur
    once cannot be in an intersection and are only counted from here on.
-2. Documents with equal sets are folded into one node.
+2. Documents with the same shared shingles and the same size relate alike to all others, and are
+   folded into one node. That covers exact copies, and any number of pages from one template.
 3. Two similar sets share one of their rarest shingles, their prefix. Each prefix shingle names one
    block, after one of its holders, so that near copies meet in few blocks.
 4. A block is cut into tiles of bounded size. Each pair of tiles is joined by dual traversal of
@@ -15,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermofleet.llm import arrays, components, frames, signature_tree
@@ -30,11 +31,17 @@ _SETS = (
     "doc_id bigint, place bigint, n_shingles bigint, digest binary, prefix int, "
     "shared array<bigint>, text string"
 )
-_LINKS = "node bigint, root bigint, n_links bigint"
+# A node is known by its first row, so the smallest node of a component names it.
+_NODE = "struct<place: bigint, text_hash: bigint, serial: bigint, doc_id: bigint, digest: binary>"
+_LINKS = f"node {_NODE}, root {_NODE}, n_links bigint"
 
 
 def similar_groups(
-    documents: DataFrame, shingle_words: int = 5, percent: int = 80, tile_sets: int = 256
+    documents: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    tile_sets: int = 256,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of shingles have a Jaccard similarity of `percent` or more.
 
@@ -45,6 +52,10 @@ def similar_groups(
     Every row is a document of its own, so repeated rows link to each other. Rows without an id
     link like any other and come last.
 
+    Counting the links of n distinct near copies takes n squared comparisons, spread over tiles.
+    Without `count_links`, the groups are the same, but near copies that are known to be connected
+    are not compared with each other.
+
     Returns:
         One row per document, and none of its other columns: `doc_id`, `text_hash`, `n_shingles`,
         `n_links` (the documents it links to, copies included), `component_id` (the smallest id
@@ -53,47 +64,35 @@ def similar_groups(
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive, and percent between 1 and 100.")
     sets = _sets(documents, shingle_words, percent)
+    # The documents of one node have just their shared shingles in common, which may be too few.
+    overlap = F.size("shared").cast("long")
     nodes = frames.settle(
         sets.where("prefix > 0")
         .groupBy("digest")
         .agg(
-            F.min(F.struct("place", "text_hash", "serial", "doc_id")).alias("first"),
+            F.min(F.struct("place", "text_hash", "serial", "doc_id", "digest")).alias("node"),
             F.count("*").alias("copies"),
             *(F.any_value(name).alias(name) for name in ("n_shingles", "prefix", "shared")),
         )
-        .withColumn("node", F.col("first.serial"))
-    )
-    links = frames.settle(_join_tiles(_tile_pairs(nodes, tile_sets), percent))
-
-    roots = components.connect(links.where("root < node"))
-    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    nodes = (
-        nodes.join(degrees, "node", "left")
-        .join(roots, "node", "left")
-        .selectExpr(
-            "digest",
-            "first",
-            "coalesce(root, node) AS root",
-            "coalesce(n_links, 0) + copies - 1 AS n_links",
-        )
-    )
-    leaders = nodes.groupBy("root").agg(F.min("first").alias("leader"))
-    groups = nodes.join(leaders, "root").select("digest", "leader", "n_links")
-    linkable = sets.where("prefix > 0").join(groups, "digest")
-    return linkable.unionByName(sets.where("prefix = 0"), allowMissingColumns=True).selectExpr(
-        "doc_id",
-        "text_hash",
-        "n_shingles",
-        "coalesce(n_links, 0) AS n_links",
-        "coalesce(leader.doc_id, doc_id) AS component_id",
-        "coalesce(leader.serial = serial, true) AS is_first",
+        .withColumn("serial", F.col("node.serial"))
+        .withColumn("alike", 100 * overlap >= percent * (2 * F.col("n_shingles") - overlap))
     )
+    members = _tiles(_blocks(nodes).withColumn("open", F.lit(True)), tile_sets)
+    if count_links:
+        links = _join_tiles(nodes, members, percent)
+    else:
+        links = _join_tiles(nodes, members.withColumn("open_tiles", F.lit(1)), percent)
+        if (rest := members.where("open_tiles > 1")).count():
+            rest = _tiles(_open_outsiders(rest, _connect(links)), tile_sets)
+            links = links.union(_join_tiles(nodes, rest, percent))
+    groups = _per_document(sets, nodes, links)
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """Keep, with all its columns, the first row of each of the `similar_groups`."""
     place, text_hash = frames.spare_name(), frames.spare_name()
-    firsts = similar_groups(documents, **options).where("is_first")
+    firsts = similar_groups(documents, count_links=False, **options).where("is_first")
     firsts = firsts.select(F.coalesce("doc_id", "text_hash"), "text_hash").toDF(place, text_hash)
     hashed = F.xxhash64(F.col("text").cast("string"))
     keyed = documents.withColumns(
@@ -136,14 +135,16 @@ def _sets(documents: DataFrame, size: int, percent: int) -> DataFrame:
         prefix = np.where(sizes > 0, np.maximum(n_shared - least_overlap + 1, 0), 0)
         kept = np.flatnonzero((frequency > 1) & (prefix > 0)[owners])
         shared = hashes[kept[np.lexsort((hashes[kept], frequency[kept], owners[kept]))]]
-        sums = [arrays.sum_parts(each, bounds, np.uint64) for each in (hashes, arrays.mix(hashes))]
+        lists = arrays.bounds_of(n_shared * (prefix > 0))
+        sums = [arrays.sum_parts(each, lists, np.uint64) for each in (shared, arrays.mix(shared))]
+        digests = np.column_stack([*sums, sizes.view(np.uint64)])
         return (
             chunk["row"].combine_chunks().field(0),
             chunk["place"],
             sizes,
-            arrays.to_blobs(2 * np.arange(len(bounds)), np.column_stack(sums).ravel()),
+            arrays.to_blobs(3 * np.arange(len(bounds)), digests.ravel()),
             prefix,
-            arrays.to_lists(arrays.bounds_of(n_shared * (prefix > 0)), shared.view(np.int64)),
+            arrays.to_lists(lists, shared.view(np.int64)),
             chunk["text"],
         )
 
@@ -154,50 +155,71 @@ def _sets(documents: DataFrame, size: int, percent: int) -> DataFrame:
     return frames.settle(sets.withColumns(added).drop("text"))
 
 
-def _tile_pairs(nodes: DataFrame, tile_sets: int) -> DataFrame:
-    """A row for each node and each pair of tiles (`block`, `low`, `high`) in which it is joined."""
+def _blocks(nodes: DataFrame) -> DataFrame:
+    """A row for each node, by its `serial`, and each `block` of all its `blocks`."""
     slots = 1 + F.floor(F.size("shared") / _SHINGLES_PER_SLOT)
     shingle = F.explode(F.slice("shared", 1, F.col("prefix")))
-    prefixes = nodes.select("node", "prefix", slots.alias("slots"), shingle.alias("shingle"))
+    prefixes = nodes.select("serial", "prefix", slots.alias("slots"), shingle.alias("shingle"))
     # Among near copies, the holder with the longest prefix tends to hold all the others' too.
-    rank = F.shiftleft(F.col("prefix").cast("long"), 32) + F.hash("node")
+    rank = F.shiftleft(F.col("prefix").cast("long"), 32) + F.hash("serial")
     names = prefixes.groupBy("shingle").agg(
-        F.max_by("node", rank).alias("block"), F.count("*").alias("holders")
+        F.max_by("serial", rank).alias("block"), F.count("*").alias("holders")
     )
-    members = frames.settle(
-        prefixes.join(names.where("holders > 1"), "shingle")
-        .groupBy("node", "slots")
+    members = (
+        prefixes.join(frames.settle(names.where("holders > 1")), "shingle")
+        .groupBy("serial", "slots")
         .agg(F.collect_set("block").alias("blocks"))
     )
-    large = (
-        members.withColumn("block", F.explode("blocks"))
-        .groupBy("block")
-        .agg(F.least(F.ceil(F.sum("slots") / tile_sets), F.count("*")).alias("tiles"))
-        .where("tiles > 1")
-    )
-    tiles = F.coalesce("tiles", F.lit(1))
-    return (
-        nodes.select("node", "copies", "n_shingles", "shared")
-        .join(members.drop("slots"), "node")
-        .withColumn("block", F.explode("blocks"))
-        .join(lookup_side(large), "block", "left")
-        .withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-        .drop("tiles", "other")
+    return frames.settle(members).withColumn("block", F.explode("blocks"))
+
+
+def _tiles(members: DataFrame, tile_sets: int) -> DataFrame:
+    """Give each member a `tile` of its block. The `open` ones fill the first `open_tiles`."""
+
+    def needed(side: Column) -> Column:
+        slots = F.sum(F.when(side, F.col("slots")))
+        return F.least(F.ceil(slots / tile_sets), F.count_if(side))
+
+    counts = members.groupBy("block").agg(
+        needed(F.col("open")).alias("open_tiles"), needed(~F.col("open")).alias("closed_tiles")
     )
+    tile = """IF(open, pmod(xxhash64(serial), open_tiles),
+                 open_tiles + pmod(xxhash64(serial), closed_tiles))"""
+    large = lookup_side(counts.where("open_tiles > 1 OR closed_tiles > 0"))
+    tiled = members.join(large, "block", "left").fillna({"open_tiles": 1, "closed_tiles": 0})
+    last = F.expr("open_tiles + closed_tiles - 1")
+    return tiled.withColumns({"tile": F.expr(tile), "last_tile": last})
 
 
-def _join_tiles(rows: DataFrame, percent: int) -> DataFrame:
+def _open_outsiders(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Leave `open` only the members outside the largest component known in their block."""
+    roots = roots.selectExpr("node.serial", "root.serial AS root")
+    members = members.join(roots, "serial", "left").withColumn("root", F.coalesce("root", "serial"))
+    members = frames.settle(members.select("serial", "slots", "blocks", "block", "root"))
+    sizes = members.groupBy("block", "root").count()
+    largest = lookup_side(sizes.groupBy("block").agg(F.max_by("root", "count").alias("largest")))
+    return members.join(largest, "block").withColumn("open", F.expr("root != largest"))
+
+
+def _join_tiles(nodes: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Join each open tile with every tile of its block."""
+    partners = "sequence(0, IF(tile < open_tiles, last_tile, open_tiles - 1))"
     keys, make = ("block", "low", "high"), frames.table_maker(_LINKS)
-    pairs = rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
-    return pairs.applyInArrow(lambda pair: make(*_links(pair, percent)), _LINKS)
+    return frames.settle(
+        nodes.join(members.where("open_tiles > 0"), "serial")
+        .withColumn("other", F.explode(F.expr(partners)))
+        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+        .select(*keys, "tile", "blocks", "node", "copies", "n_shingles", "shared")
+        .repartition(task_count(nodes.sparkSession), *keys)
+        .groupBy(*keys)
+        .applyInArrow(lambda pair: make(*_links(pair, percent)), _LINKS)
+    )
 
 
-def _links(pair: pa.Table, percent: int) -> tuple[np.ndarray, ...]:
+def _links(pair: pa.Table, percent: int) -> tuple:
     """Join two tiles, or one with itself: the linked nodes, their roots and their link counts."""
     pair, count = pair.sort_by("node"), len(pair)
-    node, copies, sizes, tile = (pair[c].to_numpy() for c in ("node", "copies", "n_shingles", "tile"))
+    copies, sizes, tile = (pair[name].to_numpy() for name in ("copies", "n_shingles", "tile"))
     block, low, high = (pair[name][0].as_py() for name in ("block", "low", "high"))
     n_shared, shared = arrays.from_lists(pair["shared"])
     order = np.lexsort((sizes, n_shared))
@@ -220,4 +242,31 @@ def _links(pair: pa.Table, percent: int) -> tuple[np.ndarray, ...]:
     a, b = a[new], b[new]
     n_links = (np.bincount(a, copies[b], count) + np.bincount(b, copies[a], count)).astype(np.int64)
     linked = np.flatnonzero(n_links)
-    return node[linked], node[components.local_roots(count, a, b)[linked]], n_links[linked]
+    roots = components.local_roots(count, a, b)[linked]
+    return pair["node"].take(linked), pair["node"].take(roots), n_links[linked]
+
+
+def _connect(links: DataFrame) -> DataFrame:
+    return components.connect(links.where("root < node"))
+
+
+def _per_document(sets: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Hand each node's findings to its documents. One that links to nothing stands alone."""
+    verdicts = (
+        nodes.where("alike")
+        .selectExpr("node", "node AS root", "copies - 1 AS n_links")
+        .unionByName(links)
+        .unionByName(_connect(links), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.min("root").alias("root"), F.sum("n_links").alias("n_links"))
+        .select("node.digest", "root", "n_links")
+    )
+    linkable = sets.where("prefix > 0").join(verdicts, "digest", "left")
+    return linkable.unionByName(sets.where("prefix = 0"), allowMissingColumns=True).selectExpr(
+        "doc_id",
+        "text_hash",
+        "n_shingles",
+        "coalesce(n_links, 0) AS n_links",
+        "coalesce(root.doc_id, doc_id) AS component_id",
+        "coalesce(root.serial = serial, true) AS is_first",
+    )
