@@ -138,7 +138,7 @@ def _term_counts(column: pa.Array) -> _Vectors:
 
 def _tf_idf(column: pa.Array, idf: np.ndarray) -> _Vectors:
     bounds, index, counts = _term_counts(column)
-    value = (1 + np.log(counts)) * idf[index]
+    value = np.sqrt(counts) * idf[index]
     norms = np.sqrt(arrays.sum_parts(value * value, bounds, np.float32))
     return _Vectors(bounds, index, value / np.repeat(norms, np.diff(bounds)))
 
