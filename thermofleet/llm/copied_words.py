@@ -24,7 +24,7 @@ def remove_copies(
     min_words: int = 50,
     broadcast_shards: int = 4,
     shard_bytes: int = 256 * 1024,
-    crowd: int = passages.CROWD,
+    crowd: int = 1024,
 ) -> DataFrame:
     """Remove each maximal run of `min_words` or more words that a smaller id's document has too.
 

@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 from thermofleet.llm import arrays, frames
 from thermofleet.llm.chunks import Chunks, read_answers
 
-# The most pieces of one anchor that are ever compared in one shard.
-CROWD = 4096
-
 _WINDOWS_AT_ONCE = 1 << 16
 _SPANS = "place bigint, start int, stop int"
 _PIECES = f"{_SPANS}, anchor bigint, content binary, twins array<int>"
@@ -84,7 +81,10 @@ def anchor_runs(
 def repeated_spans(
     chunks: Chunks, units_of: Callable[[pa.ChunkedArray], Units], match: Matcher, crowd: int
 ) -> DataFrame:
-    """Spans of units (`chunk`, `start`, `stop`) that cover just the windows that occur earlier."""
+    """Spans of units (`chunk`, `start`, `stop`) that cover just the windows that occur earlier.
+
+    `crowd` is the most pieces of one anchor that are ever compared in one shard.
+    """
     frequencies = chunks.frequencies(
         lambda column: arrays.distinct_counts(units_of(column).runs.anchor)
     )
@@ -106,6 +106,8 @@ def repeated_spans(
     route = F.coalesce("anchor", F.nvl2("content", F.xxhash64("content"), F.col("place")))
     pieces = chunks.visit(frequencies, cut, _PIECES).repartition(chunks.tasks, route)
     pieces = pieces.withColumn("route", route).sortWithinPartitions("route", "place", "start")
+    # Spark's Arrow writer takes quadratic time over a batch of null lists.
+    pieces = pieces.withColumn("twins", F.coalesce("twins", F.array()))
     return chunks.addressed(pieces.mapInArrow(compare, _SPANS))
 
 

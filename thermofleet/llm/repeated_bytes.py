@@ -15,9 +15,7 @@ from thermofleet.llm.texts import SPANS, Texts, octets
 _RESULT = f"text string, kept_bytes binary, n_bytes bigint, n_removed bigint, spans {SPANS}"
 
 
-def remove_repeats(
-    documents: DataFrame, min_bytes: int = 100, crowd: int = passages.CROWD
-) -> DataFrame:
+def remove_repeats(documents: DataFrame, min_bytes: int = 100, crowd: int = 4096) -> DataFrame:
     """Remove each byte that lies in a string of `min_bytes` bytes that also starts earlier.
 
     Earlier means in a document with a smaller id, or further up in the same document. Strings may
