@@ -4,8 +4,9 @@ import importlib
 
 import pytest
 
-from tests.helpers import assert_same, run_sql
+from tests.helpers import assert_same, land, run_sql
 from thermofleet.plans import catalogue
+from thermofleet.sources.inputs import SCHEMAS
 
 QUERIES = catalogue()
 STATEMENTS = {
@@ -25,6 +26,20 @@ def test_query_matches_sql(spark, request, name, tables):
     assert_same(QUERIES[name](spark, folder), expected, TOLERANCES.get(name, 1e-9))
 
 
+@pytest.mark.parametrize(
+    "name", ["bias_log_write", "forecast_json_export", "forecast_from_files", "csv_store_append"]
+)
+def test_files_per_sensor_take_any_id(spark, tmp_path, awkward_tables, name):
+    first, *others = (site[0] for site in awkward_tables["sites"])
+    ids = {first: ""} | {other: f"{other}/तापमान".ljust(1000, "é") for other in others}
+    tables = dict(awkward_tables)
+    for table in (table for table in tables if "device_id" in SCHEMAS[table]):
+        at = SCHEMAS[table].split(", ").index("device_id string")
+        tables[table] = [(*r[:at], ids.get(r[at], r[at]), *r[at + 1 :]) for r in tables[table]]
+    folder = land(tmp_path, **tables)
+    assert_same(QUERIES[name](spark, folder), run_sql(STATEMENTS[name], folder))
+
+
 def test_only_estimates_and_samples_have_no_sql():
     assert {name for name, sql in STATEMENTS.items() if not sql} == {
         "active_sensors_approx",

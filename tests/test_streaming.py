@@ -12,9 +12,10 @@ from tests.helpers import (
     run_sql,
     stop_before_writing,
 )
+from thermofleet.jobs.maintenance import compact_tables
 from thermofleet.plans import accuracy_sql, calibration_sql, feeds_sql, history_sql, service_sql
 from thermofleet.streaming import calibration, readings, service, stations
-from thermofleet.streaming.runner import Pace, late_arrivals
+from thermofleet.streaming.runner import Pace
 
 # The share of a table that has arrived after each delivery.
 STEADY = (0.4, 0.8, 1.0)
@@ -128,9 +129,12 @@ def test_a_shuffled_backlog_loses_nothing_and_a_late_payload_is_reported(spark,
     deployment = deployment_of(spark, tmp_path, sensor_payloads=[third])
     land(tmp_path / "inputs", sensor_payloads=[first, second])
     assert service.follow_payloads(deployment, Pace(max_bytes=1)).count() == 3
-    assert not late_arrivals(deployment, "ingest").writes()
+    late_arrivals = deployment.table("streams/ingest/late_arrivals")
+    assert not late_arrivals.writes()
 
     land(tmp_path / "inputs", sensor_payloads=[payload(5, "a", "10:00", {"09:05": 1.0})])
     service.follow_payloads(deployment)
-    assert rows_of(late_arrivals(deployment, "ingest").read()) == [("payload_id", 5, 6)]
+    assert rows_of(late_arrivals.read()) == [("payload_id", 5, 6)]
     assert "The ingest stream got 1 rows after higher numbers" in caplog.text
+    folded = compact_tables(deployment).select("table").distinct()
+    assert {("reading_store",), ("streams/ingest/marks",)} <= set(rows_of(folded))

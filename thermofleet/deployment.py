@@ -25,6 +25,7 @@ _MEASURES = "temp double, humidity double, pressure double"
 _ENTRIES = f"entries array<struct<{ENTRY_SCHEMA}>>"
 _BIAS = f"n_entries int, last_minute timestamp_ntz, latest_error double, bias double, {_ENTRIES}"
 _FORECAST = f"{SCHEMAS['forecast_archive']}, bias double"
+_TEMPERATURES = "seq bigint, device_id string, ts timestamp_ntz, temp double"
 _OBSERVATION = "station_id string, obs_ts timestamp_ntz, ref_temp double, humidity double"
 
 
@@ -104,6 +105,28 @@ TABLES = {
         key=["device_id", "target_date"],
         dated_by="target_date",
     ),
+    # What streams remember of earlier batches, beside their checkpoints.
+    "streams/hourly_means/readings": Layout(_TEMPERATURES, dated_by="ts"),
+    "streams/scores/actuals": Layout(_TEMPERATURES, dated_by="ts"),
+    "streams/errors/readings": Layout(_TEMPERATURES, dated_by="ts"),
+    "streams/errors/observations": Layout(
+        "station_id string, obs_minute timestamp_ntz, obs_ts timestamp_ntz, ref_temp double",
+        dated_by="obs_ts",
+    ),
+    "streams/station_feed/observations": Layout(
+        f"{_OBSERVATION}, payload_id bigint, n_observations bigint", dated_by="obs_ts"
+    ),
+}
+# Where order matters, a stream also keeps the `last` number of each part of a backlog, the highest
+# number of each batch, and each `number` that arrived `after` a higher one had been worked on.
+TABLES |= {
+    f"streams/{stream}/{name}": Layout(schema)
+    for stream in ("ingest", "service", "station_feed", "errors", "bias", "scores")
+    for name, schema in {
+        "cuts": "last bigint",
+        "marks": "numbered_by string, after bigint",
+        "late_arrivals": "numbered_by string, number bigint, after bigint",
+    }.items()
 }
 
 # The files of which each sensor has one, and their formats.

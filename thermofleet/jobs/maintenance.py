@@ -2,13 +2,20 @@
 
 from pyspark.sql import DataFrame
 
-from thermofleet.deployment import TABLES, Deployment, job
+from thermofleet.deployment import FILES, TABLES, Deployment, job
 from thermofleet.jobs.history import History
+from thermofleet.sources.storage import Table
+
+_EXPORTS = ("reading_exports", "snapshot_exports")
 
 
 @job
 def compact_tables(deployment: Deployment) -> DataFrame:
     """Fold each table's changes into one write, and list the folders that may now be expired."""
     History(deployment).roll_up()
-    spent = [(name, folder) for name in TABLES for folder in deployment.table(name).compact()]
+    tables = {name: deployment.table(name) for name in TABLES}
+    tables |= {name: deployment.files(name).index for name in FILES}
+    # An export is always written whole, so there is nothing to fold and no need for its schema.
+    tables |= {name: Table(deployment.spark, deployment.location(name), "") for name in _EXPORTS}
+    spent = [(name, folder) for name, table in tables.items() for folder in table.compact()]
     return deployment.spark.createDataFrame(spent, "table string, superseded_folder string")

@@ -10,8 +10,8 @@ from thermofleet.functions.times import floor_hour
 from thermofleet.operators import calibration, log_queue, observations, readings
 from thermofleet.operators.comparison import CLOSE_IN_TIME
 from thermofleet.operators.nearest_time import hours_in_reach, with_nearest
-from thermofleet.streaming.readings import TEMPERATURES, temperatures
-from thermofleet.streaming.runner import UNTIL_DONE, Pace, memory, recall, run
+from thermofleet.streaming.readings import temperatures
+from thermofleet.streaming.runner import UNTIL_DONE, Pace, recall, run
 
 # A reading reopens the hours next to it, whose observations look a little further still.
 _REMATCH_REACH = timedelta(hours=1) + 2 * CLOSE_IN_TIME
@@ -24,14 +24,8 @@ def follow_errors(deployment: Deployment, pace: Pace = UNTIL_DONE) -> DataFrame:
     observations around its readings, and the new match replaces the old one.
     """
     live = deployment.table("live_errors")
-    seen_readings = memory(deployment, "errors", "readings", TEMPERATURES, dated_by="ts")
-    seen_minutes = memory(
-        deployment,
-        "errors",
-        "observations",
-        "station_id string, obs_minute timestamp_ntz, obs_ts timestamp_ntz, ref_temp double",
-        dated_by="obs_ts",
-    )
+    seen_readings = deployment.table("streams/errors/readings")
+    seen_minutes = deployment.table("streams/errors/observations")
 
     def handle(batch: DataFrame, label: str) -> None:
         times = batch.select(F.coalesce("ts", "obs_ts").alias("at"))

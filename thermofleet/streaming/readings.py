@@ -10,9 +10,7 @@ from thermofleet.operators import accuracy, hours, readings
 from thermofleet.operators.hours import SENSOR_HOUR
 from thermofleet.operators.pruning import dates_of
 from thermofleet.operators.readings import MEASURES
-from thermofleet.streaming.runner import UNTIL_DONE, Pace, memory, recall, run
-
-TEMPERATURES = "seq bigint, device_id string, ts timestamp_ntz, temp double"
+from thermofleet.streaming.runner import UNTIL_DONE, Pace, recall, run
 
 
 def temperatures(deployment: Deployment, max_bytes: int | None = None) -> DataFrame:
@@ -42,7 +40,7 @@ def follow_hourly_means(deployment: Deployment, pace: Pace = UNTIL_DONE) -> Data
     An hour that a correction leaves without a temperature is written as null, which removes it.
     """
     live = deployment.table("live_hours")
-    seen = memory(deployment, "hourly_means", "readings", TEMPERATURES, dated_by="ts")
+    seen = deployment.table("streams/hourly_means/readings")
 
     def handle(batch: DataFrame, label: str) -> None:
         new = seen.add(batch, label).withColumn("hour_start", tumbling_hour("ts"))
@@ -60,7 +58,7 @@ def follow_hourly_means(deployment: Deployment, pace: Pace = UNTIL_DONE) -> Data
 def follow_scores(deployment: Deployment, pace: Pace = UNTIL_DONE) -> DataFrame:
     """Keep each sensor's daily forecast error. A target is scored once, by its first reading."""
     live = deployment.table("live_scores")
-    seen = memory(deployment, "scores", "actuals", TEMPERATURES, dated_by="ts")
+    seen = deployment.table("streams/scores/actuals")
     day = ["device_id", "target_date"]
 
     def handle(batch: DataFrame, label: str) -> None:

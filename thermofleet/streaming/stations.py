@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from thermofleet.deployment import Deployment
 from thermofleet.operators import observations
 from thermofleet.sources import station_feed
-from thermofleet.streaming.runner import UNTIL_DONE, Pace, memory, recall, run
+from thermofleet.streaming.runner import UNTIL_DONE, Pace, recall, run
 
 _VALUES = ("ref_temp", "humidity", "payload_id")
 
@@ -14,7 +14,7 @@ _VALUES = ("ref_temp", "humidity", "payload_id")
 def follow_station_feed(deployment: Deployment, pace: Pace = UNTIL_DONE) -> DataFrame:
     """Keep each station's newest usable observation, and how many distinct ones it has sent."""
     live = deployment.table("live_observations")
-    seen = memory(deployment, "station_feed", "observations", live.schema, dated_by="obs_ts")
+    seen = deployment.table("streams/station_feed/observations")
 
     def handle(batch: DataFrame, label: str) -> None:
         listings = station_feed.listings(station_feed.parse(batch))
