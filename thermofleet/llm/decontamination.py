@@ -59,8 +59,8 @@ def find_contamination(
             *found,
         )
         found = F.col("items"), F.col(hits)
-    verdict = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= max_percent * F.col("n_words"))
-    return documents.drop(hits).withColumn("contaminated", verdict)
+    enough = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= max_percent * F.col("n_words"))
+    return documents.drop(hits).withColumn("contaminated", enough)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -77,12 +77,12 @@ def annotate(
 
 
 def keep_where(
-    documents: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column | str
+    documents: DataFrame, assess: Callable[[DataFrame], DataFrame], condition: Column | str
 ) -> DataFrame:
-    """Filter on the columns that `judge` adds to a `text`, leaving the caller's own as they are."""
+    """Filter on the columns that `assess` adds to a `text`, leaving the caller's own as they are."""
     row = spare_name()
-    judged = judge(documents.select("text", F.struct("*").alias(row)))
-    return judged.where(condition).select(f"{row}.*")
+    assessed = assess(documents.select("text", F.struct("*").alias(row)))
+    return assessed.where(condition).select(f"{row}.*")
 
 
 def settle(rows: DataFrame) -> DataFrame:

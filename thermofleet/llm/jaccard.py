@@ -252,7 +252,7 @@ def _connect(links: DataFrame) -> DataFrame:
 
 def _per_document(sets: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Hand each node's findings to its documents. One that links to nothing stands alone."""
-    verdicts = (
+    findings = (
         nodes.where("alike")
         .selectExpr("node", "node AS root", "copies - 1 AS n_links")
         .unionByName(links)
@@ -261,7 +261,7 @@ def _per_document(sets: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFr
         .agg(F.min("root").alias("root"), F.sum("n_links").alias("n_links"))
         .select("node.digest", "root", "n_links")
     )
-    linkable = sets.where("prefix > 0").join(verdicts, "digest", "left")
+    linkable = sets.where("prefix > 0").join(findings, "digest", "left")
     return linkable.unionByName(sets.where("prefix = 0"), allowMissingColumns=True).selectExpr(
         "doc_id",
         "text_hash",
