@@ -59,6 +59,12 @@ def test_a_repeat_must_be_long_enough_and_lie_in_one_document(spark):
     }
 
 
+def test_a_string_may_overlap_its_own_earlier_occurrence(spark):
+    rows = [(1, "a" * 100), (2, "b" * 101), (3, "cd" * 50 + "c"), (4, "ef" * 51)]
+    found = by_id(remove_repeats(table(spark, rows)), "text")
+    assert found == {1: ("a" * 100,), 2: ("b",), 3: ("cd" * 50 + "c",), 4: ("ef",)}
+
+
 def test_text_loses_the_characters_that_a_span_cuts_through(spark):
     # The first two bytes of the last character are shared, and the last byte of the first one.
     rows = [(1, "ä12345678漢"), (2, "xĤ12345678漣y")]

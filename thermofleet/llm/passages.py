@@ -73,7 +73,7 @@ def anchor_runs(
         start = np.flatnonzero(arrays.changes(least, valid))
         stop = np.append(start[1:], len(valid))
         runs = Runs(first + start, first + stop, values[least[start].astype(np.uint32)])
-        parts.append(runs.where(valid[start]))
+        parts.append(_joined(runs.where(valid[start]), choices))
     start, stop, anchor = map(np.concatenate, zip(*parts))
     return Runs(start, stop, arrays.mix(anchor))
 
@@ -121,7 +121,7 @@ def _pieces(units: Units, places: np.ndarray, frequency: np.ndarray, crowd: int)
     edges = np.column_stack(units.runs[:2]).ravel()
     in_doubt = (frequency > 1) & ~np.logical_and.reduceat(known, edges)[::2]
 
-    runs = _joined(units.runs.where(in_doubt & (frequency <= crowd)), units.window)
+    runs = units.runs.where(in_doubt & (frequency <= crowd))
     contents = units.contents(runs.start, runs.stop + reach)
     yield runs.start, None, runs.anchor.view(np.int64), contents, None
 
@@ -139,9 +139,13 @@ def _pieces(units: Units, places: np.ndarray, frequency: np.ndarray, crowd: int)
 
 
 def _joined(runs: Runs, length: int) -> Runs:
-    """Join neighbouring runs of one anchor, as periodic text has them, to about `length`."""
-    opens = arrays.changes(runs.anchor, runs.start // length)
+    """Join neighbouring runs of one anchor, as periodic text has them, to about `length`.
+
+    The first of them stays apart, so that the anchor is still seen to occur twice.
+    """
+    opens = arrays.changes(runs.anchor)
     opens[1:] |= runs.start[1:] != runs.stop[:-1]
+    opens |= np.roll(opens, 1) | arrays.changes(runs.start // length)
     return Runs(runs.start[opens], runs.stop[np.roll(opens, -1)], runs.anchor[opens])
 
 
