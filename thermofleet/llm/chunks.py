@@ -92,18 +92,18 @@ class Chunks:
 
         return self._by(self.tally(counter, np.uint32), "bucket").applyInArrow(answer, _ANSWERS)
 
-    def totals(self, tally: DataFrame) -> DataFrame:
-        """One row per `key` of a tally, with its `count` in the corpus."""
+    def totals(self, tally: DataFrame, decode: Callable = np.asarray) -> DataFrame:
+        """One row per `key` of a tally, as `decode` renders it, with its `count` in the corpus."""
         schema = "key bigint, count bigint"
         make = frames.table_maker(schema)
 
         def total(bucket: pa.Table) -> pa.Table:
-            _, keys, _, totals = _add_up(bucket, np.int64)
-            return make(keys, totals)
+            _, keys, _, totals = _add_up(bucket, np.uint64)
+            return make(decode(keys).view(np.int64), totals)
 
         return self._by(tally, "bucket").applyInArrow(total, schema)
 
-    def count_keys(self, counter: Counter) -> DataFrame:
+    def count_keys(self, counter: Counter, decode: Callable = np.asarray) -> DataFrame:
         """Like `totals`, for when no answers are wanted: the texts are counted where they lie."""
         pack, size = _packer(counter, self.count, np.uint64), self.size
 
@@ -112,7 +112,7 @@ class Chunks:
                 for part in texts.slices(batch["text"], size):
                     yield from pack(0, batch["text"][part]).to_batches()
 
-        return self.totals(self.rows.select("text").mapInArrow(tally, _TALLY))
+        return self.totals(self.rows.select("text").mapInArrow(tally, _TALLY), decode)
 
     def look_up(self, tally: DataFrame, table: DataFrame) -> DataFrame:
         """Answers, as float64, from a table of `key` and `value`; zero for a key that it lacks."""

@@ -34,7 +34,7 @@ class LanguageModel:
     """What `fit` learns.
 
     Attributes:
-        grams, words: The `count` of each `key` in the training texts, in shared storage.
+        grams, words: The training `count` of each `key`, a gram or a hash, in shared storage.
         crown: By decision and last byte, what the two shallowest depths add to the probability of
             a one, and the weight that they leave to the deeper ones.
     """
@@ -59,7 +59,7 @@ def fit(documents: DataFrame, depth: int = 4) -> LanguageModel:
     if not _CUT <= depth <= 5:
         raise ValueError("depth must be between 2 and 5.")
     chunks = Chunks.of(documents)
-    grams = frames.settle(chunks.count_keys(partial(_count_grams, depth=depth)))
+    grams = frames.settle(chunks.count_keys(partial(_count_grams, depth=depth), _grams_of))
     words = frames.settle(chunks.count_keys(_count_words))
     n_words, n_distinct = words.agg(F.sum("count"), F.count("*")).first()
     n_grams, n_documents = grams.count(), documents.count()
@@ -87,7 +87,7 @@ def score(documents: DataFrame, model: LanguageModel, smoothing: float = 0.1) ->
     chunks, depth, n_ends = Chunks.of(documents), model.depth, model.n_documents
     total = model.n_tokens + smoothing * (model.n_distinct_tokens + 1)
     grams = chunks.tally(partial(_count_grams, depth=depth))
-    code = chunks.look_up(grams, _log_probabilities(chunks.totals(grams), model))
+    code = chunks.look_up(grams, _log_probabilities(chunks.totals(grams, _grams_of), model))
     counts = chunks.look_up(chunks.tally(_count_words), model.words.toDF("key", "value"))
     answers = code.withColumn("of_words", F.lit(False)).union(counts.select("*", F.lit(True)))
 
@@ -164,23 +164,21 @@ def _sum_over_grams(column: pa.ChunkedArray, depth: int, values: np.ndarray) ->
     return np.concatenate(sizes), np.concatenate(sums)
 
 
-def _by_subtree(grams: DataFrame, n_grams: int) -> GroupedData:
-    """Counts by key as groups of `gram` and `count` that hold whole subtrees below the cut."""
+def _grams_of(keys: np.ndarray) -> np.ndarray:
+    return keys * _KEY_TO_GRAM
 
-    @F.arrow_udf("bigint")
-    def gram_of(keys: pa.Array) -> pa.Array:
-        return pa.array((keys.to_numpy().view(np.uint64) * _KEY_TO_GRAM).view(np.int64))
 
+def _by_subtree(grams: DataFrame, n_grams: int) -> GroupedData:
+    """Counts of grams, in groups that hold whole subtrees below the cut."""
     tasks = task_count(grams.sparkSession)
     groups = max(tasks, n_grams // _GRAMS_PER_GROUP)
-    context = F.shiftright("gram", 8) % (1 << 8 * _CUT)
-    rows = grams.select(gram_of("key").alias("gram"), "count")
-    rows = rows.withColumn("group", F.pmod(F.hash(context), F.lit(groups)))
+    context = F.shiftright("key", 8) % (1 << 8 * _CUT)
+    rows = grams.withColumn("group", F.pmod(F.hash(context), F.lit(groups)))
     return rows.repartitionById(tasks, F.col("group")).groupBy("group")
 
 
 def _decisions(group: pa.Table, depth: int) -> tuple[np.ndarray, Iterator]:
-    grams, which = np.unique(group["gram"].to_numpy().view(np.uint64), return_inverse=True)
+    grams, which = np.unique(group["key"].to_numpy().view(np.uint64), return_inverse=True)
     return grams, context_tree.decisions(grams, np.bincount(which, group["count"]), depth, _CUT)
 
 
