@@ -33,9 +33,9 @@ def remove_copies(
     their matching statistics, wherever they share an anchor with it (see `passages`).
 
     The documents that are copied most fill up to `broadcast_shards` shards of about `shard_bytes`
-    of text, whose automata are broadcast; a worker needs about 60 times that memory. What these do
-    not match is routed to the shards of the remaining reference, whose automata are built in the
-    tasks. These two bounds and `crowd` decide only where the work is done, never the result.
+    of text, whose automata are broadcast; a worker needs about 100 times that memory. What these
+    do not match is routed to the shards of the remaining reference, whose automata are built in
+    the tasks. These two bounds and `crowd` decide only where the work is done, never the result.
 
     Rows that share an id do not count against each other, so repeated rows get the same result.
     Rows without an id come last. A null text has no words and stays null.
@@ -70,7 +70,9 @@ class _Words:
 
     @cached_property
     def spaced(self) -> tuple[bytes, np.ndarray]:
-        return Texts.of(self.column).words().spaced()
+        parts = (Texts.of(self.column[part]).words().spaced() for part in slices(self.column))
+        data, lengths = zip(*((data, np.diff(begins).astype(np.int32)) for data, begins in parts))
+        return b"".join(data), arrays.bounds_of(np.concatenate(lengths))
 
     def contents(self, start: np.ndarray, stop: np.ndarray) -> list[bytes]:
         data, begins = self.spaced
@@ -158,10 +160,16 @@ def _copies_within(shard: pa.Table, window: int) -> np.ndarray:
     return np.array(found, int).reshape(-1, 3).T
 
 
-def _cut_out(chunk: pa.Table, spans: pa.Table) -> tuple:
-    texts = Texts.of(chunk["text"])
-    words = texts.words()
-    removed, start, stop = words.runs(spans["start"].to_numpy(), spans["stop"].to_numpy())
-    text = texts.without(start, stop).view(pa.large_string())
-    text = pc.if_else(chunk["text"].is_valid(), text, None)
-    return text, words.counts, removed, texts.spans(start, stop)
+def _cut_out(chunk: pa.Table, spans: pa.Table) -> list[pa.ChunkedArray]:
+    first, last = (np.sort(spans[edge].to_numpy()) for edge in ("start", "stop"))
+    done, parts = 0, []
+    for column in (chunk["text"][part] for part in slices(chunk["text"])):
+        texts = Texts.of(column)
+        words = texts.words()
+        own = slice(*np.searchsorted(first, [done, done + len(words)]))
+        removed, start, stop = words.runs(first[own] - done, last[own] - done)
+        text = pc.if_else(column.is_valid(), texts.without(start, stop).view(pa.large_utf8()), None)
+        results = [text, words.counts, removed, texts.spans(start, stop)]
+        parts.append(pa.table(results, ["text", "n_words", "n_removed", "spans"]))
+        done += len(words)
+    return pa.concat_tables(parts).columns
