@@ -1,4 +1,4 @@
-"""Benchmark matches, worked out by hand."""
+"""Benchmark matches, worked out by hand and by trying every window at every word."""
 
 import random
 
@@ -29,6 +29,36 @@ def test_windows_match_through_case_and_punctuation_and_map_back(spark):
     assert [texts[1][a:b] for a, b in spans] == ["river flows\tthrough... Größenau! (the VELM"]
 
 
+@pytest.mark.parametrize("window", [1, 2, 6, 13])
+def test_excerpts_of_every_length_and_offset_match_only_by_whole_windows(spark, window):
+    lengths = [max(window - 1, 1), (window + 1) // 2, window, window + 1, 3 * window + 2]
+    items = [[f"i{item}w{n}" for n in range(length)] for item, length in enumerate(lengths)]
+    items += [items[-1][window:] + ["other"], items[-1][: (window + 1) // 2]]
+    texts = [
+        [*padding, *words[start : start + length], *padding]
+        for words in items
+        for start in range(len(words))
+        for length in range(1, window + 3)
+        for padding in ([], ["hay"] * window)
+    ]
+    expected = {}
+    for doc_id, text in enumerate(texts):
+        found = {
+            (str(item), place + step)
+            for item, words in enumerate(items)
+            for size in [min(len(words), window)]
+            for start in range(len(words) - size + 1)
+            for place in range(len(text))
+            if text[place : place + size] == words[start : start + size]
+            for step in range(size)
+        }
+        expected[doc_id] = len({word for _, word in found}), sorted({item for item, _ in found})
+    documents = table(spark, list(enumerate(map(" ".join, texts))))
+    benchmark = table(spark, list(enumerate(map(" ".join, items))), ITEMS)
+    result = find_contamination(documents, benchmark, window=window)
+    assert by_id(result, "n_hit", "items") == expected
+
+
 def test_a_twentieth_of_the_words_contaminates(spark):
     benchmark = table(spark, [(1, "needle"), (1, "needle"), (2, None), (3, "?!")], ITEMS)
     rows = [(1, "needle" + " hay" * 19), (2, "needle" + " hay" * 20), (3, None), (4, "")]

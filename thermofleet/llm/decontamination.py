@@ -2,8 +2,8 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
+from collections.abc import Iterable, Sequence
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
@@ -22,7 +22,7 @@ def find_contamination(
     fields: Sequence[str] = ("text",),
     window: int = 13,
     max_percent: int = 5,
-    automaton_bytes: int = 512 * 1024,
+    automaton_bytes: int = 4 * 1024 * 1024,
 ) -> DataFrame:
     """Mark the words of documents that lie in `window` consecutive words of a benchmark item.
 
@@ -32,8 +32,8 @@ def find_contamination(
     matched separately. Null texts match nothing, and repeated items count once. An item without an
     id hits words but is not listed.
 
-    All windows go into one automaton, which is broadcast, and each text is scanned once. An
-    automaton needs about 600 times the memory of its text, so a benchmark of more than
+    All items go into one automaton, which is broadcast, and each text is scanned once. An
+    automaton needs about 75 times the memory of its text, so a benchmark of more than
     `automaton_bytes` is dealt into parts of about that size, which take one scan each.
 
     Returns:
@@ -71,34 +71,44 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
 
 
 class _Matcher:
-    """The automaton over the windows of some items, each with a space before and after it."""
+    """The automaton over some items, cut into pieces with a space before and after each.
+
+    A piece is half a window, so every window holds a whole one. The automaton thus has each word
+    once, instead of once per window. An item shorter than a window is one piece.
+    """
 
     def __init__(self, items: pa.Table, window: int):
-        holders = defaultdict(set)
-        for item, text in _windows(items, window):
-            holders[text].add(item)
-        self.items = [sorted(ids - {None}) for ids in holders.values()]
-        self.n_words = np.array([text.count(" ") - 1 for text in holders], int)
+        self.window, self.piece = window, (window + 1) // 2
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, text in enumerate(holders):
-            self.automaton.add_word(text, number)
+        words, holders = _words(items["text"]), defaultdict(list)
+        text, begins = _normalised(words)
+        for item, first, count in zip(items["item_id"].to_pylist(), words.bounds, words.counts):
+            spaces = begins[first : first + count + 1].tolist()
+            if size := self.piece if count >= window else int(count):
+                for start, stop in pairwise(spaces[::size]):
+                    self.automaton.add_word(text[start : stop + 1], size)
+                for start, stop in zip(spaces, spaces[min(count, window) :]):
+                    holders[text[start : stop + 1]].append(item)
         self.automaton.make_automaton()
+        # Most windows belong to one item, so equal sets of ids are stored once.
+        distinct, self.holders = {}, {}
+        for wording, ids in holders.items():
+            ids = frozenset(ids) - {None}
+            self.holders[wording] = distinct.setdefault(ids, ids)
 
     def scan(self, column: pa.Array, items: pa.Array, hits: pa.Array) -> tuple:
         """Add this automaton's matches to the `items` and the numbers of `hits` found so far."""
         words = _words(column)
         text, begins = _normalised(words)
-        matches: Iterable = self.automaton.iter(text) if self.items else ()
-        end, pattern = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
-        stop = np.searchsorted(begins, end)
-        start = stop - self.n_words[pattern]
-        document = np.searchsorted(words.bounds, start, "right") - 1
-        inside = stop <= words.bounds[document + 1]
+        document, start, stop = self._around_pieces(words, text, begins)
+        edges = zip(begins[start].tolist(), begins[stop].tolist())
+        holders = [self.holders.get(text[first : last + 1]) for first, last in edges]
+        whole = np.array([ids is not None for ids in holders], bool)
 
         items = [set(ids) for ids in items.to_pylist()]
-        for row, number in set(zip(document[inside].tolist(), pattern[inside].tolist())):
-            items[row].update(self.items[number])
-        is_hit = arrays.covered(len(words), start[inside], stop[inside])
+        for row, ids in set(zip(document.tolist(), holders)):
+            items[row].update(ids or ())
+        is_hit = arrays.covered(len(words), start[whole], stop[whole])
         counts, numbers = arrays.from_lists(hits)
         is_hit[np.repeat(words.bounds[:-1], counts) + numbers] = True
         hit = np.flatnonzero(is_hit)
@@ -106,6 +116,19 @@ class _Matcher:
         hits = arrays.to_lists(arrays.bounds_of(n_hit), hit - np.repeat(words.bounds[:-1], n_hit))
         return words.counts, n_hit, list(map(sorted, items)), words.texts.spans(*spans), hits
 
+    def _around_pieces(self, words: Words, text: str, begins: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Scan once: the document and word span of each piece found and each window around one."""
+        matches: Iterable = self.automaton.iter(text) if self.holders else ()
+        end, size = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
+        stop = np.searchsorted(begins, end)
+        ends = stop[size == self.piece]
+        reach = np.maximum(ends - self.window, 0), ends - self.piece + 1
+        around = np.flatnonzero(arrays.covered(len(words), *reach))
+        start, stop = np.append(stop - size, around), np.append(stop, around + self.window)
+        document = np.searchsorted(words.bounds, start, "right") - 1
+        inside = stop <= words.bounds[document + 1]
+        return document[inside], start[inside], stop[inside]
+
 
 def _words(column: pa.Array) -> Words:
     return Texts.of(column).lower().words(ALPHANUMERIC)
@@ -115,12 +138,3 @@ def _normalised(words: Words) -> tuple[str, np.ndarray]:
     """The words between single spaces, a character to a byte, and the space before each word."""
     spaced, begins = words.spaced()
     return " " + spaced.decode("latin-1"), begins
-
-
-def _windows(items: pa.Table, window: int) -> Iterator[tuple[str | None, str]]:
-    words = _words(items["text"])
-    text, begins = _normalised(words)
-    for item, first, count in zip(items["item_id"].to_pylist(), words.bounds, words.counts):
-        if size := min(count, window):
-            for start in range(first, first + count - size + 1):
-                yield item, text[begins[start] : begins[start + size] + 1]
