@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import by_id, prose, repetitive_corpus, table
-from thermofleet.llm import arrays, components, signature_tree
+from thermofleet.llm import arrays, components, jaccard, signature_tree
 from thermofleet.llm.jaccard import drop_near_duplicates, similar_groups
 
 
@@ -27,6 +27,17 @@ def brute_force(rows: list[tuple], size: int, percent: int) -> dict:
     return {doc_id: (len(sets[doc_id]), min(groups[doc_id]), links[doc_id]) for doc_id in sets}
 
 
+def edited_copies(count: int, length: int, most_edits: int) -> list[tuple]:
+    """Copies of one text, each with some words replaced, dropped or added."""
+    draw, rows = random.Random(count), []
+    for doc_id in range(count):
+        words = [f"w{number}" for number in range(length)]
+        for place in draw.sample(range(length), draw.randint(1, most_edits)):
+            words[place] = draw.choice(["x", "y", "", f"{words[place]} z", f"own{doc_id}"])
+        rows.append((doc_id, " ".join(words)))
+    return rows
+
+
 @pytest.mark.parametrize(("size", "percent", "tile_sets"), [(5, 80, 256), (5, 80, 4), (2, 45, 7)])
 def test_groups_and_link_counts_are_exact_at_any_tile_size(spark, size, percent, tile_sets):
     rows = repetitive_corpus(seed=tile_sets)
@@ -43,6 +54,23 @@ def test_skipping_connected_copies_finds_the_same_groups(spark, tile_sets):
     assert by_id(result, "n_shingles", "component_id") == expected
 
 
+@pytest.mark.parametrize(("size", "length"), [(5, 130), (1, 18)])
+def test_links_inside_and_outside_a_clique_count_once(spark, size, length):
+    rows = edited_copies(120, length, most_edits=4)
+    rows += [(doc_id + 1000, text) for doc_id, text in rows[::7]]
+    result = similar_groups(table(spark, rows), size, tile_sets=8)
+    assert by_id(result, "n_shingles", "component_id", "n_links") == brute_force(rows, size, 80)
+
+
+def test_close_copies_are_counted_without_being_paired(spark, monkeypatch):
+    join = Mock(wraps=jaccard._join_tiles)
+    monkeypatch.setattr(jaccard, "_join_tiles", join)
+    result = similar_groups(table(spark, edited_copies(400, 200, most_edits=1)), tile_sets=8)
+    assert set(by_id(result, "component_id", "n_links").values()) == {(0, 399)}
+    members = join.call_args.args[1]
+    assert not members.where("open_tiles > 0 AND last_tile > 0").count()
+
+
 def test_pages_from_one_template_link_by_the_rule_although_they_are_one_node(spark):
     # Forty shared shingles, and three, six or nine of its own: only the first pages link to each
     # other, the second only to their bare template, and the third have none to link to.

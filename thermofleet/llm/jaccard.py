@@ -6,9 +6,11 @@
    folded into one node. That covers exact copies, and any number of pages from one template.
 3. Two similar sets share one of their rarest shingles, their prefix. Each prefix shingle names one
    block, after one of its holders, so that near copies meet in few blocks.
-4. A block is cut into tiles of bounded size. Each pair of tiles is joined by dual traversal of
+4. In a crowded block, the sets close to the wording of the majority provably all link to each
+   other. They are counted as a clique, and compared only with the sets outside it.
+5. A block is cut into tiles of bounded size. Each pair of tiles is joined by dual traversal of
    their signature trees, and returns a spanning forest and link counts instead of pairs.
-5. The forests are connected across tiles.
+6. The forests are connected across tiles.
 """
 
 import math
@@ -52,9 +54,10 @@ def similar_groups(
     Every row is a document of its own, so repeated rows link to each other. Rows without an id
     link like any other and come last.
 
-    Counting the links of n distinct near copies takes n squared comparisons, spread over tiles.
-    Without `count_links`, the groups are the same, but near copies that are known to be connected
-    are not compared with each other.
+    Near copies cost linear work while they use up at most half of the allowed difference from their
+    common wording. Counting the links of a looser copy compares it with its whole block, spread
+    over tiles. Without `count_links`, the groups are the same, but near copies that are known to be
+    connected are not compared with each other.
 
     Returns:
         One row per document, and none of its other columns: `doc_id`, `text_hash`, `n_shingles`,
@@ -77,14 +80,19 @@ def similar_groups(
         .withColumn("serial", F.col("node.serial"))
         .withColumn("alike", 100 * overlap >= percent * (2 * F.col("n_shingles") - overlap))
     )
-    members = _tiles(_blocks(nodes).withColumn("open", F.lit(True)), tile_sets)
-    if count_links:
+    members = _blocks(nodes).withColumns({"root": F.col("serial"), "open": F.lit(True)})
+    members = _tiles(members, tile_sets)
+    crowded = members.where("open_tiles > 1")
+    if not crowded.count():
         links = _join_tiles(nodes, members, percent)
     else:
-        links = _join_tiles(nodes, members.withColumn("open_tiles", F.lit(1)), percent)
-        if (rest := members.where("open_tiles > 1")).count():
-            rest = _tiles(_open_outsiders(rest, _connect(links)), tile_sets)
-            links = links.union(_join_tiles(nodes, rest, percent))
+        if count_links:
+            links = _cliques(nodes, crowded, percent)
+            rest = _open_outsiders(members, links, tile_sets)
+        else:
+            links = _join_tiles(nodes, members.withColumn("open_tiles", F.lit(1)), percent)
+            rest = _open_outsiders(crowded, _connect(links), tile_sets)
+        links = links.union(_join_tiles(nodes, rest, percent))
     groups = _per_document(sets, nodes, links)
     return groups if count_links else groups.drop("n_links")
 
@@ -191,14 +199,47 @@ def _tiles(members: DataFrame, tile_sets: int) -> DataFrame:
     return tiled.withColumns({"tile": F.expr(tile), "last_tile": last})
 
 
-def _open_outsiders(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Leave `open` only the members outside the largest component known in their block."""
-    roots = roots.selectExpr("node.serial", "root.serial AS root")
-    members = members.join(roots, "serial", "left").withColumn("root", F.coalesce("root", "serial"))
-    members = frames.settle(members.select("serial", "slots", "blocks", "block", "root"))
-    sizes = members.groupBy("block", "root").count()
-    largest = lookup_side(sizes.groupBy("block").agg(F.max_by("root", "count").alias("largest")))
-    return members.join(largest, "block").withColumn("open", F.expr("root != largest"))
+def _cliques(nodes: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
+    """The links among the nodes that lie close to the centre of their largest crowded block.
+
+    The centre is the c shingles that most of those nodes hold, so it is less than twice their mean
+    size. If two sets together lack m of them and have e others, they share at least c - m out of at
+    most c + e. So they link if each uses no more than half of the room that `percent` leaves.
+    """
+    homes = crowded.groupBy("serial").agg(F.expr("max((open_tiles, block)).block AS home"))
+    housed = nodes.join(homes, "serial").select("home", "node", "copies", "n_shingles", "shared")
+    housed = frames.settle(housed)
+    voters = lookup_side(housed.groupBy("home").agg(F.count("*").alias("voters")))
+    centres = frames.settle(
+        housed.select("home", F.explode("shared").alias("shingle"))
+        .groupBy("home", "shingle")
+        .agg(F.count("*").alias("votes"))
+        .join(voters, "home")
+        .where("2 * votes > voters")
+        .groupBy("home")
+        .agg(F.collect_list("shingle").alias("centre"))
+    )
+    size, held = F.size("centre").cast("long"), F.size(F.array_intersect("shared", "centre"))
+    used = 100 * (size - held) + percent * (F.col("n_shingles") - held)
+    close = housed.join(centres, "home").where(2 * used <= (100 - percent) * size)
+    close = frames.settle(close.select("home", "node", "copies"))
+    totals = close.groupBy("home").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    counted = close.join(lookup_side(totals), "home")
+    return counted.selectExpr("node", "root", "total - copies AS n_links")
+
+
+def _open_outsiders(members: DataFrame, roots: DataFrame, tile_sets: int) -> DataFrame:
+    """Tile anew, closing a crowded block's largest group under one `root` if it fills a tile."""
+    roots = roots.selectExpr("node.serial", "root.serial AS known")
+    members = members.join(roots, "serial", "left").withColumns(
+        {"root": F.coalesce("known", "root"), "crowded": F.col("open_tiles") > 1}
+    )
+    members = frames.settle(members.select("serial", "slots", "blocks", "block", "root", "crowded"))
+    sizes = members.where("crowded").groupBy("block", "root").agg(F.sum("slots").alias("slots"))
+    filled = sizes.where(F.col("slots") >= tile_sets)
+    largest = lookup_side(filled.groupBy("block").agg(F.max_by("root", "slots").alias("largest")))
+    members = members.join(largest, "block", "left")
+    return _tiles(members.withColumn("open", ~F.expr("root <=> largest")), tile_sets)
 
 
 def _join_tiles(nodes: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -209,7 +250,7 @@ def _join_tiles(nodes: DataFrame, members: DataFrame, percent: int) -> DataFrame
         nodes.join(members.where("open_tiles > 0"), "serial")
         .withColumn("other", F.explode(F.expr(partners)))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-        .select(*keys, "tile", "blocks", "node", "copies", "n_shingles", "shared")
+        .select(*keys, "tile", "blocks", "root", "node", "copies", "n_shingles", "shared")
         .repartition(task_count(nodes.sparkSession), *keys)
         .groupBy(*keys)
         .applyInArrow(lambda pair: make(*_links(pair, percent)), _LINKS)
@@ -234,11 +275,12 @@ def _links(pair: pa.Table, percent: int) -> tuple:
     a, b = signature_tree.join(left, right, percent)
     a, b = ours[a], theirs[b]
 
-    # A link counts only in the first block that holds both of its ends.
+    # A link counts only in the first block that holds both of its ends, and not under one root.
     n_blocks, blocks = arrays.from_lists(pair["blocks"])
     earlier = blocks < block
     met = signature_tree.bitmaps(count, arrays.owners_of(n_blocks)[earlier], blocks[earlier])
-    new = signature_tree.common_bits(met, met, a, b) == 0
+    known = pair["root"].to_numpy()
+    new = (signature_tree.common_bits(met, met, a, b) == 0) & (known[a] != known[b])
     a, b = a[new], b[new]
     n_links = (np.bincount(a, copies[b], count) + np.bincount(b, copies[a], count)).astype(np.int64)
     linked = np.flatnonzero(n_links)
