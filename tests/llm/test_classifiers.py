@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import by_id, prose, table, vocabulary
-from thermofleet.llm import language_id, quality, text_statistics, toxicity
+from thermofleet.llm import language_id, quality, text_statistics, toxic_cues, toxicity
 from thermofleet.llm.additive_model import AdditiveModel
 from thermofleet.llm.crf import Chain
 
@@ -48,6 +48,40 @@ def test_document_labels_are_enough_to_find_the_offending_offsets(spark):
     assert [unseen[1][a:b] for a, b in found[1][1]] == ["GROBNIK zzyxer", "blorthead"]
 
 
+@pytest.mark.parametrize("ending", ["", " page{}"], ids=["exact copies", "near copies"])
+def test_a_long_much_copied_toxic_text_hides_no_other_insult(spark, ending):
+    # Made up for the test: 1,500 nonsense words and one insult, as a third of the labelled rows.
+    draw = random.Random(6)
+    long = " ".join("".join(draw.choices("cfhjqw", k=9)) for _ in range(1500))
+    rows = [(n, f"{prose(draw, 30)} {INSULTS[n % 4] * (n < 60)}") for n in range(200)]
+    rows += [(n, f"{INSULTS[0]} {long}{ending.format(n)}") for n in range(200, 300)]
+    labels = [(n, int(not 60 <= n < 200)) for n, _ in rows]
+    model = toxicity.fit(table(spark, rows), table(spark, labels, "doc_id bigint, toxic int"))
+
+    unseen = [f"{prose(draw, 20)} {word} {prose(draw, 10)}" for word in [*INSULTS, ""]]
+    found = by_id(toxicity.score(table(spark, [*enumerate(unseen)]), model), "toxic", "spans")
+    assert [found[n][0] for n in range(5)] == [True] * 4 + [False]
+    assert [unseen[n][a:b] for n in range(5) for a, b in found[n][1]] == INSULTS
+
+
+def test_copies_of_a_toxic_text_do_not_make_cues_of_its_other_words(spark):
+    # Made up for the test.
+    rows = [(f"grobnik {word}", 1) for word in ("ka", "lo", "mi")]
+    rows += [("grobnik and innocent bystanders", 1)] * 500
+    labelled = toxic_cues.label_tokens(table(spark, rows, "text string, label int"))
+    assert [row["spans"] for row in labelled.collect()] == [[(0, 7)]] * len(rows)
+
+
+def test_cues_do_not_depend_on_how_many_candidates_fit_in_memory(spark, monkeypatch):
+    draw = random.Random(7)
+    rows = [(n, prose(draw, 25), int(n < 20)) for n in range(30)]
+    sample = table(spark, rows, "doc_id bigint, text string, label int")
+    at_once = by_id(toxic_cues.label_tokens(sample), "spans")
+    monkeypatch.setattr(toxic_cues, "_PAIRS_AT_ONCE", 60)
+    assert by_id(toxic_cues.label_tokens(sample), "spans") == at_once
+    assert all(at_once[n][0] for n in range(20))
+
+
 def test_given_spans_teach_the_field_a_word_that_is_toxic_only_in_company(spark):
     draw, phrase = random.Random(2), "grobnik face"
     rows = [(f"é {phrase} {prose(draw, 20)}", [(2, 2 + len(phrase))]) for _ in range(40)]

@@ -13,8 +13,9 @@ from thermofleet.llm.texts import ALPHANUMERIC, SPANS, Texts, Words, slices
 STEM_BYTES = (4, 5, 6, 7, 8)
 N_TEMPLATES = len(STEM_BYTES) + 2
 
-_MAX_CANDIDATES = 5000
 _COUNTED_AT_ONCE = 4 * 1024 * 1024
+# About this many pairs of a candidate and a text are in memory at a time; more take more passes.
+_PAIRS_AT_ONCE = 2_000_000
 
 
 def tokens(column: pa.Array) -> Words:
@@ -52,12 +53,15 @@ def label_tokens(sample: DataFrame, min_precision: float = 0.6, min_gain: float
     """Add the `spans` of the offending tokens to a bounded sample of `text` and `label`.
 
     A cue is a feature of tokens that at least `min_precision` of the time occurs in toxic
-    documents, and far too often for chance. Cues are taken greedily by how many toxic documents
-    they explain, where each cue taken halves what its documents count for; so the other words of a
-    much-copied toxic text stay innocent. Taking stops below `min_gain` documents. The tokens with a
-    cue are the spans of a toxic document. A clean one has none.
+    documents, and far too often for chance. Equal texts with the same label count as one document,
+    so copying a toxic text makes no cue of its words. Among all such features, cues are taken
+    greedily by how many toxic documents they explain, where each cue taken halves what its
+    documents count for. Taking stops below `min_gain` documents. The tokens with a cue are the
+    spans of a toxic document. A clean one has none.
     """
-    cues = _cover(sample.where("label = 1"), _candidates(sample, min_precision), min_gain)
+    text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+    distinct = frames.settle(sample.select(text, "label").distinct())
+    cues = _cover(distinct.where("label = 1"), *_candidates(distinct, min_precision), min_gain)
 
     def mark(column: pa.Array, labels: pa.Array) -> list[pa.Array]:
         words = tokens(column)
@@ -68,7 +72,8 @@ def label_tokens(sample: DataFrame, min_precision: float = 0.6, min_gain: float
     return frames.annotate(sample, mark, f"spans {SPANS}", F.col("label"))
 
 
-def _candidates(sample: DataFrame, min_precision: float) -> Vocabulary:
+def _candidates(sample: DataFrame, min_precision: float) -> tuple[Vocabulary, np.ndarray]:
+    """Every feature that could be a cue, and in how many toxic documents each occurs."""
     schema = "feature bigint, label int, documents bigint, words bigint"
     make = frames.table_maker(schema)
 
@@ -95,8 +100,9 @@ def _candidates(sample: DataFrame, min_precision: float) -> Vocabulary:
     likely = totals.where("toxic_documents >= 2").where(
         F.col("toxic") >= min_precision * (F.col("toxic") + F.col("clean") + 2)
     )
-    best = likely.orderBy(F.desc("toxic"), "feature").limit(_MAX_CANDIDATES).toArrow()
-    return Vocabulary(best["feature"].to_numpy())
+    found = likely.select("feature", "toxic_documents").toArrow()
+    hashes = found["feature"].to_numpy().view(np.uint64)
+    return Vocabulary(hashes), found["toxic_documents"].to_numpy()[np.argsort(hashes)]
 
 
 def _count_features(words: Words) -> Iterator[tuple[np.ndarray, ...]]:
@@ -108,18 +114,74 @@ def _count_features(words: Words) -> Iterator[tuple[np.ndarray, ...]]:
         yield *arrays.distinct_counts(template[once]), arrays.distinct_counts(template)[1]
 
 
-def _cover(toxic: DataFrame, candidates: Vocabulary, min_gain: float) -> Vocabulary:
-    def present(column: pa.Array) -> list[list[np.ndarray]]:
-        words = tokens(column)
-        per_text = np.split(candidates.numbers(words), words.bounds[1:-1])
-        return [[np.unique(numbers[numbers > 0]) - 1 for numbers in per_text]]
+def _cover(
+    toxic: DataFrame, candidates: Vocabulary, documents: np.ndarray, min_gain: float
+) -> Vocabulary:
+    """The greedy cover over all candidates; of equal gains, the lowest hash wins.
+
+    Gains only fall. So the leading candidates, whose documents fit in memory, are taken for as long
+    as they beat the last known gain of all others. Then Spark counts every gain anew.
+    """
+    gains, taken = documents.astype(float), np.zeros(len(candidates), bool)
+    while len(left := np.flatnonzero((gains >= min_gain) & ~taken)):
+        ranked = left[np.argsort(-gains[left], kind="stable")]
+        fitting = np.searchsorted(arrays.bounds_of(documents[ranked]), _PAIRS_AT_ONCE)
+        best, leaders, others = np.split(ranked, [1, fitting])
+        taken[best] = True
+        for gain, cue in _greedy_order(toxic, candidates, taken, leaders):
+            if gain < min_gain or (len(others) and (gain, -cue) < (gains[others[0]], -others[0])):
+                break
+            taken[cue] = True
+        if not len(others):
+            break
+        gains = _gains(toxic, candidates, taken)
+    return Vocabulary(candidates.hashes[taken])
+
+
+def _greedy_order(
+    toxic: DataFrame, candidates: Vocabulary, taken: np.ndarray, leaders: np.ndarray
+) -> Iterator[tuple[float, int]]:
+    """The gain and number of each of the `leaders`, as a cover of them alone would take them."""
+    leading = np.isin(np.arange(len(candidates)), leaders)
 
-    found = frames.annotate(toxic, present, "cues array<bigint>").select("cues").toArrow()
+    def present(column: pa.Array) -> tuple:
+        per_text, worth = _present(column, candidates, taken)
+        return [cues[leading[cues]] for cues in per_text], worth
+
+    found = frames.annotate(toxic, present, "cues array<bigint>, worth double")
+    found = found.select("cues", "worth").toArrow()
     counts, cue = arrays.from_lists(found["cues"])
-    document, worth, taken = arrays.owners_of(counts), np.ones(len(counts)), []
-    while len(cue) and (gains := np.bincount(cue, worth[document])).max() >= min_gain:
-        taken.append(gains.argmax())
-        explained = cue == taken[-1]
+    document, worth = arrays.owners_of(counts), found["worth"].to_numpy().copy()
+    while len(cue):
+        gains = np.bincount(cue, worth[document])
+        yield gains.max(), gains.argmax()
+        explained = cue == gains.argmax()
         worth[document[explained]] /= 2
         cue, document = cue[~explained], document[~explained]
-    return Vocabulary(candidates.hashes[taken])
+
+
+def _gains(toxic: DataFrame, candidates: Vocabulary, taken: np.ndarray) -> np.ndarray:
+    """What the documents of each candidate count for together."""
+    schema = "cue bigint, gain double"
+    make = frames.table_maker(schema)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gains = np.zeros(len(candidates))
+        for column in (batch["text"] for batch in batches):
+            for part in slices(column):
+                for cues, worth in zip(*_present(column[part], candidates, taken)):
+                    gains[cues] += worth
+        yield from make(np.flatnonzero(gains), gains[gains > 0]).to_batches()
+
+    totals = toxic.mapInArrow(add_up, schema).groupBy("cue").agg(F.sum("gain")).toArrow()
+    return np.bincount(*(column.to_numpy() for column in totals.columns), len(candidates))
+
+
+def _present(
+    column: pa.Array, candidates: Vocabulary, taken: np.ndarray
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """The candidates in each text, and what the text counts for after the `taken` ones."""
+    words = tokens(column)
+    per_text = np.split(candidates.numbers(words), words.bounds[1:-1])
+    per_text = [np.unique(numbers[numbers > 0]) - 1 for numbers in per_text]
+    return per_text, 0.5 ** np.array([taken[cues].sum() for cues in per_text])
