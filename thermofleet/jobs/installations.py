@@ -29,7 +29,7 @@ def forecast_installations(deployment: Deployment, as_of: datetime) -> DataFrame
     """Calibrate and forecast from file to file, and return the forecast files read back."""
     settings = deployment.settings
     lines = csv_stores.scan(deployment.installation_files("reading_files"))
-    stored = materialize(readings.keep_last(readings.until(lines, as_of)))
+    stored = materialize(readings.keep_last(readings.until(lines, as_of), by_hour=False))
 
     def calibrate() -> DataFrame:
         entries = bias_files.scan(deployment.installation_files("bias_files"))

@@ -52,5 +52,6 @@ def _training_hours(history: DataFrame) -> DataFrame:
 def _means(history: DataFrame, wanted: DataFrame) -> DataFrame:
     wanted = lookup_side(wanted)
     nearby = history.where(during("ts", dates_of(wanted.select("hour_start"))))
-    summary = hours.summarise(readings.keep_last(nearby.join(wanted, SENSOR_HOUR, "left_semi")))
+    picked = nearby.join(wanted, SENSOR_HOUR, "left_semi")
+    summary = hours.summarise(readings.keep_last(picked, by_hour=False))
     return summary.where("temp IS NOT NULL").select(*SENSOR_HOUR, "temp")

@@ -20,6 +20,8 @@ from thermofleet.settings import DEFAULTS, Settings
 
 _ORIGIN = ("device_id", "cutoff")
 
+FOLDS_PER_TASK = 5000
+
 
 def backtest(
     sites: DataFrame,
@@ -81,35 +83,38 @@ def cross_validate(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     """Predict each day of every sensor from all its other days, and score the day."""
     k = settings.neighbours
     days = materialize(training.sensor_days(hours.summarise(readings)).where("day_hours > 0"))
-    fold = ("target_day", "device_id")
+    # The folds of one sensor and year stay in one task, and share one copy of its training days.
+    sensor_year = ["device_id", "year"]
+    fold = ("target_day", *sensor_year)
     # Of hours with equal features only the newest k can be neighbours, besides the held-out one.
     newest_first = "OVER (PARTITION BY device_id, season ORDER BY day DESC)"
     trainers = (
         days.selectExpr("device_id", f"dayofyear(day) % {DAYS_PER_YEAR} AS season", "day", "temps")
+        .selectExpr("*", "collect_set(year(day)) OVER (PARTITION BY device_id) AS years")
         .selectExpr("*", f"{neighbours.best_rank(newest_first)} AS recency")
         .where(f"recency <= {k + 1}")
+        .selectExpr("device_id", "explode(years) AS year", "season", "day", "temps")
     )
-    tasks = task_count(days.sparkSession)
+    tasks = max(task_count(days.sparkSession), math.ceil(days.count() / FOLDS_PER_TASK))
     candidates = (
         _folds(days, k)
-        .repartition(tasks, *fold)
-        .withColumn("offset", F.expr("explode(sequence(-reach, reach))"))
-        .withColumn("season", F.expr(f"pmod(dayofyear(target_day) + offset, {DAYS_PER_YEAR})"))
-        .join(trainers, ["device_id", "season"])
+        .withColumns({"year": F.year("target_day"), "target_season": F.dayofyear("target_day")})
+        .repartition(tasks, *sensor_year)
+        .join(trainers.repartition(tasks, *sensor_year), sensor_year)
+        .where(f"pmod(season - target_season + reach, {DAYS_PER_YEAR}) <= 2 * reach")
         .where("day != target_day")
-        # Spark drops this shuffle if the join has left the folds where they were.
-        .repartition(tasks, *fold)
     )
     error = neighbours.predict("neighbours") - F.expr("actuals[hour(target_ts)]")
     return (
         neighbours.nearest_hours(candidates, fold, k, carry=["actuals"])
         .withColumn("error", error)
-        .groupBy("device_id", F.col("target_day").alias("held_out_date"))
+        .groupBy(*sensor_year, F.col("target_day").alias("held_out_date"))
         .agg(
             F.count("*").alias("n_hours"),
             F.avg(F.abs("error")).alias("mae"),
             F.avg("error").alias("mean_error"),
         )
+        .drop("year")
     )
 
 

@@ -18,7 +18,7 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_vs_nearest_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same with the nearest reading within five minutes, for sensors off the clock grid."""
     inputs = open_inputs(spark, data_dir)
-    clean = readings.keep_last(inputs["readings"])
+    clean = readings.keep_last(readings.temperatures(inputs["readings"]))
     return accuracy.nearest_pairs(inputs["forecast_archive"], clean, CLOSE_IN_TIME)
 
 
@@ -50,7 +50,7 @@ def skill_vs_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the forecasts beat repeating the last reading known when they were issued."""
     inputs = open_inputs(spark, data_dir)
     scored = forecast_vs_actual(spark, data_dir)
-    clean = readings.keep_last(inputs["readings"])
+    clean = readings.keep_last(readings.temperatures(inputs["readings"]))
     return accuracy.skill(inputs["forecast_archive"], scored, clean)
 
 
@@ -69,4 +69,4 @@ def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _actuals(inputs: Inputs) -> DataFrame:
     candidates = accuracy.at_target_times(inputs["readings"], inputs["forecast_archive"])
-    return readings.keep_last(candidates)
+    return readings.keep_last(candidates, by_hour=False)

@@ -57,7 +57,7 @@ def bias_alpha_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation beside the nearest reading of each sensor paired with its station."""
     inputs = open_inputs(spark, data_dir)
-    clean = readings.keep_last(inputs["readings"])
+    clean = readings.keep_last(readings.temperatures(inputs["readings"]))
     return comparison.nearest_readings(inputs["sites"], inputs["observations"], clean)
 
 
@@ -99,4 +99,4 @@ def _sites_minutes_readings(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     inputs = open_inputs(spark, data_dir)
     minutes = observations.first_per_minute(inputs["observations"])
-    return inputs["sites"], minutes, readings.keep_last(inputs["readings"])
+    return inputs["sites"], minutes, readings.keep_last(readings.temperatures(inputs["readings"]))

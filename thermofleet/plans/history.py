@@ -37,7 +37,8 @@ def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly mean of every measure, for the hours that have a temperature."""
-    return readings.hourly_means(_clean_readings(spark, data_dir))
+    history = open_inputs(spark, data_dir)["readings"]
+    return readings.hourly_means(readings.keep_last(history, by_hour=False))
 
 
 def stream_hourly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,4 +67,4 @@ def daily_temp_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readings.keep_last(open_inputs(spark, data_dir)["readings"])
+    return readings.keep_last(readings.temperatures(open_inputs(spark, data_dir)["readings"]))

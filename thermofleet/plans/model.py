@@ -54,13 +54,13 @@ def knn_regress(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_EN
 
 def knn_k_tuning(spark: SparkSession, data_dir: str, as_of: datetime = HOLD_OUT_START) -> DataFrame:
     """Each sensor's best number of neighbours, on the two days after `as_of`."""
-    clean = readings.keep_last(open_inputs(spark, data_dir)["readings"])
+    clean = readings.keep_last(readings.temperatures(open_inputs(spark, data_dir)["readings"]))
     return validation.tune_neighbours(clean, as_of)
 
 
 def knn_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's error on each day of each sensor when trained on all its other days."""
-    clean = readings.keep_last(open_inputs(spark, data_dir)["readings"])
+    clean = readings.keep_last(readings.temperatures(open_inputs(spark, data_dir)["readings"]))
     return validation.cross_validate(clean)
 
 
@@ -70,10 +70,10 @@ def forecast_backtest(
     """The whole forecast, rerun from past mornings without look-ahead and scored."""
     inputs = open_inputs(spark, data_dir)
     minutes = observations.first_per_minute(inputs["observations"])
-    clean = readings.keep_last(inputs["readings"])
+    clean = readings.keep_last(readings.temperatures(inputs["readings"]))
     return validation.backtest(inputs["sites"], minutes, clean, origins)
 
 
 def _days(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    history = open_inputs(spark, data_dir)["readings"]
+    history = readings.temperatures(open_inputs(spark, data_dir)["readings"])
     return training.sensor_days(hours.summarise(readings.keep_last(readings.until(history, as_of))))

@@ -15,8 +15,7 @@ from thermofleet.streaming.runner import UNTIL_DONE, Pace, recall, run
 
 def temperatures(deployment: Deployment, max_bytes: int | None = None) -> DataFrame:
     """The stream of readings without their other measures; a batch handler cannot prune them."""
-    arrivals = deployment.inputs.stream("readings", max_bytes)
-    return arrivals.select("seq", "device_id", "ts", "temp")
+    return readings.temperatures(deployment.inputs.stream("readings", max_bytes))
 
 
 def follow_latest_readings(deployment: Deployment, pace: Pace = UNTIL_DONE) -> DataFrame:
@@ -64,7 +63,7 @@ def follow_scores(deployment: Deployment, pace: Pace = UNTIL_DONE) -> DataFrame:
     def handle(batch: DataFrame, label: str) -> None:
         dates = dates_of(batch.select("ts"))
         archive, scored_before = deployment.current("archive", dates=dates), seen.read(label, dates)
-        firsts = readings.keep_first(accuracy.at_target_times(batch, archive))
+        firsts = readings.keep_first(accuracy.at_target_times(batch, archive), by_hour=False)
         actuals = seen.add(firsts.join(scored_before, ["device_id", "ts"], "left_anti"), label)
         scores = accuracy.pairs(archive, actuals).selectExpr(
             "device_id",
