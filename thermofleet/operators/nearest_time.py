@@ -1,16 +1,19 @@
 """As-of joins: match moments to the readings of the same sensor around them.
 
-Moments and readings are sorted together within each sensor-hour, so the cost is linear and a fast
-sensor is spread over as many tasks as it has hours. Each hour is also lent the readings outside
-it that its moments could need.
+Moments and readings meet in the shard of their sensor-hour, so the cost is linear and a fast sensor
+is spread over as many tasks as it has hours. Each hour is also lent the readings outside it that
+its moments could need.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermofleet.functions import series
 from thermofleet.functions.times import floor_hour, tumbling_hour
+from thermofleet.operators import shards
 from thermofleet.operators.hours import SENSOR_HOUR
 
 
@@ -26,32 +29,23 @@ def with_adjacent(
     Both are structs of `ts` and `temp`, and null if there is none, or none `within` that distance.
     `readings` must be clean. Given the `edges` of all hours, they need only cover the probed ones.
     """
-    probes = moments.select(
-        "device_id",
-        tumbling_hour(time).alias("hour_start"),
-        F.col(time).alias("ts"),
-        F.struct(*(name for name in moments.columns if name != "device_id")).alias("probe"),
-    )
     readings = readings.select("device_id", "ts", "temp")
+    count = shards.count_for(readings)
     if within is None:
-        lent = _lent_edges(readings if edges is None else edges, probes)
+        probed = moments.select("device_id", tumbling_hour(time).alias("hour_start"))
+        lent = _lent_edges(readings if edges is None else edges, probed)
         placed = readings.withColumn("hour_start", tumbling_hour("ts")).unionByName(lent)
     else:
         placed = readings.withColumn("hour_start", F.explode(hours_in_reach("ts", within)))
-    # Spark sorts by a prefix of the first key. A hash there settles most comparisons at once.
-    in_order = """OVER (PARTITION BY xxhash64(device_id, hour_start), device_id, hour_start
-                        ORDER BY ts, reading IS NULL)"""
-    matched = (
-        placed.selectExpr(*SENSOR_HOUR, "ts", "struct(ts, temp) AS reading")
-        .unionByName(probes, allowMissingColumns=True)
-        .selectExpr(
-            "device_id",
-            "probe",
-            f"lag(reading) IGNORE NULLS {in_order} AS before",
-            f"lead(reading) IGNORE NULLS {in_order} AS after",
-        )
-        .where("probe IS NOT NULL")
-        .select("device_id", "probe.*", "before", "after")
+    reading = F.lit(None).cast(readings.drop("device_id").schema.simpleString())
+    matched = shards.apply(
+        [
+            shards.deal(placed, count, *SENSOR_HOUR).drop("hour_start"),
+            shards.deal(moments, count, "device_id", tumbling_hour(time)),
+        ],
+        count,
+        partial(series.with_adjacent, time=time),
+        moments.withColumns({"before": reading, "after": reading}).schema,
     )
     if within is None:
         return matched

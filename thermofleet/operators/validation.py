@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from thermofleet.functions.features import DAYS_PER_YEAR, FEATURES
 from thermofleet.functions.smoothing import bias_of
 from thermofleet.functions.times import floor_hour, moment
-from thermofleet.operators import forecast, hours, neighbours, observations, training
+from thermofleet.operators import forecast, hours, neighbours, observations, shards, training
 from thermofleet.operators.calibration import sensor_error
 from thermofleet.operators.nearest_time import nearer, with_adjacent
 from thermofleet.operators.ordering import first_rows, mark_best
@@ -34,7 +34,7 @@ def backtest(
 
     All origins share one match of observations to readings and one summary of the history.
     """
-    readings = readings.select("device_id", "ts", "temp")
+    readings = materialize(readings.select("device_id", "ts", "temp"))
     summary = materialize(hours.summarise(readings))
     biases, predicted = together(
         readings.sparkSession,
@@ -186,9 +186,19 @@ def _biases_at(
     moments = observations.for_sites(known, sites).select("device_id", "obs_ts", "ref_temp")
     errors = (
         with_adjacent(moments, until(readings, max(origins)), "obs_ts", edges=hours.edges(summary))
+        .withColumn("nearest", nearer("obs_ts"))
+        # Until a later reading is taken, the one before the observation is the nearest.
+        .selectExpr(
+            *moments.columns,
+            "nearest.temp AS final_temp",
+            "IF(nearest.ts > obs_ts, nearest.ts, NULL) AS final_from",
+            "IF(nearest.ts > obs_ts, before.temp, NULL) AS interim_temp",
+        )
+        # With a site's month in one task, all but its last errors are dropped there.
+        .repartition(shards.count_for(readings), "device_id", F.trunc(F.to_date("obs_ts"), "month"))
         .withColumn("cutoff", _each(origins))
         .where("obs_ts <= cutoff")
-        .withColumn("local_temp", nearer("obs_ts", known_until="cutoff").temp)
+        .withColumn("local_temp", F.expr("IF(cutoff < final_from, interim_temp, final_temp)"))
         .select("device_id", "cutoff", "obs_ts", sensor_error().alias("error"))
         .where("error IS NOT NULL")
     )
