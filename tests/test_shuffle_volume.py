@@ -17,6 +17,7 @@ N_READINGS = 50_000
 BYTES_PER_READING = {
     "knn_cross_validation": 12,
     "forecast_backtest": 20,
+    "readings_csv_export": 45,
 }
 
 

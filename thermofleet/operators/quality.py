@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermofleet.functions.numbers import finite
+from thermofleet.functions.times import floor_hour
 from thermofleet.operators import hours
 from thermofleet.operators import readings as store
 from thermofleet.operators.ordering import slice_by_quantile, with_earlier_max
@@ -28,13 +29,22 @@ def store_summary(readings: DataFrame, sites: DataFrame) -> DataFrame:
 
 def export_receipt(readings: DataFrame) -> DataFrame:
     """Totals per sensor by which the recipient of a download can check that it is complete."""
-    return readings.groupBy("device_id").agg(
+    # No two hours share a time. Counted by hour, the times are shuffled as lists and not as rows.
+    by_hour = readings.groupBy("device_id", floor_hour("ts").alias("hour_start")).agg(
         F.count("*").alias("n_rows"),
-        F.count_distinct("ts").alias("n_times"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
+        F.size(F.collect_set("ts")).alias("n_times"),
+        F.array_min(F.collect_set("ts")).alias("first_ts"),
+        F.array_max(F.collect_set("ts")).alias("last_ts"),
         *(F.count(name).alias(f"n_{name}") for name in store.MEASURES),
-        F.avg("temp").alias("mean_temp"),
+        F.sum("temp").alias("total"),
+    )
+    return by_hour.groupBy("device_id").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_times").alias("n_times"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        *(F.sum(f"n_{name}").alias(f"n_{name}") for name in store.MEASURES),
+        F.try_divide(F.sum("total"), F.sum("n_temp")).alias("mean_temp"),
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from thermofleet.functions.expressions import ColumnOrName, once
 from thermofleet.functions.numbers import parse_number
 from thermofleet.functions.times import parse_time
+from thermofleet.operators import shards
 from thermofleet.session import spread
 from thermofleet.sources.device_files import export_csv
 from thermofleet.sources.sensor_feed import MEASURE_FIELDS, TIME_FIELD
@@ -58,16 +59,17 @@ def format_line(cells: ColumnOrName) -> Column:
     return F.array_join(F.transform(cells, quote), ",", "")
 
 
-def export(readings: DataFrame, path: str) -> DataFrame:
+def export(readings: DataFrame, path: str, sensors: DataFrame | None = None) -> DataFrame:
     """Write each sensor's clean readings as headed CSV in time order, and read them back."""
     numbers = ", ".join(f"{field} double" for field in MEASURE_FIELDS.values())
-    # Cast to text, a time shows a fraction of a second only if it has one, and still sorts by time.
     rows = readings.selectExpr(
         "device_id",
-        f"CAST(ts AS string) AS {TIME_FIELD}",
+        f"ts AS {TIME_FIELD}",
         *(f"{name} AS {field}" for name, field in MEASURE_FIELDS.items()),
     )
-    written = export_csv(rows, path, f"{TIME_FIELD} string, {numbers}", TIME_FIELD)
+    # Cast to text, a time shows a fraction of a second only if it has one, and still sorts by time.
+    schema, tasks = f"{TIME_FIELD} string, {numbers}", shards.count_for(readings)
+    written = export_csv(rows, path, schema, TIME_FIELD, sensors=sensors, tasks=tasks)
     written = written.toDF("device_id", "ts", *MEASURE_FIELDS)
     return written.withColumn("ts", F.col("ts").cast("timestamp_ntz"))
 
