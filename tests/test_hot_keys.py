@@ -192,3 +192,10 @@ def test_station_search_with_a_crowded_block_and_an_empty_ocean(
     ]
     folder = land(tmp_path, sites=sites, stations=directory)
     assert_same(query(spark, folder), run_sql(sql, folder))
+
+
+def test_edges_far_from_any_moment_shrink_to_the_ends_of_their_stretch(spark):
+    edges = [(n, "a", at(f"2025-03-{n:02d} 12:00"), float(n)) for n in range(1, 31)]
+    times = frame(spark, "at timestamp_ntz", [(at("2025-03-10 09:00"),), (at("2025-03-20 23:00"),)])
+    kept = nearest_time.edges_around(frame(spark, "readings", edges), times)
+    assert rows_of(kept) == [edges[day - 1][1:] for day in (1, 9, 10, 11, 19, 20, 21, 30)]

@@ -18,6 +18,7 @@ BYTES_PER_READING = {
     "knn_cross_validation": 12,
     "forecast_backtest": 20,
     "readings_csv_export": 45,
+    "service_accuracy_review": 20,
 }
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermofleet.functions import series
-from thermofleet.functions.times import floor_hour, tumbling_hour
+from thermofleet.functions.times import during, floor_hour, tumbling_hour
 from thermofleet.operators import shards
 from thermofleet.operators.hours import SENSOR_HOUR
+from thermofleet.operators.pruning import dates_of
 
 
 def with_adjacent(
@@ -85,6 +86,24 @@ def hours_in_reach(time: str, within: timedelta) -> Column:
     return F.sequence(floor_hour(time - reach), time + reach, F.lit(timedelta(hours=1)))
 
 
+def edges_around(edges: DataFrame, times: DataFrame) -> DataFrame:
+    """Thin `edges` out to those that could be adjacent to the one column of `times`.
+
+    Of each stretch of dates without such a time, only a sensor's first and last can.
+    """
+    dates = dates_of(times)
+    passed = (F.unix_date(F.to_date("ts")) > last for _, last in dates)
+    stretch = sum((flag.cast("int") for flag in passed), F.lit(0))
+    edges, wanted = edges.select("device_id", "ts", "temp"), during("ts", dates)
+    ends = "array(struct(min(ts), min_by(temp, ts)), struct(max(ts), max_by(temp, ts))) AS ends"
+    return edges.where(wanted).union(
+        edges.where(~wanted)
+        .groupBy("device_id", stretch.alias("stretch"))
+        .agg(F.expr(ends))
+        .select("device_id", F.inline("ends"))
+    )
+
+
 def _lent_edges(readings: DataFrame, probes: DataFrame) -> DataFrame:
     """For every probed hour, the closest reading before it and after it, however far away."""
     by_hour = "OVER (PARTITION BY device_id ORDER BY hour_start)"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from thermofleet.functions.smoothing import bias_of
 from thermofleet.functions.times import floor_minute
 from thermofleet.operators import calibration, forecast, observations
-from thermofleet.operators.nearest_time import nearer, with_adjacent
+from thermofleet.operators.nearest_time import edges_around, nearer, with_adjacent
 from thermofleet.settings import DEFAULTS, Settings
 
 _CYCLE = ("payload_id", "device_id")
@@ -48,6 +48,7 @@ def log_offers(
     cycles: DataFrame, observed: DataFrame, readings: DataFrame, edges: DataFrame
 ) -> DataFrame:
     """The entry that each cycle offers to its sensor's log; its error is null if there is none."""
+    edges = edges_around(edges, observed.select("probe_ts"))
     entries = (
         with_adjacent(observed, readings, "probe_ts", edges=edges)
         .withColumn("local_temp", nearer("obs_ts", known_until="cutoff").temp)

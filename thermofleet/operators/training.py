@@ -18,8 +18,9 @@ from thermofleet.functions.features import (
     HOURS_PER_DAY,
     time_features,
 )
-from thermofleet.functions.times import add_hours, floor_hour, tumbling_hour
+from thermofleet.functions.times import add_hours, during, floor_hour, tumbling_hour
 from thermofleet.operators.hours import SENSOR_HOUR, count_and_latest
+from thermofleet.operators.pruning import dates_of
 
 # A feature that deviates less than this is constant and is left unscaled.
 CONSTANT_BELOW = 1e-12
@@ -42,7 +43,8 @@ def at_cutoffs(
     """
     dated = fits.withColumn("day", F.to_date("cutoff"))
     last_hours = (
-        hours.withColumn("day", F.to_date("hour_start"))
+        hours.where(during("hour_start", dates_of(fits.select("cutoff"))))
+        .withColumn("day", F.to_date("hour_start"))
         .join(dated, ["device_id", "day"])
         .where(F.col("hour_start") < floor_hour("cutoff"))
         .unionByName(_hour_so_far(fits, readings), allowMissingColumns=True)
