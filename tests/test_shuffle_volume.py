@@ -19,6 +19,7 @@ BYTES_PER_READING = {
     "forecast_backtest": 20,
     "readings_csv_export": 45,
     "service_accuracy_review": 20,
+    "stream_live_tables_forecast": 20,
 }
 
 

@@ -123,3 +123,7 @@ def test_date_bounds_keep_every_wanted_date(spark, monkeypatch):
     times = frame(spark, "at timestamp_ntz", wanted)
     kept = days.where(during("ts", pruning.dates_of(times, margin=timedelta(minutes=5))))
     assert [ts.day for (ts,) in rows_of(kept)] == [2, 3, 4, 19, 20]
+
+
+def test_a_tuned_session_reads_splits_that_can_be_sorted_in_memory(spark):
+    assert 0 < int(spark.conf.get("spark.sql.files.maxPartitionBytes", "0")) <= 16 * 1024 * 1024
