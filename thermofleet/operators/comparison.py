@@ -54,10 +54,19 @@ def matches(
 def unlogged(matched: DataFrame, entries: DataFrame) -> DataFrame:
     """Log entries for the matches whose minute the sensor has no error for yet."""
     logged = entries.where(finite("error").isNotNull())
+    logged = logged.selectExpr("device_id", "obs_minute", "TRUE AS logged")
+    # An anti-join would scatter a sensor's minutes. Whole days shrink far more in what follows.
+    sensor_day = ["device_id", "day"]
+    same_minute = Window.partitionBy(*sensor_day).orderBy("obs_minute").rangeBetween(0, 0)
     return (
-        matched.withColumns({"obs_minute": floor_minute("obs_ts"), "error": sensor_error()})
+        matched.withColumn("obs_minute", floor_minute("obs_ts"))
+        .select("device_id", "obs_minute", "local_temp", "ref_temp")
+        .unionByName(logged, allowMissingColumns=True)
+        .withColumn("day", F.to_date("obs_minute"))
+        .withColumn("logged", F.max("logged").over(same_minute))
+        .where("logged IS NULL")
+        .withColumn("error", sensor_error())
         .select("device_id", *ENTRY_FIELDS)
-        .join(logged, ["device_id", "obs_minute"], "left_anti")
     )
 
 
