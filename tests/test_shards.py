@@ -40,6 +40,7 @@ def test_tasks_follow_the_size_of_the_history_and_hold_whole_hours(spark):
     [
         "store_summary",
         "nearest_time_join",
+        "late_readings",
     ],
 )
 def test_many_small_shards_give_the_same_rows(spark, awkward, name):

@@ -21,6 +21,7 @@ BYTES_PER_READING = {
     "service_accuracy_review": 20,
     "stream_live_tables_forecast": 20,
     "bias_backfill": 20,
+    "late_readings": 30,
 }
 
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermofleet.functions import series
 from thermofleet.functions.numbers import finite
 from thermofleet.functions.times import floor_hour
-from thermofleet.operators import hours
+from thermofleet.operators import hours, shards
 from thermofleet.operators import readings as store
 from thermofleet.operators.ordering import slice_by_quantile, with_earlier_max
-from thermofleet.session import lookup_side, materialize
 
 # Quantile sketches are off by at most one part in this many of the rank.
 QUANTILE_ACCURACY = 1000
@@ -71,32 +71,28 @@ def arrival_classes(history: DataFrame) -> DataFrame:
     """Count what the rule "only beyond the mark" does to each sensor's rows, in order of arrival.
 
     Only the first row sent for a time can be accepted or late; all others repeat or correct it.
-    So the rows are folded to one per time before any ordering is needed.
+    These are told apart within each sensor-hour, so only times and numbers are put in order.
     """
     rows = history.select("device_id", "ts", "seq", finite("temp").alias("temp"))
-    firsts = materialize(
-        rows.groupBy("device_id", "ts").agg(
-            F.expr("min(seq) AS first_seq"),
-            F.expr("min_by(temp, seq) AS first_temp"),
-            F.expr("min(seq) < max(seq) AS sent_again"),
-        )
-    )
-    in_turn = slice_by_quantile(firsts, "first_seq")
-    first_rows = with_earlier_max(in_turn, "device_id", ["first_seq"], "ts", "mark").selectExpr(
-        "device_id",
-        "CASE WHEN ts < mark THEN 'late' WHEN ts IS NOT NULL THEN 'accepted' END AS class",
-        "IF(ts < mark, mark - ts, NULL) AS lateness",
-    )
-    later_rows = (
-        rows.join(lookup_side(firsts.where("sent_again")), ["device_id", "ts"])
-        .where("seq > first_seq")
-        .selectExpr("device_id", "seq", "IF(temp <=> first_temp, 'resent', 'corrected') AS class")
-        .unionByName(rows.where("ts IS NULL").selectExpr("device_id", "seq", "'undated' AS class"))
-        .distinct()
+    count, sliced = shards.count_for(rows), slice_by_quantile(rows, "seq")
+    undated = F.when(F.isnull("ts"), F.col("seq"))
+    distinct = shards.apply(
+        [shards.deal(sliced, count, "device_id", floor_hour("ts"), undated)],
+        count,
+        lambda held, _: [series.with_repeats(held)],
+        sliced.drop("temp").withColumn("repeats", F.lit(None).cast("boolean")).schema,
+        series.without_copies,
     )
+    kind = """CASE WHEN ts IS NULL THEN 'undated'
+                   WHEN repeats THEN 'resent'
+                   WHEN NOT repeats THEN 'corrected'
+                   WHEN ts < mark THEN 'late'
+                   ELSE 'accepted' END"""
     classes = ("undated", "accepted", "late", "resent", "corrected")
     return (
-        first_rows.unionByName(later_rows, allowMissingColumns=True)
+        with_earlier_max(distinct, "device_id", ["seq"], "ts", "mark", count)
+        .withColumn("class", F.expr(kind))
+        .withColumn("lateness", F.expr("IF(class = 'late', mark - ts, NULL)"))
         .groupBy("device_id")
         .agg(
             *(F.expr(f"count_if(class = '{name}') AS n_{name}") for name in classes),
