@@ -20,6 +20,7 @@ BYTES_PER_READING = {
     "readings_csv_export": 45,
     "service_accuracy_review": 20,
     "stream_live_tables_forecast": 20,
+    "stream_forecast": 20,
     "bias_backfill": 20,
     "late_readings": 30,
     "readings_write": 45,
