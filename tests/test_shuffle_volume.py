@@ -22,6 +22,7 @@ BYTES_PER_READING = {
     "stream_live_tables_forecast": 20,
     "stream_forecast": 20,
     "bias_backfill": 20,
+    "stream_cycle_journal": 20,
     "late_readings": 30,
     "readings_write": 45,
 }
