@@ -23,6 +23,7 @@ BYTES_PER_READING = {
     "stream_forecast": 20,
     "bias_backfill": 20,
     "stream_cycle_journal": 20,
+    "service_replay": 20,
     "late_readings": 30,
     "readings_write": 45,
 }
