@@ -24,6 +24,7 @@ BYTES_PER_READING = {
     "bias_backfill": 20,
     "stream_cycle_journal": 20,
     "service_replay": 20,
+    "refresh_cycle": 20,
     "late_readings": 30,
     "readings_write": 45,
 }
