@@ -25,6 +25,7 @@ BYTES_PER_READING = {
     "stream_cycle_journal": 20,
     "service_replay": 20,
     "refresh_cycle": 20,
+    "deployment_session": 20,
     "late_readings": 30,
     "readings_write": 45,
 }
