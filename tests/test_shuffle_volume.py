@@ -26,6 +26,7 @@ BYTES_PER_READING = {
     "service_replay": 20,
     "refresh_cycle": 20,
     "deployment_session": 20,
+    "current_files_refresh": 20,
     "late_readings": 30,
     "readings_write": 45,
 }
