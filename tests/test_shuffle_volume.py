@@ -28,6 +28,7 @@ BYTES_PER_READING = {
     "deployment_session": 20,
     "current_files_refresh": 20,
     "late_readings": 30,
+    "force_refresh": 20,
     "readings_write": 45,
 }
 
