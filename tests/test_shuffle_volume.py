@@ -29,6 +29,7 @@ BYTES_PER_READING = {
     "current_files_refresh": 20,
     "late_readings": 30,
     "force_refresh": 20,
+    "nearest_time_join": 20,
     "readings_write": 45,
 }
 
