@@ -31,6 +31,7 @@ BYTES_PER_READING = {
     "force_refresh": 20,
     "nearest_time_join": 20,
     "readings_write": 45,
+    "bias_drift_daily": 20,
 }
 
 
