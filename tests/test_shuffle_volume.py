@@ -32,6 +32,7 @@ BYTES_PER_READING = {
     "nearest_time_join": 20,
     "readings_write": 45,
     "bias_drift_daily": 20,
+    "stream_error_matching": 20,
 }
 
 
