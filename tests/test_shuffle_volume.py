@@ -33,6 +33,7 @@ BYTES_PER_READING = {
     "readings_write": 45,
     "bias_drift_daily": 20,
     "stream_error_matching": 20,
+    "bias_fifteen_days": 20,
 }
 
 
