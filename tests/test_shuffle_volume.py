@@ -34,6 +34,7 @@ BYTES_PER_READING = {
     "bias_drift_daily": 20,
     "stream_error_matching": 20,
     "bias_fifteen_days": 20,
+    "daily_temp_quantiles_approx": 15,
 }
 
 
