@@ -8,8 +8,9 @@ from datetime import timedelta
 
 import pytest
 
-from tests.helpers import at, frame
+from tests.helpers import at, frame, rows_of
 from thermofleet.operators import readings, shards
+from thermofleet.sources.storage import Table
 
 START = at("2025-01-01 00:00")
 HOUR = timedelta(hours=1)
@@ -40,3 +41,11 @@ def test_only_a_fast_sensor_has_its_days_spread_over_tasks(spark, monkeypatch):
     tasks = Counter(place[:2] for place in {row[1:] for row in placed})
     assert tasks.pop(("fast", START.date())) > 4
     assert set(tasks.values()) == {1}
+
+
+def test_rising_numbers_and_times_take_next_to_no_room_in_a_table(spark, tmp_path):
+    rows = hourly_fleet(1, 20_000)
+    table = Table(spark, str(tmp_path), "seq bigint, device_id string, ts timestamp_ntz")
+    table.add(frame(spark, "readings", rows).coalesce(1))
+    assert rows_of(table.read()) == [row[:3] for row in rows]
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < len(rows)
