@@ -8,8 +8,8 @@ from datetime import timedelta
 
 import pytest
 
-from tests.helpers import at, frame, rows_of
-from thermofleet.operators import readings, shards
+from tests.helpers import at, frame, plan_of, rows_of
+from thermofleet.operators import hours, readings, shards, training
 from thermofleet.sources.storage import Table
 
 START = at("2025-01-01 00:00")
@@ -49,3 +49,10 @@ def test_rising_numbers_and_times_take_next_to_no_room_in_a_table(spark, tmp_pat
     table.add(frame(spark, "readings", rows).coalesce(1))
     assert rows_of(table.read()) == [row[:3] for row in rows]
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < len(rows)
+
+
+def test_features_are_computed_after_the_hours_are_shuffled(spark, tmp_path):
+    summary = hours.summarise(frame(spark, "readings", hourly_fleet(2, 30)))
+    days = training.sensor_days(Table(spark, str(tmp_path), hours.SCHEMA).add(summary))
+    assert "hour_sin" not in plan_of(days).split("Exchange", 1)[1]
+    assert rows_of(days, "day_hours") == [(6,), (6,), (24,), (24,)]

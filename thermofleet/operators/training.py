@@ -147,9 +147,10 @@ def _pack_days(hours: DataFrame, keys: Sequence[str]) -> DataFrame:
     temps = ", ".join(f"max(IF(hour = {hour}, temp, NULL))" for hour in range(HOURS_PER_DAY))
     trains = "FILTER (WHERE temp IS NOT NULL)"
     return (
-        hours.withColumns({"day": F.to_date("hour_start"), **time_features("hour_start")})
+        hours.withColumn("day", F.to_date("hour_start"))
         # Moving a day's few narrow rows costs less than moving a wide partial row for each.
         .repartition(*keys, "day")
+        .withColumns(time_features("hour_start"))
         .groupBy(*keys, "day")
         .agg(
             F.expr(f"array({temps}) AS temps"),
