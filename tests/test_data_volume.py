@@ -4,11 +4,13 @@ All readings, observations and files here are made up for the tests.
 """
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import timedelta
 
 import pytest
 
 from tests.helpers import at, frame, plan_of, rows_of
+from tests.test_shuffle_volume import shuffle_files
 from thermofleet.operators import hours, readings, shards, training
 from thermofleet.sources.storage import Table
 
@@ -56,3 +58,25 @@ def test_features_are_computed_after_the_hours_are_shuffled(spark, tmp_path):
     days = training.sensor_days(Table(spark, str(tmp_path), hours.SCHEMA).add(summary))
     assert "hour_sin" not in plan_of(days).split("Exchange", 1)[1]
     assert rows_of(days, "day_hours") == [(6,), (6,), (24,), (24,)]
+
+
+def shuffled_by(spark, action) -> tuple[object, int]:
+    """The result of an action, and the bytes that it shuffled."""
+    earlier, seen = shuffle_files(spark), {}
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(action)
+        while wait([running], timeout=0.2).not_done:
+            seen |= shuffle_files(spark)
+    seen |= shuffle_files(spark)
+    return running.result(), sum(size for file, size in seen.items() if file not in earlier)
+
+
+def test_one_more_shard_costs_little_and_types_survive_the_way_there(spark):
+    rows = spark.range(0, 200, 1, 1).selectExpr(
+        "id", "timestamp_seconds(id) AS at", "make_dt_interval(int(id)) AS age"
+    )
+    dealt = rows.withColumn("shard", rows.id.cast("int") % 10)
+    passed = shards.apply([dealt], 10, lambda held, _: [held], rows.schema)
+    found, size = shuffled_by(spark, lambda: rows_of(passed))
+    assert found == rows_of(rows)
+    assert size / 10 < 700
