@@ -11,7 +11,7 @@ import pytest
 
 from tests.helpers import at, frame, plan_of, rows_of
 from tests.test_shuffle_volume import shuffle_files
-from thermofleet.operators import hours, readings, shards, training
+from thermofleet.operators import archive, hours, readings, shards, training
 from thermofleet.sources.storage import Table
 
 START = at("2025-01-01 00:00")
@@ -80,3 +80,15 @@ def test_one_more_shard_costs_little_and_types_survive_the_way_there(spark):
     found, size = shuffled_by(spark, lambda: rows_of(passed))
     assert found == rows_of(rows)
     assert size / 10 < 700
+
+
+def test_old_snapshots_are_not_shuffled_to_find_the_current_one(spark):
+    rows = [
+        (sensor, issued_at, issued_at + lead * HOUR, lead, n / 7 + lead, temp)
+        for n, sensor, issued_at, temp in hourly_fleet(2, 500)
+        for lead in range(1, 49)
+    ]
+    snapshots = frame(spark, "forecast_archive", rows)
+    found, size = shuffled_by(spark, lambda: rows_of(archive.current(snapshots)))
+    assert found == rows[-96:]
+    assert size / len(rows) < 1
