@@ -6,12 +6,14 @@ All readings, observations and files here are made up for the tests.
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import timedelta
+from random import Random
 
 import pytest
 
 from tests.helpers import at, frame, plan_of, rows_of
 from tests.test_shuffle_volume import shuffle_files
 from thermofleet.operators import archive, hours, readings, shards, training
+from thermofleet.sources.device_files import DeviceFiles
 from thermofleet.sources.storage import Table
 
 START = at("2025-01-01 00:00")
@@ -92,3 +94,13 @@ def test_old_snapshots_are_not_shuffled_to_find_the_current_one(spark):
     found, size = shuffled_by(spark, lambda: rows_of(archive.current(snapshots)))
     assert found == rows[-96:]
     assert size / len(rows) < 1
+
+
+def test_file_bodies_are_shuffled_once(spark, tmp_path):
+    random, files = Random(0), DeviceFiles(spark, str(tmp_path), "json")
+    bodies = [(f"{n:02d}", random.randbytes(10_000).hex()) for n in range(20)]
+    files.write(frame(spark, "bias_files", [bodies[0], ("01", "old")]))
+    _, size = shuffled_by(spark, lambda: files.write(frame(spark, "bias_files", bodies)))
+    assert rows_of(files.read()) == [(sensor, f"{body}\n") for sensor, body in bodies]
+    assert files.index.read_writes(files.index.writes()[-1:]).count() == 19
+    assert size / sum(len(body) for _, body in bodies) < 1.2
