@@ -10,9 +10,9 @@ from random import Random
 
 import pytest
 
-from tests.helpers import at, frame, plan_of, rows_of
+from tests.helpers import at, frame, payload, plan_of, rows_of
 from tests.test_shuffle_volume import shuffle_files
-from thermofleet.operators import archive, hours, readings, shards, training
+from thermofleet.operators import archive, hours, ingest, readings, shards, training
 from thermofleet.sources.device_files import DeviceFiles
 from thermofleet.sources.storage import Table
 
@@ -104,3 +104,11 @@ def test_file_bodies_are_shuffled_once(spark, tmp_path):
     assert rows_of(files.read()) == [(sensor, f"{body}\n") for sensor, body in bodies]
     assert files.index.read_writes(files.index.writes()[-1:]).count() == 19
     assert size / sum(len(body) for _, body in bodies) < 1.2
+
+
+def test_only_rejected_items_keep_the_text_of_their_time(spark):
+    unreadable = (2, "a", at("10:10"), '{"items": [{"TimeStamp": "soon"}]}')
+    payloads = [payload(1, "a", "10:05", {"10:00": 26.0}), unreadable]
+    marks = frame(spark, "device_id string, mark timestamp_ntz", [("a", at("09:00"))])
+    screened = ingest.screen(frame(spark, "sensor_payloads", payloads), marks)
+    assert rows_of(screened, "ts", "raw_time") == [(None, "soon"), (at("10:00"), None)]
