@@ -12,7 +12,7 @@ import pytest
 
 from tests.helpers import at, frame, payload, plan_of, rows_of
 from tests.test_shuffle_volume import shuffle_files
-from thermofleet.operators import archive, hours, ingest, readings, shards, training
+from thermofleet.operators import archive, comparison, hours, ingest, readings, shards, training
 from thermofleet.sources.device_files import DeviceFiles
 from thermofleet.sources.storage import Table
 
@@ -112,3 +112,13 @@ def test_only_rejected_items_keep_the_text_of_their_time(spark):
     marks = frame(spark, "device_id string, mark timestamp_ntz", [("a", at("09:00"))])
     screened = ingest.screen(frame(spark, "sensor_payloads", payloads), marks)
     assert rows_of(screened, "ts", "raw_time") == [(None, "soon"), (at("10:00"), None)]
+
+
+def test_matches_are_not_shuffled_and_repeated_observations_stay(spark):
+    sites = frame(spark, "sites", [(f"sensor-{n}", None, None, "s") for n in range(20)])
+    reports = [(n, "s", START + n // 2 * HOUR / 500, float(n % 2)) for n in range(1000)]
+    tables = frame(spark, "observations", reports), frame(spark, "readings", hourly_fleet(20, 1))
+    matched = comparison.nearest_readings(sites, *tables)
+    found, size = shuffled_by(spark, lambda: rows_of(matched, "obs_id", "local_temp", "error"))
+    assert found == [(n, temp, temp - n % 2) for n in range(1000) for temp in range(20)]
+    assert size / len(found) < 6

@@ -21,16 +21,15 @@ CLOSE_IN_TIME = timedelta(minutes=5)
 def nearest_readings(sites: DataFrame, observations: DataFrame, readings: DataFrame) -> DataFrame:
     """Every dated observation, repeats included, beside each of its sites' nearest reading.
 
-    Each time is matched once, however often it was reported, and the repeats join in at the end.
+    Observations take their values along, so the matches are not shuffled again to fetch them.
     """
     dated = observations.where("obs_ts IS NOT NULL").select(
         "station_id", "obs_id", "obs_ts", finite("ref_temp").alias("ref_temp")
     )
-    moments = official.for_sites(dated.select("station_id", "obs_ts").distinct(), sites)
+    moments = official.for_sites(dated, sites).drop("station_id")
     return (
         with_nearest(moments, readings, "obs_ts")
         .where("reading_ts IS NOT NULL")
-        .join(dated, ["station_id", "obs_ts"], "left")
         .select("device_id", "obs_id", "obs_ts", "ref_temp", "reading_ts", "local_temp")
         .withColumn("error", sensor_error())
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermofleet.session import task_count
+from thermofleet.session import lookup_side, task_count
 
 MEMBERS_PER_SALT = 32
 
@@ -16,6 +16,7 @@ def fan_out(rows: DataFrame, members: DataFrame, key: str, member_id: str) -> Da
     each group, and the number of tasks is fixed. Other keys have one salt and are not replicated.
     """
     salts = members.groupBy(key).agg(F.ceil(F.count("*") / MEMBERS_PER_SALT).alias("salts"))
+    salts = lookup_side(salts)
     salted = members.join(salts, key).withColumn("salt", F.pmod(F.xxhash64(member_id), "salts"))
     copies = rows.join(salts, key).withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
     copies = copies.drop("salts").repartition(task_count(rows.sparkSession), key, "salt")
