@@ -12,7 +12,16 @@ import pytest
 
 from tests.helpers import at, frame, payload, plan_of, rows_of
 from tests.test_shuffle_volume import shuffle_files
-from thermofleet.operators import archive, comparison, hours, ingest, readings, shards, training
+from thermofleet.operators import (
+    archive,
+    comparison,
+    hours,
+    ingest,
+    nearest_time,
+    readings,
+    shards,
+    training,
+)
 from thermofleet.sources.device_files import DeviceFiles
 from thermofleet.sources.storage import Table
 
@@ -122,3 +131,14 @@ def test_matches_are_not_shuffled_and_repeated_observations_stay(spark):
     found, size = shuffled_by(spark, lambda: rows_of(matched, "obs_id", "local_temp", "error"))
     assert found == [(n, temp, temp - n % 2) for n in range(1000) for temp in range(20)]
     assert size / len(found) < 6
+
+
+def test_slow_sensors_are_matched_across_long_gaps_without_a_summary_of_each_hour(spark):
+    rows = hourly_fleet(8, 5000)
+    taken = frame(spark, "readings", [row for row in rows if not 1000 < row[0] // 8 < 4000])
+    asked = frame(spark, "readings", rows).selectExpr("seq", "device_id", "ts AS asked")
+    matched = nearest_time.with_nearest(asked, taken, "asked")
+    found, size = shuffled_by(spark, lambda: rows_of(matched, "seq", "reading_ts", "local_temp"))
+    nearest = [min(hour, 1000) if hour <= 2500 else max(hour, 4000) for hour in range(5000)]
+    assert found == [(n, START + nearest[n // 8] * HOUR, temp) for n, _, _, temp in rows]
+    assert size / len(rows) < 10

@@ -1,7 +1,7 @@
 """As-of joins: match moments to the readings of the same sensor around them.
 
-Moments and readings meet in the shard of their sensor-hour, so the cost is linear and a fast sensor
-is spread over as many tasks as it has hours. Each hour is also lent the readings outside it that
+Moments and readings meet in the shard of their stretch, so the cost is linear and a fast sensor is
+spread over as many tasks as it has hours. Each stretch is also lent the readings outside it that
 its moments could need.
 """
 
@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermofleet.functions import series
-from thermofleet.functions.times import during, floor_hour, tumbling_hour
-from thermofleet.operators import shards
-from thermofleet.operators.hours import SENSOR_HOUR
+from thermofleet.functions.times import during, floor_hour
+from thermofleet.operators import shards, stretches
 from thermofleet.operators.pruning import dates_of
 
+_STRETCH = ["device_id", "stretch"]
+
 
 def with_adjacent(
     moments: DataFrame,
@@ -30,19 +31,27 @@ def with_adjacent(
     Both are structs of `ts` and `temp`, and null if there is none, or none `within` that distance.
     `readings` must be clean. Given the `edges` of all hours, they need only cover the probed ones.
     """
-    readings = readings.select("device_id", "ts", "temp")
-    count = shards.count_for(readings)
+    readings = _dated(readings)
+    moments = moments.where(F.isnotnull(time))
+    if edges is None:
+        cuts = stretches.cuts_for(readings)
+        count, stretch = cuts.n_shards, cuts.stretch
+    else:
+        # Only the probed hours are known to be complete, so no stretch can be longer.
+        count, stretch = shards.count_for(readings), stretches.hour_number
     if within is None:
-        probed = moments.select("device_id", tumbling_hour(time).alias("hour_start"))
-        lent = _lent_edges(readings if edges is None else edges, probed)
-        placed = readings.withColumn("hour_start", tumbling_hour("ts")).unionByName(lent)
+        placed = readings.withColumn("stretch", stretch("ts"))
+        outline = placed if edges is None else _dated(edges).withColumn("stretch", stretch("ts"))
+        probed = moments.select("device_id", stretch(time).alias("stretch"))
+        placed = placed.unionByName(_lent_edges(outline, probed))
     else:
-        placed = readings.withColumn("hour_start", F.explode(hours_in_reach("ts", within)))
+        ends = (stretch(F.col("ts") + F.lit(reach)) for reach in (-within, within))
+        placed = readings.withColumn("stretch", F.explode(F.sequence(*ends)))
     reading = F.lit(None).cast(readings.drop("device_id").schema.simpleString())
     matched = shards.apply(
         [
-            shards.deal(placed, count, *SENSOR_HOUR).drop("hour_start"),
-            shards.deal(moments, count, "device_id", tumbling_hour(time)),
+            shards.deal(placed, count, *_STRETCH).drop("stretch"),
+            shards.deal(moments, count, "device_id", stretch(time)),
         ],
         count,
         partial(series.with_adjacent, time=time),
@@ -104,26 +113,29 @@ def edges_around(edges: DataFrame, times: DataFrame) -> DataFrame:
     )
 
 
+def _dated(readings: DataFrame) -> DataFrame:
+    return readings.where("ts IS NOT NULL").select("device_id", "ts", "temp")
+
+
 def _lent_edges(readings: DataFrame, probes: DataFrame) -> DataFrame:
-    """For every probed hour, the closest reading before it and after it, however far away."""
-    by_hour = "OVER (PARTITION BY device_id ORDER BY hour_start)"
+    """For every probed stretch, the closest reading before it and after it, however far away."""
+    in_order = "OVER (PARTITION BY device_id ORDER BY stretch)"
     edge = "IF({0}(ts) IS NULL, NULL, struct({0}(ts) AS ts, {0}_by(temp, ts) AS temp))".format
     return (
-        readings.withColumn("hour_start", tumbling_hour("ts"))
-        .unionByName(probes.select(*SENSOR_HOUR), allowMissingColumns=True)
-        .groupBy(*SENSOR_HOUR)
+        readings.unionByName(probes, allowMissingColumns=True)
+        .groupBy(*_STRETCH)
         .agg(
             F.expr("bool_or(ts IS NULL) AS probed"),
             F.expr(f"{edge('min')} AS opening"),
             F.expr(f"{edge('max')} AS closing"),
         )
         .selectExpr(
-            *SENSOR_HOUR,
+            *_STRETCH,
             "probed",
-            f"lag(closing) IGNORE NULLS {by_hour} AS before",
-            f"lead(opening) IGNORE NULLS {by_hour} AS after",
+            f"lag(closing) IGNORE NULLS {in_order} AS before",
+            f"lead(opening) IGNORE NULLS {in_order} AS after",
         )
         .where("probed")
-        .selectExpr(*SENSOR_HOUR, "inline(array(before, after))")
+        .selectExpr(*_STRETCH, "inline(array(before, after))")
         .where("ts IS NOT NULL")
     )
