@@ -142,3 +142,14 @@ def test_slow_sensors_are_matched_across_long_gaps_without_a_summary_of_each_hou
     nearest = [min(hour, 1000) if hour <= 2500 else max(hour, 4000) for hour in range(5000)]
     assert found == [(n, START + nearest[n // 8] * HOUR, temp) for n, _, _, temp in rows]
     assert size / len(rows) < 10
+
+
+def test_readings_that_arrive_interleaved_travel_by_sensor(spark):
+    random, rows = Random(0), hourly_fleet(400, 250)
+    rows.sort(key=lambda row: (row[2], random.random()))
+    asked = frame(spark, "device_id string, asked timestamp_ntz", [("sensor-7", START + HOUR / 20)])
+    taken = frame(spark, "readings", rows).coalesce(1)
+    matched = nearest_time.with_nearest(asked, taken, "asked", comparison.CLOSE_IN_TIME)
+    found, size = shuffled_by(spark, lambda: rows_of(matched, "reading_ts", "local_temp"))
+    assert found == [(START, 7.0)]
+    assert size / len(rows) < 1.5

@@ -56,6 +56,7 @@ def with_adjacent(
         count,
         partial(series.with_adjacent, time=time),
         moments.withColumns({"before": reading, "after": reading}).schema,
+        series.by_sensor,
     )
     if within is None:
         return matched
