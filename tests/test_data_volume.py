@@ -153,3 +153,18 @@ def test_readings_that_arrive_interleaved_travel_by_sensor(spark):
     found, size = shuffled_by(spark, lambda: rows_of(matched, "reading_ts", "local_temp"))
     assert found == [(START, 7.0)]
     assert size / len(rows) < 1.5
+
+
+def test_a_larger_fleet_sorts_its_errors_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(shards, "ROWS_PER_SHARD", 200)
+    tasks = spark.sparkContext.defaultParallelism + 9
+    rows = hourly_fleet(200, tasks)
+    series = comparison.bias_over_days(
+        frame(spark, "sites", [(row[1], None, None, "s") for row in rows[:200]]),
+        frame(spark, "observations", [(1, "s", START, 0.0)]),
+        frame(spark, "readings", rows),
+        rows[-1][2],
+    )
+    placed = rows_of(series.selectExpr("bias", "spark_partition_id()"))
+    assert [bias for bias, _ in placed] == list(range(200))
+    assert len({task for _, task in placed}) == tasks

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from thermofleet.functions.numbers import finite
 from thermofleet.functions.times import floor_minute, moment, tumbling_hour
 from thermofleet.operators import observations as official
+from thermofleet.operators import shards
 from thermofleet.operators.calibration import ENTRY_FIELDS, sensor_error
 from thermofleet.operators.nearest_time import with_nearest
 from thermofleet.operators.readings import hourly_means, until
@@ -154,6 +155,8 @@ def bias_over_days(
     since = moment(as_of - timedelta(days=days))
     recent = minutes.where((F.col("obs_ts") > since) & (F.col("obs_ts") <= moment(as_of)))
     errors = matches(sites, recent, until(readings, as_of)).select("device_id", "obs_ts", "error")
+    # The windows sort all errors, so their tasks must multiply with the fleet or they would spill.
+    errors = errors.repartition(shards.count_for(readings), "device_id")
     return _with_running_bias(errors, settings.alpha)
 
 
