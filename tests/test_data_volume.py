@@ -18,6 +18,7 @@ from thermofleet.operators import (
     hours,
     ingest,
     nearest_time,
+    quality,
     readings,
     shards,
     training,
@@ -168,3 +169,11 @@ def test_a_larger_fleet_sorts_its_errors_in_more_tasks(spark, monkeypatch):
     placed = rows_of(series.selectExpr("bias", "spark_partition_id()"))
     assert [bias for bias, _ in placed] == list(range(200))
     assert len({task for _, task in placed}) == tasks
+
+
+def test_a_slow_sensor_sends_one_sketch_a_day(spark):
+    rows = hourly_fleet(40, 720)
+    levels = quality.daily_quantiles(readings.keep_last(frame(spark, "readings", rows).coalesce(1)))
+    found, size = shuffled_by(spark, lambda: rows_of(levels, "p50", "n_temps"))
+    assert found == [(temp, 24) for temp in range(40) for _ in range(30)]
+    assert size / len(rows) < 4
