@@ -9,6 +9,7 @@ from thermofleet.functions.times import floor_hour
 from thermofleet.operators import hours, shards
 from thermofleet.operators import readings as store
 from thermofleet.operators.ordering import slice_by_quantile, with_earlier_max
+from thermofleet.session import materialize_in
 
 # Quantile sketches are off by at most one part in this many of the rank.
 QUANTILE_ACCURACY = 1000
@@ -121,8 +122,12 @@ def active_sensors(history: DataFrame, window_days: int = 15) -> DataFrame:
 
 
 def daily_quantiles(readings: DataFrame) -> DataFrame:
-    """Each sensor's daily extremes, and estimated quantiles that one fault code cannot move."""
-    return (
+    """Each sensor's daily extremes, and estimated quantiles that one fault code cannot move.
+
+    A task sorts all the sketches that it merges, and that of an ordinary day holds every reading.
+    So there are as many tasks as the readings have shards, and the result is computed at once.
+    """
+    days = (
         readings.where("temp IS NOT NULL")
         .groupBy("device_id", F.to_date("ts").alias("reading_date"))
         .agg(
@@ -133,3 +138,4 @@ def daily_quantiles(readings: DataFrame) -> DataFrame:
         )
         .selectExpr("* EXCEPT (levels)", "levels[0] AS p05", "levels[1] AS p50", "levels[2] AS p95")
     )
+    return materialize_in(shards.count_for(readings), days)
